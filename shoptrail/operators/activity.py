@@ -6,9 +6,10 @@ user has at most one row per calendar day, which makes windows over a user safe.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy, is_intent, is_view
@@ -53,3 +54,9 @@ def observed_days(rows: DataFrame) -> DataFrame:
 def list_days(rows: DataFrame) -> list[date]:
     """The distinct values of `dt` as a sorted list, whose length the calendar bounds."""
     return sorted(row.dt for row in observed_days(rows).collect())
+
+
+def days_frame(spark: SparkSession, days: Iterable[date]) -> DataFrame:
+    """A list of days as a frame with the column `dt`."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return spark.sql(f"SELECT explode(CAST(array({listed}) AS array<date>)) AS dt")
