@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy
+from shoptrail.operators.joins import spread
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.sources.scratch import checkpointed
 
@@ -62,13 +63,14 @@ def pair_counts(baskets: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """(item_a, item_b, pair_users) for all items that share a basket, with item_a < item_b."""
     blocks = F.ceil(F.col("basket_size") / block_size)
     tile = ["user_id", "low", "high"]
-    tiles = (
+    members = (
         baskets.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select(*tile, "item", (F.col("block") == F.col("low")).alias("in_low"))
-        # Tiles are far smaller than their output, so their tasks must not be merged by size.
-        .repartition(_pairing_tasks(baskets), *tile)
+    )
+    tiles = (
+        spread(members, *tile)
         .groupBy(*tile)
         .agg(
             F.collect_list(F.when(F.col("in_low"), F.col("item"))).alias("low_items"),
@@ -85,12 +87,6 @@ def pair_counts(baskets: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
-def _pairing_tasks(baskets: DataFrame) -> int:
-    spark = baskets.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 def strong_pairs(
     baskets: DataFrame, min_users: int, min_share: float, min_buyers: int = 1
 ) -> DataFrame:

@@ -53,12 +53,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return final.toDF("item_id", "component")
 
 
-def name_groups(members: DataFrame, group: str, name: str) -> DataFrame:
-    """(item_id, <name>_id, <name>_size): each group takes the id of its smallest item."""
+def name_groups(members: DataFrame, group: str) -> DataFrame:
+    """(item_id, <group>_id, <group>_size): each group takes the id of its smallest item."""
     groups = members.groupBy(group).agg(
-        F.min("item_id").alias(f"{name}_id"), F.count("*").alias(f"{name}_size")
+        F.min("item_id").alias(f"{group}_id"), F.count("*").alias(f"{group}_size")
     )
-    return members.join(groups, group).select("item_id", f"{name}_id", f"{name}_size")
+    return members.join(groups, group).select("item_id", f"{group}_id", f"{group}_size")
 
 
 def copurchase_bundles(events: DataFrame, min_users: int = 2, min_share: float = 0.2) -> DataFrame:
@@ -67,7 +67,7 @@ def copurchase_bundles(events: DataFrame, min_users: int = 2, min_share: float =
     Two items are linked if `min_users` bought both and those are `min_share` of each one's buyers.
     """
     links = strong_pairs(purchase_baskets(events), min_users, min_share)
-    return name_groups(connected_components(links), "component", "bundle")
+    return name_groups(connected_components(links).toDF("item_id", "bundle"), "bundle")
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

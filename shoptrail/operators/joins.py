@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Helpers that keep joins and row expansions safe at any size."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Rows of a few numbers each; this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_COPIES_PER_CHUNK = 65_536
+
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a narrow frame for broadcast if its size allows; otherwise the join shuffles as usual.
@@ -17,3 +19,24 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     """
     size = rows.count() if row_count is None else row_count
     return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks by `keys`, ahead of a step that makes much more than it reads.
+
+    Left to itself, Spark would merge the small input into a few tasks.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
+    """Each row as often as its column `times` says, at least once, numbered from 1 in `name`.
+
+    A row with very many copies is cut into chunks that different tasks expand.
+    """
+    starts = F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_CHUNK))
+    chunks = spread(rows.withColumn("chunk", F.explode(starts)), "chunk", *rows.columns)
+    last = F.least(F.col("chunk") + _COPIES_PER_CHUNK - 1, F.col(times))
+    return chunks.select(*rows.columns, F.explode(F.sequence("chunk", last)).alias(name))

@@ -7,12 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import repeat_rows
 from shoptrail.operators.ranking import with_position
 from shoptrail.sources.scratch import checkpointed
 
-# Copies of one row that a task numbers at a time.
-_COPIES_PER_CHUNK = 65_536
-
 
 def _uniform(*values: Column) -> Column:
     """A number in [0, 1) from the top 53 bits of the values' hash."""
@@ -58,13 +56,6 @@ def _draws_below(groups: DataFrame, columns: list[str], seed: int, limit: float)
     def draw(copy: Column) -> Column:
         return _uniform(F.lit(seed), copy.cast("long"), *identity)
 
-    chunk_starts = F.sequence(F.lit(1), F.col("copies"), F.lit(_COPIES_PER_CHUNK))
-    chunk_end = F.least(F.col("chunk") + _COPIES_PER_CHUNK - 1, F.col("copies"))
-    return (
-        groups.where((F.col("copies") > 1) | (draw(F.lit(1)) < limit))
-        .withColumn("chunk", F.explode(chunk_starts))
-        .repartition(groups.sparkSession.sparkContext.defaultParallelism, "chunk", *columns)
-        .withColumn("copy", F.explode(F.sequence("chunk", chunk_end)))
-        .select(*columns, draw(F.col("copy")).alias("draw"))
-        .where(F.col("draw") < limit)
-    )
+    hopeful = groups.where((F.col("copies") > 1) | (draw(F.lit(1)) < limit))
+    copies = repeat_rows(hopeful, "copies", "copy")
+    return copies.select(*columns, draw(F.col("copy")).alias("draw")).where(F.col("draw") < limit)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import associations, graphs
+from shoptrail.operators import associations, communities, graphs
 from shoptrail.operators.sessions import view_transitions
 from shoptrail.queries.common import WITH_LOG, log_events
 
@@ -142,6 +142,11 @@ bundles(item_id, bundle_id) USING KEY (item_id) AS (
 SELECT *, count(*) OVER (PARTITION BY bundle_id) AS bundle_size FROM bundles"""
 
 
+def copurchase_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bought item in a community of items that sell together, regardless of category."""
+    return communities.copurchase_communities(log_events(spark, data_dir))
+
+
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each item is on the paths along which users browse."""
     return graphs.pagerank(view_transitions(log_events(spark, data_dir)))
