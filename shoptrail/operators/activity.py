@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy, is_intent, is_view
+from shoptrail.sources.scratch import checkpointed
 
 ACTION_COUNTS = ("pv_cnt", "fav_cart_cnt", "buy_cnt")
 
@@ -41,6 +42,13 @@ def purchase_days(events: DataFrame) -> DataFrame:
     return events.where(is_buy()).groupBy("dt", "user_id").agg(F.count("*").alias("buy_cnt"))
 
 
+def purchase_history(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`purchase_days` and the `observed_days` of all events, from one scan."""
+    buyer = F.when(is_buy(), F.col("user_id")).alias("user_id")
+    counts = checkpointed(events.groupBy("dt", buyer).agg(F.count("*").alias("buy_cnt")))
+    return counts.where(F.col("user_id").isNotNull()), observed_days(counts)
+
+
 def user_timeline() -> WindowSpec:
     """A user's days in order. Range frames on it are measured in calendar days."""
     return Window.partitionBy("user_id").orderBy(F.unix_date("dt"))

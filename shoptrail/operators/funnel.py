@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy, is_intent, is_view
-from shoptrail.functions.dates import SECONDS_PER_DAY
+from shoptrail.functions.dates import SECONDS_PER_DAY, UTC, day_of, local_seconds
 from shoptrail.functions.ratios import ratio
 from shoptrail.operators.activity import user_activity
 
@@ -16,30 +16,27 @@ _JOURNEY = ["user_id", "item_id"]
 
 
 def funnel_measures() -> list[Column]:
-    """Aggregates over activity rows for the nested stages `pv_uv`, `fav_cart_uv` and `buy_uv`.
+    """Aggregates over activity rows for the three nested stages and the rates between them.
 
     Order and item are ignored. A buyer who skipped a stage is not in the last one.
     """
     viewed = F.col("pv_cnt") > 0
     interested = viewed & (F.col("fav_cart_cnt") > 0)
     bought = interested & (F.col("buy_cnt") > 0)
+    first, second, third = map(F.count_if, (viewed, interested, bought))
     return [
-        F.count_if(viewed).alias("pv_uv"),
-        F.count_if(interested).alias("fav_cart_uv"),
-        F.count_if(bought).alias("buy_uv"),
+        first.alias("pv_uv"),
+        second.alias("fav_cart_uv"),
+        third.alias("buy_uv"),
+        ratio(second, first).alias("pv_2_fav_cart_rate"),
+        ratio(third, second).alias("fav_cart_2_buy_rate"),
+        ratio(third, first).alias("overall_rate"),
     ]
 
 
 def funnel_metrics(activity: DataFrame, keys: Sequence[str] = ("dt",)) -> DataFrame:
-    """The three stages and the rates between them, from one row per user and group of `keys`."""
-    stages = activity.groupBy(*keys).agg(*funnel_measures())
-    return stages.withColumns(
-        {
-            "pv_2_fav_cart_rate": ratio("fav_cart_uv", "pv_uv"),
-            "fav_cart_2_buy_rate": ratio("buy_uv", "fav_cart_uv"),
-            "overall_rate": ratio("buy_uv", "pv_uv"),
-        }
-    )
+    """The funnel of each group of `keys`, from one row of activity per user and group."""
+    return activity.groupBy(*keys).agg(*funnel_measures())
 
 
 def funnel_by_category(events: DataFrame) -> DataFrame:
@@ -48,37 +45,54 @@ def funnel_by_category(events: DataFrame) -> DataFrame:
     return funnel_metrics(user_activity(events, *keys), keys)
 
 
-def ordered_funnel(events: DataFrame, within_seconds: int = 7 * SECONDS_PER_DAY) -> DataFrame:
+def ordered_funnel(
+    events: DataFrame, within_seconds: int = 7 * SECONDS_PER_DAY, tz: str = UTC
+) -> DataFrame:
     """The funnel of journeys, each one user and item, by the day of the journey's first view.
 
     A journey reaches intent with the first favourite or cart at or after that view, and purchase
     with the first buy at or after that intent. Both must come within `within_seconds` of the view.
     """
-    journeys = (
-        events.where(is_view())
-        .groupBy(*_JOURNEY)
-        .agg(F.min("dt").alias("dt"), F.min("event_ts").alias("view_ts"))
+    journeys = events.where(is_view()).groupBy(*_JOURNEY).agg(F.min("event_ts").alias("view_ts"))
+    view_ts, deadline = F.col("view_ts"), F.col("view_ts") + within_seconds
+    # Exactly one intent is the first since the view, so the join adds no rows.
+    first_intent = (
+        (F.col("user_id") == F.col("intent_user"))
+        & (F.col("item_id") == F.col("intent_item"))
+        & (F.col("previous_intent_ts") < view_ts)
+        & F.col("intent_ts").between(view_ts, deadline)
     )
-    deadline = F.col("view_ts") + within_seconds
-    journeys = _next_step(journeys, events.where(is_intent()), "view_ts", deadline, "intent_ts")
-    journeys = _next_step(journeys, events.where(is_buy()), "intent_ts", deadline, "buy_ts")
-    return journeys.groupBy("dt").agg(
-        F.count("*").alias("viewed_cnt"),
-        F.count("intent_ts").alias("intent_cnt"),
-        F.count("buy_ts").alias("bought_cnt"),
-        F.avg(F.col("buy_ts") - F.col("view_ts")).alias("avg_seconds_to_buy"),
+    seconds_to_buy = F.when(F.col("buy_ts") <= deadline, F.col("buy_ts") - view_ts)
+    return (
+        journeys.join(_intents(events), first_intent, "left")
+        .groupBy(day_of(local_seconds(view_ts, tz)).alias("dt"))
+        .agg(
+            F.count("*").alias("viewed_cnt"),
+            F.count("intent_ts").alias("intent_cnt"),
+            F.count(seconds_to_buy).alias("bought_cnt"),
+            F.avg(seconds_to_buy).alias("avg_seconds_to_buy"),
+        )
     )
 
 
-def _next_step(
-    journeys: DataFrame, steps: DataFrame, since: str, deadline: Column, name: str
-) -> DataFrame:
-    """Add the time of each journey's first step from `since` to `deadline`, if it has one."""
-    # Distinct seconds: however often a robot repeats a step, the clock bounds the joined rows.
-    seconds = steps.select(*_JOURNEY, "event_ts").distinct()
-    in_time = F.col("event_ts").between(F.col(since), deadline)
+def _intents(events: DataFrame) -> DataFrame:
+    """Each second with an intent, with the journey's previous such second and its next purchase."""
+    # One row per second: however often a robot repeats a step, the clock bounds its journey.
+    seconds = (
+        events.where(~is_view())
+        .groupBy(*_JOURNEY, "event_ts")
+        .agg(F.bool_or(is_intent()).alias("intent"), F.bool_or(is_buy()).alias("bought"))
+    )
+    backwards = Window.partitionBy(*_JOURNEY).orderBy(F.desc("event_ts"))
+    next_buy = F.min(F.when(F.col("bought"), F.col("event_ts"))).over(backwards)
     return (
-        journeys.join(seconds, _JOURNEY, "left")
-        .groupBy(*journeys.columns)
-        .agg(F.min(F.when(in_time, F.col("event_ts"))).alias(name))
+        seconds.withColumn("buy_ts", next_buy)
+        .where("intent")
+        .select(
+            F.col("user_id").alias("intent_user"),
+            F.col("item_id").alias("intent_item"),
+            F.lead("event_ts", 1, 0).over(backwards).alias("previous_intent_ts"),
+            F.col("event_ts").alias("intent_ts"),
+            "buy_ts",
+        )
     )

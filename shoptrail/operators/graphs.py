@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.baskets import both_directions, purchase_baskets, strong_pairs
-from shoptrail.operators.joins import broadcast_if_small
+from shoptrail.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, spread
 from shoptrail.sources.scratch import checkpointed, checkpointed_with_count
 
 
@@ -70,41 +70,77 @@ def copurchase_bundles(events: DataFrame, min_users: int = 2, min_share: float =
     return name_groups(connected_components(links).toDF("item_id", "bundle"), "bundle")
 
 
-def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    shard_size: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """(item_id, score) after a fixed number of iterations over (source, target, weight) edges.
 
     Scores start equal and always add up to 1; an item without outgoing edges spreads its score
     over all items.
+
+    The edges are shuffled once and then stay in place. With at most `shard_size` items they lie by
+    target and the scores are broadcast to them. With more they lie by source, a busy source's in
+    shards of about `shard_size`, and only scores travel.
     """
     edges = checkpointed(edges)
     ends = F.array(
         F.struct(F.col("source").alias("item_id"), F.col("weight")),
-        F.struct(F.col("target").alias("item_id"), F.lit(0).alias("weight")),
+        F.struct(F.col("target").alias("item_id"), F.lit(None).alias("weight")),
     )
     nodes, node_cnt = checkpointed_with_count(
-        edges.select(F.inline(ends)).groupBy("item_id").agg(F.sum("weight").alias("outgoing"))
+        edges.select(F.inline(ends))
+        .groupBy("item_id")
+        .agg(
+            F.sum("weight").alias("outgoing"),
+            F.floor(F.count("weight") / shard_size).alias("last_shard"),
+        )
     )
     if node_cnt == 0:
         return nodes.select("item_id", F.lit(0.0).alias("score"))
-    links = edges.join(
-        broadcast_if_small(nodes.withColumnRenamed("item_id", "source"), node_cnt), "source"
-    ).select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
-    links.persist()
+    sharded = node_cnt > shard_size
+    links = _place_links(edges, nodes, sharded).persist()
 
     # A score is what the item received over edges plus a base that is the same for all items.
-    received = nodes.select("item_id", F.lit(0.0).alias("amount"))
+    received = nodes.select("item_id", "last_shard", F.lit(0.0).alias("amount"))
     base = 1 / node_cnt
     try:
         for _ in range(iterations):
-            senders = broadcast_if_small(received.toDF("source", "amount"), node_cnt)
-            score = F.coalesce("amount", F.lit(0.0)) + base
+            sent = (F.coalesce("amount", F.lit(0.0)) + base) * F.col("share")
             received = checkpointed(
-                links.join(senders, "source", "left")
+                _with_source_amounts(links, received, sharded)
                 .groupBy(F.col("target").alias("item_id"))
-                .agg((F.sum(score * F.col("share")) * damping).alias("amount"))
+                .agg(F.max("last_shard").alias("last_shard"), F.sum(sent * damping).alias("amount"))
             )
             base = (1 - received.agg(F.sum("amount")).first()[0]) / node_cnt
     finally:
         links.unpersist()
     score = F.coalesce("amount", F.lit(0.0)) + base
     return nodes.join(received, "item_id", "left").select("item_id", score.alias("score"))
+
+
+def _place_links(edges: DataFrame, nodes: DataFrame, sharded: bool) -> DataFrame:
+    """Edges with their `share` of the source's weight, their `shard` and the target's last one."""
+    sources = nodes.withColumnRenamed("item_id", "source")
+    links = edges.join(sources if sharded else F.broadcast(sources), "source").select(
+        "source",
+        "target",
+        (F.col("weight") / F.col("outgoing")).alias("share"),
+        F.pmod(F.xxhash64("target"), F.col("last_shard") + 1).alias("shard"),
+    )
+    if not sharded:
+        return spread(links.withColumn("last_shard", F.lit(0)), "target")
+    links = links.join(nodes.selectExpr("item_id AS target", "last_shard"), "target")
+    return spread(links, "source", "shard").sortWithinPartitions("source", "shard")
+
+
+def _with_source_amounts(links: DataFrame, received: DataFrame, sharded: bool) -> DataFrame:
+    if not sharded:
+        amounts = received.selectExpr("item_id AS source", "amount")
+        return links.join(F.broadcast(amounts), "source", "left")
+    amounts = received.selectExpr(
+        "item_id AS source", "amount", "explode(sequence(0, last_shard)) AS shard"
+    )
+    return links.join(amounts, ["source", "shard"], "left")

@@ -13,6 +13,7 @@ from shoptrail.functions.segments import DEFAULT_RULE, FIRST_TIME, SegmentRule
 from shoptrail.operators.activity import purchase_days
 from shoptrail.operators.ranking import with_rank
 from shoptrail.operators.rfm import purchase_spells
+from shoptrail.sources.scratch import checkpointed
 
 CHART_SIZE = 50
 SALES_MEASURES = ("buy_cnt", "buy_user_cnt")
@@ -69,16 +70,21 @@ def item_rank_approx(events: DataFrame, rsd: float = 0.05) -> DataFrame:
         purchases.alias("buy_cnt"),
         F.least(F.greatest(estimate, F.lit(1)), purchases).alias("buy_user_cnt"),
     )
-    return _rank_days(sales)
+    return _rank_days(checkpointed(sales))
 
 
 def item_day_subtotals(events: DataFrame) -> DataFrame:
     """Purchases and buyers of every item with events on a day, and of the day as a whole."""
-    grains = [["dt", "item_id"], ["dt"]]
+    grains = [["dt", "item_id", "user_id"], ["dt", "user_id"]]
     return (
-        buys_per_user(events, "dt", "item_id")
-        .groupingSets(grains, "dt", "item_id")
-        .agg(F.grouping("item_id").cast("int").alias("is_date_rollup"), *_sales_measures())
+        events.select("dt", "item_id", _if_bought("user_id"), "behavior_type")
+        .groupingSets(grains, "dt", "item_id", "user_id")
+        .agg(
+            F.grouping("item_id").cast("int").alias("is_date_rollup"),
+            F.count_if(is_buy()).alias("buy_cnt"),
+        )
+        .groupBy("dt", "item_id", "is_date_rollup")
+        .agg(F.sum("buy_cnt").alias("buy_cnt"), F.count("user_id").alias("buy_user_cnt"))
     )
 
 

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.ratios import percent, ratio
+from shoptrail.functions.ratios import percent
 from shoptrail.operators.activity import user_activity
 from shoptrail.operators.funnel import funnel_measures
-from shoptrail.operators.repurchase import repurchase_measures
+from shoptrail.operators.repurchase import repurchase_measures, with_window_buys
+from shoptrail.operators.retention import retention_measures, with_returns
 from shoptrail.operators.traffic import traffic_measures
 from shoptrail.sources.tables import COLUMNS, RETENTION, SUMMARY
 
@@ -19,7 +20,19 @@ TREND_METRICS = ("pv", "uv", "repurchase_rate")
 FUNNEL_STAGES = {"pv": "pv_uv", "fav_cart": "fav_cart_uv", "buy": "buy_uv"}
 
 
-def side_by_side(base: DataFrame, *others: DataFrame) -> DataFrame:
+def summarise_activity(activity: DataFrame) -> DataFrame:
+    """The wide daily summary straight from user-day activity, with all four metrics in one pass."""
+    days = with_window_buys(with_returns(activity)).groupBy("dt")
+    figures = days.agg(
+        *traffic_measures(),
+        *funnel_measures(),
+        *retention_measures(),
+        *repurchase_measures(F.col("window_buys")),
+    )
+    return figures.select(*SUMMARY.columns)
+
+
+def _side_by_side(base: DataFrame, *others: DataFrame) -> DataFrame:
     """Join tables of one row per day onto the days of `base`; a missing row gives zeros."""
     for other in others:
         base = base.join(F.broadcast(other), "dt", "left")
@@ -29,14 +42,14 @@ def side_by_side(base: DataFrame, *others: DataFrame) -> DataFrame:
 def daily_summary(
     traffic: DataFrame, funnel: DataFrame, retention: DataFrame, repurchase: DataFrame
 ) -> DataFrame:
-    """One wide row for every day with traffic."""
-    return side_by_side(traffic, funnel, retention, repurchase).select(*SUMMARY.columns)
+    """The wide summary from the four metric tables, with a row for every day that has traffic."""
+    return _side_by_side(traffic, funnel, retention, repurchase).select(*SUMMARY.columns)
 
 
 def provisional_summary(traffic: DataFrame, funnel: DataFrame, repurchase: DataFrame) -> DataFrame:
     """Summary rows for days whose retention is not known yet; those columns are null."""
     unknown = {name: F.lit(None).cast(COLUMNS[name][0]) for name in RETENTION.data_columns}
-    return side_by_side(traffic, funnel, repurchase).withColumns(unknown).select(*SUMMARY.columns)
+    return _side_by_side(traffic, funnel, repurchase).withColumns(unknown).select(*SUMMARY.columns)
 
 
 def monthly_summary(events: DataFrame) -> DataFrame:
@@ -50,7 +63,7 @@ def monthly_summary(events: DataFrame) -> DataFrame:
         "pv",
         "uv",
         *FUNNEL_STAGES.values(),
-        ratio("buy_uv", "pv_uv").alias("overall_rate"),
+        "overall_rate",
         "buy_user_uv",
         "repurchase_user_uv",
         "repurchase_rate",

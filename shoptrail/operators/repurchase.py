@@ -23,16 +23,18 @@ def repurchase_measures(buys: Column, min_buys: int = MIN_BUYS) -> list[Column]:
     ]
 
 
+def with_window_buys(activity: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Add to each user-day the user's purchases in the window ending on it, as `window_buys`."""
+    window = user_timeline().rangeBetween(1 - window_days, 0)
+    return activity.withColumn("window_buys", F.sum("buy_cnt").over(window))
+
+
 def repurchase_metrics(
     activity: DataFrame, window_days: int = WINDOW_DAYS, min_buys: int = MIN_BUYS
 ) -> DataFrame:
     """The repeat-buyer rate over the window ending on each day, among users active on that day."""
-    in_window = F.sum("buy_cnt").over(user_timeline().rangeBetween(1 - window_days, 0))
-    return (
-        activity.withColumn("window_buys", in_window)
-        .groupBy("dt")
-        .agg(*repurchase_measures(F.col("window_buys"), min_buys))
-    )
+    days = with_window_buys(activity, window_days).groupBy("dt")
+    return days.agg(*repurchase_measures(F.col("window_buys"), min_buys))
 
 
 def repurchase_all_buyers(

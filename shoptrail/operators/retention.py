@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy
+from shoptrail.functions.dates import slot_start
 from shoptrail.functions.ratios import ratio
 from shoptrail.functions.segments import DEFAULT_RULE, NON_BUYER, SegmentRule
 from shoptrail.operators.activity import user_timeline
@@ -19,37 +20,80 @@ from shoptrail.operators.spans import count_spans
 
 OFFSETS = (1, 3, 7)
 
+_BLOCK_DAYS = 64
 
-def _returns(activity: DataFrame, keys: Sequence[str], offsets: Sequence[int]) -> DataFrame:
-    """Per group of `keys`, `active_uv` and for each offset N the users back then, `back_N`."""
-    back = {f"back_{n}": F.count("*").over(user_timeline().rangeBetween(n, n)) for n in offsets}
-    return (
-        activity.withColumns(back)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("active_uv"), *(F.sum(name).alias(name) for name in back))
+
+def with_returns(activity: DataFrame, offsets: Sequence[int] = OFFSETS) -> DataFrame:
+    """Add to each user-day a 0 or 1, `back_N`, for whether the user is active N days later."""
+    timeline = user_timeline()
+    return activity.withColumns(
+        {f"back_{n}": F.count("*").over(timeline.rangeBetween(n, n)) for n in offsets}
+    )
+
+
+def retention_measures(offsets: Sequence[int] = OFFSETS) -> list[Column]:
+    """Aggregates over user-days with returns for `active_uv` and each `retention_Nd`."""
+    rates = (ratio(F.sum(f"back_{n}"), F.count("*")).alias(f"retention_{n}d") for n in offsets)
+    return [F.count("*").alias("active_uv"), *rates]
+
+
+def _bare_returns(visits: DataFrame, offsets: Sequence[int]) -> DataFrame:
+    """Just `dt` and the `back_N` of `with_returns`, from any rows with a user and a day.
+
+    A user's days travel as bits, 64 to a number, which makes the shuffle and the sort many times
+    smaller than with a row per day.
+    """
+    day_no = F.unix_date("dt")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day_no, F.lit(_BLOCK_DAYS)))
+    blocks = visits.groupBy("user_id", slot_start(day_no, _BLOCK_DAYS).alias("block")).agg(
+        F.bit_or(bit).alias("days_0")
     )
+    in_order = Window.partitionBy("user_id").orderBy("block")
+    for ahead in {n // _BLOCK_DAYS + step for n in offsets for step in (0, 1)} - {0}:
+        later_block = in_order.rangeBetween(ahead * _BLOCK_DAYS, ahead * _BLOCK_DAYS)
+        later_days = F.coalesce(F.max("days_0").over(later_block), F.lit(0))
+        blocks = blocks.withColumn(f"days_{ahead}", later_days)
+
+    def active(days_later: int) -> Column:
+        ahead, rest = divmod(days_later, _BLOCK_DAYS)
+        place = F.col("place") + rest
+        return F.when(place < _BLOCK_DAYS, F.getbit(f"days_{ahead}", place)).otherwise(
+            F.getbit(f"days_{ahead + 1}", place - _BLOCK_DAYS)
+        )
 
+    return (
+        blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
+        .where(F.getbit("days_0", "place") == 1)
+        .select(
+            F.date_from_unix_date(F.col("block") + F.col("place")).alias("dt"),
+            *(active(n).alias(f"back_{n}") for n in offsets),
+        )
+    )
 
-def _rates(activity: DataFrame, keys: Sequence[str], offsets: Sequence[int]) -> DataFrame:
-    rates = (ratio(f"back_{n}", "active_uv").alias(f"retention_{n}d") for n in offsets)
-    return _returns(activity, keys, offsets).select(*keys, "active_uv", *rates)
 
+def retention_metrics(visits: DataFrame, offsets: Sequence[int] = OFFSETS) -> DataFrame:
+    """Each day's cohort size and `retention_Nd`, from events or activity.
 
-def retention_metrics(activity: DataFrame, offsets: Sequence[int] = OFFSETS) -> DataFrame:
-    """Each day's cohort size and `retention_Nd`; a later day without events gives 0."""
-    return _rates(activity, ["dt"], offsets)
+    A later day without events gives 0.
+    """
+    return _bare_returns(visits, offsets).groupBy("dt").agg(*retention_measures(offsets))
 
 
-def retention_curve(activity: DataFrame, offsets: Sequence[int] = OFFSETS) -> DataFrame:
+def retention_curve(visits: DataFrame, offsets: Sequence[int] = OFFSETS) -> DataFrame:
     """Retention in long form, one row per cohort day and offset, with the counts behind it."""
     points = (
-        F.struct(F.lit(n).alias("day_offset"), F.col(f"back_{n}").alias("retained_uv"))
+        F.struct(
+            F.lit(n).alias("day_offset"),
+            F.count("*").alias("active_uv"),
+            F.sum(f"back_{n}").alias("retained_uv"),
+        )
         for n in offsets
     )
     return (
-        _returns(activity, ["dt"], offsets)
-        .select("dt", "active_uv", F.inline(F.array(*points)))
-        .select("dt", "day_offset", "active_uv", "retained_uv")
+        _bare_returns(visits, offsets)
+        .groupBy("dt")
+        .agg(F.array(*points).alias("points"))
+        .select("dt", F.inline("points"))
         .withColumn("retention_rate", ratio("retained_uv", "active_uv"))
     )
 
@@ -63,7 +107,8 @@ def retention_by_segment(
     labelled = activity.withColumns(
         {"r_value": F.datediff("dt", last_buy), "f_value": F.sum("buy_cnt").over(so_far)}
     ).withColumn("segment_label", rule.label(F.col("r_value"), F.col("f_value"), NON_BUYER))
-    return _rates(labelled, ["dt", "segment_label"], offsets)
+    cohorts = with_returns(labelled, offsets).groupBy("dt", "segment_label")
+    return cohorts.agg(*retention_measures(offsets))
 
 
 def rolling_active_users(activity: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:

@@ -2,19 +2,20 @@
 
 A dimension that a row totals over is null and has the flag 1. A real null is a value of its own
 and has the flag 0. `flags` maps each dimension, in order, to the name of its flag column.
-
-Rows are summed at the finest grain first, so only those sums are copied for the coarser ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EVENT_FLAGS = {"dt": "g_dt", "category_id": "g_category", "behavior_type": "g_behavior"}
+from shoptrail.functions.behaviors import BEHAVIORS
+
+EVENT_FLAGS = {"dt": "g_dt", "category_id": "g_category"}
 
 
 def _flag_columns(flags: Mapping[str, str]) -> list[Column]:
@@ -24,7 +25,10 @@ def _flag_columns(flags: Mapping[str, str]) -> list[Column]:
 def grouping_sets_report(
     rows: DataFrame, flags: Mapping[str, str], sets: Sequence[Sequence[str]], measure: str
 ) -> DataFrame:
-    """`row_cnt` and `total_<measure>` for every group of each of the chosen dimension sets."""
+    """`row_cnt` and `total_<measure>` for every group of each of the chosen dimension sets.
+
+    Rows are summed at the finest grain first, so only those sums are copied for the coarser ones.
+    """
     total = f"total_{measure}"
     finest = rows.groupBy(*flags).agg(F.count("*").alias("row_cnt"), F.sum(measure).alias(total))
     return finest.groupingSets(sets, *flags).agg(
@@ -49,17 +53,52 @@ def rollup_report(
     )
 
 
+def _subsets(dimensions: Collection[str]) -> list[list[str]]:
+    sizes = range(len(dimensions) + 1)
+    return [list(subset) for size in sizes for subset in combinations(dimensions, size)]
+
+
 def cube_report(rows: DataFrame, flags: Mapping[str, str], measure: str) -> DataFrame:
     """Totals for every combination of the dimensions."""
-    subsets = [list(s) for size in range(len(flags) + 1) for s in combinations(flags, size)]
-    return grouping_sets_report(rows, flags, subsets, measure)
+    return grouping_sets_report(rows, flags, _subsets(flags), measure)
 
 
 def event_cube(events: DataFrame, flags: Mapping[str, str] = EVENT_FLAGS) -> DataFrame:
-    """Events and exact distinct users for every combination of the dimensions."""
-    per_user = events.groupBy(*flags, "user_id").agg(F.count("*").alias("event_cnt"))
-    return per_user.cube(*flags).agg(
-        *_flag_columns(flags),
-        F.sum("event_cnt").alias("event_cnt"),
-        F.count_distinct("user_id").alias("user_cnt"),
+    """Events and exact distinct users for every combination of the dimensions and the behaviour.
+
+    A plain cube with a distinct count would shuffle every user's rows once per combination. Here
+    the behaviours are columns, which halves the combinations, and each of the others is reduced to
+    its own, mostly far coarser, grain before its shuffle.
+    """
+    return reduce(DataFrame.unionByName, (_cube_face(events, flags, s) for s in _subsets(flags)))
+
+
+def _cube_face(events: DataFrame, flags: Mapping[str, str], kept: list[str]) -> DataFrame:
+    """The cube's rows for the `kept` dimensions, by behaviour and over all behaviours."""
+    per_user = events.groupBy(*kept, "user_id").agg(
+        *(F.count_if(F.col("behavior_type") == name).alias(name) for name in BEHAVIORS)
+    )
+
+    def cell(behavior: str | None, count: Column) -> Column:
+        return F.struct(
+            F.lit(behavior).cast("string").alias("behavior_type"),
+            F.sum(count).alias("event_cnt"),
+            F.count_if(count > 0).alias("user_cnt"),
+        )
+
+    cells = [cell(name, F.col(name)) for name in BEHAVIORS]
+    cells.append(cell(None, sum(map(F.col, BEHAVIORS))))
+    return (
+        per_user.groupBy(*kept)
+        .agg(F.array(*cells).alias("cells"))
+        .select(*kept, F.inline("cells"))
+        .where(F.col("event_cnt") > 0)
+        .select(
+            *((F.col(name) if name in kept else F.lit(None)).alias(name) for name in flags),
+            "behavior_type",
+            *(F.lit(int(name not in kept)).alias(flag) for name, flag in flags.items()),
+            F.col("behavior_type").isNull().cast("int").alias("g_behavior"),
+            "event_cnt",
+            "user_cnt",
+        )
     )

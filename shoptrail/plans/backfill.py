@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.activity import observed_days, user_day_activity
+from shoptrail.operators.reports import summarise_activity
 from shoptrail.plans import loading, refresh
 from shoptrail.plans.concurrency import run_together
 from shoptrail.sources import tables
@@ -43,15 +44,15 @@ def backfill_from_csv(warehouse: Warehouse, folder: str) -> None:
     backfill(warehouse, warehouse.read(tables.RAW))
 
 
-def build_metrics(warehouse: Warehouse, activity: DataFrame, *metrics: refresh.DailyMetric) -> None:
-    """Store several daily metrics at once from the same activity."""
-    writes = (partial(refresh.store_metric, warehouse, metric, activity) for metric in metrics)
-    run_together(warehouse.spark, *writes)
+def build_metrics(warehouse: Warehouse, activity: DataFrame, *parts: tables.Table) -> None:
+    """Store several of the summary's metric tables from one pass over the activity."""
+    figures = checkpointed(summarise_activity(activity))
+    run_together(warehouse.spark, *(partial(warehouse.overwrite, part, figures) for part in parts))
 
 
 def build_summary(warehouse: Warehouse, activity: DataFrame) -> None:
     """Store traffic, funnel, retention and repurchase, and then the summary of the four."""
-    build_metrics(warehouse, activity, *refresh.DAILY_METRICS)
+    build_metrics(warehouse, activity, *tables.SUMMARY_PARTS)
     refresh.store_summary(warehouse)
 
 

@@ -17,6 +17,7 @@ from shoptrail.functions.dates import on_days
 from shoptrail.operators.activity import list_days, user_day_activity
 from shoptrail.operators.cleaning import LAST_REPORT_DAY, clean_events
 from shoptrail.operators.feed import unique_records
+from shoptrail.operators.reports import summarise_activity
 from shoptrail.plans import loading, refresh
 from shoptrail.plans.concurrency import run_together
 from shoptrail.sources import tables
@@ -60,15 +61,13 @@ def restate_days(warehouse: Warehouse, touched: Sequence[date]) -> list[date]:
     affected = [(m, loaded.intersection(m.affected_days(touched))) for m in refresh.DAILY_METRICS]
     needed = loaded.intersection(day for m, days in affected for day in m.input_days(days))
     events = loading.stored_events(warehouse).where(on_days(needed))
-    activity = checkpointed(user_day_activity(events))
-
-    def restate(metric: refresh.DailyMetric, days: set[date]) -> None:
-        rows = metric.compute(activity.where(on_days(metric.input_days(days))))
-        _replace_changed(warehouse, metric.table, rows, days)
-
-    run_together(warehouse.spark, *(partial(restate, metric, days) for metric, days in affected))
-    all_days = set().union(*(days for _, days in affected))
-    return _replace_changed(warehouse, tables.SUMMARY, refresh.summary_rows(warehouse), all_days)
+    figures = checkpointed(summarise_activity(user_day_activity(events)))
+    run_together(
+        warehouse.spark,
+        *(partial(_replace_changed, warehouse, m.table, figures, days) for m, days in affected),
+    )
+    days = set().union(*(days for _, days in affected))
+    return _replace_changed(warehouse, tables.SUMMARY, refresh.summary_rows(warehouse, days), days)
 
 
 def take_in_late_events(warehouse: Warehouse, feed: DataFrame) -> list[date]:

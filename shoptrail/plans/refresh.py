@@ -6,7 +6,7 @@ named day and replaces exactly that partition, clearing it if there is nothing t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -34,15 +34,15 @@ class DailyMetric:
     reach: Sequence[int] = (0,)
     reach_buys_only: bool = False
 
-    def input_days(self, days: Sequence[date]) -> list[date]:
+    def input_days(self, days: Collection[date]) -> list[date]:
         """The days whose events are needed for the rows of `days`."""
         return shift_days(days, self.reach)
 
-    def affected_days(self, days: Sequence[date]) -> list[date]:
+    def affected_days(self, days: Collection[date]) -> list[date]:
         """The days whose rows can change when `days` gain events."""
         return shift_days(days, (-offset for offset in self.reach))
 
-    def rows_for(self, events: DataFrame, days: Sequence[date]) -> DataFrame:
+    def rows_for(self, events: DataFrame, days: Collection[date]) -> DataFrame:
         """The rows of `days`, reading only the events that they depend on."""
         needed = events.where(on_days(self.input_days(days)))
         if self.reach_buys_only:
@@ -74,23 +74,23 @@ def store_metric_day(
     warehouse.overwrite_partition(metric.table, day, metric.rows_for(events, [day]))
 
 
-def summary_rows(warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
+def summary_rows(warehouse: Warehouse, days: Collection[date] | None = None) -> DataFrame:
     """Whole summary rows from the stored metrics, for `days` or for all days."""
     return reports.daily_summary(*(_read(warehouse, t, days) for t in tables.SUMMARY_PARTS))
 
 
-def provisional_rows(warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
+def provisional_rows(warehouse: Warehouse, days: Collection[date] | None = None) -> DataFrame:
     """Summary rows without retention from the stored metrics, for `days` or for all days."""
     parts = (tables.TRAFFIC, tables.FUNNEL, tables.REPURCHASE)
     return reports.provisional_summary(*(_read(warehouse, table, days) for table in parts))
 
 
-def _read(warehouse: Warehouse, table: tables.Table, days: Sequence[date] | None) -> DataFrame:
+def _read(warehouse: Warehouse, table: tables.Table, days: Collection[date] | None) -> DataFrame:
     rows = warehouse.read(table)
     return rows if days is None else rows.where(on_days(days))
 
 
-def store_summary(warehouse: Warehouse, days: Sequence[date] | None = None) -> None:
+def store_summary(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
     """Store whole summary rows, for `days` or for all days."""
     warehouse.overwrite(tables.SUMMARY, summary_rows(warehouse, days))
 

@@ -20,7 +20,6 @@ from shoptrail.queries.funnels import DAILY_FUNNEL
 from shoptrail.queries.loyalty import DAILY_REPURCHASE, DAILY_RETENTION, REPURCHASE_RATES
 from shoptrail.queries.traffic import DAILY_TRAFFIC
 from shoptrail.sources import inputs
-from shoptrail.sources.scratch import checkpointed
 
 # The chain's hierarchy from the top, each level with its flag column, and its labels from below.
 STORE_HIERARCHY = {
@@ -55,9 +54,7 @@ def retention_if_sql(known: str) -> str:
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, funnel, retention and repurchase of every day in one wide row."""
-    activity = checkpointed(log_activity(spark, data_dir))
-    parts = (metric.compute(activity) for metric in refresh.DAILY_METRICS)
-    return days_as_text(reports.daily_summary(*parts))
+    return days_as_text(reports.summarise_activity(log_activity(spark, data_dir)))
 
 
 DAILY_SUMMARY_SQL = summary_sql("behavior_log")
@@ -87,9 +84,8 @@ DAILY_SUMMARY_RESTATED_SQL = f"SELECT * FROM ({DAILY_SUMMARY_SQL}) WHERE dt = '{
 
 def metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend panels: daily page views, visitors and repurchase rate in long form."""
-    activity = log_activity(spark, data_dir)
-    parts = (metric.compute(activity) for metric in (refresh.TRAFFIC, refresh.REPURCHASE))
-    return days_as_text(reports.metric_trends(reports.side_by_side(*parts)))
+    summary = reports.summarise_activity(log_activity(spark, data_dir))
+    return days_as_text(reports.metric_trends(summary))
 
 
 METRIC_TRENDS_SQL = f"""

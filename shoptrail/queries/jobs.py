@@ -29,7 +29,6 @@ from shoptrail.queries.files import CSV_INGEST_SQL, upload_folder
 from shoptrail.queries.segments import DAILY_RFM, rfm_sql, segment_counts_sql
 from shoptrail.queries.storage import detail_counts
 from shoptrail.sources import inputs, tables
-from shoptrail.sources.scratch import checkpointed
 from shoptrail.sources.warehouse import Warehouse
 
 # The last day that was loaded before the daily run fell behind, and how many days it missed.
@@ -46,7 +45,7 @@ def _backfilled(spark: SparkSession, data_dir: str, last: date | None = None) ->
 
 
 def _stored_activity(warehouse: Warehouse) -> DataFrame:
-    return checkpointed(user_day_activity(loading.stored_events(warehouse)))
+    return user_day_activity(loading.stored_events(warehouse))
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +121,8 @@ DAILY_CATCH_UP_SQL = cleaned_sql("behavior_log") + segment_counts_sql(rfm_sql(_C
 def retention_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of provisional rows after the delayed task has restated all matured cohorts."""
     warehouse = warehouse_with_detail(spark, data_dir, last=RUN_DAY)
-    metrics = (refresh.TRAFFIC, refresh.FUNNEL, refresh.REPURCHASE)
-    backfill.build_metrics(warehouse, _stored_activity(warehouse), *metrics)
+    parts = (tables.TRAFFIC, tables.FUNNEL, tables.REPURCHASE)
+    backfill.build_metrics(warehouse, _stored_activity(warehouse), *parts)
     warehouse.overwrite(tables.SUMMARY, refresh.provisional_rows(warehouse))
     daily.restate_matured_cohorts(warehouse, last_loaded=RUN_DAY)
     summary = warehouse.read(tables.SUMMARY)

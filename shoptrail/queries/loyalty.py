@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import repurchase, retention, sketches
-from shoptrail.operators.activity import observed_days, purchase_days
+from shoptrail.operators.activity import purchase_days, purchase_history
 from shoptrail.plans import refresh
 from shoptrail.queries.common import (
     MATURED_DAY,
@@ -52,7 +52,7 @@ RETENTION_METRICS_DAY_SQL = f"SELECT * FROM ({RETENTION_METRICS_SQL}) WHERE dt =
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention panel: one row per cohort day and offset."""
-    return days_as_text(retention.retention_curve(log_activity(spark, data_dir)))
+    return days_as_text(retention.retention_curve(log_events(spark, data_dir)))
 
 
 def retention_curve_sql(offsets: str) -> str:
@@ -133,9 +133,8 @@ REPURCHASE_METRICS_DAY_SQL = f"SELECT * FROM ({REPURCHASE_METRICS_SQL}) WHERE dt
 
 def repurchase_all_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day repeat-buyer rate among everyone who bought in the window, active or not."""
-    events = log_events(spark, data_dir)
-    rates = repurchase.repurchase_all_buyers(purchase_days(events), observed_days(events))
-    return days_as_text(rates)
+    purchases, days = purchase_history(log_events(spark, data_dir))
+    return days_as_text(repurchase.repurchase_all_buyers(purchases, days))
 
 
 def window_buyers_sql(days: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.segments import DEFAULT_RULE
 from shoptrail.operators import exploration, reports, rfm
-from shoptrail.operators.activity import observed_days, purchase_days
+from shoptrail.operators.activity import purchase_history
 from shoptrail.plans import refresh
 from shoptrail.queries.common import RUN_DAY, WITH_LOG, days_as_text, log_events
 from shoptrail.sources import tables
@@ -36,8 +36,7 @@ def segment_counts_sql(snapshots: str) -> str:
 
 
 def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    events = log_events(spark, data_dir)
-    return purchase_days(events), observed_days(events)
+    return purchase_history(log_events(spark, data_dir))
 
 
 def _after_segmentation(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:

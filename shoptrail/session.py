@@ -14,12 +14,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark discard a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same few hundred small plans for every day or batch; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists a few thousand folders faster than a job can be scheduled to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Opening a local file is cheap, so even an input of a few megabytes is split among the cores.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -32,11 +32,6 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "2000000",
 }
 
-_INTEGER_FIELD = r'(?:[+-]?[0-9]++|"(?:[+-]?[0-9]++)?")?'
-_TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_EVENT_LINE = r"\A{}\z".format(
-    ",".join(_TEXT_FIELD if f.dataType == StringType() else _INTEGER_FIELD for f in EVENT_SCHEMA)
-)
 _UNPARSED = "unparsed"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -73,7 +68,7 @@ def read_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
 def _folder_name(file_name: Column) -> Column:
     """A URL-encoded name with ~ for %, which no file system or URI escapes any further."""
     escaped = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.concat(F.translate(escaped, "%", "~"), F.lit(".d"))
+    return F.concat(F.replace(escaped, F.lit("%"), F.lit("~")), F.lit(".d"))
 
 
 def _upload_name() -> Column:
@@ -81,7 +76,7 @@ def _upload_name() -> Column:
     escaped = F.regexp_extract(folder, r"^upload=(.*)\.d$", 1)
     return F.when(
         folder.startswith("upload=") & folder.endswith(".d"),
-        F.url_decode(F.translate(escaped, "~", "%")),
+        F.url_decode(F.replace(escaped, F.lit("~"), F.lit("%"))),
     ).otherwise(F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))))
 
 
@@ -92,22 +87,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     or in double quotes, and all but the behaviour are empty or an integer within 64 bits. Empty
     fields become null; nothing is trimmed.
     """
-    text = F.col("line_text")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    text, line = F.col("line_text"), F.col("line")
+    stripped = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     schema = StructType([*EVENT_SCHEMA, StructField(_UNPARSED, StringType())])
-    fields = F.from_csv(
-        F.when(F.col("line").rlike(_EVENT_LINE), F.col("line")),
-        schema.simpleString(),
-        {"escape": '"', "columnNameOfCorruptRecord": _UNPARSED},
+    options = {"escape": '"', "columnNameOfCorruptRecord": _UNPARSED}
+    fields = F.from_csv(line, schema.simpleString(), options)
+    # Up to 18 digits always fit, so only longer numbers need the parser's verdict.
+    well_formed = (
+        F.when(line.rlike(_line_pattern("{1,18}+")), True)
+        .when(line.rlike(_line_pattern("++")), fields[_UNPARSED].isNull())
+        .otherwise(False)
     )
     return (
-        lines.withColumn("line", line)
-        .where((F.trim("line") != "") & (F.col("line") != HEADER))
-        # Behind a generator each line is parsed once, however many filters look at its fields.
-        .select(*lines.columns, F.explode(F.array(fields)).alias("fields"))
-        .select(
-            *lines.columns,
-            *(F.col("fields")[name].alias(name) for name in EVENT_COLUMNS),
-            (F.isnotnull("fields") & F.isnull(F.col("fields")[_UNPARSED])).alias("well_formed"),
-        )
+        lines.withColumn("line", stripped)
+        .where((F.trim(line) != "") & (line != HEADER))
+        .select(*lines.columns, fields.alias("fields"), well_formed.alias("well_formed"))
+        .select(*lines.columns, *(f"fields.{name}" for name in EVENT_COLUMNS), "well_formed")
     )
+
+
+def _line_pattern(digits: str) -> str:
+    """A pattern for a line of the event schema, given how often a number's digit may repeat."""
+    number = f"[+-]?[0-9]{digits}"
+    integer_field = f'(?:{number}|"(?:{number})?")?'
+    text_field = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+    fields = (text_field if f.dataType == StringType() else integer_field for f in EVENT_SCHEMA)
+    return rf"\A{','.join(fields)}\z"

@@ -276,7 +276,7 @@ UNTIMELY_RECORDS = Table(
 # Streams: what they remember
 _ACTIVITY = ("dt", "user_id", "pv_cnt", "fav_cart_cnt", "buy_cnt")
 TRAFFIC_INCREMENTS = _per_batch("live_traffic_state", "Actions per user and day", *_ACTIVITY)
-RETENTION_INCREMENTS = _per_batch("live_retention_state", "Actions per user and day", *_ACTIVITY)
+RETENTION_INCREMENTS = _per_batch("live_retention_state", "Users seen per day", "dt", "user_id")
 HOURLY_INCREMENTS = _per_batch(
     "live_hours_state", "Actions per user and hour", "event_hour", *_ACTIVITY
 )

@@ -170,8 +170,9 @@ class Warehouse:
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool, regroup: bool) -> None:
         arranged = _typed(rows, (*table.data_columns, *table.partition_by))
         if regroup and table.small_partitions:
+            # The work lies in creating tiny files, so it is shared out however few the rows.
             writers = self.spark.sparkContext.defaultParallelism
-            arranged = arranged.repartition(writers, *table.partition_by)
+            arranged = arranged.repartition(writers, F.xxhash64(*table.partition_by))
         elif regroup and table.partition_by:
             # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
             arranged = arranged.hint("rebalance", *table.partition_by)

@@ -72,12 +72,12 @@ def live_retention(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     metric = refresh.RETENTION
 
     def write(events: DataFrame, batch_id: int) -> None:
-        counts = activity.user_day_activity(events)
-        if days := write_increments(warehouse, tables.RETENTION_INCREMENTS, batch_id, counts):
+        visits = events.select("dt", "user_id").distinct()
+        if days := write_increments(warehouse, tables.RETENTION_INCREMENTS, batch_id, visits):
             cohorts = metric.affected_days(days)
             state = _state(warehouse, tables.RETENTION_INCREMENTS, metric.input_days(cohorts))
-            figures = metric.compute(activity.combine_activity(state))
-            warehouse.overwrite(tables.LIVE_RETENTION, figures.where(on_days(cohorts)))
+            figures = metric.compute(state).where(on_days(cohorts))
+            warehouse.overwrite(tables.LIVE_RETENTION, figures)
 
     return StreamJob(warehouse, "live_retention", report_events(raw, warehouse.tz), write)
 
