@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy
+from shoptrail.functions.ratios import ratio
 from shoptrail.operators.baskets import (
     audiences,
     both_directions,
@@ -35,9 +36,9 @@ def _count_users(rows: DataFrame) -> int:
 def _rule_measures(both: str, first: str, second: str, basket_cnt: int) -> list[Column]:
     together = F.col(both).cast("double")
     return [
-        (together / basket_cnt).alias("support"),
-        (together / F.col(first)).alias("confidence"),
-        (together * basket_cnt / (F.col(first).cast("double") * F.col(second))).alias("lift"),
+        ratio(together, F.lit(basket_cnt)).alias("support"),
+        ratio(together, first).alias("confidence"),
+        ratio(together * basket_cnt, F.col(first).cast("double") * F.col(second)).alias("lift"),
     ]
 
 

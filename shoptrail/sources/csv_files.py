@@ -18,11 +18,14 @@ from shoptrail.sources.inputs import EVENT_COLUMNS, EVENT_SCHEMA
 CSV_COLUMNS = ("user_id", "item_id", "category_id", "behavior_type", "timestamp")
 HEADER = ",".join(CSV_COLUMNS)
 
-# Exports double their quotes and keep white space and line breaks, so every value reads back.
+# A quote inside quotes is doubled. Without the second option the parser swallows NUL characters.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# Exports keep white space and line breaks, so every value reads back.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
-    "escape": '"',
+    **_QUOTING,
     "lineSep": "\n",
     "multiLine": "true",
     "emptyValue": "",
@@ -90,7 +93,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text, line = F.col("line_text"), F.col("line")
     stripped = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     schema = StructType([*EVENT_SCHEMA, StructField(_UNPARSED, StringType())])
-    options = {"escape": '"', "columnNameOfCorruptRecord": _UNPARSED}
+    options = {**_QUOTING, "columnNameOfCorruptRecord": _UNPARSED}
     fields = F.from_csv(line, schema.simpleString(), options)
     # Up to 18 digits always fit, so only longer numbers need the parser's verdict.
     well_formed = (

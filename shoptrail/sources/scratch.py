@@ -22,8 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            named = spark.conf.get(CHECKPOINT_SETTING, None)
-            context.setCheckpointDir(named or _local_fallback(spark))
+            folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_fallback(spark)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

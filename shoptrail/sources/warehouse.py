@@ -6,6 +6,8 @@ import hashlib
 import threading
 from datetime import date
 from functools import reduce
+from os.path import abspath
+from urllib.parse import urlparse
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ class Warehouse:
         self, spark: SparkSession, location: str, database: str | None = None, tz: str = UTC
     ):
         self.spark = spark
-        self.location = location.rstrip("/")
+        # The catalog would resolve a relative path against its own folder, file readers would not.
+        self.location = location.rstrip("/") if urlparse(location).scheme else abspath(location)
         self.database = database or _database_for(self.location)
         self.tz = tz
         self._ready: set[str] = set()

@@ -6,7 +6,7 @@ import importlib
 import math
 import pkgutil
 from collections.abc import Callable, Iterable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail import queries
+from shoptrail.operators.cleaning import report_events
 from shoptrail.sources import inputs
 
 INPUT_SCHEMAS = {
@@ -83,6 +84,11 @@ def _close(left: object, right: object) -> bool:
     return left == right
 
 
+def day(text: str) -> date:
+    """An ISO date, or a month and day such as 01-31 in 2024."""
+    return date.fromisoformat(text if len(text) > len("MM-dd") else f"2024-{text}")
+
+
 def seconds(moment: str) -> int:
     """Epoch seconds of an ISO date or time in UTC."""
     return int(instant(moment).timestamp())
@@ -117,6 +123,11 @@ def frame(
     return spark.createDataFrame(arrow_table(rows, struct), struct)
 
 
+def events_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Raw rows as cleaned events."""
+    return report_events(frame(spark, rows))
+
+
 def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a folder of input tables; those not given are empty."""
     for name, schema in INPUT_SCHEMAS.items():
@@ -128,3 +139,8 @@ def stored_files(folder: str) -> set[str]:
     """The data files under a folder. Spark names each file anew, so a rewrite shows."""
     root = Path(folder.removeprefix("file:"))
     return {str(path.relative_to(root)) for path in root.rglob("part-*")}
+
+
+def changed_folders(before: set[str], after: set[str]) -> set[str]:
+    """The folders whose files differ between two results of `stored_files`."""
+    return {str(Path(name).parent) for name in before ^ after}
