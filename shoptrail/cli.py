@@ -30,8 +30,8 @@ def _raw_events(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _report_checks(warehouse: Warehouse, first: date, last: date, strict: bool) -> int | None:
     failed = warehouse.read(tables.VERDICTS, first, last).where(~F.col("passed")).collect()
-    for verdict in sorted(failed):
-        print(f"{verdict.dt}: {verdict.check_name} failed for {verdict.subject}: {verdict.observed}")
+    for row in sorted(failed):
+        print(f"{row.dt}: {row.check_name} failed for {row.subject}: {row.observed}")
     return CHECKS_FAILED if failed and strict else None
 
 
@@ -65,7 +65,7 @@ def _restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge late events from the feed and restate the days that they affect."""
     feed = warehouse.spark.read.schema(inputs.FEED_SCHEMA).parquet(args.feed)
-    print("Changed:", *late_events.take_in_late_events(warehouse, feed))
+    print("Changed:", *late_events.take_in_late_events(warehouse, feed, all_tables=True))
 
 
 def _expire(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -102,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("first", type=day)
     days.add_argument("last", type=day)
     for command in (history, one_day, days):
-        command.add_argument("--events", help="Parquet files of raw events (default: the raw table)")
+        command.add_argument("--events", help="raw events in Parquet (default: the raw table)")
     for command in (one_day, days):
         command.add_argument(
             "--strict", action="store_true", help=f"exit with {CHECKS_FAILED} if a check fails"

@@ -70,7 +70,12 @@ def between_days(first: date | None = None, last: date | None = None) -> Column:
     return inside
 
 
+def date_literals(days: Iterable[date]) -> str:
+    """The days as a SQL list, which is far quicker to hand to Spark than many single literals."""
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+
+
 def on_days(days: Iterable[date]) -> Column:
     """Whether `dt` is one of `days`. On a stored table this prunes all other partitions."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    listed = date_literals(days)
     return F.expr(f"dt IN ({listed})") if listed else F.lit(False)

@@ -68,7 +68,8 @@ def cluster_buyers(warehouse: Warehouse, events: DataFrame, as_of: date, k: int
         return buyers.withColumn("cluster_id", F.lit(0))
 
     x, y = _scaled(means, deviations)
-    points = checkpointed(buyers.groupBy("r_value", "f_value").count().withColumns({"x": x, "y": y}))
+    counts = buyers.groupBy("r_value", "f_value").count()
+    points = checkpointed(counts.withColumns({"x": x, "y": y}))
     fits = (partial(_k_means, points, k, seed) for seed in range(STARTS))
     rule_cost, *attempts = run_together(warehouse.spark, partial(_rule_cost, points), *fits)
     cost, centres = min(attempts)

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.behaviors import is_buy, is_cart, is_intent, is_view
 from shoptrail.functions.dates import add_days, between_days
 from shoptrail.models.learning import Classifier, ModelRun
-from shoptrail.operators.joins import repeat_rows
+from shoptrail.operators.joins import repeat_rows, splittable
 from shoptrail.operators.ranking import first_per_group, with_position
 from shoptrail.plans.concurrency import run_together
-from shoptrail.sources.scratch import checkpointed
+from shoptrail.sources.scratch import written
 from shoptrail.sources.tables import RECOMMENDATIONS
 from shoptrail.sources.warehouse import Warehouse
 
@@ -63,7 +63,8 @@ def recommend(
     def store_lists() -> int:
         shortlist = now.describe(now.shortlist(classifier.log_odds(ITEM_FEATURES), n))
         lists = _best(shortlist.withColumn("score", preference(classifier)), n)
-        warehouse.overwrite_partition(RECOMMENDATIONS, cutoff, lists.withColumn("dt", F.lit(cutoff)))
+        dated = lists.withColumn("dt", F.lit(cutoff))
+        warehouse.overwrite_partition(RECOMMENDATIONS, cutoff, dated)
         return hits(warehouse.read(RECOMMENDATIONS, cutoff, cutoff))
 
     model_hits, baseline_hits, path = run_together(
@@ -94,7 +95,7 @@ class Standing:
     @classmethod
     def as_of(cls, events: DataFrame, day: date) -> Standing:
         """Summarise the events up to `day`."""
-        contacts = checkpointed(
+        contacts = written(
             events.where(between_days(last=day))
             .groupBy(*_PAIR)
             .agg(
@@ -106,7 +107,7 @@ class Standing:
                 F.max("category_id").alias("category_id"),
             )
         )
-        items = checkpointed(
+        items = written(
             contacts.groupBy("item_id")
             .agg(
                 F.count_if("owned").alias("buyers"),
@@ -116,7 +117,7 @@ class Standing:
             .where(F.col("buyers") > 0)
             .withColumns({"log_buyers": F.log("buyers"), "log_audience": F.log("audience")})
         )
-        per_shelf = checkpointed(
+        per_shelf = written(
             contacts.join(items, "item_id")
             .groupBy("user_id", "shelf")
             .agg(
@@ -136,8 +137,8 @@ class Standing:
         return cls(
             contacts.drop("category_id"),
             items,
-            buyers.where(F.col("owned_cnt") > 0),
-            tastes.select("user_id", "shelf", F.col("touched").alias("touched_on_shelf")),
+            written(buyers.where(F.col("owned_cnt") > 0)),
+            written(tastes.selectExpr("user_id", "shelf", "touched AS touched_on_shelf")),
         )
 
     def shortlist(self, appeal: Column, n: int) -> DataFrame:
@@ -183,8 +184,10 @@ class Standing:
             "item_id", appeal.alias("appeal"), F.explode(both_shelves).alias("shelf")
         )
         placed = with_position(stocked, ["shelf", F.desc("appeal"), "item_id"], "place")
-        shelves = placed.groupBy("shelf").agg(F.min("place").alias("top"), F.count("*").alias("size"))
-        reach = wanted.join(shelves, "shelf").select(
+        shelves = placed.groupBy("shelf").agg(
+            F.min("place").alias("top"), F.count("*").alias("size")
+        )
+        reach = wanted.join(splittable(shelves), "shelf").select(
             "user_id", "top", F.least("depth", "size").alias("depth")
         )
         places = repeat_rows(reach, "depth", "nth").selectExpr("user_id", "top + nth - 1 AS place")
@@ -196,7 +199,7 @@ def _train(events: DataFrame, day: date, horizon_days: int, n: int) -> Classifie
     outcomes = _bought_after(events, day, horizon_days).withColumn("hit", F.lit(True))
     examples = then.describe(then.shortlist(F.col("buyers"), n)).join(outcomes, _PAIR, "left")
     features = (*ITEM_FEATURES, *BUYER_FEATURES, *OWN_FEATURES, TASTE)
-    return Classifier.train(checkpointed(examples.fillna({"hit": False})), features, "hit", PENALTY)
+    return Classifier.train(written(examples.fillna({"hit": False})), features, "hit", PENALTY)
 
 
 def _bought_after(events: DataFrame, day: date, horizon_days: int) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy, is_intent, is_view
+from shoptrail.functions.dates import date_literals
 from shoptrail.sources.scratch import checkpointed
 
 ACTION_COUNTS = ("pv_cnt", "fav_cart_cnt", "buy_cnt")
@@ -66,5 +67,4 @@ def list_days(rows: DataFrame) -> list[date]:
 
 def days_frame(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     """A list of days as a frame with the column `dt`."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return spark.sql(f"SELECT explode(CAST(array({listed}) AS array<date>)) AS dt")
+    return spark.sql(f"SELECT explode(CAST(array({date_literals(days)}) AS array<date>)) AS dt")

@@ -1,7 +1,7 @@
 """What sells together: co-purchase rules, similar items and "also bought" lists.
 
-With N baskets, of which nA hold A, nB hold B and nAB hold both, the rule A -> B has support nAB / N,
-confidence nAB / nA and lift nAB * N / (nA * nB).
+With N baskets, of which nA hold A, nB hold B and nAB hold both, the rule A -> B has support
+nAB / N, confidence nAB / nA and lift nAB * N / (nA * nB).
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from shoptrail.operators.baskets import (
     with_item_facts,
 )
 from shoptrail.operators.items import CHART_SIZE, top_items_period
-from shoptrail.operators.joins import broadcast_if_small
+from shoptrail.operators.joins import broadcast_if_small, splittable
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.sources.scratch import checkpointed
 
@@ -43,7 +43,7 @@ def _rule_measures(both: str, first: str, second: str, basket_cnt: int) -> list[
 
 
 def _pair_rules(baskets: DataFrame, basket_cnt: int) -> DataFrame:
-    pairs = both_directions(with_item_facts(pair_counts(baskets), audiences(baskets)))
+    pairs = both_directions(with_item_facts(pair_counts(baskets), splittable(audiences(baskets))))
     measures = _rule_measures("pair_users", "buyers_a", "buyers_b", basket_cnt)
     return pairs.select("item_a", "item_b", "pair_users", *measures)
 
@@ -93,7 +93,7 @@ def also_bought(events: DataFrame, n: int = 10, neighbours: int = 20) -> DataFra
     """
     baskets = purchase_baskets(events)
     partners = strongest_partners(baskets, neighbours).withColumnRenamed("item_a", "item")
-    votes = baskets.join(partners, "item").selectExpr(
+    votes = baskets.join(splittable(partners), "item").selectExpr(
         "user_id", "item_b AS item_id", "pair_users AS vote", "false AS owned"
     )
     owned = baskets.selectExpr("user_id", "item AS item_id", "0 AS vote", "true AS owned")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy
-from shoptrail.operators.joins import spread
+from shoptrail.operators.joins import splittable, spread
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.sources.scratch import checkpointed
 
@@ -34,7 +34,7 @@ def purchase_baskets(events: DataFrame, of: str = "item_id") -> DataFrame:
         .distinct()
     )
     sizes = owned.groupBy("user_id").agg(F.count("*").alias("basket_size"))
-    return checkpointed(owned.join(sizes, "user_id"))
+    return checkpointed(owned.join(splittable(sizes), "user_id"))
 
 
 def audiences(baskets: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def strongest_partners(baskets: DataFrame, n: int, block_size: int = BLOCK_SIZE)
             .agg(F.collect_list("item").alias("head"))
         )
         through_heads = (
-            large_baskets.join(heads, "user_id")
+            large_baskets.join(splittable(heads), "user_id")
             .select(F.col("item").alias("item_a"), F.explode("head").alias("item_b"))
             .where(F.col("item_a") != F.col("item_b"))
         )
@@ -196,7 +196,7 @@ def _add_held_back(
     held = _split_baskets(baskets, items, held=True).selectExpr("item AS holder", "user_id")
     bought = baskets.selectExpr("user_id", "item AS other", "true AS found")
     return (
-        candidates.join(held, "holder", "left")
+        candidates.join(splittable(held), "holder", "left")
         .join(bought, ["user_id", "other"], "left")
         .groupBy("item_a", "item_b", *keep)
         .agg((F.max("pair_users") + F.count("found")).alias("pair_users"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.baskets import audiences, both_directions, purchase_baskets
 from shoptrail.operators.graphs import name_groups
 from shoptrail.operators.joins import broadcast_if_small
-from shoptrail.sources.scratch import checkpointed
+from shoptrail.sources.scratch import checkpointed, written
 
 
 def copurchase_communities(
@@ -93,11 +93,13 @@ class _Graph:
 
     def _merge(self, users: DataFrame, items: DataFrame) -> DataFrame:
         """Move the items of each community to the larger community that gains most by them."""
+        buyer_side = self._per_node(users.selectExpr("user_id", "community AS community_a"))
+        item_side = self._per_node(items.selectExpr("item", "community AS community_b"))
         links = (
-            self.edges.join(self._per_node(users.selectExpr("user_id", "community AS a")), "user_id")
-            .join(self._per_node(items.selectExpr("item", "community AS b")), "item")
-            .where(F.col("a") != F.col("b"))
-            .selectExpr("a AS community_a", "b AS community_b")
+            self.edges.join(buyer_side, "user_id")
+            .join(item_side, "item")
+            .where(F.col("community_a") != F.col("community_b"))
+            .select("community_a", "community_b")
         )
         volumes = (
             users.selectExpr("community", "degree AS buying", "0 AS selling")
@@ -120,7 +122,7 @@ class _Graph:
             .groupBy(F.col("community_a").alias("community"))
             .agg(F.max(F.struct("gain", "community_b"))["community_b"].alias("target"))
         )
-        return checkpointed(
+        return written(
             items.join(self._per_node(moves), "community", "left").select(
                 "item", "degree", F.coalesce("target", "community").alias("community")
             )

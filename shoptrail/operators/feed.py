@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy
-from shoptrail.functions.dates import day_of
+from shoptrail.functions.dates import SECONDS_PER_DAY, day_of, first_second
 from shoptrail.functions.ratios import ratio
 
 # An event is on time if it is received at most this long before or after it is dated.
@@ -24,6 +26,12 @@ def received_day() -> Column:
     return day_of(F.unix_seconds("received_at"))
 
 
+def received_on(day: date) -> Column:
+    """Whether the record was received on a UTC day, as a range that reaches the scan."""
+    start, end = (F.timestamp_seconds(F.lit(first_second(day) + s)) for s in (0, SECONDS_PER_DAY))
+    return (F.col("received_at") >= start) & (F.col("received_at") < end)
+
+
 def is_on_time() -> Column:
     """Whether the event's own time is close enough to its arrival to be trusted in a live view."""
     received = F.unix_seconds("received_at")

@@ -1,4 +1,4 @@
-"""Iterative algorithms on item graphs. Every iteration ends in a checkpoint in shared storage."""
+"""Iterative algorithms on item graphs. Every iteration leaves its result in shared storage."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.baskets import both_directions, purchase_baskets, strong_pairs
-from shoptrail.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, spread
-from shoptrail.sources.scratch import checkpointed, checkpointed_with_count
+from shoptrail.operators.joins import MAX_BROADCAST_ROWS, splittable, spread
+from shoptrail.sources.scratch import checkpointed, checkpointed_with_count, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,38 +19,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     A fresh hash each time removes a steady share of the nodes, so even a chain of n items takes
     only about log n iterations, each on a smaller graph than the last.
     """
-    edges, edge_cnt = checkpointed_with_count(links.select("item_a", "item_b"))
+    edges = written(links.select("item_a", "item_b"))
     merges = []
     for iteration in count():
-        arcs = both_directions(edges)
         own, other = (
             F.struct(F.xxhash64(F.lit(iteration), end).alias("luck"), F.col(end).alias("node"))
             for end in ("item_a", "item_b")
         )
-        merge = arcs.groupBy(F.col("item_a").alias("node")).agg(
-            F.min(F.least(own, other))["node"].alias("into")
-        )
-        merge = broadcast_if_small(*checkpointed_with_count(merge))
+        nodes = both_directions(edges).groupBy(F.col("item_a").alias("node"))
+        merge = written(nodes.agg(F.min(F.least(own, other))["node"].alias("into")))
         merges.append(merge)
-        edges, edge_cnt = checkpointed_with_count(
+        edges = written(
             edges.join(merge.toDF("item_a", "a"), "item_a")
             .join(merge.toDF("item_b", "b"), "item_b")
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"))
             .distinct()
         )
-        if edge_cnt == 0:
+        if edges.isEmpty():
             break
 
     # Unwind from the smallest graph, so that the full set of items is joined only once.
-    final = merges.pop().toDF("node", "into")
+    final = merges.pop()
     for merge in reversed(merges):
-        final = checkpointed(
-            merge.join(final.toDF("into", "last"), "into", "left").select(
-                "node", F.coalesce("last", "into").alias("into")
-            )
+        final = merge.join(final.toDF("into", "last"), "into", "left").select(
+            "node", F.coalesce("last", "into").alias("into")
         )
-    return final.toDF("item_id", "component")
+    return written(final.toDF("item_id", "component"))
 
 
 def name_groups(members: DataFrame, group: str) -> DataFrame:
@@ -58,7 +53,7 @@ def name_groups(members: DataFrame, group: str) -> DataFrame:
     groups = members.groupBy(group).agg(
         F.min("item_id").alias(f"{group}_id"), F.count("*").alias(f"{group}_size")
     )
-    return members.join(groups, group).select("item_id", f"{group}_id", f"{group}_size")
+    return members.join(splittable(groups), group).drop(group)
 
 
 def copurchase_bundles(events: DataFrame, min_users: int = 2, min_share: float = 0.2) -> DataFrame:

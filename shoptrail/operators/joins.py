@@ -12,13 +12,22 @@ _COPIES_PER_CHUNK = 65_536
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a narrow frame for broadcast if its size allows; otherwise the join shuffles as usual.
+    """Mark a narrow frame for broadcast if its size allows; otherwise make it `splittable`.
 
     Spark would find out by itself, but only after it has shuffled the large side. The rows are
     counted unless `row_count` is given, so they should be stored or cheap to compute.
     """
     size = rows.count() if row_count is None else row_count
-    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else splittable(rows)
+
+
+def splittable(facts: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined, on its own key, to rows in which a key may be hot.
+
+    Spark splits the hot partition of a join only if both sides come straight from a shuffle. An
+    aggregate already lies by its key and would not be shuffled, so it is scattered first.
+    """
+    return facts.hint("rebalance")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -32,16 +32,6 @@ def buyer_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_totals(parts: DataFrame, *more: Column) -> DataFrame:
-    """Combine buyer totals of separate batches of events, in any order, with `more` aggregates."""
-    return parts.groupBy("user_id").agg(
-        F.min("first_buy_dt").alias("first_buy_dt"),
-        F.max("last_buy_dt").alias("last_buy_dt"),
-        F.sum("f_value").alias("f_value"),
-        *more,
-    )
-
-
 def _segmented(rows: DataFrame, rule: SegmentRule) -> DataFrame:
     recency = F.datediff("dt", "last_buy_dt").cast("long")
     label = rule.label(F.col("r_value"), F.col("f_value"))

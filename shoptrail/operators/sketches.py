@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions too costly to answer exactly every time."""
+"""Estimates from summaries of bounded size, where exact answers would cost too much."""
 
 from __future__ import annotations
 

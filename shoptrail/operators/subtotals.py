@@ -41,7 +41,7 @@ def grouping_sets_report(
 def rollup_report(
     rows: DataFrame, flags: Mapping[str, str], labels: Sequence[str], measure: str
 ) -> DataFrame:
-    """Totals at every level of a hierarchy; `labels` names the levels from finest to grand total."""
+    """Totals at every level of a hierarchy; `labels` names them from finest to grand total."""
     hierarchy = list(flags)
     if len(labels) != len(hierarchy) + 1:
         raise ValueError(f"{len(hierarchy)} dimensions need {len(hierarchy) + 1} level labels")

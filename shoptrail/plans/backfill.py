@@ -18,7 +18,7 @@ from shoptrail.sources.warehouse import Warehouse
 
 
 def backfill(warehouse: Warehouse, raw: DataFrame, last: date | None = None) -> None:
-    """Build all ten tables from the raw events up to the day `last`, each layer from the one before.
+    """Build all ten tables from the raw events up to the day `last`, layer by layer.
 
     Only the days produced are replaced. The detail is scanned twice, once per user and day for
     five metrics and once per item for the ranking.

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy
-from shoptrail.functions.dates import SECONDS_PER_DAY, first_second
 from shoptrail.operators.activity import list_days
 from shoptrail.operators.cleaning import report_events
-from shoptrail.operators.feed import received_day, unique_records
+from shoptrail.operators.feed import received_day, received_on, unique_records
 from shoptrail.operators.joins import broadcast_if_small
-from shoptrail.operators.rfm import buyer_totals, merge_totals
+from shoptrail.operators.rfm import buyer_totals
 from shoptrail.plans.journal import Journal
 from shoptrail.sources.scratch import checkpointed_with_count
 from shoptrail.sources.tables import BUYER_STATE
 from shoptrail.sources.warehouse import Warehouse
 
+# Every this many versions, all buyers are written, so that no read spans more versions than that.
+FULL_VERSION_EVERY = 16
+
 
 class BuyerState:
     """The buyer state table. The first batch, normally the history, builds it.
 
-    Every batch writes a new snapshot beside the last and then records its name in the journal.
-    Readers see only recorded snapshots, so a stop in mid-upsert leaves the previous state in force,
-    and a batch whose name is recorded is not applied again.
+    A batch writes the new rows of the buyers that it changes as the next version, and then records
+    its name in the journal. Readers take each buyer's latest row among the recorded versions. So a
+    stop in mid-upsert leaves the previous state in force, and a replayed batch is recognised.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -37,7 +39,7 @@ class BuyerState:
             .when(F.col("changed_in") > 0, "updated")
             .otherwise("unchanged")
         )
-        return self._snapshot().select(
+        return _latest(self._recorded_rows()).select(
             "user_id", "first_buy_dt", "last_buy_dt", "f_value", change_type.alias("change_type")
         )
 
@@ -48,40 +50,49 @@ class BuyerState:
         version = len(self._applied)
         stamp = dict.fromkeys(("created_in", "changed_in", "version"), F.lit(version))
         changes = buyer_totals(events).withColumns(stamp)
-        if self._snapshot().isEmpty():
+        if version == 0:
             self._warehouse.overwrite_partition(BUYER_STATE, version, changes)
         else:
-            merged = _merge(self._snapshot(), changes.drop("version"))
-            stamped = merged.withColumn("version", F.lit(version))
-            self._warehouse.overwrite(BUYER_STATE, stamped, regroup=False)
+            self._write_version(version, changes)
         self._applied.record(batch_name)
         return True
 
     def upsert_feed(self, feed: DataFrame) -> int:
-        """Apply a feed of complete days, one batch per UTC day of arrival; count the new batches."""
+        """Apply a feed of whole days, one batch per UTC day of arrival; count the new batches."""
         purchases = report_events(feed, self._warehouse.tz).where(is_buy())
-        applied = 0
-        for day in list_days(purchases.select(received_day().alias("dt"))):
-            start, end = (
-                F.timestamp_seconds(F.lit(first_second(day) + offset))
-                for offset in (0, SECONDS_PER_DAY)
-            )
-            batch = purchases.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-            applied += self.upsert(f"received {day}", unique_records(batch))
-        return applied
-
-    def _snapshot(self) -> DataFrame:
-        latest = F.col("version") == len(self._applied) - 1
-        return self._warehouse.read(BUYER_STATE).where(latest).drop("version")
-
-
-def _merge(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Combine the changed buyers' rows; all others pass through without being regrouped."""
-    changes, change_cnt = checkpointed_with_count(changes)
-    changed = broadcast_if_small(changes.select("user_id"), change_cnt)
-    merged = merge_totals(
-        state.join(changed, "user_id", "left_semi").unionByName(changes),
+        return sum(
+            self.upsert(f"received {day}", unique_records(purchases.where(received_on(day))))
+            for day in list_days(purchases.select(received_day().alias("dt")))
+        )
+
+    def _recorded_rows(self) -> DataFrame:
+        last = len(self._applied) - 1
+        since_full = F.col("version").between(last - last % FULL_VERSION_EVERY, last)
+        return self._warehouse.read(BUYER_STATE).where(since_full)
+
+    def _write_version(self, version: int, changes: DataFrame) -> None:
+        changes, change_cnt = checkpointed_with_count(changes)
+        if change_cnt == 0:
+            # Writing no rows would not replace what an interrupted batch left in this version.
+            self._warehouse.overwrite_partition(BUYER_STATE, version, changes)
+        earlier = self._recorded_rows()
+        if version % FULL_VERSION_EVERY:
+            changed = broadcast_if_small(changes.select("user_id"), change_cnt)
+            earlier = earlier.join(changed, "user_id", "left_semi")
+        merged = _combine(_latest(earlier).unionByName(changes.drop("version")), F.sum("f_value"))
+        self._warehouse.overwrite(BUYER_STATE, merged.withColumn("version", F.lit(version)))
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """Each buyer's newest row, found without a sort since every column only ever moves one way."""
+    return _combine(versions, F.max("f_value"))
+
+
+def _combine(rows: DataFrame, frequency: Column) -> DataFrame:
+    return rows.groupBy("user_id").agg(
+        F.min("first_buy_dt").alias("first_buy_dt"),
+        F.max("last_buy_dt").alias("last_buy_dt"),
+        frequency.alias("f_value"),
         F.min("created_in").alias("created_in"),
         F.max("changed_in").alias("changed_in"),
     )
-    return state.join(changed, "user_id", "left_anti").unionByName(merged)

@@ -24,6 +24,10 @@ class Journal:
         return len(self._steps)
 
     def record(self, step: str) -> None:
-        """Note that `step` is finished. The entry is one file, so it appears whole or not at all."""
-        self._warehouse.append(JOURNAL, self._warehouse.one_row(job=self._job, step=step))
+        """Note that `step` is finished.
+
+        Each entry is a partition of its own, so jobs that share the table never meet in it.
+        """
+        entry = self._warehouse.one_row(job=self._job, step=step, finished_at=F.current_timestamp())
+        self._warehouse.overwrite(JOURNAL, entry)
         self._steps.add(step)

@@ -13,11 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.behaviors import is_buy
 from shoptrail.functions.dates import on_days
-from shoptrail.operators.activity import list_days, user_day_activity
-from shoptrail.operators.cleaning import LAST_REPORT_DAY, clean_events
+from shoptrail.operators.activity import days_frame, list_days, purchase_days, user_day_activity
+from shoptrail.operators.cleaning import LAST_REPORT_DAY, clean_events, report_events
 from shoptrail.operators.feed import unique_records
+from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.operators.reports import summarise_activity
+from shoptrail.operators.rfm import rfm_history
 from shoptrail.plans import loading, refresh
 from shoptrail.plans.concurrency import run_together
 from shoptrail.sources import tables
@@ -30,15 +33,23 @@ def append_new_records(
 ) -> dict[date, int]:
     """Append the records that `table` lacks. Returns how many each day of the deliveries gained.
 
-    Copies of a record have the same day, so only the partitions of those days are searched.
+    Copies of a record have the same day, so only the partitions of those days are searched, and in
+    them only the files whose ids overlap the delivered ones.
     """
-    days = list_days(deliveries)
-    stored = warehouse.read(table).where(on_days(days) & F.col("record_id").isNotNull())
-    new = checkpointed(unique_records(deliveries).join(stored, "record_id", "left_anti"))
+    per_day = deliveries.groupBy("dt").agg(F.min("record_id"), F.max("record_id"), F.count("*"))
+    if not (delivered := per_day.collect()):
+        return {}
+    days, lowest, highest, counts = zip(*delivered)
+    in_reach = on_days(days) & F.col("record_id").between(min(lowest), max(highest))
+    # Neither joined side can have more rows than were delivered.
+    ids = broadcast_if_small(deliveries.select("record_id").distinct(), sum(counts))
+    known = warehouse.read(table).where(in_reach).join(ids, "record_id", "left_semi")
+    known_ids = broadcast_if_small(known.select("record_id"), sum(counts))
+    new = checkpointed(unique_records(deliveries).join(known_ids, "record_id", "left_anti"))
     gained = dict(new.groupBy("dt").count().collect())
     if gained:
         warehouse.append(table, new)
-    return {day: gained.get(day, 0) for day in days}
+    return {day: gained.get(day, 0) for day in sorted(days)}
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> dict[date, int]:
@@ -70,13 +81,45 @@ def restate_days(warehouse: Warehouse, touched: Sequence[date]) -> list[date]:
     return _replace_changed(warehouse, tables.SUMMARY, refresh.summary_rows(warehouse, days), days)
 
 
-def take_in_late_events(warehouse: Warehouse, feed: DataFrame) -> list[date]:
-    """Merge the feed and restate what it affects. Returns the days whose summary row changed.
+def restate_purchases(warehouse: Warehouse, late: DataFrame) -> None:
+    """Update rankings, snapshots and their reports after the `late` events were merged.
 
-    All of the feed's days are checked, not only those that gained rows just now, so running again
-    completes a run that stopped after its merge.
+    A purchase changes its own day's ranking and every snapshot from that day on. Other events
+    matter only if they make a day new.
     """
-    return restate_days(warehouse, list(merge_feed(warehouse, feed)))
+    arrived = dict(late.groupBy("dt").agg(F.bool_or(is_buy())).collect())
+    first_buy = min((day for day, bought in arrived.items() if bought), default=date.max)
+    known = set(warehouse.days(tables.RFM)).union(arrived)
+    outdated = {day for day in known if day >= first_buy or day in arrived}
+    events = loading.stored_events(warehouse)
+
+    def rankings() -> None:
+        refresh.store_item_rank(warehouse, events.where(on_days(arrived)))
+        refresh.store_top_items(warehouse, arrived)
+
+    def segments() -> None:
+        loaded = (day for day in warehouse.days(tables.DETAIL) if day <= LAST_REPORT_DAY)
+        days = days_frame(warehouse.spark, known.union(loaded))
+        history = rfm_history(purchase_days(events), days, warehouse.segment_rule)
+        warehouse.overwrite(tables.RFM, history.where(on_days(outdated)))
+        refresh.store_segment_counts(warehouse, outdated)
+
+    run_together(warehouse.spark, rankings, segments)
+
+
+def take_in_late_events(
+    warehouse: Warehouse, feed: DataFrame, all_tables: bool = False
+) -> list[date]:
+    """Merge the feed and restate the daily metrics. Returns the days whose summary row changed.
+
+    With `all_tables`, the far larger rankings and snapshots are restated too. All of the feed's
+    days are checked, not only those that gained rows just now, so running again completes a run
+    that stopped after its merge.
+    """
+    changed = restate_days(warehouse, list(merge_feed(warehouse, feed)))
+    if all_tables:
+        restate_purchases(warehouse, report_events(feed, warehouse.tz))
+    return changed
 
 
 def _replace_changed(

@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.dates import on_days
 from shoptrail.operators import sampling
+from shoptrail.operators.activity import list_days
 from shoptrail.operators.cleaning import LAST_REPORT_DAY, clean_events, rejected_rows
 from shoptrail.plans.concurrency import run_together
 from shoptrail.sources import csv_files, tables
@@ -26,22 +28,34 @@ def ingest_csv(warehouse: Warehouse, folder: str) -> None:
 
 
 def load_detail(warehouse: Warehouse, raw: DataFrame, last: date | None = None) -> None:
-    """Clean all raw events up to the day `last` and replace the detail days that they fall on."""
-    warehouse.overwrite(tables.DETAIL, _detail_rows(warehouse, raw, None, last))
+    """Clean all raw events up to the day `last` and replace the detail days that they fall on.
+
+    Records merged in from the feed are not in the raw events, so they are carried over.
+    """
+    rows = _detail_rows(warehouse, raw, None, last)
+    if not (records := _feed_records(warehouse, None, last)).isEmpty():
+        rows = rows.unionByName(records.where(on_days(list_days(rows))))
+    warehouse.overwrite(tables.DETAIL, rows)
 
 
 def load_detail_day(warehouse: Warehouse, raw: DataFrame, day: date) -> None:
-    """Replace exactly one day of the detail table; a day without valid events is cleared.
+    """Replace exactly one day of the detail table in the same way; no events clear the day."""
+    rows = _detail_rows(warehouse, raw, day, day)
+    if (records := _feed_records(warehouse, day, day)).isEmpty():
+        warehouse.overwrite_partition(tables.DETAIL, day, rows)
+    else:
+        warehouse.overwrite(tables.DETAIL, rows.unionByName(records))
 
-    Feed records merged into that day go too. Merging the feed again brings them back.
-    """
-    warehouse.overwrite_partition(tables.DETAIL, day, _detail_rows(warehouse, raw, day, day))
+
+def _feed_records(warehouse: Warehouse, first: date | None, last: date | None) -> DataFrame:
+    return warehouse.read(tables.DETAIL, first, last).where(F.col("record_id").isNotNull())
 
 
 def _detail_rows(
     warehouse: Warehouse, raw: DataFrame, first: date | None, last: date | None
 ) -> DataFrame:
-    return clean_events(raw, first, last, warehouse.tz).withColumn("record_id", F.lit(None))
+    events = clean_events(raw, first, last, warehouse.tz)
+    return events.withColumn("record_id", F.lit(None)).select(*tables.DETAIL.columns)
 
 
 def stored_events(warehouse: Warehouse) -> DataFrame:

@@ -53,7 +53,7 @@ def raise_alerts(warehouse: Warehouse, check_name: str, verdicts: DataFrame) ->
 
 
 def check_day(warehouse: Warehouse, day: date, key_columns: Sequence[str] = KEY_COLUMNS) -> None:
-    """Store the verdicts on one day: steady traffic, no null keys, and rows in every daily table."""
+    """Store the verdicts on one day: steady traffic, no null keys, no empty table."""
     traffic = warehouse.read(tables.TRAFFIC, add_days(day, -1), day)
     keys = warehouse.read(tables.DETAIL, day, day).select(*key_columns)
     # A day's retention is written a week later.

@@ -103,17 +103,19 @@ def store_summary_day(warehouse: Warehouse, day: date, provisional: bool) -> Non
 
 def store_rfm(warehouse: Warehouse, purchases: DataFrame, days: DataFrame) -> None:
     """Store the snapshot of all buyers for each of `days`."""
-    warehouse.overwrite(tables.RFM, rfm.rfm_history(purchases, days))
+    warehouse.overwrite(tables.RFM, rfm.rfm_history(purchases, days, warehouse.segment_rule))
 
 
 def store_rfm_day(warehouse: Warehouse, events: DataFrame, day: date) -> None:
     """Store the snapshot of all buyers as of one day, whether or not it has events."""
-    warehouse.overwrite_partition(tables.RFM, day, rfm.rfm_snapshot(events, day))
+    snapshot = rfm.rfm_snapshot(events, day, warehouse.segment_rule)
+    warehouse.overwrite_partition(tables.RFM, day, snapshot)
 
 
-def store_segment_counts(warehouse: Warehouse) -> None:
-    """Store the segment sizes of all stored snapshots."""
-    warehouse.overwrite(tables.SEGMENT_COUNTS, reports.segment_counts(warehouse.read(tables.RFM)))
+def store_segment_counts(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
+    """Store the segment sizes of the stored snapshots, for `days` or for all days."""
+    counts = reports.segment_counts(_read(warehouse, tables.RFM, days))
+    warehouse.overwrite(tables.SEGMENT_COUNTS, counts)
 
 
 def store_segment_counts_day(warehouse: Warehouse, day: date) -> None:
@@ -133,9 +135,9 @@ def store_item_rank_day(warehouse: Warehouse, events: DataFrame, day: date) -> N
     warehouse.overwrite_partition(tables.ITEM_RANK, day, ranking)
 
 
-def store_top_items(warehouse: Warehouse) -> None:
-    """Store the best sellers of all stored rankings."""
-    warehouse.overwrite(tables.TOP_ITEMS, items.top_items(warehouse.read(tables.ITEM_RANK)))
+def store_top_items(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
+    """Store the best sellers of the stored rankings, for `days` or for all days."""
+    warehouse.overwrite(tables.TOP_ITEMS, items.top_items(_read(warehouse, tables.ITEM_RANK, days)))
 
 
 def store_top_items_day(warehouse: Warehouse, day: date) -> None:

@@ -167,6 +167,22 @@ SELECT now.*, now IS DISTINCT FROM was AS changed
 FROM ({summary_sql(LOG_AND_FEED)}) now LEFT JOIN ({DAILY_SUMMARY_SQL}) was ON was.dt = now.dt"""
 
 
+def late_purchases_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored segment sizes and best-seller sales after the feed has reached all ten tables."""
+    warehouse = _backfilled(spark, data_dir)
+    late_events.take_in_late_events(warehouse, inputs.read_feed(spark, data_dir), all_tables=True)
+    chart = warehouse.read(tables.TOP_ITEMS).groupBy("dt")
+    chart_sales = chart.agg(F.sum("buy_cnt").alias("top_item_buys"))
+    report = warehouse.read(tables.SEGMENT_COUNTS).join(chart_sales, "dt", "left")
+    return days_as_text(report.fillna(0))
+
+
+LATE_PURCHASES_RESTATEMENT_SQL = f"""{cleaned_sql(LOG_AND_FEED)}
+SELECT sizes.*, CAST(coalesce(sold, 0) AS BIGINT) AS top_item_buys
+FROM ({segment_counts_sql(DAILY_RFM)}) sizes
+LEFT JOIN (SELECT dt, sum(buy_cnt) AS sold FROM ({DAILY_CHART}) GROUP BY dt) USING (dt)"""
+
+
 def rfm_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer state after the log, the feed day by day, and the feed's last day once more."""
     state = BuyerState(Warehouse.scratch(spark))

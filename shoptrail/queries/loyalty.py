@@ -153,7 +153,7 @@ REPURCHASE_ALL_BUYERS_SQL = window_buyers_sql("SELECT DISTINCT d FROM events")
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days lie between a buyer's purchase days, to judge the 30-day window."""
+    """How many days lie between a buyer's purchase days, to see if a 30-day window fits."""
     return repurchase.repurchase_intervals(purchase_days(log_events(spark, data_dir)))
 
 

@@ -54,3 +54,14 @@ def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """`checkpointed`, and the number of rows."""
     stored = checkpointed(rows)
     return stored, stored.count()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet files, whose true size the planner then knows.
+
+    A checkpoint inherits the estimated size of its plan. In a loop of joins those estimates are
+    multiplied again and again, until planning with them takes longer than the work.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

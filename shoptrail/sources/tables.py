@@ -66,7 +66,8 @@ COLUMNS = {
     "passed": ("boolean", "Whether the rule held"),
     "job": ("string", "The job"),
     "step": ("string", "A piece of work that the job has finished"),
-    "version": ("int", "Number of batches applied before this snapshot's own"),
+    "finished_at": ("timestamp", "When the step was finished"),
+    "version": ("int", "Number of batches applied before the one that wrote the row"),
     "created_in": ("int", "The version that added the buyer"),
     "changed_in": ("int", "The latest version that changed the buyer"),
     # Streams
@@ -216,7 +217,7 @@ DERIVED_TABLES = (DETAIL, *SUMMARY_PARTS, RFM, ITEM_RANK, SUMMARY, SEGMENT_COUNT
 # State that outlives the detail
 BUYER_STATE = Table(
     "buyer_state",
-    "Snapshots of every buyer's lifetime purchases",
+    "Every buyer's lifetime purchases, in versions",
     ("user_id", "first_buy_dt", "last_buy_dt", "f_value", "created_in", "changed_in", "version"),
     ("version",),
 )
@@ -246,11 +247,16 @@ ALERTS = Table(
     ("check_name", "dt", "subject", "observed"),
     ("check_name",),
 )
-JOURNAL = Table("job_journal", "Finished work, for jobs that resume", ("job", "step"), ("job",))
+JOURNAL = Table(
+    "job_journal",
+    "Finished work, for jobs that resume",
+    ("job", "step", "finished_at"),
+    ("job", "step"),
+)
 
 
 def _per_batch(name: str, comment: str, *columns: str) -> Table:
-    """A stream's table in which every micro-batch owns its partitions, so a replay replaces them."""
+    """A stream's table in which every batch owns its partitions, so a replay replaces them."""
     keys = ("dt", "batch_id") if "dt" in columns else ("batch_id",)
     return Table(name, comment, (*columns, "batch_id"), keys)
 
@@ -331,9 +337,9 @@ CART_OUTCOMES = _per_batch(
 # Models; dt is the last day that a model has seen
 MODEL_RUNS = Table(
     "model_runs",
-    "Every training run with its quality on held-out data",
+    "The latest training run of each model and cutoff, with its quality on held-out data",
     ("model_name", "dt", "model_path", "measure", "model_value", "baseline_value"),
-    (),
+    ("model_name", "dt"),
 )
 CLUSTER_CENTRES = Table(
     "buyer_cluster_centres",

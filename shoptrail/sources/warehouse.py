@@ -7,13 +7,14 @@ import threading
 from datetime import date
 from functools import reduce
 from os.path import abspath
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import UTC, add_days, between_days
+from shoptrail.functions.segments import DEFAULT_RULE, SegmentRule
 from shoptrail.sources.scratch import new_folder
 from shoptrail.sources.tables import COLUMNS, Table
 
@@ -22,24 +23,32 @@ class Warehouse:
     """One catalog database whose tables lie in folders under `location`.
 
     Tables are created on first use. Files left by an earlier application are picked up again, so
-    a warehouse works with or without a lasting metastore. `tz` is the zone in which its days begin
-    and end. Only one job at a time may write to a table.
+    a warehouse works with or without a lasting metastore. Its days begin and end in the zone `tz`,
+    and its buyers are segmented by `segment_rule`. Only one job at a time may write to a table.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, database: str | None = None, tz: str = UTC
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        tz: str = UTC,
+        segment_rule: SegmentRule = DEFAULT_RULE,
     ):
         self.spark = spark
         # The catalog would resolve a relative path against its own folder, file readers would not.
         self.location = location.rstrip("/") if urlparse(location).scheme else abspath(location)
         self.database = database or _database_for(self.location)
         self.tz = tz
+        self.segment_rule = segment_rule
         self._ready: set[str] = set()
         self._lock = threading.Lock()
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
-            f"LOCATION {_literal(self.location)}"
-        )
+
+        name = _identifier(self.database)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(self.location)}")
+        found = unquote(spark.catalog.getDatabase(name).locationUri)
+        if database and urlparse(found).path != urlparse(unquote(self.location)).path:
+            raise ValueError(f"Database {self.database} lies at {found}, not at {self.location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -70,15 +79,14 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows in new files, leaving all stored files as they are."""
-        self._insert(table, rows, overwrite=False, regroup=True)
+        self._insert(table, rows, overwrite=False)
 
-    def overwrite(self, table: Table, rows: DataFrame, regroup: bool = True) -> None:
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and keep all others.
 
-        A table without partitions is replaced in full. Rows are first shuffled by partition to get
-        files of a good size, unless `regroup` is off.
+        A table without partitions is replaced in full.
         """
-        self._insert(table, rows, overwrite=True, regroup=regroup)
+        self._insert(table, rows, overwrite=True)
 
     def overwrite_partition(self, table: Table, value: date | int | str, rows: DataFrame) -> None:
         """Replace one named partition with its share of `rows`. No rows clear the partition."""
@@ -170,13 +178,13 @@ class Warehouse:
             if table.partition_by:
                 self.spark.catalog.recoverPartitions(name)
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool, regroup: bool) -> None:
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         arranged = _typed(rows, (*table.data_columns, *table.partition_by))
-        if regroup and table.small_partitions:
+        if table.small_partitions:
             # The work lies in creating tiny files, so it is shared out however few the rows.
             writers = self.spark.sparkContext.defaultParallelism
             arranged = arranged.repartition(writers, F.xxhash64(*table.partition_by))
-        elif regroup and table.partition_by:
+        elif table.partition_by:
             # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
             arranged = arranged.hint("rebalance", *table.partition_by)
         arranged.write.insertInto(self.sql_name(table), overwrite=overwrite)

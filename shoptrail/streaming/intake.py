@@ -41,7 +41,7 @@ def on_time_events(feed: DataFrame, tz: str) -> DataFrame:
 
 
 def ingest_uploads(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
-    """Append each newly uploaded file's events to the raw uploads, setting malformed lines aside."""
+    """Append each new file's events to the raw uploads, setting malformed lines aside."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         good, bad = batch.where("well_formed"), batch.where(~F.col("well_formed"))

@@ -49,7 +49,9 @@ def replay(warehouse: Warehouse, deliveries: Sequence[DataFrame], *jobs: JobBuil
         _catch_up(warehouse, spark.readStream.schema(delivery.schema).parquet(folder), jobs)
 
 
-def replay_uploads(warehouse: Warehouse, deliveries: Sequence[DataFrame], *jobs: JobBuilder) -> None:
+def replay_uploads(
+    warehouse: Warehouse, deliveries: Sequence[DataFrame], *jobs: JobBuilder
+) -> None:
     """`replay` for rows of (file_name, line_text), which land as CSV files."""
     spark = warehouse.spark
     folder = new_folder(spark, "uploads")

@@ -48,8 +48,8 @@ def all_sessions(warehouse: Warehouse) -> DataFrame:
         folder, operatorId=store.operatorId, batchId=store.maxBatchId
     )
     # A state row holds the grouping columns and then the aggregates, in their order.
-    measures = ", ".join(f"{name}: bigint" for name in session_measures())
-    layout = f"struct<user_id: bigint, window: struct<start: timestamp, end: timestamp>, {measures}>"
+    measures = ", ".join(f"{name} bigint" for name in session_measures())
+    layout = f"struct<user_id bigint, window struct<start timestamp, end timestamp>, {measures}>"
     still_open = state.select(F.col("value").cast(layout).alias("session")).select("session.*")
     return (
         finished.where(F.col("batch_id") <= store.maxBatchId)

@@ -23,7 +23,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Apia",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Thousands of tiny plans run once each, which never repays the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

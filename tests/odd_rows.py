@@ -50,7 +50,10 @@ _DAYS = (
     "2024-03-09"
 ).split()
 # Times of day on and next to the borders of sessions, slots and days.
-_TIMES = (0, 1, 1799, 1800, 1801, 3600, 3601, 12600, 14399, 14400, 21599, 21600, 57600, 84600, 86399)
+_TIMES = (
+    *(0, 1, 1799, 1800, 1801, 3600, 3601),
+    *(12600, 14399, 14400, 21599, 21600, 57600, 84600, 86399),
+)
 _USERS = (MIN_LONG, -1, 0, MAX_LONG, *range(1, 27))
 _ITEMS = (1, 2, 3, MAX_LONG, *range(4, 130))
 _CATEGORIES = (None, 0, MIN_LONG, *range(1, 13))

@@ -99,9 +99,9 @@ def instant(moment: str) -> datetime:
     return datetime.fromisoformat(moment).replace(tzinfo=UTC)
 
 
-def event(user: int, item: int, behavior: str, moment: str | int, category: int | None = 1) -> tuple:
+def event(user: int, item: int, kind: str, moment: str | int, category: int | None = 1) -> tuple:
     """A raw event row."""
-    return (user, item, category, behavior, seconds(moment) if isinstance(moment, str) else moment)
+    return (user, item, category, kind, seconds(moment) if isinstance(moment, str) else moment)
 
 
 def record(record_id: int, row: tuple, delay: float = 1) -> tuple:

@@ -61,7 +61,7 @@ def test_holding_back_loses_no_strong_pair(basket_rows, bought, pairs, min_users
 
 
 @pytest.mark.parametrize("block_size", [4, 100, 1000])
-def test_strongest_partners_are_exact_with_and_without_large_baskets(basket_rows, pairs, block_size):
+def test_strongest_partners_are_exact_at_any_block_size(basket_rows, pairs, block_size):
     partners = defaultdict(list)
     for (a, b), count in pairs.items():
         partners[a].append((-count, b))

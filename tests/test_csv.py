@@ -67,7 +67,8 @@ def test_an_export_reads_back_unchanged_and_a_rerun_replaces_it(spark, warehouse
     rng = random.Random(1)
     alphabet = "a,\"\\ \t\n\r#点\0'\N{BYTE ORDER MARK}"
     texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 5))) for _ in range(20_000)]
-    rows = [(1, None, odd_rows.MIN_LONG, text, 4) for text in (*texts, "behavior_type", "y" * 50_000)]
+    texts += ["behavior_type", "y" * 50_000]
+    rows = [(1, None, odd_rows.MIN_LONG, text, 4) for text in texts]
     rows += [(None,) * 5] * 2
 
     loading.export_csv(warehouse, frame(spark, odd_rows.STORY))

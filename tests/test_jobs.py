@@ -9,9 +9,10 @@ from unittest import mock
 import pytest
 
 from shoptrail import Warehouse
+from shoptrail.functions.segments import SegmentRule
 from shoptrail.operators import quality, rfm
 from shoptrail.operators.cleaning import report_events
-from shoptrail.plans import backfill, daily, late_events, loading, monitoring, refresh
+from shoptrail.plans import backfill, buyer_state, daily, late_events, loading, monitoring, refresh
 from shoptrail.plans.buyer_state import BuyerState
 from shoptrail.plans.concurrency import run_together
 from shoptrail.plans.journal import Journal
@@ -34,7 +35,8 @@ from tests.support import (
 @contextmanager
 def crash_at(owner: object, name: str):
     """Expect the enclosed job to die where it calls `owner.name`."""
-    with mock.patch.object(owner, name, side_effect=InterruptedError), pytest.raises(InterruptedError):
+    crash = mock.patch.object(owner, name, side_effect=InterruptedError)
+    with crash, pytest.raises(InterruptedError):
         yield
 
 
@@ -115,8 +117,9 @@ def test_catching_up_after_a_crash_ends_as_without_it(spark, raw):
     restarted = Warehouse(spark, crashed.location, database="after_crash")
     assert daily.catch_up(restarted, raw, first, last)
 
-    everything = (*tables.DERIVED_TABLES, tables.VERDICTS, tables.JOURNAL)
+    everything = (*tables.DERIVED_TABLES, tables.VERDICTS)
     assert contents(restarted, everything) == contents(smooth, everything)
+    assert_same_rows(*(w.read(tables.JOURNAL).drop("finished_at") for w in (restarted, smooth)))
     redone = changed_folders(before, stored_files(crashed.location))
     assert not any("2024-01-01" in folder or folder.startswith("detail") for folder in redone)
 
@@ -153,6 +156,15 @@ def test_a_late_purchase_restates_the_days_tied_to_it_even_after_a_crash(spark):
     rebuilt = backfilled(spark, [*STORY, late])
     assert contents(warehouse, daily_tables) == contents(rebuilt, daily_tables)
 
+    since = ["01-02", "01-04", "01-08", "01-30", "01-31", "02-01"]
+    by_purchases = {"item_rank": ["01-02"], "top_items": ["01-02"]}
+    with rewrites(warehouse, by_purchases | {"rfm": since, "segment_counts": since}):
+        late_events.take_in_late_events(warehouse, feed, all_tables=True)
+    detail, *others = tables.DERIVED_TABLES
+    assert contents(warehouse, others) == contents(rebuilt, others)
+    # The late event carries a record id only where it came through the feed.
+    assert_same_rows(*(w.read(detail).drop("record_id") for w in (warehouse, rebuilt)))
+
 
 def test_overlapping_feeds_add_each_record_once_but_equal_events_twice(spark, warehouse, raw):
     loading.load_detail(warehouse, raw)
@@ -162,6 +174,18 @@ def test_overlapping_feeds_add_each_record_once_but_equal_events_twice(spark, wa
     assert warehouse.read(tables.DETAIL).count() == len(STORY) + 3
 
 
+def test_reloading_from_the_log_keeps_what_the_feed_added(spark, warehouse, raw):
+    loading.load_detail(warehouse, raw)
+    records = [record(1, STORY[0]), record(2, STORY[-1])]
+    late_events.merge_feed(warehouse, frame(spark, records, FEED_SCHEMA))
+    merged = rows_of(warehouse.read(tables.DETAIL))
+
+    loading.load_detail_day(warehouse, raw, day("01-01"))
+    with rewrites(warehouse, {"detail": ["02-01"]}):
+        loading.load_detail(warehouse, frame(spark, STORY[-1:]))
+    assert rows_of(warehouse.read(tables.DETAIL)) == merged
+
+
 def test_buyer_state_survives_a_stop_in_mid_upsert_and_ignores_replays(spark, warehouse, raw):
     state = BuyerState(warehouse)
     state.upsert("history", report_events(raw))
@@ -186,6 +210,21 @@ def test_buyer_state_survives_a_stop_in_mid_upsert_and_ignores_replays(spark, wa
     )
 
 
+def test_buyer_state_is_the_same_across_full_versions_and_empty_batches(spark, warehouse):
+    batches = [STORY[:2], STORY[2:10], [], STORY[10:], []]
+    with mock.patch.object(buyer_state, "FULL_VERSION_EVERY", 3):
+        state = BuyerState(warehouse)
+        for number, rows in enumerate(batches):
+            if not rows:
+                with crash_at(Journal, "record"):
+                    state.upsert("given up", events_of(spark, STORY))
+            state.upsert(str(number), events_of(spark, rows))
+        totals = state.read().drop("change_type")
+    assert_same_rows(totals, rfm.buyer_totals(events_of(spark, STORY)))
+    rows_per_version = warehouse.read(tables.BUYER_STATE).groupBy("version").count()
+    assert rows_of(rows_per_version) == [(0, 1), (1, 2), (3, 3)]
+
+
 def test_segmentation_defaults_to_the_latest_day(warehouse, raw):
     refresh.segment_buyers(warehouse, report_events(raw))
     assert warehouse.days(tables.RFM) == warehouse.days(tables.SEGMENT_COUNTS) == [day("02-01")]
@@ -194,7 +233,16 @@ def test_segmentation_defaults_to_the_latest_day(warehouse, raw):
 def test_a_warehouse_cuts_its_days_in_its_own_zone(spark, tmp_path, raw):
     warehouse = Warehouse(spark, str(tmp_path), tz="Asia/Shanghai")
     loading.load_detail_day(warehouse, raw, day("01-02"))
-    assert rows_of(warehouse.read(tables.DETAIL).select("user_id", "event_hour")) == [(1, 8), (4, 7)]
+    loaded = warehouse.read(tables.DETAIL).select("user_id", "event_hour")
+    assert rows_of(loaded) == [(1, 8), (4, 7)]
+
+
+def test_a_warehouse_stores_segments_by_its_own_rule(spark, tmp_path, raw):
+    rule = SegmentRule(min_frequency=2, labels=("gold", "silver", "bronze", "tin"))
+    warehouse = Warehouse(spark, str(tmp_path), segment_rule=rule)
+    refresh.segment_buyers(warehouse, report_events(raw))
+    sizes = warehouse.read(tables.SEGMENT_COUNTS).drop("dt")
+    assert rows_of(sizes) == [("bronze", 1), ("gold", 1), ("tin", 1)]
 
 
 def test_rejected_rows_are_quarantined_unchanged(warehouse, raw):

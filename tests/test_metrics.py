@@ -90,7 +90,8 @@ def test_retention_looks_at_the_exact_day_only(user_days):
 def test_the_two_repurchase_rates_differ_in_who_is_counted(events, user_days):
     columns = ("buy_user_uv", "repurchase_user_uv")
     active = by_day(repurchase.repurchase_metrics(user_days), *columns)
-    everyone = by_day(repurchase.repurchase_all_buyers(*activity.purchase_history(events)), *columns)
+    history = activity.purchase_history(events)
+    everyone = by_day(repurchase.repurchase_all_buyers(*history), *columns)
     assert active == [(3, 1), (1, 1), (1, 0), (2, 2), (1, 1), (0, 0), (0, 0)]
     assert everyone == [(3, 1), (3, 1), (3, 1), (3, 2), (3, 2), (1, 0), (1, 0)]
 
@@ -148,7 +149,8 @@ def test_volatility_at_its_borders(spark):
 
 
 def test_percentages_round_exact_halves_up(spark):
-    pairs = frame(spark, [(1, 32), (201, 20_000), (1, 3), (0, 0), (10**18, 10**18)], "a long, b long")
+    fractions = [(1, 32), (201, 20_000), (1, 3), (0, 0), (10**18, 10**18)]
+    pairs = frame(spark, fractions, "a long, b long")
     got = [row[0] for row in pairs.select(percent(F.col("a"), F.col("b"))).collect()]
     assert got == [Decimal(text) for text in ("3.13", "1.01", "33.33", "0", "100")]
 
@@ -217,7 +219,8 @@ def test_retention_far_ahead(long_log, long_events):
     cohort = Counter(d for _, d in visits)
     back = Counter((d, n) for u, d in visits for n in offsets if (u, add_days(d, n)) in visits)
     expected = [(d, n, size, back[d, n]) for d, size in cohort.items() for n in offsets]
-    assert_same_rows(retention.retention_curve(long_events, offsets).drop("retention_rate"), expected)
+    curve = retention.retention_curve(long_events, offsets)
+    assert_same_rows(curve.drop("retention_rate"), expected)
 
 
 def test_repurchase_of_three_in_nine_days(long_log, long_events):

@@ -150,7 +150,7 @@ def test_recommendations_beat_best_sellers_and_miss_no_better_item(spark, wareho
 
 def test_the_demand_forecast_holds_up_against_the_monthly_mean(warehouse, events, log):
     rows = run_twice(demand.forecast_demand, warehouse, events, TWO_WEEKS_LEFT, "actual_cnt")
-    buys = [(category, day) for _, _, category, bought, day in log if bought and category is not None]
+    buys = [(c, day) for _, _, c, bought, day in log if bought and c is not None]
     known = {category for category, day in buys if day <= TWO_WEEKS_LEFT}
     assert Counter(rows.category_id) == dict.fromkeys(known, 7)
     actual = Counter(buys)
@@ -178,8 +178,8 @@ def test_vectors_place_items_near_their_own_kind_even_if_never_browsed_together(
     aisles = [range(start, start + 25) for start in (100, 200, 300, MAX_LONG - 25)]
     aisle_of = {item: aisle for aisle in aisles for item in aisle}
     views = [
-        event(user, rng.choice(list(aisle_of) if rng.random() < 0.03 else aisles[user % 4]), "pv", t)
-        for user in range(160)
+        event(n, rng.choice(list(aisle_of) if rng.random() < 0.03 else aisles[n % 4]), "pv", t)
+        for n in range(160)
         for t in range(1, 8)
     ]
     pairs = embeddings.browsed_together(events_of(spark, views))

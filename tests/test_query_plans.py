@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
-from shoptrail.operators import joins
+from shoptrail.operators import graphs, joins
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.plans import loading, refresh
 from shoptrail.queries import best_sellers, cross_selling, dashboards, funnels, loyalty, traffic
@@ -89,4 +89,17 @@ def test_top_lists_are_cut_before_their_shuffle(spark, data_dir):
 def test_only_small_frames_are_marked_for_broadcast(spark):
     small, large = spark.range(10), spark.range(joins.MAX_BROADCAST_ROWS + 1)
     assert "broadcast" in explained(joins.broadcast_if_small(small), "extended")
-    assert joins.broadcast_if_small(large) is large
+    assert "broadcast" not in explained(joins.broadcast_if_small(large), "extended")
+
+
+def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark):
+    tight = spark.newSession()
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    tight.conf.set("spark.sql.shuffle.partitions", 40)
+    tight.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    tight.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    tight.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    members = tight.range(90_000, numPartitions=6).selectExpr(
+        "id AS item_id", "if(pmod(id, 3) = 0, 0, id) AS bundle"
+    )
+    assert "skew=true" in final_plan(graphs.name_groups(members, "bundle"))

@@ -87,7 +87,8 @@ def test_estimates_stay_close_when_days_outgrow_their_sketches(spark):
         F.pmod(F.xxhash64("id"), (offset + 1) * 150_000).alias("user_id"),
     )
     counts = rows_of(retention.rolling_active_users(visits.distinct()))
-    for guess, truth in zip(rows_of(sketches.active_users(sketches.count_sketches(visits))), counts):
+    guesses = rows_of(sketches.active_users(sketches.count_sketches(visits)))
+    for guess, truth in zip(guesses, counts, strict=True):
         assert guess[1:] == pytest.approx(truth[1:4], rel=0.03)
 
     summaries = sketches.set_sketches(visits)

@@ -75,6 +75,11 @@ def test_expiry_removes_old_days_with_their_data_and_nothing_else(spark, tmp_pat
     }
 
 
+def test_a_database_that_lies_elsewhere_is_refused(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="lies at"):
+        Warehouse(spark, str(tmp_path), database=warehouse.database)
+
+
 def test_expiry_refuses_to_keep_nothing(warehouse):
     with pytest.raises(ValueError, match="keep_days"):
         warehouse.expire(COUNTS, day("03-08"), keep_days=0)
