@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ratios import percent
@@ -52,6 +52,17 @@ def provisional_summary(traffic: DataFrame, funnel: DataFrame, repurchase: DataF
     return _side_by_side(traffic, funnel, repurchase).withColumns(unknown).select(*SUMMARY.columns)
 
 
+def without_retention(summary: DataFrame, provisional: Column) -> DataFrame:
+    """Blank the retention columns of the summary rows that are to be `provisional`."""
+    known = {name: F.when(~provisional, F.col(name)) for name in RETENTION.data_columns}
+    return summary.withColumns(known)
+
+
+def is_provisional() -> Column:
+    """Whether a summary row still waits for its retention."""
+    return F.col("active_uv").isNull()
+
+
 def monthly_summary(events: DataFrame) -> DataFrame:
     """Traffic, funnel and repurchase per calendar month, with each user counted once in it."""
     activity = user_activity(events, F.trunc("dt", "month").alias("month"))

@@ -11,10 +11,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import add_days, day_range
 from shoptrail.operators.activity import list_days
+from shoptrail.operators.reports import is_provisional
 from shoptrail.operators.retention import OFFSETS
 from shoptrail.plans import loading, monitoring, refresh
 from shoptrail.plans.concurrency import run_together
@@ -58,7 +58,7 @@ def catch_up(
 def restate_matured_cohorts(warehouse: Warehouse, last_loaded: date) -> list[date]:
     """Fill in retention for every provisional summary row that is old enough; return those days."""
     old_enough = warehouse.read(tables.SUMMARY, last=add_days(last_loaded, -MATURITY_DAYS))
-    cohorts = list_days(old_enough.where(F.col("active_uv").isNull()))
+    cohorts = list_days(old_enough.where(is_provisional()))
     if cohorts:
         rows = refresh.RETENTION.rows_for(loading.stored_events(warehouse), cohorts)
         warehouse.overwrite(tables.RETENTION, rows)

@@ -19,7 +19,7 @@ from shoptrail.operators.activity import days_frame, list_days, purchase_days, u
 from shoptrail.operators.cleaning import LAST_REPORT_DAY, clean_events, report_events
 from shoptrail.operators.feed import unique_records
 from shoptrail.operators.joins import broadcast_if_small
-from shoptrail.operators.reports import summarise_activity
+from shoptrail.operators.reports import is_provisional, summarise_activity, without_retention
 from shoptrail.operators.rfm import rfm_history
 from shoptrail.plans import loading, refresh
 from shoptrail.plans.concurrency import run_together
@@ -64,21 +64,23 @@ def restate_days(warehouse: Warehouse, touched: Sequence[date]) -> list[date]:
     """Update the daily metrics and the summary after the `touched` days gained events.
 
     An event reaches its own day, retention up to a week earlier and repurchase up to 29 days later.
-    Those rows are recomputed, and the ones that differ are replaced. Returns the days whose summary
-    row is new or changed.
+    Those rows are recomputed, and the ones that differ are replaced; provisional rows stay
+    provisional. Returns the days whose summary row is new or changed.
     """
-    touched = [day for day in touched if day <= LAST_REPORT_DAY]
     loaded = set(warehouse.days(tables.DETAIL))
-    affected = [(m, loaded.intersection(m.affected_days(touched))) for m in refresh.DAILY_METRICS]
-    needed = loaded.intersection(day for m, days in affected for day in m.input_days(days))
-    events = loading.stored_events(warehouse).where(on_days(needed))
+    provisional = list_days(warehouse.read(tables.SUMMARY).where(is_provisional()))
+    affected = {m.table: loaded & set(m.affected_days(touched)) for m in refresh.DAILY_METRICS}
+    affected[tables.RETENTION] -= set(provisional)
+
+    events = loading.stored_events(warehouse).where(on_days(loaded & _days_needed(touched)))
     figures = checkpointed(summarise_activity(user_day_activity(events)))
     run_together(
         warehouse.spark,
-        *(partial(_replace_changed, warehouse, m.table, figures, days) for m, days in affected),
+        *(partial(_replace_changed, warehouse, t, figures, days) for t, days in affected.items()),
     )
-    days = set().union(*(days for _, days in affected))
-    return _replace_changed(warehouse, tables.SUMMARY, refresh.summary_rows(warehouse, days), days)
+    days = set().union(*affected.values())
+    summary = without_retention(refresh.summary_rows(warehouse, days), on_days(provisional))
+    return _replace_changed(warehouse, tables.SUMMARY, summary, days)
 
 
 def restate_purchases(warehouse: Warehouse, late: DataFrame) -> None:
@@ -114,14 +116,27 @@ def take_in_late_events(
 
     With `all_tables`, the far larger rankings and snapshots are restated too. All of the feed's
     days are checked, not only those that gained rows just now, so running again completes a run
-    that stopped after its merge.
+    that stopped after its merge. If detail that the work needs has expired, nothing is changed.
     """
-    changed = restate_days(warehouse, list(merge_feed(warehouse, feed)))
+    late = report_events(feed, warehouse.tz)
+    touched = list_days(late)
+    expired = set(warehouse.days(tables.TRAFFIC)) - set(warehouse.days(tables.DETAIL))
+    missing = expired if all_tables else expired & _days_needed(touched)
+    if missing:
+        raise ValueError(f"Cannot restate: the detail of {min(missing)} has expired")
+
+    merge_feed(warehouse, feed)
+    changed = restate_days(warehouse, touched)
     if all_tables:
-        restate_purchases(warehouse, report_events(feed, warehouse.tz))
+        restate_purchases(warehouse, late)
     return changed
 
 
+def _days_needed(touched: Sequence[date]) -> set[date]:
+    """The days whose events decide the metric rows that the `touched` days can change."""
+    return {day for m in refresh.DAILY_METRICS for day in m.input_days(m.affected_days(touched))}
+
+
 def _replace_changed(
     warehouse: Warehouse, table: tables.Table, rows: DataFrame, days: set[date]
 ) -> list[date]:

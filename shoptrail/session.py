@@ -19,6 +19,7 @@ DEFAULT_SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists a few thousand folders faster than a job can be scheduled to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

@@ -166,6 +166,19 @@ def test_a_late_purchase_restates_the_days_tied_to_it_even_after_a_crash(spark):
     assert_same_rows(*(w.read(detail).drop("record_id") for w in (warehouse, rebuilt)))
 
 
+def test_late_events_leave_rows_provisional_and_stop_at_expired_detail(spark, warehouse, raw):
+    def late_view(number: int):
+        return frame(spark, [record(number, event(9, 10, "pv", "2024-01-08"))], FEED_SCHEMA)
+
+    daily.daily_refresh(warehouse, raw, day("01-08"))
+    late_events.take_in_late_events(warehouse, late_view(1))
+    assert rows_of(warehouse.read(tables.SUMMARY).select("pv", "active_uv")) == [(2, None)]
+
+    warehouse.expire(tables.DETAIL, day("03-01"))
+    with rewrites(warehouse, {}), pytest.raises(ValueError, match="2024-01-08 has expired"):
+        late_events.take_in_late_events(warehouse, late_view(2))
+
+
 def test_overlapping_feeds_add_each_record_once_but_equal_events_twice(spark, warehouse, raw):
     loading.load_detail(warehouse, raw)
     first, second = ([record(n, STORY[0]) for n in ids] for ids in ((1, 2, 2), (2, 3)))
