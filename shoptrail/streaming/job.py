@@ -23,6 +23,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A robot's events are merged into sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
