@@ -68,9 +68,10 @@ def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print("Changed:", *late_events.take_in_late_events(warehouse, feed, all_tables=True))
 
 
-def _expire(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Drop a table's old daily partitions."""
-    print("Expired:", *warehouse.expire(_DAILY_TABLES[args.table], args.as_of, args.keep_days))
+def _expired(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the folders of a table's daily partitions that have outlived their time."""
+    for day in warehouse.expired_days(_DAILY_TABLES[args.table], args.as_of, args.keep_days):
+        print(warehouse.folder(args.table, f"dt={day}"))
 
 
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -110,10 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     add("restate", _restate).add_argument("last_loaded", type=day)
     add("merge", _merge).add_argument("feed", help="Parquet files of feed records")
 
-    expire = add("expire", _expire)
-    expire.add_argument("table", choices=_DAILY_TABLES)
-    expire.add_argument("as_of", type=day)
-    expire.add_argument("--keep-days", type=int, default=30)
+    expired = add("expired", _expired)
+    expired.add_argument("table", choices=_DAILY_TABLES)
+    expired.add_argument("as_of", type=day)
+    expired.add_argument("--keep-days", type=int, default=30)
 
     show = add("show", _show)
     show.add_argument("table", choices=_DAILY_TABLES)

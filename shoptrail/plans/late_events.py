@@ -40,6 +40,8 @@ def append_new_records(
     if not (delivered := per_day.collect()):
         return {}
     days, lowest, highest, counts = zip(*delivered)
+    # A run may have stopped after writing a new day's files but before the catalog heard of them.
+    warehouse.register_days(table, days)
     in_reach = on_days(days) & F.col("record_id").between(min(lowest), max(highest))
     # Neither joined side can have more rows than were delivered.
     ids = broadcast_if_small(deliveries.select("record_id").distinct(), sum(counts))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 from os.path import abspath
@@ -18,9 +19,12 @@ from shoptrail.functions.segments import DEFAULT_RULE, SegmentRule
 from shoptrail.sources.scratch import new_folder
 from shoptrail.sources.tables import COLUMNS, Table
 
+# All tables lie in a subfolder of this name, so no folder of the user's is ever taken for one.
+_OWN_FOLDER = "shoptrail.db"
+
 
 class Warehouse:
-    """One catalog database whose tables lie in folders under `location`.
+    """One catalog database whose tables lie in a folder of their own under `location`.
 
     Tables are created on first use. Files left by an earlier application are picked up again, so
     a warehouse works with or without a lasting metastore. Its days begin and end in the zone `tz`,
@@ -42,13 +46,15 @@ class Warehouse:
         self.tz = tz
         self.segment_rule = segment_rule
         self._ready: set[str] = set()
+        self._created_here: set[str] = set()
         self._lock = threading.Lock()
 
         name = _identifier(self.database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(self.location)}")
-        found = unquote(spark.catalog.getDatabase(name).locationUri)
-        if database and urlparse(found).path != urlparse(unquote(self.location)).path:
-            raise ValueError(f"Database {self.database} lies at {found}, not at {self.location}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(self.folder())}")
+        if database is not None:
+            found = spark.catalog.getDatabase(name).locationUri
+            if urlparse(unquote(found)).path != urlparse(unquote(self.folder())).path:
+                raise ValueError(f"Database {database} lies at {found}, not at {self.folder()}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -57,7 +63,7 @@ class Warehouse:
 
     def folder(self, *names: str) -> str:
         """A path inside the warehouse, such as that of a table's files."""
-        return "/".join((self.location, *names))
+        return "/".join((self.location, _OWN_FOLDER, *names))
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, with their declared columns and comments."""
@@ -133,24 +139,27 @@ class Warehouse:
             "is_partition boolean",
         )
 
-    def expire(self, table: Table, as_of: date, keep_days: int = 30) -> list[date]:
-        """Drop the days before the `keep_days` that end on `as_of`, and return them.
+    def register_days(self, table: Table, days: Iterable[date]) -> None:
+        """Make the catalog list these days, so that any files already there can be read."""
+        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS {_specs(days, ' ')}")
 
-        Later days stay untouched. No other job calls this, because lifetime frequency needs either
-        the whole detail or the buyer state table.
-        """
+    def expired_days(self, table: Table, as_of: date, keep_days: int = 30) -> list[date]:
+        """The table's days before the `keep_days` that end on `as_of`."""
         if keep_days < 1:
             raise ValueError(f"keep_days must be at least 1, not {keep_days}")
-        expired = [day for day in self.days(table) if day <= add_days(as_of, -keep_days)]
-        if not expired:
-            return expired
-        name = self.sql_name(table)
-        if self.spark.catalog.getTable(name).tableType != "MANAGED":
-            # The catalog would only forget these partitions, and a later session would find them.
-            for day in expired:
-                self.overwrite_partition(table, day, self.no_rows(table))
-        specs = ", ".join(f"PARTITION (dt = {_literal(day)})" for day in expired)
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+        return [day for day in self.days(table) if day <= add_days(as_of, -keep_days)]
+
+    def expire(self, table: Table, as_of: date, keep_days: int = 30) -> list[date]:
+        """Drop the expired days with their data, and return them. Later days stay untouched.
+
+        This is allowed only on a table that this object created. Discarding what earlier runs
+        stored is left to the table's owner, for whom `expired_days` gives the list.
+        """
+        expired = self.expired_days(table, as_of, keep_days)
+        if table.name not in self._created_here:
+            raise PermissionError(f"{table.name} was not created in this run; see expired_days")
+        if expired:
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP {_specs(expired, ', ')}")
         return expired
 
     def no_rows(self, table: Table) -> DataFrame:
@@ -168,9 +177,12 @@ class Warehouse:
 
     def _create(self, table: Table) -> None:
         name = self._qualified(table)
+        if self.spark.catalog.tableExists(name):
+            return
         statement = _create_statement(name, table)
         try:
             self.spark.sql(statement)
+            self._created_here.add(table.name)
         except SparkRuntimeException as error:
             if error.getCondition() != "LOCATION_ALREADY_EXISTS":
                 raise
@@ -218,6 +230,10 @@ def _typed(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{c}` AS {COLUMNS[c][0]}) AS `{c}`" for c in columns))
 
 
+def _specs(days: Iterable[date], separator: str) -> str:
+    return separator.join(f"PARTITION (dt = {_literal(day)})" for day in days)
+
+
 def _database_for(location: str) -> str:
     return f"shoptrail_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
 

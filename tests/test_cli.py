@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from shoptrail import cli
 from tests.odd_rows import STORY
-from tests.support import event, record, write_inputs
+from tests.support import event, record, stored_files, write_inputs
 
 
 def test_a_week_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
@@ -25,4 +25,5 @@ def test_a_week_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert run("restate", "2024-01-15") == "Restated: 2024-01-08\n"
     assert run("merge", tmp_path / "behavior_feed.parquet") == "Changed: 2024-01-01\n"
     assert "|2024-01-01|5  |5  |" in run("show", "summary", "--last", "2024-01-01")
-    assert run("expire", "detail", "2024-01-08", "--keep-days", 7) == "Expired: 2024-01-01\n"
+    (folder,) = run("expired", "detail", "2024-01-08", "--keep-days", 7).splitlines()
+    assert folder.endswith("detail/dt=2024-01-01") and stored_files(folder)

@@ -43,10 +43,10 @@ def crash_at(owner: object, name: str):
 @contextmanager
 def rewrites(warehouse: Warehouse, expected: dict[str, list[str]]):
     """Expect the enclosed job to change exactly these days of these tables."""
-    before = stored_files(warehouse.location)
+    before = stored_files(warehouse.folder())
     yield
     wanted = {f"{name}/dt={day(text)}" for name, days in expected.items() for text in days}
-    assert changed_folders(before, stored_files(warehouse.location)) == wanted
+    assert changed_folders(before, stored_files(warehouse.folder())) == wanted
 
 
 def contents(warehouse: Warehouse, which=tables.DERIVED_TABLES) -> list[list[tuple]]:
@@ -113,14 +113,14 @@ def test_catching_up_after_a_crash_ends_as_without_it(spark, raw):
     assert not daily.catch_up(crashed, raw, first, last, max_stages=5)
     with crash_at(refresh, "store_rfm_day"):
         daily.catch_up(crashed, raw, first, last)
-    before = stored_files(crashed.location)
+    before = stored_files(crashed.folder())
     restarted = Warehouse(spark, crashed.location, database="after_crash")
     assert daily.catch_up(restarted, raw, first, last)
 
     everything = (*tables.DERIVED_TABLES, tables.VERDICTS)
     assert contents(restarted, everything) == contents(smooth, everything)
     assert_same_rows(*(w.read(tables.JOURNAL).drop("finished_at") for w in (restarted, smooth)))
-    redone = changed_folders(before, stored_files(crashed.location))
+    redone = changed_folders(before, stored_files(crashed.folder()))
     assert not any("2024-01-01" in folder or folder.startswith("detail") for folder in redone)
 
 
@@ -187,6 +187,14 @@ def test_overlapping_feeds_add_each_record_once_but_equal_events_twice(spark, wa
     assert warehouse.read(tables.DETAIL).count() == len(STORY) + 3
 
 
+def test_a_merge_sees_files_that_its_catalog_has_not_heard_of(spark, warehouse):
+    feed = frame(spark, [record(1, STORY[0])], FEED_SCHEMA)
+    unaware = Warehouse(spark, warehouse.location, database="unaware")
+    unaware.create(tables.DETAIL)
+    late_events.merge_feed(warehouse, feed)
+    assert late_events.merge_feed(unaware, feed) == {day("01-01"): 0}
+
+
 def test_reloading_from_the_log_keeps_what_the_feed_added(spark, warehouse, raw):
     loading.load_detail(warehouse, raw)
     records = [record(1, STORY[0]), record(2, STORY[-1])]

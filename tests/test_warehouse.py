@@ -53,21 +53,32 @@ def test_a_named_day_takes_only_its_own_rows_and_none_clear_it(spark, warehouse)
     assert stored(warehouse) == {"01-01": 10, "01-03": 3}
 
 
-@pytest.mark.parametrize("new_catalog", [False, True])
-def test_expiry_removes_old_days_with_their_data_and_nothing_else(spark, tmp_path, new_catalog):
+def test_a_new_catalog_finds_earlier_tables_but_never_expires_them(spark, tmp_path):
     location = str(tmp_path / "shop's tables")
-    warehouse = Warehouse(spark, location)
+    Warehouse(spark, location).overwrite(COUNTS, counts(spark, {"01-01": 1, "02-08": 2}))
+    later = Warehouse(spark, location, database="found_again")
+    assert later.expired_days(COUNTS, day("03-08")) == [day("01-01")]
+    with pytest.raises(PermissionError):
+        later.expire(COUNTS, day("03-08"))
+    assert stored(later) == {"01-01": 1, "02-08": 2}
+
+
+def test_a_folder_of_the_users_with_a_tables_name_is_left_alone(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "notes.txt").write_text("keep me")
+    Warehouse(spark, str(tmp_path)).overwrite(tables.RAW, frame(spark, []))
+    assert (tmp_path / "raw" / "notes.txt").read_text() == "keep me"
+
+
+def test_expiry_removes_old_days_with_their_data_and_nothing_else(spark, warehouse):
     warehouse.overwrite(COUNTS, counts(spark, {"01-01": 1, "02-07": 2, "02-08": 3, "12-31": 4}))
-    if new_catalog:
-        warehouse = Warehouse(spark, location, database="found_again")
-        assert len(stored(warehouse)) == 4
-    before = stored_files(location)
+    before = stored_files(warehouse.folder())
 
     assert warehouse.expire(COUNTS, day("03-08")) == [day("01-01"), day("02-07")]
     assert warehouse.expire(COUNTS, day("03-08")) == []
     assert stored(warehouse) == {"02-08": 3, "12-31": 4}
     assert warehouse.days(COUNTS) == [day("02-08"), day("12-31")]
-    after = stored_files(location)
+    after = stored_files(warehouse.folder())
     assert after < before
     assert changed_folders(before, after) == {
         "segment_counts/dt=2024-01-01",
