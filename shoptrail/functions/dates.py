@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 UTC = "UTC"
@@ -70,12 +70,17 @@ def between_days(first: date | None = None, last: date | None = None) -> Column:
     return inside
 
 
-def date_literals(days: Iterable[date]) -> str:
-    """The days as a SQL list, which is far quicker to hand to Spark than many single literals."""
-    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-
-
 def on_days(days: Iterable[date]) -> Column:
     """Whether `dt` is one of `days`. On a stored table this prunes all other partitions."""
-    listed = date_literals(days)
+    listed = _date_literals(days)
     return F.expr(f"dt IN ({listed})") if listed else F.lit(False)
+
+
+def days_frame(spark: SparkSession, days: Iterable[date]) -> DataFrame:
+    """A list of days as a frame with the column `dt`."""
+    return spark.sql(f"SELECT explode(CAST(array({_date_literals(days)}) AS array<date>)) AS dt")
+
+
+def _date_literals(days: Iterable[date]) -> str:
+    """The days as a SQL list, which is far quicker to hand to Spark than many single literals."""
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))

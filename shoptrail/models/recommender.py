@@ -61,8 +61,8 @@ def recommend(
         return lists.join(bought_later, _PAIR, "left_semi").count()
 
     def store_lists() -> int:
-        shortlist = now.describe(now.shortlist(classifier.log_odds(ITEM_FEATURES), n))
-        lists = _best(shortlist.withColumn("score", preference(classifier)), n)
+        shortlist = now.shortlist(classifier.log_odds(ITEM_FEATURES), F.col("touched") + n)
+        lists = _best(now.describe(shortlist).withColumn("score", preference(classifier)), n)
         dated = lists.withColumn("dt", F.lit(cutoff))
         warehouse.overwrite_partition(RECOMMENDATIONS, cutoff, dated)
         return hits(warehouse.read(RECOMMENDATIONS, cutoff, cutoff))
@@ -141,11 +141,14 @@ class Standing:
             written(tastes.selectExpr("user_id", "shelf", "touched AS touched_on_shelf")),
         )
 
-    def shortlist(self, appeal: Column, n: int) -> DataFrame:
-        """Each buyer's touched items, and `n` more from each of their shelves by item `appeal`."""
+    def shortlist(self, appeal: Column, depth: Column) -> DataFrame:
+        """Each buyer's touched items and the first `depth` of their shelves by item `appeal`.
+
+        `depth` may use `touched`, the number of the shelf's items that the buyer has touched.
+        """
         whole_shop = self.buyers.select("user_id", F.lit(_WHOLE_SHOP).alias("shelf"), "touched")
         favourites = self.tastes.join(self.buyers, "user_id", "left_semi")
-        wanted = whole_shop.union(favourites).withColumn("depth", F.col("touched") + n)
+        wanted = whole_shop.union(favourites).withColumn("depth", depth)
         return self._from_shelves(wanted, appeal).union(self.contacts.select(*_PAIR)).distinct()
 
     def best_seller_lists(self, n: int) -> DataFrame:
@@ -197,7 +200,8 @@ class Standing:
 def _train(events: DataFrame, day: date, horizon_days: int, n: int) -> Classifier:
     then = Standing.as_of(events, day)
     outcomes = _bought_after(events, day, horizon_days).withColumn("hit", F.lit(True))
-    examples = then.describe(then.shortlist(F.col("buyers"), n)).join(outcomes, _PAIR, "left")
+    plausible = then.shortlist(F.col("buyers"), F.lit(n))
+    examples = then.describe(plausible).join(outcomes, _PAIR, "left")
     features = (*ITEM_FEATURES, *BUYER_FEATURES, *OWN_FEATURES, TASTE)
     return Classifier.train(written(examples.fillna({"hit": False})), features, "hit", PENALTY)
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy
-from shoptrail.functions.dates import on_days
-from shoptrail.operators.activity import days_frame, list_days, purchase_days, user_day_activity
+from shoptrail.functions.dates import days_frame, on_days
+from shoptrail.operators.activity import list_days, purchase_days, user_day_activity
 from shoptrail.operators.cleaning import LAST_REPORT_DAY, clean_events, report_events
 from shoptrail.operators.feed import unique_records
 from shoptrail.operators.joins import broadcast_if_small

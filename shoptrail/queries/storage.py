@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.dates import add_days
+from shoptrail.functions.dates import add_days, days_frame, on_days
 from shoptrail.operators import cleaning
 from shoptrail.operators.activity import user_day_activity
 from shoptrail.plans import loading, refresh
@@ -65,7 +65,8 @@ SCAN_PARTITIONS_SQL = f"{CLEAN_EVENTS_SQL} WHERE dt BETWEEN '{FIRST_DAY}' AND '{
 
 def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that the catalog lists for the detail table once the log is loaded."""
-    return days_as_text(warehouse_with_detail(spark, data_dir).partitions(tables.DETAIL))
+    days = warehouse_with_detail(spark, data_dir).days(tables.DETAIL)
+    return days_as_text(days_frame(spark, days))
 
 
 LIST_PARTITIONS_SQL = f"{WITH_LOG} SELECT DISTINCT dt FROM detail"
@@ -100,11 +101,8 @@ def expire_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_detail(spark, data_dir)
     before = detail_counts(warehouse, "rows_before")
     warehouse.expire(tables.DETAIL, RUN_DAY, KEEP_DAYS)
-    still_listed = warehouse.partitions(tables.DETAIL).withColumn("expired", F.lit(False))
-    report = before.join(detail_counts(warehouse, "rows_after"), "dt", "left").join(
-        still_listed, "dt", "left"
-    )
-    return days_as_text(report.fillna({"rows_after": 0, "expired": True}))
+    counts = before.join(detail_counts(warehouse, "rows_after"), "dt", "left").fillna(0)
+    return days_as_text(counts.withColumn("expired", ~on_days(warehouse.days(tables.DETAIL))))
 
 
 EXPIRE_PARTITIONS_SQL = f"""{WITH_LOG}

@@ -105,20 +105,16 @@ class Warehouse:
         )
         self._refresh(table, rows.sparkSession)
 
-    def partitions(self, table: Table, **keys: int) -> DataFrame:
-        """The days (dt) that the catalog lists for the table, even if they have been cleared.
+    def days(self, table: Table, **keys: int) -> list[date]:
+        """The days that the catalog lists for the table, in order, even if they have been cleared.
 
-        `keys` narrows the list by the table's other partition columns.
+        `keys` narrows the list by the table's other partition columns. No data is read.
         """
         spec = ", ".join(f"{key} = {_literal(value)}" for key, value in keys.items())
         narrowed = f"PARTITION ({spec})" if keys else ""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)} {narrowed}")
-        values = F.str_to_map("partition", F.lit("/"), F.lit("="))
-        return listed.select(values["dt"].cast("date").alias("dt"))
-
-    def days(self, table: Table, **keys: int) -> list[date]:
-        """Those days as a sorted list. No data is read."""
-        return sorted({row.dt for row in self.partitions(table, **keys).collect()})
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)} {narrowed}").collect()
+        values = (dict(part.split("=") for part in row.partition.split("/")) for row in listed)
+        return sorted({date.fromisoformat(value["dt"]) for value in values})
 
     def row_counts(self, *tables: Table) -> DataFrame:
         """(table_name, dt, row_cnt) for every day on which one of the tables holds rows."""

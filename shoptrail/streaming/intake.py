@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +21,28 @@ from shoptrail.streaming.job import StreamJob, write_batch_rows
 DISORDER_SECONDS = feed_rules.MAX_EARLY_SECONDS + feed_rules.MAX_LATE_SECONDS + 1
 
 
+def _with_fewer_copies(records: DataFrame) -> DataFrame:
+    """Drop the repeats of a record within each Arrow batch, before anything is shuffled.
+
+    A stream's `dropDuplicates` combines nothing on the sending side, so a record that a faulty sync
+    repeats endlessly would otherwise flood one task.
+    """
+
+    # Being nested, the function is sent by value, and executors need not have the package.
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch.column("record_id").to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return records.mapInArrow(first_of_each, records.schema)
+
+
 def all_events(feed: DataFrame, tz: str) -> DataFrame:
     """The feed's valid events, once per record, in any order and however late.
 
     A repeated delivery may come at any time, so the id of every record stays in the state store.
     """
-    return report_events(feed, tz).dropDuplicates(["record_id"])
+    return report_events(_with_fewer_copies(feed), tz).dropDuplicates(["record_id"])
 
 
 def on_time_events(feed: DataFrame, tz: str) -> DataFrame:
@@ -32,7 +52,7 @@ def on_time_events(feed: DataFrame, tz: str) -> DataFrame:
     and get other events dropped.
     """
     return (
-        report_events(feed, tz)
+        report_events(_with_fewer_copies(feed), tz)
         .where(feed_rules.is_on_time())
         .withColumn("event_time", F.timestamp_seconds("event_ts"))
         .withWatermark("event_time", f"{DISORDER_SECONDS} seconds")

@@ -18,6 +18,7 @@ from shoptrail.functions.dates import (
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     day_of,
+    days_frame,
     on_days,
     shift_days,
     slot_start,
@@ -94,7 +95,7 @@ def live_repurchase(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
                 .groupBy("dt", "user_id")
                 .agg(F.sum("buy_cnt").alias("buy_cnt"))
             )
-            windows = activity.days_frame(warehouse.spark, ends)
+            windows = days_frame(warehouse.spark, ends)
             figures = repurchase.repurchase_all_buyers(purchases, windows)
             warehouse.overwrite(tables.LIVE_REPURCHASE, figures)
 
