@@ -97,13 +97,12 @@ class Warehouse:
     def overwrite_partition(self, table: Table, value: date | int | str, rows: DataFrame) -> None:
         """Replace one named partition with its share of `rows`. No rows clear the partition."""
         (key,) = table.partition_by
-        own_rows = _typed(rows.where(F.col(key) == F.lit(value)), table.data_columns)
-        rows.sparkSession.sql(
+        own_rows = self._adopt(table, rows).where(F.col(key) == F.lit(value)).drop(key)
+        self.spark.sql(
             f"INSERT OVERWRITE {self.sql_name(table)} PARTITION ({key} = {_literal(value)}) "
             "SELECT /*+ REBALANCE */ * FROM {rows}",
             rows=own_rows,
         )
-        self._refresh(table, rows.sparkSession)
 
     def days(self, table: Table, **keys: int) -> list[date]:
         """The days that the catalog lists for the table, in order, even if they have been cleared.
@@ -187,7 +186,8 @@ class Warehouse:
                 self.spark.catalog.recoverPartitions(name)
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        arranged = _typed(rows, (*table.data_columns, *table.partition_by))
+        # Inserts bind by position, and the catalog keeps partition columns last.
+        arranged = self._adopt(table, rows).select(*table.data_columns, *table.partition_by)
         if table.small_partitions:
             # The work lies in creating tiny files, so it is shared out however few the rows.
             writers = self.spark.sparkContext.defaultParallelism
@@ -196,12 +196,17 @@ class Warehouse:
             # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
             arranged = arranged.hint("rebalance", *table.partition_by)
         arranged.write.insertInto(self.sql_name(table), overwrite=overwrite)
-        self._refresh(table, rows.sparkSession)
 
-    def _refresh(self, table: Table, writer: SparkSession) -> None:
-        """Make a write visible here if it went through another session, as a stream's does."""
-        if writer is not self.spark:
-            self.spark.catalog.refreshTable(self._qualified(table))
+    def _adopt(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, in their declared types and in this warehouse's session.
+
+        A stream hands over its batches in a copy of the session that has its own cache of table
+        files and may not rebalance. A union belongs to the session of its first frame.
+        """
+        typed = rows.selectExpr(*(f"CAST(`{c}` AS {COLUMNS[c][0]})" for c in table.columns))
+        if rows.sparkSession is self.spark:
+            return typed.toDF(*table.columns)
+        return self.no_rows(table).union(typed)
 
 
 def _create_statement(name: str, table: Table) -> str:
@@ -221,11 +226,6 @@ def _create_statement(name: str, table: Table) -> str:
     return " ".join(clauses)
 
 
-def _typed(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Select by name into the stored order and types, since inserts bind by position."""
-    return rows.selectExpr(*(f"CAST(`{c}` AS {COLUMNS[c][0]}) AS `{c}`" for c in columns))
-
-
 def _specs(days: Iterable[date], separator: str) -> str:
     return separator.join(f"PARTITION (dt = {_literal(day)})" for day in days)
 
