@@ -7,8 +7,9 @@ nAB / N, confidence nAB / nA and lift nAB * N / (nA * nB).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +25,9 @@ from shoptrail.operators.baskets import (
     with_item_facts,
 )
 from shoptrail.operators.items import CHART_SIZE, top_items_period
-from shoptrail.operators.joins import broadcast_if_small, splittable
+from shoptrail.operators.joins import broadcast_if_small, splittable, spread
 from shoptrail.operators.ranking import first_per_group
-from shoptrail.sources.scratch import checkpointed
+from shoptrail.sources.scratch import checkpointed, written
 
 
 def _count_users(rows: DataFrame) -> int:
@@ -110,19 +111,17 @@ def also_bought(events: DataFrame, n: int = 10, neighbours: int = 20) -> DataFra
 def basket_rules(
     events: DataFrame, min_baskets: int = 5, one_in: int = 1_000, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Rules with any number of items before the arrow, mined with parallel FP-growth.
+    """Rules with any number of items before the arrow.
 
-    A set of items counts if at least `min_baskets` baskets and one in `one_in` hold it. Baskets are
-    cut down to such items before they are gathered into arrays, which bounds even a robot's at
-    `one_in` times the mean basket size.
+    A set of items is frequent if at least `min_baskets` baskets and one in `one_in` hold it.
     """
     baskets = purchase_baskets(events)
     basket_cnt = _count_users(baskets)
     min_count = max(min_baskets, -(-basket_cnt // one_in))
-    frequent = broadcast_if_small(
-        checkpointed(audiences(baskets).where(F.col("buyers") >= min_count))
-    )
-    itemsets = _frequent_itemsets(baskets.join(frequent, "item", "left_semi"), min_count)
+    frequent = written(audiences(baskets).where(F.col("buyers") >= min_count))
+    singles = frequent.select(F.array("item").alias("items"), F.col("buyers").alias("freq"))
+    longer = _longer_itemsets(baskets.join(frequent, "item", "left_semi"), min_count)
+    itemsets = reduce(DataFrame.unionByName, longer, singles)
     rules = (
         itemsets.where(F.size("items") > 1)
         .select("items", F.col("freq").alias("rule_users"), F.explode("items").alias("item"))
@@ -138,16 +137,30 @@ def basket_rules(
     ).where(F.col("confidence") >= min_confidence)
 
 
-def _frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
-    """(items, freq) for every set, as a sorted array, that at least `min_count` baskets hold."""
-    arrays = checkpointed(baskets.groupBy("user_id").agg(F.collect_list("item").alias("items")))
-    array_cnt = arrays.count()
-    if array_cnt == 0:
-        return arrays.select("items", F.lit(0).cast("long").alias("freq"))
-    miner = FPGrowth(
-        # FP-growth takes the ceiling of support times baskets; half a basket less hits the count.
-        minSupport=(min_count - 0.5) / array_cnt,
-        numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,
-    )
-    found = miner.fit(arrays).freqItemsets
-    return checkpointed(found.select(F.sort_array("items").alias("items"), "freq"))
+def _longer_itemsets(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
+    """The frequent sets of two items, then of three and so on, as sorted `items` with their `freq`.
+
+    `baskets` hold only frequent items, which bounds even a robot's by the purchases over
+    `min_count`. A basket offers a longer set only if it holds two frequent sets that differ in
+    their last item. Sets grow in shuffles, not in a prefix tree, because one long basket makes such
+    a tree deep enough to overflow the stack.
+    """
+    held = baskets.select("user_id", F.array().cast("array<bigint>").alias("prefix"), "item")
+    with_item = F.array_append("prefix", F.col("item"))
+    while True:
+        groups = held.groupBy("user_id", "prefix").agg(
+            F.sort_array(F.collect_list("item")).alias("lasts")
+        )
+        stems = groups.select("*", F.posexplode("lasts").alias("position", "item")).select(
+            "user_id",
+            with_item.alias("prefix"),
+            F.slice("lasts", F.col("position") + 2, F.size("lasts")).alias("rest"),
+        )
+        stems = written(spread(stems.where(F.size("rest") > 0), "user_id", "prefix"))
+        offers = stems.select("user_id", "prefix", F.explode("rest").alias("item"))
+        counts = offers.groupBy("prefix", "item").agg(F.count("*").alias("freq"))
+        found = written(counts.where(F.col("freq") >= min_count))
+        if found.isEmpty():
+            return
+        yield found.select(with_item.alias("items"), "freq")
+        held = offers.join(found, ["prefix", "item"], "left_semi")

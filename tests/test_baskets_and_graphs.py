@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -82,6 +82,15 @@ def test_a_robot_that_bought_everything_is_never_paired_out(spark):
     assert_same_rows(associations.also_bought(events), expected)
 
 
+def test_basket_rules_cope_with_a_robot_that_bought_every_frequent_item(spark):
+    bought = {10 * item + n: {item} for item in range(1, 1501) for n in range(2)}
+    bought |= {-1: set(range(1, 1501)), -2: {7, 8, 900}, -3: {7, 8, 900}}
+    rules = associations.basket_rules(purchases(spark, bought), min_baskets=3, one_in=10_000)
+    pairs = [(str(a), b, 3, 0.6) for a, b in permutations((7, 8, 900), 2)]
+    triples = [("7,8", 900, 3, 1.0), ("7,900", 8, 3, 1.0), ("8,900", 7, 3, 1.0)]
+    assert_same_rows(rules.drop("support", "lift"), pairs + triples)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(1).sample(range(1000, 1400), 400)
     star = [(50, leaf) for leaf in range(10, 40)]
