@@ -1,9 +1,10 @@
 """Next week's purchases per category.
 
 Most categories sell too little to show a pattern of their own, so the forecast is made top-down:
-the shop's ordinary level, times its weekday profile, times the category's recent share. Promotions
-and outages are left out of level and profile. How fast old purchases should fade from the shares is
-chosen by trying several half-lives on the last week before the cutoff.
+the shop's ordinary level, times its weekday profile, times the category's recent share. Unusual
+days, such as promotions, outages and floods of repeated events, are left out of all three. How fast
+old purchases should fade from the shares is chosen by trying several half-lives on the last week
+before the cutoff.
 """
 
 from __future__ import annotations
@@ -73,16 +74,10 @@ def forecast_demand(
 
 def shop_forecast(totals: np.ndarray, horizon_days: int) -> np.ndarray:
     """The shop's expected purchases on the coming days, from its daily totals, newest first."""
-    totals = np.trim_zeros(totals, "b")
-    if totals.size == 0:
+    ages = _usual_ages(totals)
+    if ages.size == 0:
         return np.zeros(horizon_days)
-    ages = np.arange(totals.size)
-    typical = np.sort(totals)[totals.size // 2]
-    # Small counts vary by chance alone, so three standard deviations of that are always usual.
-    by_chance = np.abs(totals - typical) <= 3 * np.sqrt(typical + 1)
-    in_band = (totals <= typical * UNUSUAL_FACTOR) & (totals >= typical / UNUSUAL_FACTOR)
-    usual = by_chance | in_band | (typical == 0)
-    ages, totals = ages[usual], totals[usual]
+    totals = totals[ages]
 
     # One imagined average day per weekday pulls thinly observed weekdays towards the mean.
     relative = np.bincount(ages % WEEK, totals / totals.mean(), minlength=WEEK)
@@ -91,6 +86,16 @@ def shop_forecast(totals: np.ndarray, horizon_days: int) -> np.ndarray:
     return level * profile[-np.arange(1, horizon_days + 1) % WEEK]
 
 
+def _usual_ages(totals: np.ndarray) -> np.ndarray:
+    """The ages of the days since the first purchase whose totals are not far from the median."""
+    totals = np.trim_zeros(totals, "b")
+    typical = np.sort(totals)[totals.size // 2] if totals.size else 0
+    # Small counts vary by chance alone, so three standard deviations of that are always usual.
+    by_chance = np.abs(totals - typical) <= 3 * np.sqrt(typical + 1)
+    in_band = (totals <= typical * UNUSUAL_FACTOR) & (totals >= typical / UNUSUAL_FACTOR)
+    return np.flatnonzero(by_chance | in_band | (typical == 0))
+
+
 def _daily_totals(past: DataFrame) -> np.ndarray:
     totals = np.zeros(HISTORY_DAYS)
     for age, buys in past.where(F.col("age") < HISTORY_DAYS).groupBy("age").sum("buys").collect():
@@ -103,12 +108,11 @@ def _buys_within(days: int) -> Column:
 
 
 def _share(totals: np.ndarray, half_life: int, min_age: int = 0) -> Column:
-    """An aggregate for a category's share of the purchases at least `min_age` days old."""
-    weights = 0.5 ** (np.arange(HISTORY_DAYS) / half_life)
-    whole = float(weights[min_age:] @ totals[min_age:])
-    counted = F.col("age").between(min_age, HISTORY_DAYS - 1)
+    """An aggregate for a category's share of purchases on usual days of at least `min_age`."""
+    ages = [age for age in _usual_ages(totals).tolist() if age >= min_age]
+    whole = float(sum(totals[age] * 0.5 ** (age / half_life) for age in ages))
     weighted = F.col("buys") * F.pow(0.5, F.col("age") / half_life)
-    return F.sum(F.when(counted, weighted).otherwise(0.0)) / (whole or 1.0)
+    return F.sum(F.when(F.col("age").isin(ages), weighted).otherwise(0.0)) / (whole or 1.0)
 
 
 def _best_half_life(past: DataFrame, totals: np.ndarray) -> int:

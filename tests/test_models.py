@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import Warehouse
-from shoptrail.functions.dates import between_days
+from shoptrail.functions.dates import add_days, between_days, day_range
 from shoptrail.models import clusters, demand, embeddings, outlook, recommender
 from shoptrail.models.learning import Classifier
 from shoptrail.plans.concurrency import run_together
@@ -166,6 +166,14 @@ def test_the_demand_forecast_holds_up_against_the_monthly_mean(warehouse, events
     assert warehouse.read(tables.DEMAND_FORECAST).count() == len(rows)
 
 
+def test_a_flood_of_copies_on_one_day_does_not_move_the_forecast(spark, warehouse):
+    days = day_range(add_days(TWO_WEEKS_LEFT, -41), TWO_WEEKS_LEFT)
+    steady = [event(1, 1, "buy", str(day), category) for day in days for category in (1, 2, 2, 2)]
+    flooded = events_of(spark, steady + [event(1, 1, "buy", str(days[5]), 1)] * 5_000)
+    rows = demand.forecast_demand(warehouse, flooded, TWO_WEEKS_LEFT)
+    assert_same_rows(rows.select("category_id", "forecast"), [(1, 1.0), (2, 3.0)] * 7)
+
+
 def test_the_shop_forecast_keeps_weekends_and_ignores_promotions_and_outages():
     totals = np.array([150.0, 150, 100, 100, 100, 100, 100] * 8)
     totals[3], totals[12] = 900, 0
