@@ -16,14 +16,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(item_id, component) for every item in the undirected `links` between item_a and item_b.
 
     The graph is contracted: each node merges into the neighbour, or itself, with the lowest hash.
-    A fresh hash each time removes a steady share of the nodes, so even a chain of n items takes
-    only about log n iterations, each on a smaller graph than the last.
+    A hash is used twice, which collapses a star of any size. Changing it then removes a steady
+    share of the nodes, so even a chain of n items takes only about log n iterations, each on a
+    smaller graph than the last.
     """
     edges = written(links.select("item_a", "item_b"))
     merges = []
     for iteration in count():
+        seed = F.lit(iteration // 2)
         own, other = (
-            F.struct(F.xxhash64(F.lit(iteration), end).alias("luck"), F.col(end).alias("node"))
+            F.struct(F.xxhash64(seed, end).alias("luck"), F.col(end).alias("node"))
             for end in ("item_a", "item_b")
         )
         nodes = both_directions(edges).groupBy(F.col("item_a").alias("node"))
