@@ -6,6 +6,7 @@ insult.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -41,8 +42,10 @@ STEM_LENGTHS = range(4, 9)
 
 # Entries are chosen from the purest tier first: the share of their documents that is toxic.
 _PURITY_TIERS = (0.99, 0.9, 0.75)
-# So many toxic documents and no clean one hardly ever share a word by chance.
-_WELL_ATTESTED = 8
+# Chance hardly ever makes a word so much likelier in toxic documents, as a log likelihood ratio.
+_WELL_ATTESTED = 8.0
+# A learned weight is held down as if by so many clean documents, and by so many for each real one.
+_DOUBT, _DOUBT_PER_CLEAN = 5, 3
 # A seed's own weight counts for so many labelled documents.
 _SEED_STRENGTH = 4
 # The MinHash values, and the words of a shingle, by which copies among the examples are told.
@@ -50,10 +53,10 @@ _MARKS, _MARK_WIDTH = 4, 5
 
 
 class _Evidence(NamedTuple):
-    """An entry, its clean documents, its uses in toxic ones, and its toxic examples as bits."""
+    """An entry, the toxic share of its documents, its uses in those, and its examples as bits."""
 
     entry: str
-    clean: int
+    purity: float
     uses: int
     examples: int
 
@@ -61,6 +64,16 @@ class _Evidence(NamedTuple):
     def toxic(self) -> int:
         return self.examples.bit_count()
 
+    @property
+    def clean(self) -> float:
+        """The clean documents that go with so many toxic ones."""
+        return self.toxic * (1 / self.purity - 1)
+
+    def surprise(self, base_rate: float) -> float:
+        """How much likelier its labels are at its own purity than at the base rate, as a log."""
+        of_clean = math.log((1 - self.purity) / (1 - base_rate)) if self.clean else 0.0
+        return self.toxic * math.log(self.purity / base_rate) + self.clean * of_clean
+
 
 def entries_for(word: str) -> list[str]:
     """The lexicon entries that would match a word."""
@@ -77,7 +90,10 @@ def learn_lexicon(
     of at most `max_examples` toxic documents. Null labels and unknown ids are ignored, and a
     document with both labels is toxic. Without labels the result is the seed lexicon.
     """
-    examples = _independent_examples(texts_of(docs), labels)
+    texts = texts_of(docs)
+    originals = _independent_labels(texts, labels)
+    (base_rate,) = originals.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()
+    examples = texts.join(broadcast_if_small(originals), "doc_id")
     counts = _promising_entries(examples)
     lexicon = dict(SEED_LEXICON)
     for row in counts.where(F.col("entry").isin(*SEED_LEXICON)).collect():
@@ -85,22 +101,21 @@ def learn_lexicon(
         lexicon[row.entry] = (row.toxic + prior) / (row.toxic + row.clean + _SEED_STRENGTH)
 
     candidates = counts.orderBy(F.desc("toxic"), "entry").limit(max_candidates).collect()
-    purity = {row.entry: row.toxic / (row.toxic + row.clean) for row in candidates}
-    for found in _select(_evidence(examples, candidates, max_examples), purity):
-        learned = purity[found.entry] * found.toxic / (found.toxic + 1)
-        lexicon.setdefault(found.entry, learned)
+    for found in _select(_evidence(examples, candidates, max_examples), base_rate):
+        doubt = _DOUBT + _DOUBT_PER_CLEAN * found.clean
+        lexicon.setdefault(found.entry, found.toxic / (found.toxic + doubt))
     return lexicon
 
 
-def _independent_examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, toxic) without the documents that share a MinHash with an earlier one.
+def _independent_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, toxic) without the documents that share a MinHash with an earlier one.
 
     Otherwise every rare word of a much-copied toxic text would look like an insult.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = written(known.agg((F.max("toxic").cast("int") == 1).alias("toxic")))
     labelled = texts.join(broadcast_if_small(verdicts), "doc_id")
-    originals = written(
+    return written(
         labelled.mapInArrow(_marks, "doc_id long, toxic boolean, mark long")
         .groupBy("toxic", "mark")
         .agg(F.min("doc_id").alias("doc_id"))
@@ -109,7 +124,6 @@ def _independent_examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
         .where(F.col("count") >= _MARKS)
         .drop("count")
     )
-    return texts.join(broadcast_if_small(originals), "doc_id")
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +183,8 @@ def _evidence(examples: DataFrame, candidates: list[Row], max_examples: int) ->
                 list({n for code in words.codes[first:end].tolist() for n in matches[code]})
                 for first, end in pairwise(words.bounds)
             ]
-            yield batch.select(["doc_id"]).append_column("held", pa.array(held, pa.list_(pa.int32())))
+            lists = pa.array(held, pa.list_(pa.int32()))
+            yield batch.select(["doc_id"]).append_column("held", lists)
 
     toxic = examples.where("toxic").mapInArrow(held_candidates, "doc_id long, held array<int>")
     sample = toxic.orderBy(F.xxhash64("doc_id")).limit(max_examples).collect()
@@ -177,29 +192,33 @@ def _evidence(examples: DataFrame, candidates: list[Row], max_examples: int) ->
     for place, example in enumerate(sample):
         for number in example.held:
             bits[number] |= 1 << place
-    return [_Evidence(row.entry, row.clean, row.uses, held) for row, held in zip(candidates, bits)]
-
-
-def _select(candidates: list[_Evidence], purity: dict[str, float]) -> list[_Evidence]:
-    """A greedy cover of the toxic examples, and the well-attested entries that echo none of it."""
-    chosen, explained = [], 0
-
-    def gain(candidate: _Evidence) -> int:
+    return [
+        _Evidence(row.entry, row.toxic / (row.toxic + row.clean), row.uses, held)
+        for row, held in zip(candidates, bits)
+        if held
+    ]
+
+
+def _select(candidates: list[_Evidence], base_rate: float) -> list[_Evidence]:
+    """The well-attested words that echo no other, and a greedy cover of the examples left over."""
+    words, explained = [], 0
+    for word in sorted(candidates, key=lambda one: one.surprise(base_rate), reverse=True):
+        attested = word.purity > base_rate and word.surprise(base_rate) >= _WELL_ATTESTED
+        apart = ((word.examples & ~other.examples).bit_count() for other in words)
+        if attested and not word.entry.endswith("*") and all(5 * n >= word.toxic for n in apart):
+            words.append(word)
+            explained |= word.examples
+
+    def gain(candidate: _Evidence) -> float:
         return (candidate.examples & ~explained).bit_count() - candidate.clean
 
+    cover = []
     for tier in _PURITY_TIERS:
-        rivals = [candidate for candidate in candidates if purity[candidate.entry] >= tier]
+        rivals = [candidate for candidate in candidates if candidate.purity >= tier]
         while rivals := [rival for rival in rivals if gain(rival) > 1]:
-            best = max(rivals, key=lambda rival: (gain(rival), rival.uses, _specificity(rival)))
-            chosen.append(best)
-            explained |= best.examples
-
-    for candidate in sorted(candidates, key=lambda c: (c.toxic, _specificity(c)), reverse=True):
-        if candidate.toxic >= _WELL_ATTESTED and purity[candidate.entry] >= _PURITY_TIERS[0]:
-            apart = ((candidate.examples & ~other.examples).bit_count() for other in chosen)
-            if all(5 * count >= candidate.toxic for count in apart):
-                chosen.append(candidate)
-    return chosen
+            cover.append(max(rivals, key=lambda one: (gain(one), one.uses, _specificity(one))))
+            explained |= cover[-1].examples
+    return words + cover
 
 
 def _specificity(candidate: _Evidence) -> tuple[bool, int]:

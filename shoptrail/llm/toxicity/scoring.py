@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -22,28 +23,40 @@ from shoptrail.llm.toxicity.transducers import Readings, least_cost
 _CLAUSE = re.compile(r'(?:[^.!?;\n"“„«]++|["“„«][^"“”»\n]{0,400}+["“”»]|["“„«])++')
 _TOKEN = re.compile(r"""[^\W\d_]+(?:'(?:t|re|ll|m)\b)?|["“”„«»,]""")
 
+# The start and end of a clause, and the chance that it is toxic.
+Match = tuple[int, int, float]
 _CLAUSES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "chance": pa.float64()}))
 
 
 def toxicity_scores(
-    docs: DataFrame, lexicon: Lexicon = SEED_LEXICON, weights: grammar.Weights = grammar.Weights()
+    docs: DataFrame,
+    lexicon: Lexicon = SEED_LEXICON,
+    weights: grammar.Weights = grammar.Weights(),
+    passage_chars: int = 2_000,
 ) -> DataFrame:
     """(doc_id, score, clauses) for every row of `docs` (doc_id, text), without a shuffle.
 
     `clauses` lists each match with its start and end in code points and the chance, by the cheapest
-    path through the grammar, that it is toxic. `score` is the chance that any of them is. Null and
-    empty texts score 0, long ones are read whole, and repeated rows are each scored.
+    path through the grammar, that it is toxic. Clauses within `passage_chars` of each other add up,
+    and `score` is the chance that the worst such passage has a toxic one. So doubtful words that
+    are scattered over a long text do not condemn it. Null and empty texts score 0, long ones are
+    read whole, and repeated rows are each scored.
     """
-    schema = "doc_id long, clauses array<struct<start: long, end: long, chance: double>>"
+    clauses = "array<struct<start: long, end: long, chance: double>>"
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = ClauseMatcher(lexicon, weights)
         for batch in slices(batches):
-            yield batch.select(["doc_id"]).append_column("clauses", matcher.in_texts(batch["text"]))
+            matches = matcher.in_texts(batch["text"])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "score": [_worst_passage(own, passage_chars) for own in matches],
+                    "clauses": pa.array(matches, _CLAUSES),
+                }
+            )
 
-    all_harmless = F.aggregate("clauses", F.lit(1.0), lambda rest, one: rest * (1 - one["chance"]))
-    matched = texts_of(docs).mapInArrow(match, schema)
-    return matched.select("doc_id", (1 - all_harmless).alias("score"), "clauses")
+    return texts_of(docs).mapInArrow(score, f"doc_id long, score double, clauses {clauses}")
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = SEED_LEXICON, limit: float = 0.5) -> DataFrame:
@@ -64,14 +77,13 @@ class ClauseMatcher:
         self._gate = "|".join(re.escape(opener.removesuffix("*")) for opener in openers)
         self._readings = lru_cache(maxsize=1 << 17)(self._look_up)
 
-    def in_texts(self, texts: pa.Array) -> pa.Array:
+    def in_texts(self, texts: pa.Array) -> list[list[Match]]:
         """The matches of each text."""
         suspect = pc.match_substring_regex(pc.utf8_lower(texts), self._gate).to_pylist()
-        found = [self.in_text(text.as_py()) if hit else [] for text, hit in zip(texts, suspect)]
-        return pa.array(found, _CLAUSES)
+        return [self.in_text(text.as_py()) if hit else [] for text, hit in zip(texts, suspect)]
 
-    def in_text(self, text: str) -> list[tuple[int, int, float]]:
-        """(start, end, chance) of every clause that the grammar accepts."""
+    def in_text(self, text: str) -> list[Match]:
+        """Every clause that the grammar accepts."""
         matches = []
         for clause in _CLAUSE.finditer(text):
             tokens = list(map(self._readings, _TOKEN.findall(clause[0].lower().replace("’", "'"))))
@@ -87,3 +99,12 @@ class ClauseMatcher:
         if chance > 0:
             return (grammar.INSULT, -math.log(chance)), (symbol or grammar.FILLER, 0.0)
         return ((symbol or grammar.WORD, 0.0),)
+
+
+def _worst_passage(matches: list[Match], passage_chars: int) -> float:
+    if not matches:
+        return 0.0
+    starts, ends, chances = np.array(matches).T
+    hazards = np.cumsum([0, *-np.log1p(-np.minimum(chances, 1 - 1e-12))])
+    firsts = np.searchsorted(ends, starts - passage_chars)
+    return float(-np.expm1(-(hazards[1:] - hazards[firsts]).max()))
