@@ -133,7 +133,7 @@ LOOSE = (
     ),
     _generator(
         "secret",
-        r"(?<![\w+-])((?=[A-Za-z_+-]*+[0-9])[A-Za-z0-9_+-]{16,}+={0,2})",
+        r"(?<![\w+-])((?=[A-Za-z_+-]*+[0-9])(?=[0-9_+-]*+[A-Za-z])[A-Za-z0-9_+-]{16,}+={0,2})",
         _matches(r"^(?:AKIA|gh[pos]_|sk[-_]|xox[abp]-|eyJ)"),
         _SECRET_CUES,
     ),
