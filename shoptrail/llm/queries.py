@@ -126,6 +126,30 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PLAIN_LICENSE_NAMES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM words
+), names AS (
+    SELECT doc_id, place,
+           CASE WHEN word IN ('mit', 'apache') AND lead(word) OVER onward = 'license' THEN word
+                WHEN word = 'general' AND lead(word) OVER onward = 'public'
+                     AND lead(word, 2) OVER onward = 'license' THEN 'gpl' END AS label
+    FROM places
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY label IS NOT NULL
+)
+SELECT doc_id, max(len(words)) AS n_words, count(label) AS n_base,
+       min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM words LEFT JOIN names USING (doc_id)
+GROUP BY doc_id"""
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of a document lies in sequences of 2,048 tokens, with a checksum of it."""
     documents = read_table(spark, data_dir, "documents")
