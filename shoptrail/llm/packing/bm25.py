@@ -13,15 +13,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import bounds_of, owners_of, ranges, run_starts, scrambled, slices
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
-_TERM_BITS = 40
+# Terms are counted in slices whose working arrays fit into the processor's cache.
+TERM_SLICE_BYTES = 1 << 18
+
+# A term and the number of a document or posting share one 64-bit sort key.
+_TERM_BITS, _NUMBER_BITS = 36, 27
 # Document frequencies are kept by hash slot, so their table has one size for any corpus.
 _SLOTS = 1 << 20
+_STRIPES = 64
 _FOLDING = bytes(
     byte if byte > 127 else ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(256)
 )
@@ -60,11 +64,12 @@ class CorpusStatistics:
 
 
 def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
-    """Count over all `texts`. Each task sums its own rows into one table before the shuffle."""
-    partial_sums = texts.select("text").mapInArrow(_slot_counts, "slot int, total long")
-    summed = partial_sums.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
+    """Count over all `texts`. Each task fills one table, and these are added up by stripe."""
+    schema = "stripe long, counts binary"
+    by_task = texts.select("text").mapInArrow(_slot_counts, schema)
     totals = np.zeros(_SLOTS + 3, np.int64)
-    totals[summed["slot"].to_numpy()] = summed["total"].to_numpy()
+    for stripe, counts in by_task.groupBy("stripe").applyInArrow(_added, schema).collect():
+        totals[stripe::_STRIPES] = np.frombuffer(counts, np.int64)
     return CorpusStatistics(*totals[_SLOTS:].tolist(), totals[:_SLOTS].astype(np.float32))
 
 
@@ -91,8 +96,12 @@ class InvertedIndex:
     """The posting lists of one shard. Terms that only one of its documents holds are left out."""
 
     def __init__(self, postings: Postings, documents: int) -> None:
-        by_term = np.argsort(postings.terms << (63 - _TERM_BITS) | postings.docs).astype(np.int32)
-        sizes = np.diff(run_starts(postings.terms[by_term]), append=len(by_term))
+        keys = postings.terms << _NUMBER_BITS
+        keys |= np.arange(len(keys), dtype=np.int32)
+        keys.sort()
+        by_term = keys.astype(np.int32) & ((1 << _NUMBER_BITS) - 1)
+        keys >>= _NUMBER_BITS
+        sizes = np.diff(run_starts(keys), append=len(keys))
         by_term, sizes = by_term[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
         self._docs, self._weights = postings.docs[by_term], postings.values[by_term]
         self._list_starts, self._list_sizes = bounds_of(sizes), sizes
@@ -117,10 +126,17 @@ class InvertedIndex:
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents by slot; three more slots count all documents, terms and bytes."""
     totals = np.zeros(_SLOTS + 3, np.int64)
-    for batch in slices(batches):
+    for batch in slices(batches, TERM_SLICE_BYTES):
         postings = term_counts(batch["text"])
         np.add.at(totals, postings.terms & (_SLOTS - 1), 1)
         size = batch["text"].cast(pa.large_binary()).total_values_length
         totals[_SLOTS:] += len(batch), postings.values.sum(), size
-    slots = np.flatnonzero(totals)
-    yield pa.record_batch({"slot": slots.astype(np.int32), "total": totals[slots]})
+    stripes = [totals[stripe::_STRIPES].tobytes() for stripe in range(_STRIPES)]
+    yield pa.record_batch({"stripe": range(_STRIPES), "counts": stripes})
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in batches:
+        total += sum(np.frombuffer(counts.as_buffer(), np.int64) for counts in batch["counts"])
+    yield pa.record_batch({"stripe": batch["stripe"][:1], "counts": [total.tobytes()]})

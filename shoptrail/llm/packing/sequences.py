@@ -21,9 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import SLICE_BYTES, run_starts, scrambled, slices
+from shoptrail.llm.batches import run_starts, scrambled, slices
 from shoptrail.llm.corpus import texts_of
-from shoptrail.llm.packing.bm25 import CorpusStatistics, InvertedIndex, Postings, corpus_statistics
+from shoptrail.llm.packing.bm25 import (
+    TERM_SLICE_BYTES,
+    CorpusStatistics,
+    InvertedIndex,
+    Postings,
+    corpus_statistics,
+)
 from shoptrail.llm.packing.tokens import ID_BYTES, Encoder
 
 _PIECE_SCHEMA = (
@@ -49,8 +55,8 @@ class Packing:
     shard_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
-        if min(self.window, self.query_terms) < 1 or not 0 < self.shard_bytes <= 1 << 30:
-            raise ValueError(f"Sizes must be positive and a shard at most 1 GiB: {self}")
+        if min(self.window, self.query_terms) < 1 or not 0 < self.shard_bytes <= 1 << 27:
+            raise ValueError(f"Sizes must be positive and a shard at most 128 MiB: {self}")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:
@@ -97,7 +103,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _routed(
     batches: Iterator[pa.RecordBatch], statistics: CorpusStatistics, shards: int, packing: Packing
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, TERM_SLICE_BYTES):
         luck = batch["luck"].to_numpy().view(np.uint64)
         docs, terms = _drawn_terms(statistics.weighted(batch["text"]), statistics)
         sizes = pc.binary_length(batch["text"]).to_numpy()[docs] + float(_ROW_BYTES)
@@ -159,13 +165,19 @@ def _read_shard(
     batches: Iterator[pa.RecordBatch], statistics: CorpusStatistics, encoder: Encoder, end_id: int
 ) -> tuple[list[dict], list[bytes], list[Postings]]:
     """The doc_id and shard, the token ids and the weighted terms of the documents of a task."""
-    keys, ids, parts = [], [], []
-    ending = end_id.to_bytes(ID_BYTES, "little")
-    for batch in slices(batches, 2 * SLICE_BYTES):
-        docs, terms, weights = statistics.weighted(batch["text"])
-        parts.append(Postings(docs + len(ids), terms, weights))
-        keys += batch.select(["doc_id", "shard"]).to_pylist()
-        ids += [own + ending for own in encoder.encode(batch["text"])]
+    keys, parts = [], []
+
+    def texts() -> Iterator[pa.Array]:
+        for batch in slices(batches):
+            for some in slices([batch], TERM_SLICE_BYTES):
+                docs, terms, weights = statistics.weighted(some["text"])
+                parts.append(Postings(docs + len(keys), terms, weights))
+                keys.extend(some.select(["doc_id", "shard"]).to_pylist())
+            yield batch["text"]
+
+    ids = encoder.encode(texts())
+    for number, own in enumerate(ids):
+        ids[number] = own + end_id.to_bytes(ID_BYTES, "little")
     return keys, ids, parts
 
 

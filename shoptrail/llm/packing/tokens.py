@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import string
-import struct
-from itertools import batched
+from collections.abc import Iterable, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ ID_BYTES = 4
 
 _CLOSING_MARKS = string.punctuation.replace("'", "")
 _PROBES = ["One  Word, another\tWORD?!\nIt's 12,5% (naïve)... Größe; <|endoftext|> x", " a ", ""]
-_MAX_REMEMBERED = 1_000_000
+_WORDS_PER_CALL = 256
 
 
 class Encoder:
@@ -31,32 +31,56 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._by_word = self._from_words(pa.array(_PROBES)) == self._from_texts(_PROBES)
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text, without special tokens added."""
-        return self._from_words(texts) if self._by_word else self._from_texts(texts.to_pylist())
-
-    def _from_texts(self, texts: list[str]) -> list[bytes]:
-        return [
-            struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            for some in batched(texts, 256)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-
-    def _from_words(self, texts: pa.Array) -> list[bytes]:
-        words = split_words(texts)
-        halves = _halves(words.vocabulary).dictionary_encode()
-        pieces = halves.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MAX_REMEMBERED:
-            self._known.clear()
-        new = [piece for piece in pieces if piece not in self._known]
-        self._known.update(zip(new, self._from_texts(new)))
-
-        by_piece = pa.array([self._known[piece] for piece in pieces], pa.large_binary())
-        by_word = _joined(by_piece.take(halves.indices), np.arange(0, len(halves) + 1, 2))
-        return _joined(by_word.take(words.codes), words.bounds).to_pylist()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._ends_word[number] = bool(suffix) and token.endswith(suffix)
+        whole = [self._ids(probe).tobytes() for probe in _PROBES]
+        self._by_word = self._from_words([pa.array(_PROBES)]) == whole
+
+    def encode(self, chunks: Iterable[pa.Array]) -> list[bytes]:
+        """The ids of each text of all chunks, without special tokens added."""
+        if self._by_word:
+            return self._from_words(chunks)
+        return [self._ids(text).tobytes() for texts in chunks for text in texts.to_pylist()]
+
+    def _ids(self, text: str) -> np.ndarray:
+        # A batch of one text needs no offsets and stays on the task's own core.
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def _from_words(self, chunks: Iterable[pa.Array]) -> list[bytes]:
+        split = [split_words(texts) for texts in chunks]
+        vocabularies = [_halves(words.vocabulary) for words in split]
+        halves = pa.chunked_array(vocabularies, pa.large_string()).combine_chunks()
+        pieces = halves.dictionary_encode()
+        by_half = self._from_pieces(pieces.dictionary).take(pieces.indices)
+        by_word = _joined(by_half, np.arange(0, len(halves) + 1, 2))
+
+        encoded, first = [], 0
+        for words in split:
+            encoded += _joined(by_word.take(words.codes + first), words.bounds).to_pylist()
+            first += len(words.vocabulary)
+        return encoded
+
+    def _from_pieces(self, pieces: pa.Array) -> pa.Array:
+        plain = pc.utf8_is_alpha(pieces).to_numpy(zero_copy_only=False)
+        ids = pieces.to_numpy(zero_copy_only=False)
+        for place in np.flatnonzero(~plain):
+            ids[place] = self._ids(ids[place]).tobytes()
+        for places in map(list, batched(np.flatnonzero(plain).tolist(), _WORDS_PER_CALL)):
+            ids[places] = self._from_letter_runs(ids[places])
+        return pa.array(ids, pa.large_binary())
+
+    def _from_letter_runs(self, runs: Sequence[str]) -> list[bytes]:
+        """Many runs of letters in one call, parted again at the tokens that end a word."""
+        ids = self._ids(" ".join(runs))
+        ends = ID_BYTES * (np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(ends) != len(runs):
+            return [self._ids(run).tobytes() for run in runs]
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
 
 def _halves(words: pa.Array) -> pa.Array:
@@ -65,7 +89,8 @@ def _halves(words: pa.Array) -> pa.Array:
     A word of any other form stays as it is, followed by an empty string.
     """
     letters = pc.ascii_rtrim(words, _CLOSING_MARKS)
-    plain = pc.utf8_is_alpha(letters)
+    # The dotted capital I is the one letter whose lower case ends in a mark.
+    plain = pc.and_not(pc.utf8_is_alpha(letters), pc.ends_with(letters, "İ"))
     whole = pc.binary_length(words).to_numpy()
     first = pc.binary_length(pc.if_else(plain, letters, words)).to_numpy()
     bounds = bounds_of(np.column_stack([first, whole - first]).ravel())

@@ -11,7 +11,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -44,8 +44,10 @@ def test_the_encoder_gives_the_tokenizer_s_own_ids(name):
 
     @settings(max_examples=500, deadline=None)
     @given(st.lists(tricky | st.text(), min_size=1, max_size=3))
+    @example(["İ. İİa, aİ!", "J̌. ΣΑΣ."])
     def agree(texts):
-        assert encoder.encode(pa.array(texts)) == [packed_ids(tokenizer, text) for text in texts]
+        chunks = [pa.array(texts[:1]), pa.array(texts[1:], pa.string())]
+        assert encoder.encode(chunks) == [packed_ids(tokenizer, text) for text in texts]
 
     agree()
 
