@@ -1,10 +1,10 @@
 """Next week's purchases per category.
 
 Most categories sell too little to show a pattern of their own, so the forecast is made top-down:
-the shop's ordinary level, times its weekday profile, times the category's recent share. Unusual
-days, such as promotions, outages and floods of repeated events, are left out of all three. How fast
-old purchases should fade from the shares is chosen by trying several half-lives on the last week
-before the cutoff.
+the shop's ordinary level, times its weekday profile, times the category's recent share. Promotions
+and floods of repeated events are left out of all three, and outages out of the first two. The whole
+history counts. How fast old purchases should fade from the shares is chosen by trying several
+half-lives on the last week before the cutoff.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from shoptrail.sources.tables import DEMAND_FORECAST
 from shoptrail.sources.warehouse import Warehouse
 
 WEEK = 7
-HISTORY_DAYS = 8 * WEEK
 BASELINE_DAYS = 4 * WEEK
 SHARE_HALF_LIVES = (56, 28, 14, 7)
 LEVEL_HALF_LIFE = 14
-# A day is unusual if its purchases are this many times above or below the median day's.
+# A day is unusual if its purchases are this many times above or below the typical day's.
 UNUSUAL_FACTOR = 2.5
 
 
@@ -74,8 +73,9 @@ def forecast_demand(
 
 def shop_forecast(totals: np.ndarray, horizon_days: int) -> np.ndarray:
     """The shop's expected purchases on the coming days, from its daily totals, newest first."""
-    ages = _usual_ages(totals)
-    if ages.size == 0:
+    low, high = _usual_range(totals)
+    ages = np.flatnonzero((totals >= low) & (totals <= high))
+    if not totals[ages].any():
         return np.zeros(horizon_days)
     totals = totals[ages]
 
@@ -86,21 +86,24 @@ def shop_forecast(totals: np.ndarray, horizon_days: int) -> np.ndarray:
     return level * profile[-np.arange(1, horizon_days + 1) % WEEK]
 
 
-def _usual_ages(totals: np.ndarray) -> np.ndarray:
-    """The ages of the days since the first purchase whose totals are not far from the median."""
-    totals = np.trim_zeros(totals, "b")
-    typical = np.sort(totals)[totals.size // 2] if totals.size else 0
+def _usual_range(totals: np.ndarray) -> tuple[float, float]:
+    """The totals that are not far from the median of the days with purchases, by recency."""
+    if not (ages := np.flatnonzero(totals)).size:
+        return 0.0, 0.0
+    weights = 0.5 ** ((ages - ages[0]) / max(SHARE_HALF_LIVES))
+    typical = np.quantile(totals[ages], 0.5, weights=weights, method="inverted_cdf")
     # Small counts vary by chance alone, so three standard deviations of that are always usual.
-    by_chance = np.abs(totals - typical) <= 3 * np.sqrt(typical + 1)
-    in_band = (totals <= typical * UNUSUAL_FACTOR) & (totals >= typical / UNUSUAL_FACTOR)
-    return np.flatnonzero(by_chance | in_band | (typical == 0))
+    by_chance = 3 * np.sqrt(typical + 1)
+    return (
+        min(typical / UNUSUAL_FACTOR, typical - by_chance),
+        max(typical * UNUSUAL_FACTOR, typical + by_chance),
+    )
 
 
 def _daily_totals(past: DataFrame) -> np.ndarray:
-    totals = np.zeros(HISTORY_DAYS)
-    for age, buys in past.where(F.col("age") < HISTORY_DAYS).groupBy("age").sum("buys").collect():
-        totals[age] = buys
-    return totals
+    """The purchases of every day back to the first, newest first. The calendar bounds its length."""
+    by_age = dict(past.groupBy("age").sum("buys").collect())
+    return np.array([by_age.get(age, 0) for age in range(max(by_age, default=0) + 1)], float)
 
 
 def _buys_within(days: int) -> Column:
@@ -108,11 +111,12 @@ def _buys_within(days: int) -> Column:
 
 
 def _share(totals: np.ndarray, half_life: int, min_age: int = 0) -> Column:
-    """An aggregate for a category's share of purchases on usual days of at least `min_age`."""
-    ages = [age for age in _usual_ages(totals).tolist() if age >= min_age]
-    whole = float(sum(totals[age] * 0.5 ** (age / half_life) for age in ages))
+    """An aggregate for a category's share of purchases of at least `min_age`, but for peaks."""
+    ages, peaks = np.arange(len(totals)), totals > _usual_range(totals)[1]
+    whole = float((totals * 0.5 ** (ages / half_life))[(ages >= min_age) & ~peaks].sum())
+    counted = (F.col("age") >= min_age) & ~F.col("age").isin(ages[peaks].tolist())
     weighted = F.col("buys") * F.pow(0.5, F.col("age") / half_life)
-    return F.sum(F.when(F.col("age").isin(ages), weighted).otherwise(0.0)) / (whole or 1.0)
+    return F.sum(F.when(counted, weighted).otherwise(0.0)) / (whole or 1.0)
 
 
 def _best_half_life(past: DataFrame, totals: np.ndarray) -> int:

@@ -1,7 +1,9 @@
 """What recently active users will do next: buy, or stay away.
 
-Both models describe a user by their last 30 days. They learn from the same description taken on a
-few earlier days, chosen so that what followed was already known by the cutoff.
+Both models score the users of the last 30 days, and describe them by that month, its last week and
+their whole history. They learn from the same description taken on earlier days, a week apart and
+chosen so that what followed was already known by the cutoff. The argument `training_weeks` says on
+how many, and so bounds the labelled rows to that many for each user.
 """
 
 from __future__ import annotations
@@ -19,44 +21,60 @@ from shoptrail.plans.concurrency import run_together
 from shoptrail.sources.scratch import checkpointed
 from shoptrail.sources.warehouse import Warehouse
 
-HISTORY_DAYS = 30
-TRAINING_WEEKS = 3
+RECENT_DAYS = 30
 PENALTY = 0.01
 
 
 def purchase_propensity(
-    warehouse: Warehouse, events: DataFrame, cutoff: date, horizon_days: int = 7
+    warehouse: Warehouse,
+    events: DataFrame,
+    cutoff: date,
+    horizon_days: int = 7,
+    training_weeks: int = 3,
 ) -> DataFrame:
     """(user_id, recent_buy_cnt, score, bought): the chance of a purchase after the cutoff."""
+    users = describe_users(events, _weekly_days(cutoff, horizon_days, training_weeks), horizon_days)
     bought = F.col("later_buys") > 0
-    scored = _predict(
-        warehouse, "purchase_propensity", events, cutoff, horizon_days, bought, "recent_buy_cnt"
-    )
+    scored = _predict(warehouse, "purchase_propensity", users, cutoff, bought, "recent_buy_cnt")
     return scored.withColumnsRenamed({"chance": "score", "outcome": "bought"})
 
 
 def churn_risk(
-    warehouse: Warehouse, events: DataFrame, cutoff: date, horizon_days: int = 14
+    warehouse: Warehouse,
+    events: DataFrame,
+    cutoff: date,
+    horizon_days: int = 14,
+    training_weeks: int = 3,
 ) -> DataFrame:
     """(user_id, idle_days, risk, churned): the chance of no event at all after the cutoff."""
-    churned = F.col("later_days") == 0
-    scored = _predict(warehouse, "churn_risk", events, cutoff, horizon_days, churned, "idle_days")
+    users = describe_users(events, _weekly_days(cutoff, horizon_days, training_weeks), horizon_days)
+    scored = _predict(warehouse, "churn_risk", users, cutoff, F.col("later_days") == 0, "idle_days")
     return scored.withColumnsRenamed({"chance": "risk", "outcome": "churned"})
 
 
+def _weekly_days(cutoff: date, horizon_days: int, training_weeks: int) -> list[date]:
+    return [cutoff, *(add_days(cutoff, -horizon_days - 7 * week) for week in range(training_weeks))]
+
+
 def _habits() -> dict[str, Column]:
     """Aggregates that describe a user, over activity rows with their `age` in days."""
     age = F.col("age")
-    past, last_week = age >= 0, age.between(0, 6)
+    ever, past, last_week = age >= 0, age.between(0, RECENT_DAYS - 1), age.between(0, 6)
+    bought, known_days = F.col("buy_cnt") > 0, F.max(age)
+    # Lifetime counts are taken per month, or they would grow from the training days to the cutoff.
+    known_months = F.greatest(known_days, F.lit(0)) / RECENT_DAYS + 1
 
     def total(period: Column, column: str) -> Column:
         return F.sum(F.when(period, F.col(column)).otherwise(0))
 
     return {
         "idle_days": F.min(F.when(past, age)).cast("long"),
-        "known_days": F.max(age),
+        "known_days": known_days,
+        "days_without_buying": F.coalesce(F.min(F.when(ever & bought, age)), known_days),
+        "monthly_active_days": F.count_if(ever) / known_months,
+        "monthly_buy_cnt": total(ever, "buy_cnt") / known_months,
         "active_days": F.count_if(past),
-        "purchase_days": F.count_if(past & (F.col("buy_cnt") > 0)),
+        "purchase_days": F.count_if(past & bought),
         "recent_pv_cnt": total(past, "pv_cnt"),
         "recent_intent_cnt": total(past, "fav_cart_cnt"),
         "recent_buy_cnt": total(past, "buy_cnt"),
@@ -70,17 +88,17 @@ def _habits() -> dict[str, Column]:
 def describe_users(events: DataFrame, days: Sequence[date], horizon_days: int) -> DataFrame:
     """One row per `as_of` day and user active in the 30 days up to it.
 
-    The features see only those days; `later_days` and `later_buys` tell what followed. Counts
+    The features see no later day; `later_days` and `later_buys` tell what followed. Counts
     also come as logarithms, so that robots do not dominate a fit.
     """
-    needed = between_days(add_days(min(days), 1 - HISTORY_DAYS), add_days(max(days), horizon_days))
+    needed = between_days(last=add_days(max(days), horizon_days))
     later = F.col("age") < 0
     habits = _habits()
     return (
         user_day_activity(events.where(needed))
         .withColumn("as_of", F.explode(F.lit(list(days))))
         .withColumn("age", F.datediff("as_of", "dt"))
-        .where(F.col("age").between(-horizon_days, HISTORY_DAYS - 1))
+        .where(F.col("age") >= -horizon_days)
         .groupBy("as_of", "user_id")
         .agg(
             *(value.alias(name) for name, value in habits.items()),
@@ -95,15 +113,12 @@ def describe_users(events: DataFrame, days: Sequence[date], horizon_days: int) -
 def _predict(
     warehouse: Warehouse,
     name: str,
-    events: DataFrame,
+    users: DataFrame,
     cutoff: date,
-    horizon_days: int,
     outcome: Column,
     baseline: str,
 ) -> DataFrame:
     """Train, score, save and record one model. Returns (user_id, baseline, chance, outcome)."""
-    earlier = [add_days(cutoff, -horizon_days - 7 * week) for week in range(TRAINING_WEEKS)]
-    users = describe_users(events, [cutoff, *earlier], horizon_days)
     users = checkpointed(users.withColumn("outcome", outcome))
     current = F.col("as_of") == F.lit(cutoff)
 

@@ -6,8 +6,9 @@ from how things stood two weeks before the cutoff and what was bought since.
 
 Buyers are never paired with the whole catalogue, yet the lists are exact. Among items that a buyer
 has not touched, only the item's own part of the score differs within a category. So the best of
-them stand at the top of the *shelves*, the items of the whole shop or of one favourite category in
-the order of that part, and it is enough to read each shelf until it has given `n` untouched items.
+them stand at the top of the *shelves*, the items of the whole shop or of one category in the order of
+that part. It is enough to read the shop's shelf, and that of each category which the buyer has
+touched, until it has given `n` untouched items.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from shoptrail.sources.tables import RECOMMENDATIONS
 from shoptrail.sources.warehouse import Warehouse
 
 MODEL_NAME = "personal_recommendations"
-FAVOURITE_CATEGORIES = 3
 PENALTY = 1e-4
 
 ITEM_FEATURES = ("log_buyers", "log_audience")
@@ -131,14 +131,12 @@ class Standing:
             F.sum("owned_cnt").alias("owned_cnt"),
             F.min("idle_days").alias("idle_days"),
         )
-        liked = per_shelf.where(F.col("shelf").isNotNull() & (F.col("touched") > 1))
-        order = [F.desc("touched"), "shelf"]
-        tastes = first_per_group(liked, "user_id", order, FAVOURITE_CATEGORIES, "place")
+        tastes = per_shelf.where(F.col("shelf").isNotNull())
         return cls(
             contacts.drop("category_id"),
             items,
             written(buyers.where(F.col("owned_cnt") > 0)),
-            written(tastes.selectExpr("user_id", "shelf", "touched AS touched_on_shelf")),
+            tastes.selectExpr("user_id", "shelf", "touched AS touched_on_shelf"),
         )
 
     def shortlist(self, appeal: Column, depth: Column) -> DataFrame:
@@ -147,8 +145,8 @@ class Standing:
         `depth` may use `touched`, the number of the shelf's items that the buyer has touched.
         """
         whole_shop = self.buyers.select("user_id", F.lit(_WHOLE_SHOP).alias("shelf"), "touched")
-        favourites = self.tastes.join(self.buyers, "user_id", "left_semi")
-        wanted = whole_shop.union(favourites).withColumn("depth", depth)
+        visited = self.tastes.join(self.buyers, "user_id", "left_semi")
+        wanted = whole_shop.union(visited).withColumn("depth", depth)
         return self._from_shelves(wanted, appeal).union(self.contacts.select(*_PAIR)).distinct()
 
     def best_seller_lists(self, n: int) -> DataFrame:

@@ -191,7 +191,7 @@ def test_vectors_place_items_near_their_own_kind_even_if_never_browsed_together(
         for t in range(1, 8)
     ]
     pairs = embeddings.browsed_together(events_of(spark, views))
-    learned = embeddings.learn_vectors(warehouse, pairs, size=6)
+    learned = embeddings.learn_vectors(warehouse, pairs, embeddings.Training(size=6))
     vectors = {row.item_id: np.array(row.embedding) for row in learned.collect()}
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
 
@@ -203,6 +203,34 @@ def test_vectors_place_items_near_their_own_kind_even_if_never_browsed_together(
     assert np.mean([row.related_id in aisle_of[row.item_id] for row in related]) > 0.95
 
 
+def test_vectors_foresee_the_next_view_better_than_popularity(warehouse, events):
+    embeddings.record_quality(warehouse, events, TWO_WEEKS_LEFT)
+    run = recorded(warehouse)
+    assert run.model_value > run.baseline_value + 0.04
+
+
+def test_a_buyer_has_a_taste_for_every_category_that_they_touched(spark):
+    stock = [event(9, 10 * c + n, "buy", "2024-02-01", c) for c in range(1, 7) for n in range(6)]
+    own = [event(1, 10 * c + n, "buy", "2024-02-01", c) for c in range(1, 6) for n in range(c)]
+    standing = recommender.Standing.as_of(events_of(spark, stock + own), TWO_WEEKS_LEFT)
+    untouched = frame(spark, [(1, 10 * c + 5) for c in range(1, 7)], "user_id long, item_id long")
+    tastes = standing.describe(untouched).select("item_id", recommender.TASTE)
+    assert_same_rows(tastes, [(10 * c + 5, c % 6 / 15) for c in range(1, 7)])
+
+
+def test_a_purchase_of_long_ago_still_counts(spark, warehouse):
+    days = day_range(add_days(TWO_WEEKS_LEFT, -99), TWO_WEEKS_LEFT)
+    rows = [event(1, 1, "buy", str(day)) for day in days] + [event(1, 1, "buy", "1970-01-02")]
+    rows += [event(2, 2, "buy", str(days[0]), category=2), event(2, 2, "pv", str(days[-1]))]
+    forecast = demand.forecast_demand(warehouse, events_of(spark, rows), TWO_WEEKS_LEFT)
+    by_category = dict(forecast.groupBy("category_id").sum("forecast").collect())
+    assert by_category[1] == pytest.approx(7, rel=0.03) and by_category[2] > 0
+
+    users = outlook.describe_users(events_of(spark, rows), [TWO_WEEKS_LEFT], horizon_days=0)
+    described = users.where("user_id = 2").select("recent_buy_cnt", "days_without_buying")
+    assert rows_of(described) == [(0, 99)]
+
+
 TWO_BUYERS = [
     event(MIN_LONG, MAX_LONG, "buy", "2024-02-20", category=None),
     event(MIN_LONG, 2, "buy", "1970-01-02", category=MIN_LONG),
