@@ -29,6 +29,8 @@ from shoptrail.operators.joins import broadcast_if_small, splittable, spread
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.sources.scratch import checkpointed, written
 
+_ITEMS_PER_STRIP = 64
+
 
 def _count_users(rows: DataFrame) -> int:
     return rows.select("user_id").distinct().count()
@@ -151,12 +153,20 @@ def _longer_itemsets(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
         groups = held.groupBy("user_id", "prefix").agg(
             F.sort_array(F.collect_list("item")).alias("lasts")
         )
-        stems = groups.select("*", F.posexplode("lasts").alias("position", "item")).select(
+        # A long basket is dealt out in strips before each of its items gets its own list of the rest.
+        firsts = F.sequence(F.lit(1), F.size("lasts"), F.lit(_ITEMS_PER_STRIP))
+        strips = (
+            groups.where(F.size("lasts") > 1)
+            .withColumn("first", F.explode(firsts))
+            .withColumn("lasts", F.slice("lasts", F.col("first"), F.size("lasts")))
+        )
+        own = F.posexplode(F.slice("lasts", 1, _ITEMS_PER_STRIP)).alias("position", "item")
+        strips = written(spread(strips, "user_id", "prefix", "first"))
+        stems = strips.select("*", own).select(
             "user_id",
             with_item.alias("prefix"),
             F.slice("lasts", F.col("position") + 2, F.size("lasts")).alias("rest"),
         )
-        stems = written(spread(stems.where(F.size("rest") > 0), "user_id", "prefix"))
         offers = stems.select("user_id", "prefix", F.explode("rest").alias("item"))
         counts = offers.groupBy("prefix", "item").agg(F.count("*").alias("freq"))
         found = written(counts.where(F.col("freq") >= min_count))

@@ -19,18 +19,19 @@ from shoptrail.operators.graphs import name_groups
 from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.sources.scratch import checkpointed, written
 
+# A smaller change of the modularity is only rounding.
+_ROUNDING = 1e-9
 
-def copurchase_communities(
-    events: DataFrame, max_iterations: int = 25, min_gain: float = 0.01
-) -> DataFrame:
+
+def copurchase_communities(events: DataFrame, max_iterations: int = 200) -> DataFrame:
     """(item_id, community_id, community_size) for every bought item.
 
-    An item that was never bought with another is a community of its own. The search stops once an
-    iteration raises the modularity by less than `min_gain`.
+    An item that was never bought with another is a community of its own. The search goes on while
+    the modularity rises, and raises an error if it still does after `max_iterations`.
     """
     baskets = purchase_baskets(events)
     edges = baskets.where(F.col("basket_size") > 1).select("user_id", "item")
-    labels = _Graph.of(edges).best_labels(max_iterations, min_gain)
+    labels = _Graph.of(edges).best_labels(max_iterations)
     members = audiences(baskets).join(labels, "item", "left")
     community = F.coalesce("community", "item").alias("community")
     return name_groups(members.select(F.col("item").alias("item_id"), community), "community")
@@ -53,22 +54,22 @@ class _Graph:
         edge_cnt, node_cnt = edges.agg(F.count("*"), nodes).first()
         return cls(edges, edge_cnt, round(node_cnt or 0))
 
-    def best_labels(self, max_iterations: int, min_gain: float) -> DataFrame:
+    def best_labels(self, max_iterations: int) -> DataFrame:
         """(item, community), starting with every item on its own."""
         items = self.edges.selectExpr("item", "item AS community", "item_degree AS degree")
         best = items = items.distinct()
         reached = 0.0
-        for _ in range(max_iterations if self.edge_cnt else 0):
+        for _ in range(max_iterations):
             users = self._pick("user_id", items, "item")
             items = self._pick("item", users, "user_id")
-            modularity = items.agg(F.sum("gain")).first()[0] / self.edge_cnt
+            modularity = (items.agg(F.sum("gain")).first()[0] or 0) / max(self.edge_cnt, 1)
             if modularity >= reached:
                 best = items
-            if modularity < reached + min_gain:
-                break
+            if modularity < reached + _ROUNDING:
+                return best.select("item", "community")
             reached = modularity
             items = self._merge(users, items)
-        return best.select("item", "community")
+        raise RuntimeError(f"The communities still improve after {max_iterations} iterations")
 
     def _per_node(self, rows: DataFrame) -> DataFrame:
         return broadcast_if_small(rows, self.node_cnt)

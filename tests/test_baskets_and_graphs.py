@@ -131,6 +131,8 @@ def test_communities_recover_planted_groups_despite_noise_and_a_robot(spark):
     found = communities.copurchase_communities(purchases(spark, bought))
     expected = [(item, group[0], len(group)) for group in groups for item in group]
     assert_same_rows(found, [*expected, (999, 999, 1)])
+    with pytest.raises(RuntimeError, match="still improve"):
+        communities.copurchase_communities(purchases(spark, bought), max_iterations=1)
 
 
 def test_ranks_and_positions_equal_those_of_a_plain_sort(spark):
