@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_view
 from shoptrail.functions.ratios import ratio
+from shoptrail.operators.ranking import first_per_group
+
+# A day's filter has this many 64-bit words, and a user sets a few bits in one of them.
+FILTER_WORDS = 1 << 24
+_BITS_PER_USER = 4
+# A day's sample takes the users with the smallest hashes from each of several shards.
+_SAMPLE_SHARDS, _USERS_PER_SHARD = 16, 512
 
 
 def count_sketches(events: DataFrame, log_size: int = 14) -> DataFrame:
@@ -32,30 +40,58 @@ def active_users(sketches: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> Da
     )
 
 
-def set_sketches(events: DataFrame, log_size: int = 15) -> DataFrame:
-    """Each day's users as a theta sketch: at most 512 KB at the default size.
+def _with_filter_bits(visits: DataFrame, words: int) -> DataFrame:
+    one, hashed = F.lit(1).cast("long"), F.xxhash64(F.lit("bits"), "user_id")
+    places = (F.pmod(F.shiftright(hashed, 6 * n), 64).cast("int") for n in range(_BITS_PER_USER))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    word_no = F.pmod(F.xxhash64(F.lit("word"), "user_id"), words).cast("int")
+    return visits.select("dt", word_no.alias("word_no"), bits.alias("bits"))
+
+
+def user_filters(events: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """(dt, word_no, bits): each day's users as a blocked Bloom filter, without its empty words.
 
-    A theta sketch is the sample of users with the smallest hashes, so sketches can be intersected.
+    By default a day takes at most 128 MiB. It admits one stranger in 10,000 with three million
+    users, and stays useful up to about a hundred million.
     """
-    return events.groupBy("dt").agg(F.theta_sketch_agg("user_id", log_size).alias("sketch"))
+    by_word = _with_filter_bits(events, words).groupBy("dt", "word_no")
+    return by_word.agg(F.bit_or("bits").alias("bits"))
+
+
+def user_probes(events: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """(dt, word_no, bits): the filter bits of a uniform sample of at most 8,192 users a day."""
+    visits = events.select("dt", "user_id").distinct().withColumn("luck", F.xxhash64("user_id"))
+    sharded = visits.withColumn("shard", F.struct("dt", F.pmod("luck", _SAMPLE_SHARDS)))
+    sample = first_per_group(sharded, "shard", ["luck"], _USERS_PER_SHARD, "place")
+    return _with_filter_bits(sample, words)
 
 
-def retention_curves(sketches: DataFrame, max_offset: int = 30) -> DataFrame:
-    """Estimated retention of every day with a set sketch, 1 to `max_offset` days later.
+def retention_curves(
+    probes: DataFrame, filters: DataFrame, max_offset: int = 30, words: int = FILTER_WORDS
+) -> DataFrame:
+    """Estimated retention of every day with `probes`, 1 to `max_offset` days later.
 
-    The rate is taken within the sample that both days' sketches cover, so it never exceeds 1.
+    A cohort's whole sample is tried on the later day's filter, so a small cohort is measured as
+    well against a huge day as against a small one. The hits that the filter's fill lets one expect
+    of strangers are taken off.
     """
-    cohorts = sketches.withColumn(
-        "day_offset", F.explode(F.sequence(F.lit(1), F.lit(max_offset)))
-    ).withColumn("later_dt", F.date_add("dt", F.col("day_offset")))
-    later_days = sketches.select(F.col("dt").alias("later_dt"), F.col("sketch").alias("later"))
-    back = F.theta_sketch_estimate(F.theta_intersection("sketch", "later"))
-    away = F.theta_sketch_estimate(F.theta_difference("sketch", "later"))
+    admits = F.sum(F.pow(F.bit_count("bits") / 64, _BITS_PER_USER)) / words
+    fills = filters.groupBy(F.col("dt").alias("later_dt")).agg(admits.alias("admits"))
+    hit = F.col("later_bits").bitwiseAND(F.col("bits")) == F.col("bits")
+    back = F.round(ratio(F.col("hits") - F.col("tried") * F.col("admits"), 1 - F.col("admits")))
+    rate = F.greatest(back, F.lit(0.0)) / F.col("tried")
     return (
-        cohorts.join(later_days, "later_dt", "left")
-        .select("dt", "day_offset", back.alias("back"), away.alias("away"))
-        .withColumn("retention_rate", ratio("back", F.col("back") + F.col("away")))
-        .drop("back", "away")
+        probes.withColumn("day_offset", F.explode(F.sequence(F.lit(1), F.lit(max_offset))))
+        .withColumn("later_dt", F.date_add("dt", F.col("day_offset")))
+        .join(
+            filters.selectExpr("dt AS later_dt", "word_no", "bits AS later_bits"),
+            ["later_dt", "word_no"],
+            "left",
+        )
+        .groupBy("dt", "day_offset", "later_dt")
+        .agg(F.count("*").alias("tried"), F.count_if(hit).alias("hits"))
+        .join(fills, "later_dt", "left")
+        .select("dt", "day_offset", rate.alias("retention_rate"))
     )
 
 

@@ -20,6 +20,7 @@ from shoptrail.queries.common import (
 )
 from shoptrail.queries.segments import DAILY_RFM
 from shoptrail.sources import tables
+from shoptrail.sources.scratch import checkpointed
 from shoptrail.sources.warehouse import Warehouse
 
 VISITS = "(SELECT DISTINCT d, dt, user_id FROM events)"
@@ -69,10 +70,13 @@ RETENTION_CURVE_SQL = retention_curve_sql("[1, 3, 7]")
 
 
 def retention_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cohort's 30-day retention curve, estimated from one stored sketch per day."""
+    """Every cohort's 30-day retention curve, from a stored sample and filter of each day."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.overwrite(tables.SET_SKETCHES, sketches.set_sketches(log_events(spark, data_dir)))
-    return days_as_text(sketches.retention_curves(warehouse.read(tables.SET_SKETCHES)))
+    visits = checkpointed(log_events(spark, data_dir).select("dt", "user_id").distinct())
+    warehouse.overwrite(tables.USER_PROBES, sketches.user_probes(visits))
+    warehouse.overwrite(tables.USER_FILTERS, sketches.user_filters(visits))
+    summaries = map(warehouse.read, (tables.USER_PROBES, tables.USER_FILTERS))
+    return days_as_text(sketches.retention_curves(*summaries))
 
 
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

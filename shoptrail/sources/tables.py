@@ -42,8 +42,8 @@ COLUMNS = {
     "retention_1d": ("double", "Share of the cohort active exactly one day later"),
     "retention_3d": ("double", "Share of the cohort active exactly three days later"),
     "retention_7d": ("double", "Share of the cohort active exactly seven days later"),
-    "buy_user_uv": ("bigint", "Users with a purchase in the 30 days ending on dt"),
-    "repurchase_user_uv": ("bigint", "Users with two or more purchases in those days"),
+    "buy_user_uv": ("bigint", "Of the users that the table covers, the buyers of the last 30 days"),
+    "repurchase_user_uv": ("bigint", "Those of them with two or more purchases in these days"),
     "repurchase_rate": ("double", "repurchase_user_uv over buy_user_uv"),
     # Buyers and items
     "r_value": ("bigint", "Recency: days since the buyer's last purchase"),
@@ -59,11 +59,14 @@ COLUMNS = {
     "buy_user_cnt": ("bigint", "Distinct buyers"),
     "item_rank": ("bigint", "Rank by purchases; ties share a rank and leave gaps"),
     "sketch": ("binary", "Mergeable summary of the day's users"),
+    "word_no": ("int", "Which 64-bit word of the day's membership filter"),
+    "bits": ("bigint", "The bits that are set in that word"),
     # Bookkeeping
     "check_name": ("string", "The quality rule"),
     "subject": ("string", "The metric, column or table that was checked"),
     "observed": ("double", "What the rule measured"),
     "passed": ("boolean", "Whether the rule held"),
+    "as_of": ("date", "The day as of which the tables were expired"),
     "job": ("string", "The job"),
     "step": ("string", "A piece of work that the job has finished"),
     "finished_at": ("timestamp", "When the step was finished"),
@@ -72,6 +75,11 @@ COLUMNS = {
     "changed_in": ("int", "The latest version that changed the buyer"),
     # Streams
     "batch_id": ("bigint", "The micro-batch that wrote the row"),
+    "complete": ("boolean", "Whether the partition also holds all earlier batches of its day"),
+    "bounce_uv": ("bigint", "Users with exactly one view"),
+    "back_1": ("bigint", "Users of the cohort active exactly one day later"),
+    "back_3": ("bigint", "Users of the cohort active exactly three days later"),
+    "back_7": ("bigint", "Users of the cohort active exactly seven days later"),
     "slot_start": ("bigint", "First epoch second of the chart's time slot"),
     "window_start": ("bigint", "First epoch second of the chart's window"),
     "start_ts": ("bigint", "Epoch seconds of the session's first event"),
@@ -200,7 +208,7 @@ ITEM_RANK = Table(
 SUMMARY_PARTS = (TRAFFIC, FUNNEL, RETENTION, REPURCHASE)
 SUMMARY = Table(
     "summary",
-    "One wide row per day with traffic, funnel, retention and repurchase",
+    "Traffic, funnel, retention and repurchase among each day's users, in one wide row",
     ("dt", *(name for part in SUMMARY_PARTS for name in part.data_columns)),
     small_partitions=True,
 )
@@ -221,17 +229,20 @@ BUYER_STATE = Table(
     ("user_id", "first_buy_dt", "last_buy_dt", "f_value", "created_in", "changed_in", "version"),
     ("version",),
 )
+RFM_CARRIED = replace(
+    RFM, name="rfm_carried", comment="The buyers on the last expired day, if no snapshot was kept"
+)
 COUNT_SKETCHES = Table(
     "user_count_sketches",
     "Each day's users as a HyperLogLog sketch",
     ("dt", "sketch"),
     small_partitions=True,
 )
-SET_SKETCHES = Table(
-    "user_set_sketches",
-    "Each day's users as a theta sketch",
-    ("dt", "sketch"),
-    small_partitions=True,
+USER_FILTERS = Table(
+    "user_filters", "Each day's users as a membership filter of fixed size", ("dt", "word_no", "bits")
+)
+USER_PROBES = replace(
+    USER_FILTERS, name="user_probes", comment="The filter bits of a sample of each day's users"
 )
 
 # Operations
@@ -247,6 +258,9 @@ ALERTS = Table(
     ("check_name", "dt", "subject", "observed"),
     ("check_name",),
 )
+EXPIRIES = Table(
+    "expiries", "The last day that each expiry retired", ("dt", "as_of"), small_partitions=True
+)
 JOURNAL = Table(
     "job_journal",
     "Finished work, for jobs that resume",
@@ -261,9 +275,21 @@ def _per_batch(name: str, comment: str, *columns: str) -> Table:
     return Table(name, comment, (*columns, "batch_id"), keys)
 
 
+def _tally(name: str, comment: str, *columns: str) -> Table:
+    """The table of a `tallies.Tally`."""
+    keys = ("dt", "batch_id", "complete")
+    return Table(name, comment, (*columns, *keys), keys)
+
+
+def _small_tally(name: str, comment: str, *columns: str) -> Table:
+    return replace(_tally(name, comment, *columns), small_partitions=True)
+
+
 # Streams: what they take in
 UPLOADED_EVENTS = _per_batch(
-    "raw_uploads", "Events as uploaded, with their file", "file_name", *EVENT_COLUMNS
+    "raw_uploads",
+    "Events as uploaded, with their file; dt is null for those without a valid time",
+    *("dt", "file_name", *EVENT_COLUMNS),
 )
 MALFORMED_UPLOADS = _per_batch(
     "malformed_uploads", MALFORMED_LINES.comment, *MALFORMED_LINES.columns
@@ -280,20 +306,44 @@ UNTIMELY_RECORDS = Table(
 )
 
 # Streams: what they remember
-_ACTIVITY = ("dt", "user_id", "pv_cnt", "fav_cart_cnt", "buy_cnt")
-TRAFFIC_INCREMENTS = _per_batch("live_traffic_state", "Actions per user and day", *_ACTIVITY)
-RETENTION_INCREMENTS = _per_batch("live_retention_state", "Users seen per day", "dt", "user_id")
-HOURLY_INCREMENTS = _per_batch(
-    "live_hours_state", "Actions per user and hour", "event_hour", *_ACTIVITY
+TRAFFIC_RECORDS = _tally("live_traffic_records", "Records counted so far", "record_id")
+HOURLY_RECORDS = replace(TRAFFIC_RECORDS, name="live_hours_records")
+CART_RECORDS = replace(TRAFFIC_RECORDS, name="live_cart_records")
+BUYER_RECORDS = replace(TRAFFIC_RECORDS, name="buyer_state_records")
+
+_ACTIVITY = ("user_id", "pv_cnt", "fav_cart_cnt", "buy_cnt")
+TRAFFIC_USERS = _tally("live_traffic_users", "Actions per user and day", *_ACTIVITY)
+HOURLY_USERS = _tally("live_hours_users", "Actions per user and hour", "event_hour", *_ACTIVITY)
+RETENTION_USERS = _tally("live_retention_users", "Users seen per day", "user_id")
+REPURCHASE_USERS = _tally(
+    "live_repurchase_users", "Purchases per user and day", "user_id", "buy_cnt"
+)
+CHART_USERS = _tally(
+    "live_chart_users",
+    "Purchases per time slot, item and user",
+    *("slot_start", "item_id", "user_id", "buy_cnt"),
 )
-REPURCHASE_INCREMENTS = _per_batch(
-    "live_repurchase_state", "Purchases per user and day", "dt", "user_id", "buy_cnt"
+
+TRAFFIC_TOTALS = _small_tally(
+    "live_traffic_totals",
+    "The counts behind each day's traffic and funnel",
+    *("pv", "uv", "bounce_uv", "pv_uv", "fav_cart_uv", "buy_uv"),
 )
-CHART_INCREMENTS = _per_batch(
-    "live_chart_state",
-    "Purchases per time slot, item and user",
-    *("dt", "slot_start", "item_id", "user_id", "buy_cnt"),
+HOURLY_TOTALS = _small_tally(
+    "live_hours_totals", "The counts of each hour", "event_hour", "pv", "buy_cnt", "uv"
 )
+RETENTION_TOTALS = _small_tally(
+    "live_retention_totals", "Cohorts and their returns", "active_uv", "back_1", "back_3", "back_7"
+)
+REPURCHASE_TOTALS = _small_tally(
+    "live_repurchase_totals", "All buyers of each window", "buy_user_uv", "repurchase_user_uv"
+)
+CHART_TOTALS = _tally(
+    "live_chart_totals",
+    "Sales per window and item",
+    *("window_start", "item_id", "buy_cnt", "buy_user_cnt"),
+)
+
 CART_EVENTS = _per_batch(
     "live_cart_state",
     "On-time cart additions and purchases",
@@ -310,7 +360,7 @@ LIVE_TRAFFIC = Table(
 )
 LIVE_RETENTION = replace(RETENTION, name="live_retention")
 LIVE_REPURCHASE = replace(
-    REPURCHASE, name="live_repurchase", comment="Repeat-buyer rate of every 30-day window"
+    REPURCHASE, name="live_repurchase", comment="Repeat-buyer rate among all buyers of each window"
 )
 LIVE_CHART = Table(
     "live_chart",

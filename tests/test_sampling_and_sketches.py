@@ -91,14 +91,30 @@ def test_estimates_stay_close_when_days_outgrow_their_sketches(spark):
     for guess, truth in zip(guesses, counts, strict=True):
         assert guess[1:] == pytest.approx(truth[1:4], rel=0.03)
 
-    summaries = sketches.set_sketches(visits)
-    assert summaries.agg(F.max(F.length("sketch"))).first()[0] <= 512 * 1024
+    # So small a filter admits every fifth stranger.
+    words = 50_000
+    probes, filters = sketches.user_probes(visits, words), sketches.user_filters(visits, words)
+    for summary, bound in ((probes, 8_192), (filters, words)):
+        assert summary.groupBy("dt").count().agg(F.max("count")).first()[0] <= bound
     exact = {row[:2]: row[4] for row in rows_of(retention.retention_curve(visits, range(1, 10)))}
-    guessed = {row[:2]: row[2] for row in rows_of(sketches.retention_curves(summaries, 9))}
+    curves = sketches.retention_curves(probes, filters, 9, words)
+    guessed = {row[:2]: row[2] for row in rows_of(curves)}
     assert guessed == pytest.approx(exact, abs=0.02)
     assert len(guessed) == 9 * len(activity.list_days(visits))
 
 
+def test_small_cohorts_are_measured_against_a_huge_day(spark):
+    rush = spark.range(3_000_000).select(F.lit(day("01-31")).alias("dt"), "id")
+    every_second_returns = F.col("id") * 500 * (1 - F.col("id") % 2 * 2)
+    cohorts = spark.range(30 * 200).select(
+        F.date_add(F.lit(day("01-01")), (F.col("id") / 200).cast("int")), every_second_returns
+    )
+    visits = rush.union(cohorts).toDF("dt", "user_id")
+    curves = sketches.retention_curves(sketches.user_probes(visits), sketches.user_filters(visits))
+    into_rush = curves.where(F.date_add("dt", F.col("day_offset")) == F.lit(day("01-31")))
+    assert [row.retention_rate for row in into_rush.collect()] == pytest.approx([0.5] * 30, abs=0.011)
+
+
 @pytest.mark.parametrize(
     "query",
     [
