@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import BEHAVIORS
+from shoptrail.sources.scratch import written
 
 EVENT_FLAGS = {"dt": "g_dt", "category_id": "g_category"}
 
@@ -67,17 +68,23 @@ def event_cube(events: DataFrame, flags: Mapping[str, str] = EVENT_FLAGS) -> Dat
     """Events and exact distinct users for every combination of the dimensions and the behaviour.
 
     A plain cube with a distinct count would shuffle every user's rows once per combination. Here
-    the behaviours are columns, which halves the combinations, and each of the others is reduced to
-    its own, mostly far coarser, grain before its shuffle.
+    the behaviours are columns, which halves the combinations. The events are read once, into counts
+    per user at the finest grain, and each coarser face is summed from those.
     """
-    return reduce(DataFrame.unionByName, (_cube_face(events, flags, s) for s in _subsets(flags)))
+    finest = written(
+        events.groupBy(*flags, "user_id").agg(
+            *(F.count_if(F.col("behavior_type") == name).alias(name) for name in BEHAVIORS)
+        )
+    )
+    return reduce(DataFrame.unionByName, (_cube_face(finest, flags, s) for s in _subsets(flags)))
 
 
-def _cube_face(events: DataFrame, flags: Mapping[str, str], kept: list[str]) -> DataFrame:
+def _cube_face(finest: DataFrame, flags: Mapping[str, str], kept: list[str]) -> DataFrame:
     """The cube's rows for the `kept` dimensions, by behaviour and over all behaviours."""
-    per_user = events.groupBy(*kept, "user_id").agg(
-        *(F.count_if(F.col("behavior_type") == name).alias(name) for name in BEHAVIORS)
-    )
+    per_user = finest
+    if len(kept) < len(flags):
+        sums = (F.sum(name).alias(name) for name in BEHAVIORS)
+        per_user = finest.groupBy(*kept, "user_id").agg(*sums)
 
     def cell(behavior: str | None, count: Column) -> Column:
         return F.struct(

@@ -9,12 +9,12 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
-from shoptrail.operators import graphs, joins
+from shoptrail.operators import graphs, joins, sessions
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.plans import loading, refresh
 from shoptrail.queries import best_sellers, cross_selling, dashboards, funnels, loyalty, traffic
 from shoptrail.sources import inputs
-from tests.support import day, seconds
+from tests.support import day, rows_of, seconds
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,24 @@ def test_rankings_scan_once_although_they_use_their_counts_twice(spark, data_dir
     assert final_plan(query(spark, data_dir)).count("FileScan") == 1
 
 
+def test_the_cube_does_not_go_back_to_the_log_for_each_face(spark, data_dir):
+    assert not any("behavior_log" in f for f in dashboards.cube_report(spark, data_dir).inputFiles())
+
+
+def test_a_robots_hour_is_spread_over_many_tasks_and_loses_no_step(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 16)
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # Every second the robot views items 0 to 6, each 40 times.
+    views = wide.range(3_600 * 280).selectExpr(
+        "1 AS user_id", "'pv' AS behavior_type", "id DIV 280 AS event_ts", "id % 7 AS item_id"
+    )
+    sizes = [size for _, size in sessions.view_ranges(views).groupBy("range").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 2 * sum(sizes) / 16
+    steps = [*((item, item + 1, 3_600) for item in range(6)), (6, 0, 3_599)]
+    assert rows_of(sessions.view_transitions(views)) == steps
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, data_dir):
     plan = final_plan(cross_selling.also_bought_recommendations(spark, data_dir))
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == 2
