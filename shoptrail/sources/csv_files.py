@@ -35,6 +35,8 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "2000000",
 }
 
+# File systems allow 255 bytes in the name of a folder.
+_FOLDER_CHARS = 240
 _UNPARSED = "unparsed"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -47,16 +49,20 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 def write_uploads(lines: DataFrame, folder: str) -> None:
     """Add rows of (file_name, line_text) to an upload folder.
 
-    Each upload becomes a folder `upload=<name>` with one file, or with several parts if it is too
-    large for one task.
+    Each upload becomes a folder `upload=<name>.d` with one file, or with several parts if it is too
+    large for one task. A name too long for one folder goes on in folders `more1=<rest>.d` within.
     """
-    text = F.col("line_text")
+    text, name = F.col("line_text"), _escaped(F.col("file_name"))
+    (longest,) = lines.agg(F.max(F.length(name))).first()
+    starts = range(1, (longest or 1) + 1, _FOLDER_CHARS)
+    folders = {
+        f"more{depth}" if depth else "upload": F.concat(name.substr(at, _FOLDER_CHARS), F.lit(".d"))
+        for depth, at in enumerate(starts)
+    }
     # Readers drop a byte order mark that opens a file; a blank line before it keeps it in its line.
     kept_whole = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), text))
-    laid_out = lines.select(
-        _folder_name(F.col("file_name")).alias("upload"), kept_whole.otherwise(text).alias("value")
-    )
-    laid_out.hint("rebalance", "upload").write.mode("append").partitionBy("upload").text(folder)
+    laid_out = lines.withColumns(folders).select(*folders, kept_whole.otherwise(text).alias("value"))
+    laid_out.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).text(folder)
 
 
 def read_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -68,17 +74,17 @@ def read_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     return lines.select(_upload_name().alias("file_name"), F.col("value").alias("line_text"))
 
 
-def _folder_name(file_name: Column) -> Column:
+def _escaped(file_name: Column) -> Column:
     """A URL-encoded name with ~ for %, which no file system or URI escapes any further."""
-    escaped = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.concat(F.replace(escaped, F.lit("%"), F.lit("~")), F.lit(".d"))
+    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    return F.replace(encoded, F.lit("%"), F.lit("~"))
 
 
 def _upload_name() -> Column:
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    escaped = F.regexp_extract(folder, r"^upload=(.*)\.d$", 1)
+    inside = F.substring_index("_metadata.file_path", "/upload=", -1)
+    escaped = F.regexp_replace(inside, r"\.d/(?:[^/]*+$|more[0-9]+=)", "")
     return F.when(
-        folder.startswith("upload=") & folder.endswith(".d"),
+        inside.rlike(r"^[^/]*(?:\.d/more[0-9]+=[^/]*)*\.d/[^/]*+$"),
         F.url_decode(F.replace(escaped, F.lit("~"), F.lit("%"))),
     ).otherwise(F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))))
 

@@ -125,6 +125,7 @@ def odd_uploads() -> list[tuple]:
         "odd lines+100%*.csv": ODD_LINES,
         "_hidden/../名前=1~.csv": good[:3],
         "": good[:2],
+        "日" * 83 + "xx.csv": good[:4],
         "marked.csv": ["\N{BYTE ORDER MARK}" + good[0]],
         "only_header.csv": [HEADER, ""],
     }

@@ -77,3 +77,11 @@ def test_an_export_reads_back_unchanged_and_a_rerun_replaces_it(spark, warehouse
     for name in stored_files(folder):
         content = Path(folder.removeprefix("file:"), name).read_bytes()
         assert content.startswith(f"{csv_files.HEADER}\n".encode())
+
+
+def test_the_longest_legal_file_names_come_back_unchanged(spark, tmp_path):
+    names = ["日" * 83 + "xx.csv", "日" * 83 + "xy.csv", "a" * 255, "short.d", "more1=.d"]
+    lines = [(name, "1,2,3,pv,4") for name in names]
+    folder = str(tmp_path / "uploads")
+    csv_files.write_uploads(frame(spark, lines, "file_name string, line_text string"), folder)
+    assert_same_rows(csv_files.read_uploads(spark.read, folder), lines)
