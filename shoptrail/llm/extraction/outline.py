@@ -20,10 +20,10 @@ def _names(text: str) -> frozenset[str]:
 
 
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_RUNNING = HEADINGS | _names("p li dt dd tr pre blockquote figure figcaption caption summary")
+_RUNNING = HEADINGS | _names("p li dt dd pre blockquote figure figcaption caption summary")
 _CONTAINERS = _names(
-    """div section article main header footer nav aside form table thead tbody tfoot td th ul ol dl
-    menu address details dialog fieldset center hgroup"""
+    """div section article main header footer nav aside form table thead tbody tfoot tr td th ul ol
+    dl menu address details dialog fieldset center hgroup"""
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _FRAME = _names("html head body")
@@ -55,10 +55,15 @@ _DIGITS = re.compile("[0-9]+")
 
 @dataclass(eq=False)
 class Node:
-    """An element of the layout, with what the page itself says about it."""
+    """An element of the layout, with what the page itself says about it.
+
+    Nodes have the same `shape` if their paths differ only in the order among siblings.
+    """
 
     key: int
+    shape: int
     tag: str
+    names: str
     parent: Node | None
     furniture: bool = False
     in_article: bool = False
@@ -98,14 +103,15 @@ def _hash(text: str, seed: int = 0) -> int:
 class _OutlineParser(HTMLParser):
     def __init__(self, host: str) -> None:
         super().__init__(convert_charrefs=True)
-        root = Node(_hash(host), "body", None)
+        root = Node(_hash(host), 0, "body", "", None)
         self.nodes = {root.key: root}
         self.blocks: list[tuple[Node, str]] = []
         self._open = [(root, Counter())]
         self._open_tags = Counter()
         self._unseen: list[str] = []
         self._text: list[str] = []
-        self._in_link = self._found_main = False
+        self._landmarks: set[str] = set()
+        self._in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen:
@@ -159,26 +165,28 @@ class _OutlineParser(HTMLParser):
             return
 
         self._flush()
-        label = f"{tag} {_DIGITS.sub('0', names)}"
+        label = f"{tag} {_DIGITS.sub('0', names)}{' furniture' * furniture}"
         siblings[label] += tag in _CONTAINERS
         key = _hash(f"{label} {siblings[label]}", parent.key)
         is_main = tag == "main" or attrs.get("role") == "main"
-        if key not in self.nodes or self.nodes[key].furniture != furniture:
-            key = _hash(str(furniture), key) if key in self.nodes else key
+        if key not in self.nodes:
+            shape = _hash(f"{label} {attrs.get('class', '')}", parent.shape)
             in_article = parent.in_article or is_main or tag == "article"
-            self.nodes.setdefault(key, Node(key, tag, parent, furniture, in_article))
+            self.nodes[key] = Node(key, shape, tag, names, parent, furniture, in_article)
+        # By the HTML standard, an article within an article is a comment on it.
+        self.nodes[key].furniture |= tag == "article" and self._open_tags[tag] > 0
         parent.layout.append(label)
         self._open.append((self.nodes[key], Counter()))
         self._open_tags[tag] += 1
-        if not self._found_main and (is_main or (tag == "h1" and parent.in_article)):
-            self._clear_wrappers()
+        if is_main or (tag == "h1" and (parent.in_article or self._open_tags["form"])):
+            self._clear_wrappers(tag)
 
-    def _clear_wrappers(self) -> None:
-        """What encloses the main content is no furniture, whatever it is called."""
-        if not any(self._open_tags[tag] for tag in _FURNITURE_TAGS):
-            self._found_main = True
+    def _clear_wrappers(self, landmark: str) -> None:
+        """What encloses the first main element or title is no furniture, whatever it is called."""
+        if landmark not in self._landmarks and not any(map(self._open_tags.get, _FURNITURE_TAGS)):
+            self._landmarks.add(landmark)
             for node, _ in self._open:
-                node.furniture = False
+                node.furniture &= not (self._open[-1][0].in_article or node.tag == "form")
 
     def _pop(self) -> str:
         self._flush()

@@ -16,40 +16,74 @@ _BRANCH_WEIGHT = 0.25
 # A declared article is believed if it has this share of the page's important text.
 _ARTICLE_SHARE = 0.1
 
+_BOXES = ("body", "main", "article", "section", "div", "td")
+
 
 class Variety(NamedTuple):
-    """How a node varies over a site: its number of styles, and two importances from 0 to 1."""
+    """How a node varies over a site: its styles, two importances from 0 to 1, and all its text."""
 
     styles: int = 1
     presentation: float = 1.0
     content: float = 1.0
+    chars: int = 0
 
 
 def main_text(
     outline: Outline, site: Mapping[int, tuple], cutoff: float, article_cutoff: float
 ) -> str:
-    """The blocks of the nodes that reach a share of the importance of the page's weightiest node.
+    """The blocks of the nodes that reach a share of the importance of the page's main node.
 
-    That share is `article_cutoff` if the page declares its article, to which the text is then
-    confined, and otherwise `cutoff`. A node that `site` does not know is unique to the page.
+    The main node is the one that holds the most important text over the whole site. The share is
+    `article_cutoff` if the page declares its article, to which the text is then confined, and
+    otherwise `cutoff`. A node that `site` does not know is unique to the page.
     """
-    importance = _importance(outline, site)
-    weight = {node: value * sum(map(len, node.blocks)) for node, value in importance.items()}
+    varieties = {node: Variety(*site.get(node.key, ())) for node in outline.nodes}
+    importance = _importance(varieties)
+    weight = {
+        node: value * max(varieties[node].chars, sum(map(len, node.blocks)))
+        for node, value in importance.items()
+    }
     declared = {node: value for node, value in weight.items() if node.in_article}
     if declared and sum(declared.values()) >= _ARTICLE_SHARE * sum(weight.values()):
         weight, cutoff = declared, article_cutoff
     if not weight:
         return ""
-    least = cutoff * importance[max(weight, key=weight.get)]
-    kept = {node for node in weight if importance[node] >= least}
-    return " ".join(block for node, block in outline.blocks if node in kept)
+    main = max(weight, key=weight.get)
+    kept = {node for node in weight if importance[node] >= cutoff * importance[main]}
+    blocks = [(node, block) for node, block in outline.blocks if node in kept]
+
+    # Readers' comments vary as much as the article does, but follow it in a branch of their own.
+    branch = _main_branch(outline, main, kept)
+    while blocks[-1][0] not in branch:
+        blocks.pop()
+    return " ".join(block for _, block in blocks)
+
+
+def _main_branch(outline: Outline, main: Node, kept: set[Node]) -> set[Node]:
+    """The nodes of the article or box that holds the main node, and of boxes of the same shape."""
+    boxes, articles = {None: None}, {None: None}
+    for node in outline.nodes:
+        boxes[node] = node if node.tag in _BOXES else boxes[node.parent]
+        articles[node] = node if node.tag == "article" else articles[node.parent]
+    home = articles[main] or boxes[main]
+    with_paragraphs = {boxes[node] for node in kept if node.tag == "p"}
+    while boxes[home.parent] in with_paragraphs:
+        home = boxes[home.parent]
+
+    # Unnamed boxes all look alike, so only what they hold directly is taken for more of the same.
+    telling = bool(home.names) or home.tag in ("section", "article")
+    inside = {home}
+    for node in outline.nodes:
+        if node.parent in inside or (telling and node.shape == home.shape):
+            inside.add(node)
+    shapes = {home.shape, home.parent.shape} if home is main and home.parent else {home.shape}
+    return inside | {node for node in outline.nodes if boxes[node].shape in shapes}
 
 
-def _importance(outline: Outline, site: Mapping[int, tuple]) -> dict[Node, float]:
+def _importance(varieties: dict[Node, Variety]) -> dict[Node, float]:
     """For each node with text of any worth, that worth blended with its parent's whole branch."""
     own, composite, parts = {}, {}, defaultdict(list)
-    for node in reversed(outline.nodes):
-        variety = Variety(*site.get(node.key, ()))
+    for node, variety in reversed(varieties.items()):
         if node.blocks:
             own[node] = variety.content * _prose_share(node)
             parts[node].append(own[node])

@@ -74,12 +74,12 @@ def extract_main_text(
 
 
 def merge_sites(nodes: DataFrame) -> DataFrame:
-    """(node, styles, presentation, content) for the nodes that several pages share.
+    """(node, styles, presentation, content, chars) for the nodes that several pages share.
 
     `nodes` has a row for each page and node, with its `style`, which is the sequence of its
     children, and its distinct `blocks`. Presentation importance is the entropy of the styles over
     the node's m pages, to the base m. Content importance is 1 less the mean entropy, weighted by
-    length, with which its blocks are spread over those pages.
+    length, with which its blocks are spread over those pages; `chars` is their length in all.
     """
     pages, entropy_terms = F.sum("count"), F.sum(F.col("count") * F.log("count"))
     presentation = (
@@ -98,10 +98,13 @@ def merge_sites(nodes: DataFrame) -> DataFrame:
         .groupBy("node", "hash")
         .agg(F.count("*").alias("count"), F.max("size").alias("size"))
         .groupBy("node")
-        .agg((F.sum(F.col("size") * F.log("count")) / F.sum("size")).alias("spread"))
+        .agg(
+            (F.sum(F.col("size") * F.log("count")) / F.sum("size")).alias("spread"),
+            F.sum("size").alias("chars"),
+        )
     )
-    content = 1 - F.coalesce("spread", F.lit(0.0)) / F.log(F.col("pages") + _UNSEEN_PAGES)
-    merged = presentation.join(spread, "node", "left").withColumn("content", content)
+    content = 1 - F.col("spread") / F.log(F.col("pages") + _UNSEEN_PAGES)
+    merged = presentation.join(spread, "node", "left").fillna(0).withColumn("content", content)
     return merged.select("node", *Variety._fields)
 
 

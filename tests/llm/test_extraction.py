@@ -35,6 +35,11 @@ PAGES = "page_id long, url string, html string"
         ("<table><tr><td>one<td>two<tr><td>three</table>", "one two three"),
         ("</div>1 < 2 <![odd]>and<a href=", "1 < 2 and"),
         ("<nav>only a menu</nav>", ""),
+        ('<form><div class="header"><h1>Site</h1></div><div><p>text</div></form>', "text"),
+        ("<article><p>text</p><article><p>a longer reply</article></article>", "text"),
+        ("<section><p>long one</section><section><p>two<div>three</section>", "long one two three"),
+        ('<div><p>a</p><div class="code">long listing</div><ol><li>b</ol>', "a long listing b"),
+        ("<div>long one</div><div>two</div><ul><li>three</ul>", "long one two three"),
     ],
 )
 def test_a_lone_page_is_judged_by_its_markup(page, expected):
@@ -61,11 +66,32 @@ def test_a_template_without_telling_markup_is_learned_from_its_site(spark, max_s
     assert_same_rows(extract_main_text(pages, max_shipped_nodes=max_shipped_nodes), expected)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="c1">{story}</div><div class="c2">{thread}</div>',
+        "<div><div>{story}</div><div>{thread}</div></div>",
+        "<main><article>{story}</article><section>{thread}</section></main>",
+        "<table><tr><td>{story}<tr><td>{thread}</table>",
+    ],
+)
+def test_unmarked_comments_go_even_where_they_outweigh_the_article(spark, layout):
+    random = Random(3)
+    rows, expected = [], []
+    for number in range(12):
+        title, text = prose(random, 4), prose(random, 3 + 20 * number)
+        replies = (f"<div><p>{prose(random, 30)}</p></div>" for _ in range(3 - number % 4))
+        page = layout.format(story=f"<h1>{title}</h1><p>{text}</p>", thread="".join(replies))
+        rows.append((number, f"http://blog.example/{number}", page))
+        expected.append((number, f"{title} {text}"))
+    assert_same_rows(extract_main_text(frame(spark, rows, PAGES)).drop("url"), expected)
+
+
 def test_importances_are_entropies(spark):
     rows = [(7, style, [(1, 30), (10 + page, 10)]) for page, style in enumerate((1, 1, 2, 3))]
     schema = "node long, style long, blocks array<struct<hash: long, size: long>>"
     tree = merge_sites(frame(spark, [*rows, (8, 1, [])], schema))
-    assert_same_rows(tree, [(7, 3, 0.75, 1 - 30 / 70 * math.log(4, 6))])
+    assert_same_rows(tree, [(7, 3, 0.75, 1 - 30 / 70 * math.log(4, 6), 70)])
 
 
 def test_odd_rows(spark):
