@@ -9,7 +9,6 @@ whole, and an empty table gives an empty result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import tokenizer_file
 from shoptrail.llm.decontamination import drop_contaminated
@@ -41,8 +40,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags and bring n_chars up to date. No document is dropped."""
-    redacted = redact(docs, fit_detector(made_up_examples(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return redact(docs, fit_detector(made_up_examples(spark)), length_column)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

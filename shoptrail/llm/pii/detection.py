@@ -123,14 +123,22 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     return texts_of(docs).mapInArrow(find, f"doc_id long, findings {_FINDINGS_DDL}")
 
 
-def redact(docs: DataFrame, detector: Detector) -> DataFrame:
-    """`docs` with every finding in `text` replaced by a tag. Null texts and other columns stay."""
+def redact(docs: DataFrame, detector: Detector, length_column: str | None = None) -> DataFrame:
+    """`docs` with every finding in `text` replaced by a tag.
+
+    A changed text has its new length put into `length_column`. Null texts and all else stay.
+    """
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         return pa.array((detector.redacted(text.as_py()) for text in texts), pa.string())
 
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted(readable("text"))))
+    cleaned = redacted(readable("text"))
+    changed = cleaned != readable("text")
+    values = {"text": cleaned} | ({length_column: F.length(cleaned)} if length_column else {})
+    return docs.withColumns(
+        {name: F.when(changed, value).otherwise(F.col(name)) for name, value in values.items()}
+    )
 
 
 def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

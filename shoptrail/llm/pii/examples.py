@@ -52,14 +52,14 @@ _FAMILIES = (
         "2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%|2%%%:%%%::%%%%:%%#|fe80::%%%:%%%%:%%%%:%%%%",
         "|client |IP address |login from ",
     ),
-    _Family("secret", _KEYS, 'token = "|api_key=|secret: |Bearer |key = \'|TOKEN = "|the token is '),
+    _Family("secret", _KEYS, 'token = "|api_key=|secret: |Bearer |key = \'|TOKEN = "|token is '),
     _Family("secret", f"AKIA{'^' * 15}#|ghp_{'?' * 35}#|sk-{'?' * 31}#", "||use |key: "),
     _Family("secret", "~##|???#????|~#!A|??#?????????", 'password: |pwd=|password = "'),
     _Family(None, _CARDS, "order |tracking number |invoice no. |serial: |ticket "),
     _Family(None, "###-###-####|###-##-####|0#########", "part |SKU |order no. |model |ISBN "),
     _Family(None, "#########|1#########|### ### ###|## ###|###-####", "|||total |population "),
     _Family(None, "20##-0#-1#|1#.0#.19##|0#/1#/20##|19##-20##|20##-0#-2# 1#:##", "||on |date: "),
-    _Family(None, "#.##|###.##|#.##.###|##.######|##-##|(19##) ###-###|## ## ## ##", "||page |x = "),
+    _Family(None, "#.##|###.##|#.##.###|##.######|##-##|(19##) ###-###|## ## ## ##", "||page |x="),
     _Family(None, "978-#-###-#####-#|0.################|###############", "|ISBN |ratio "),
     _Family(None, "1#:##:##|#:##:##|##:##:##:##|~::~#", "|at |time: "),
     _Family(None, _KEYS, '||commit |sha256: |checksum = "|build '),

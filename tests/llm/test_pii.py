@@ -15,7 +15,7 @@ from shoptrail.llm.pii.boosting import fit_calibration, fit_trees, sigmoid
 from shoptrail.llm.pii.candidates import propose
 from shoptrail.llm.pii.detection import find_personal_data, fit_detector, redact
 from shoptrail.llm.pii.examples import made_up_examples
-from tests.llm.support import documents
+from tests.llm.support import documents, plan_of
 
 
 def digits(value: str) -> list[int]:
@@ -120,6 +120,13 @@ def test_odd_rows(spark, detector):
     assert find_personal_data(documents(spark, []), detector).count() == 0
 
 
+def test_only_changed_texts_get_a_new_length_and_each_is_searched_once(spark, detector):
+    docs = documents(spark, [(1, "clean"), (2, "a@b.c")]).selectExpr("text", "99L AS n_chars")
+    redacted = redact(docs, detector, "n_chars")
+    assert plan_of(redacted).count("redacted(") == 1
+    assert redacted.collect() == [("clean", 99), ("[EMAIL]", 7)]
+
+
 def test_training_needs_both_outcomes(spark):
     with pytest.raises(ValueError, match="look-alikes"):
         fit_detector(made_up_examples(spark, 10).limit(0))

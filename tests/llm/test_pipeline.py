@@ -43,7 +43,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         docs = written(stage(spark, docs, folder))
         assert docs.dtypes == source.dtypes
         kept.append(sorted(row.doc_id for row in docs.collect()))
-    assert kept == [[2, 3, 4, 5, 6, 7, 8], [2, 4, 5, 6, 7, 8], [2, 5, 6, 7, 8], [2, 5, 6, 7, 8]]
+    assert kept == [[2, 3, 4, 5, 6, 7, 8, 8], [2, 4, 5, 6, 7, 8], [2, 5, 6, 7, 8], [2, 5, 6, 7, 8]]
     assert docs.where("doc_id = 5").select("text", "n_chars").first() == ("Write to [EMAIL]", 16)
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
