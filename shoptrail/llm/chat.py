@@ -144,12 +144,12 @@ def _tokenized(
     entries = map(bytes.split, vocabulary.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     markers = {marker: max(ranks.values()) + n for n, marker in enumerate((START, END), 1)}
-    coder = tiktoken.Encoding("chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens=markers)
+    bpe = tiktoken.Encoding("chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens=markers)
 
     # The views of a conversation follow each other and share their contents.
     @lru_cache(maxsize=1024)
     def encode(text: str) -> np.ndarray:
-        return np.array(coder.encode(text, allowed_special="all"), np.int32)
+        return np.array(bpe.encode(text, allowed_special="all"), np.int32)
 
     for batch in slices(batches):
         messages = batch["segments"].flatten().to_pylist()

@@ -69,9 +69,10 @@ def _openers(members: DataFrame, width: int, min_percent: int) -> DataFrame:
     held = sets.withColumn("size", F.size("shingles").cast("long")).select(
         "doc_id", "component", "size", F.explode("shingles").alias("shingle")
     )
+    in_several = F.min("component") < F.max("component")
     crossing = written(
         held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("spans"))
+        .agg(F.count("*").alias("holders"), in_several.alias("spans"))
         .where("spans")
         .drop("spans")
     )

@@ -28,7 +28,8 @@ class Rule(NamedTuple):
 
 _LICENSE = "licen[cs]e"
 _V = "(?:version |ver |v ?)?"
-_UNDER = "(?:licen[cs]ed|released|distributed|available|published) under (?:the terms of )?(?:the )?"
+_OFFERED = "(?:licen[cs]ed|released|distributed|available|published)"
+_UNDER = f"{_OFFERED} under (?:the terms of )?(?:the )?"
 _LATER = f"(?:of the {_LICENSE} )?or (?:at your option )?(?:any )?later(?: version)?"
 _FSF = "(?:as published by the free software foundation )?(?:either )?"
 _GPL = f"general public {_LICENSE}"
@@ -312,11 +313,11 @@ _RESTRICTED = (
     Rule("proprietary", WORDING, "copying", "unauthori[sz]ed copying of this (?:file|software)"),
     Rule("proprietary", WORDING, "reproduced", "no part of this [a-z]+ may be reproduced"),
     Rule("proprietary", WORDING, "rewritten", "may not be published broadcast rewritten"),
-    Rule("non-commercial", WORDING, "only", f"for (?:personal (?:and )?)?{_NC} (?:use|purposes) only"),
+    Rule("non-commercial", WORDING, "only", f"for (?:personal )?{_NC} (?:use|purposes) only"),
     Rule("non-commercial", WORDING, "commercial", "commercial use is (?:prohibited|not permitted)"),
     Rule("research-only", WORDING, "research", "for (?:academic )?research (?:use|purposes) only"),
     Rule("no-training", WORDING, "train", "(?:may|must) not be used to train"),
-    Rule("no-training", WORDING, "mining", "text and data mining (?:is prohibited|rights reserved)"),
+    Rule("no-training", WORDING, "mining", "text and data mining is (?:prohibited|reserved)"),
 )
 
 _DENIALS = (

@@ -68,7 +68,7 @@ def _with_words(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _matches(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """A row for each rule that is tried, with the `sizes` of its matches and the `gaps` before them.
+    """A row for each rule tried, with the `sizes` of its matches and the `gaps` before them.
 
     A document that opens no gate has one row without a rule.
     """
