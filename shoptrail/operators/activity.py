@@ -31,11 +31,6 @@ def user_day_activity(events: DataFrame) -> DataFrame:
     return user_activity(events, "dt")
 
 
-def combine_activity(parts: DataFrame) -> DataFrame:
-    """Add up user-day counts that were taken over separate batches of events."""
-    return parts.groupBy("dt", "user_id").agg(*(F.sum(c).alias(c) for c in ACTION_COUNTS))
-
-
 def purchase_days(events: DataFrame) -> DataFrame:
     """(dt, user_id, buy_cnt) for each day on which a user bought."""
     return events.where(is_buy()).groupBy("dt", "user_id").agg(F.count("*").alias("buy_cnt"))

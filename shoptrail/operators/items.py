@@ -128,10 +128,14 @@ def top_categories(events: DataFrame, n: int = 10, by: Sequence[str] = SALES_MEA
     return charts.select("period_name", "rank_by", "category_id", *SALES_MEASURES, "category_rank")
 
 
+def sales_within(buys: DataFrame, group: str) -> DataFrame:
+    """Purchases and buyers per `group` and item, from rows with a user, an item and a `buy_cnt`."""
+    return buys.groupBy(group, "item_id").agg(*_sales_measures())
+
+
 def top_items_within(buys: DataFrame, group: str, n: int = CHART_SIZE) -> DataFrame:
-    """The best sellers of each `group`, from rows with a user, an item and a `buy_cnt`."""
-    sales = buys.groupBy(group, "item_id").agg(*_sales_measures())
-    return with_rank(sales, "buy_cnt", "item_rank", [group], top=n)
+    """The best sellers of each `group`, from the same rows."""
+    return with_rank(sales_within(buys, group), "buy_cnt", "item_rank", [group], top=n)
 
 
 def top_items_by_segment(

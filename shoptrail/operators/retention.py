@@ -79,6 +79,13 @@ def retention_metrics(visits: DataFrame, offsets: Sequence[int] = OFFSETS) -> Da
     return _bare_returns(visits, offsets).groupBy("dt").agg(*retention_measures(offsets))
 
 
+def retention_counts(visits: DataFrame, offsets: Sequence[int] = OFFSETS) -> DataFrame:
+    """Each day's cohort size and, as `back_N`, how many of it are active N days later."""
+    returns = (F.sum(f"back_{n}").alias(f"back_{n}") for n in offsets)
+    days = _bare_returns(visits, offsets).groupBy("dt")
+    return days.agg(F.count("*").alias("active_uv"), *returns)
+
+
 def retention_curve(visits: DataFrame, offsets: Sequence[int] = OFFSETS) -> DataFrame:
     """Retention in long form, one row per cohort day and offset, with the counts behind it."""
     points = (

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions.behaviors import is_buy
 from shoptrail.operators.activity import list_days
 from shoptrail.operators.cleaning import report_events
-from shoptrail.operators.feed import received_day, received_on, unique_records
+from shoptrail.operators.feed import received_day, received_on
 from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.operators.rfm import buyer_totals
 from shoptrail.plans.journal import Journal
+from shoptrail.plans.tallies import Ledger
 from shoptrail.sources.scratch import checkpointed_with_count
-from shoptrail.sources.tables import BUYER_STATE
+from shoptrail.sources.tables import BUYER_RECORDS, BUYER_STATE
 from shoptrail.sources.warehouse import Warehouse
 
 # Every this many versions, all buyers are written, so that no read spans more versions than that.
@@ -24,13 +25,17 @@ class BuyerState:
     """The buyer state table. The first batch, normally the history, builds it.
 
     A batch writes the new rows of the buyers that it changes as the next version, and then records
-    its name in the journal. Readers take each buyer's latest row among the recorded versions. So a
-    stop in mid-upsert leaves the previous state in force, and a replayed batch is recognised.
+    that version in the journal. Readers take each buyer's latest row among the recorded versions,
+    so a stop in mid-upsert leaves the previous state in force.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._applied = Journal(warehouse, BUYER_STATE.name)
+        self._journal = Journal(warehouse, BUYER_STATE.name)
+        self._ledger = Ledger(warehouse, BUYER_RECORDS)
+        newest = max((int(p["version"]) for p in warehouse.partitions(BUYER_STATE)), default=0)
+        recorded = self._journal.finished(F.col("step").startswith(f"{newest} "))
+        self._next_version = newest + bool(recorded)
 
     def read(self) -> DataFrame:
         """The current state; `change_type` tells what later batches did to the first one's rows."""
@@ -44,29 +49,40 @@ class BuyerState:
         )
 
     def upsert(self, batch_name: str, events: DataFrame) -> bool:
-        """Merge in the purchases among `events`, unless this batch has been applied already."""
-        if batch_name in self._applied:
+        """Merge in events that have no ids, unless a batch of this name has been applied."""
+        if self._journal.finished(F.regexp_replace("step", "^[0-9]+ ", "") == batch_name):
             return False
-        version = len(self._applied)
+        self._apply(batch_name, events, self._warehouse.no_rows(BUYER_RECORDS))
+        return True
+
+    def upsert_records(self, deliveries: DataFrame) -> bool:
+        """Merge in the feed's purchases that are not counted yet; say whether there were any."""
+        new = self._ledger.unseen(self._next_version, deliveries.where(is_buy()))
+        if new.isEmpty():
+            return False
+        self._apply("feed records", new, new)
+        return True
+
+    def upsert_feed(self, feed: DataFrame) -> int:
+        """Apply any part of the feed by UTC day of arrival; count the days that held news."""
+        purchases = report_events(feed, self._warehouse.tz).where(is_buy())
+        days = list_days(purchases.select(received_day().alias("dt")))
+        return sum(self.upsert_records(purchases.where(received_on(day))) for day in days)
+
+    def _apply(self, name: str, events: DataFrame, records: DataFrame) -> None:
+        version = self._next_version
         stamp = dict.fromkeys(("created_in", "changed_in", "version"), F.lit(version))
         changes = buyer_totals(events).withColumns(stamp)
         if version == 0:
             self._warehouse.overwrite_partition(BUYER_STATE, version, changes)
         else:
             self._write_version(version, changes)
-        self._applied.record(batch_name)
-        return True
-
-    def upsert_feed(self, feed: DataFrame) -> int:
-        """Apply a feed of whole days, one batch per UTC day of arrival; count the new batches."""
-        purchases = report_events(feed, self._warehouse.tz).where(is_buy())
-        return sum(
-            self.upsert(f"received {day}", unique_records(purchases.where(received_on(day))))
-            for day in list_days(purchases.select(received_day().alias("dt")))
-        )
+        self._ledger.add(version, records)
+        self._journal.record(f"{version} {name}")
+        self._next_version += 1
 
     def _recorded_rows(self) -> DataFrame:
-        last = len(self._applied) - 1
+        last = self._next_version - 1
         since_full = F.col("version").between(last - last % FULL_VERSION_EVERY, last)
         return self._warehouse.read(BUYER_STATE).where(since_full)
 

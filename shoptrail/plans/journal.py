@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoptrail.sources.tables import JOURNAL
@@ -14,14 +15,14 @@ class Journal:
     def __init__(self, warehouse: Warehouse, job: str):
         self._warehouse = warehouse
         self._job = job
-        entries = warehouse.read(JOURNAL).where(F.col("job") == job).collect()
-        self._steps = {entry.step for entry in entries}
 
     def __contains__(self, step: str) -> bool:
-        return step in self._steps
+        return bool(self.finished(F.col("step") == step))
 
-    def __len__(self) -> int:
-        return len(self._steps)
+    def finished(self, condition: Column) -> set[str]:
+        """The finished steps that meet a condition on `step`. No other entry is opened."""
+        entries = self._warehouse.read(JOURNAL).where((F.col("job") == self._job) & condition)
+        return {entry.step for entry in entries.collect()}
 
     def record(self, step: str) -> None:
         """Note that `step` is finished.
@@ -30,4 +31,3 @@ class Journal:
         """
         entry = self._warehouse.one_row(job=self._job, step=step, finished_at=F.current_timestamp())
         self._warehouse.overwrite(JOURNAL, entry)
-        self._steps.add(step)

@@ -61,7 +61,8 @@ def write_uploads(lines: DataFrame, folder: str) -> None:
     }
     # Readers drop a byte order mark that opens a file; a blank line before it keeps it in its line.
     kept_whole = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), text))
-    laid_out = lines.withColumns(folders).select(*folders, kept_whole.otherwise(text).alias("value"))
+    value = kept_whole.otherwise(text).alias("value")
+    laid_out = lines.withColumns(folders).select(*folders, value)
     laid_out.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).text(folder)
 
 

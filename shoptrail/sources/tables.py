@@ -239,7 +239,7 @@ COUNT_SKETCHES = Table(
     small_partitions=True,
 )
 USER_FILTERS = Table(
-    "user_filters", "Each day's users as a membership filter of fixed size", ("dt", "word_no", "bits")
+    "user_filters", "Each day's users as a Bloom filter of fixed size", ("dt", "word_no", "bits")
 )
 USER_PROBES = replace(
     USER_FILTERS, name="user_probes", comment="The filter bits of a sample of each day's users"

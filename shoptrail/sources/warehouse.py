@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 from os.path import abspath
@@ -21,6 +21,7 @@ from shoptrail.sources.tables import COLUMNS, Table
 
 # All tables lie in a subfolder of this name, so no folder of the user's is ever taken for one.
 _OWN_FOLDER = "shoptrail.db"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -104,16 +105,26 @@ class Warehouse:
             rows=own_rows,
         )
 
-    def days(self, table: Table, **keys: int) -> list[date]:
-        """The days that the catalog lists for the table, in order, even if they have been cleared.
+    def clear_partition(self, table: Table, partition: Mapping[str, object]) -> None:
+        """Replace one partition, named by all its keys, with no rows."""
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.sql_name(table)} {_spec(partition)} SELECT * FROM {{rows}}",
+            rows=self.no_rows(table).select(*table.data_columns),
+        )
 
-        `keys` narrows the list by the table's other partition columns. No data is read.
+    def partitions(self, table: Table, **keys: int) -> list[dict[str, str]]:
+        """The keys, as text, of the partitions that the catalog lists, even of cleared ones.
+
+        `keys` narrows the list by some of the partition columns. No data is read.
         """
-        spec = ", ".join(f"{key} = {_literal(value)}" for key, value in keys.items())
-        narrowed = f"PARTITION ({spec})" if keys else ""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)} {narrowed}").collect()
-        values = (dict(part.split("=") for part in row.partition.split("/")) for row in listed)
-        return sorted({date.fromisoformat(value["dt"]) for value in values})
+        statement = f"SHOW PARTITIONS {self.sql_name(table)} {_spec(keys) if keys else ''}"
+        listed = self.spark.sql(statement).collect()
+        return [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
+
+    def days(self, table: Table, **keys: int) -> list[date]:
+        """The distinct days of the table's `partitions`, in order."""
+        names = {partition["dt"] for partition in self.partitions(table, **keys)}
+        return sorted(map(date.fromisoformat, names - {_NULL_PARTITION}))
 
     def row_counts(self, *tables: Table) -> DataFrame:
         """(table_name, dt, row_cnt) for every day on which one of the tables holds rows."""
@@ -136,7 +147,8 @@ class Warehouse:
 
     def register_days(self, table: Table, days: Iterable[date]) -> None:
         """Make the catalog list these days, so that any files already there can be read."""
-        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS {_specs(days, ' ')}")
+        specs = " ".join(_spec({"dt": day}) for day in days)
+        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS {specs}")
 
     def expired_days(self, table: Table, as_of: date, keep_days: int = 30) -> list[date]:
         """The table's days before the `keep_days` that end on `as_of`."""
@@ -151,12 +163,21 @@ class Warehouse:
         stored is left to the table's owner, for whom `expired_days` gives the list.
         """
         expired = self.expired_days(table, as_of, keep_days)
-        if table.name not in self._created_here:
-            raise PermissionError(f"{table.name} was not created in this run; see expired_days")
-        if expired:
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP {_specs(expired, ', ')}")
+        self.drop_partitions(table, [{"dt": day} for day in expired])
         return expired
 
+    def made_here(self, table: Table) -> bool:
+        """Whether this object created the table, and may therefore remove data from it."""
+        self.create(table)
+        return table.name in self._created_here
+
+    def drop_partitions(self, table: Table, partitions: Iterable[Mapping[str, object]]) -> None:
+        """Remove partitions, with their data, from a table that this object created."""
+        if not self.made_here(table):
+            raise PermissionError(f"{table.name} was not created in this run; see expired_days")
+        if specs := ", ".join(map(_spec, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP {specs}")
+
     def no_rows(self, table: Table) -> DataFrame:
         """An empty frame with the table's columns."""
         nulls = (F.lit(None).cast(COLUMNS[name][0]).alias(name) for name in table.columns)
@@ -226,8 +247,8 @@ def _create_statement(name: str, table: Table) -> str:
     return " ".join(clauses)
 
 
-def _specs(days: Iterable[date], separator: str) -> str:
-    return separator.join(f"PARTITION (dt = {_literal(day)})" for day in days)
+def _spec(keys: Mapping[str, object]) -> str:
+    return f"PARTITION ({', '.join(f'{key} = {_literal(value)}' for key, value in keys.items())})"
 
 
 def _database_for(location: str) -> str:

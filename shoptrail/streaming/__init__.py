@@ -4,7 +4,7 @@ Every job is a function of a warehouse and a streaming DataFrame that returns a
 checkpoint lies in the warehouse and all its writes can be repeated, so it resumes after a stop
 without losing or doubling input.
 
-Jobs that bound lateness keep their state in Spark's state store, where a watermark evicts it. Jobs
-that must take any event, however late, keep theirs in day-partitioned tables and read only the days
-that a batch affects.
+Sessions keep their state in Spark's state store, where a watermark evicts it. The other jobs keep
+theirs in day-partitioned tables and read only the days that a batch affects, so they can take any
+event, however late.
 """

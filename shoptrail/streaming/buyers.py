@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 
 from shoptrail.functions.behaviors import is_buy
 from shoptrail.functions.dates import between_days
+from shoptrail.operators.cleaning import report_events
 from shoptrail.plans.buyer_state import BuyerState
-from shoptrail.sources.scratch import checkpointed
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.intake import all_events
 from shoptrail.streaming.job import StreamJob
 
 
@@ -22,9 +21,9 @@ def follow_buyers(warehouse: Warehouse, feed: DataFrame, last: date | None = Non
     """
     state = BuyerState(warehouse)
 
-    def write(buys: DataFrame, batch_id: int) -> None:
-        # A replayed batch is not applied again, but must still be read to rebuild the state store.
-        state.upsert(f"stream batch {batch_id}", checkpointed(buys))
+    def write(buys: DataFrame, _batch_id: int) -> None:
+        state.upsert_records(buys)
 
-    buys = all_events(feed.where(is_buy()), warehouse.tz).where(between_days(last=last))
-    return StreamJob(warehouse, "follow_buyers", buys, write)
+    buys = report_events(feed, warehouse.tz).where(is_buy() & between_days(last=last))
+    needed = buys.select("dt", "record_id", "user_id", "behavior_type")
+    return StreamJob(warehouse, "follow_buyers", needed, write)

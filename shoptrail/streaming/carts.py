@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.behaviors import is_buy, is_cart
 from shoptrail.functions.dates import EPOCH, SECONDS_PER_DAY, UTC, add_days
 from shoptrail.operators.carts import cart_outcomes
-from shoptrail.sources.tables import CART_EVENTS, CART_OUTCOMES, CART_PROGRESS
+from shoptrail.plans.tallies import Ledger
+from shoptrail.sources.tables import CART_EVENTS, CART_OUTCOMES, CART_PROGRESS, CART_RECORDS
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.intake import DISORDER_SECONDS, on_time_events
-from shoptrail.streaming.job import StreamJob, write_batch_rows, write_increments
+from shoptrail.streaming.intake import DISORDER_SECONDS, on_time_deliveries
+from shoptrail.streaming.job import StreamJob, write_batch_rows
 
 WAIT_SECONDS = SECONDS_PER_DAY
 
@@ -24,11 +25,12 @@ WAIT_SECONDS = SECONDS_PER_DAY
 def settle_carts(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Write each cart addition's outcome once: its first purchase within a day, or none."""
 
-    def write(events: DataFrame, batch_id: int) -> None:
-        if not write_increments(warehouse, CART_EVENTS, batch_id, events):
+    def write(deliveries: DataFrame, batch_id: int) -> None:
+        events = Ledger(warehouse, CART_RECORDS).admit(batch_id, deliveries)
+        (latest,) = events.agg(F.max("event_ts")).first()
+        if latest is None:
             return
-        arrived = warehouse.read(CART_EVENTS).where(F.col("batch_id") == batch_id)
-        (latest,) = arrived.agg(F.max("event_ts")).first()
+        write_batch_rows(warehouse, CART_EVENTS, batch_id, events)
         settled_before = latest - DISORDER_SECONDS - WAIT_SECONDS
         so_far = _progress(warehouse.read(CART_PROGRESS).where(F.col("batch_id") < batch_id))
         if settled_before > so_far:
@@ -37,8 +39,9 @@ def settle_carts(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
             progress = warehouse.one_row(settled_before=settled_before)
             write_batch_rows(warehouse, CART_PROGRESS, batch_id, progress)
 
-    events = on_time_events(feed.where(is_cart() | is_buy()), UTC)
-    return StreamJob(warehouse, "settle_carts", events, write)
+    events = on_time_deliveries(feed.where(is_cart() | is_buy()), UTC)
+    needed = events.select("dt", *CART_EVENTS.data_columns)
+    return StreamJob(warehouse, "settle_carts", needed, write)
 
 
 def all_cart_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.dates import LAST_SECOND, day_of, local_seconds
 from shoptrail.operators import feed as feed_rules
 from shoptrail.operators.cleaning import rejected_rows, report_events
 from shoptrail.plans.concurrency import run_together
 from shoptrail.plans.late_events import append_new_records, merge_feed
 from shoptrail.sources import csv_files, tables
+from shoptrail.sources.scratch import checkpointed
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.job import StreamJob, write_batch_rows
 
@@ -21,50 +21,36 @@ from shoptrail.streaming.job import StreamJob, write_batch_rows
 DISORDER_SECONDS = feed_rules.MAX_EARLY_SECONDS + feed_rules.MAX_LATE_SECONDS + 1
 
 
-def _with_fewer_copies(records: DataFrame) -> DataFrame:
-    """Drop the repeats of a record within each Arrow batch, before anything is shuffled.
+def on_time_deliveries(feed: DataFrame, tz: str) -> DataFrame:
+    """The feed's valid, on-time events, as often as they were delivered."""
+    return report_events(feed, tz).where(feed_rules.is_on_time())
 
-    A stream's `dropDuplicates` combines nothing on the sending side, so a record that a faulty sync
-    repeats endlessly would otherwise flood one task.
-    """
-
-    # Being nested, the function is sent by value, and executors need not have the package.
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch.column("record_id").to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return records.mapInArrow(first_of_each, records.schema)
-
-
-def all_events(feed: DataFrame, tz: str) -> DataFrame:
-    """The feed's valid events, once per record, in any order and however late.
 
-    A repeated delivery may come at any time, so the id of every record stays in the state store.
-    """
-    return report_events(_with_fewer_copies(feed), tz).dropDuplicates(["record_id"])
-
-
-def on_time_events(feed: DataFrame, tz: str) -> DataFrame:
-    """The valid, on-time events of a feed in order of arrival, once per record.
+def once_within_watermark(deliveries: DataFrame) -> DataFrame:
+    """On-time deliveries in order of arrival, once per record, with a watermark on `event_time`.
 
-    The watermark on `event_time` sees only on-time events, so a wrong clock cannot push it ahead
-    and get other events dropped.
+    The watermark sees only on-time events, so a wrong clock cannot push it ahead and get others
+    dropped. A stream's `dropDuplicates` combines nothing on the sending side, so the copies are
+    first thinned by input partition, lest a record that is repeated endlessly flood one task.
     """
     return (
-        report_events(_with_fewer_copies(feed), tz)
-        .where(feed_rules.is_on_time())
-        .withColumn("event_time", F.timestamp_seconds("event_ts"))
+        deliveries.withColumn("event_time", F.timestamp_seconds("event_ts"))
         .withWatermark("event_time", f"{DISORDER_SECONDS} seconds")
+        .withColumn("lane", F.spark_partition_id())
+        .dropDuplicates(["record_id", "event_time", "lane"])
+        .drop("lane")
         .dropDuplicates(["record_id", "event_time"])
     )
 
 
 def ingest_uploads(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
-    """Append each new file's events to the raw uploads, setting malformed lines aside."""
+    """Append each new file's events to their days of the raw uploads; set malformed lines aside."""
+    day = day_of(local_seconds(F.col("event_ts"), warehouse.tz))
+    dated = F.when(F.col("event_ts").between(1, LAST_SECOND), F.when(day <= F.lit(date.max), day))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, bad = batch.where("well_formed"), batch.where(~F.col("well_formed"))
+        good = batch.where("well_formed").withColumn("dt", dated)
+        bad = batch.where(~F.col("well_formed"))
         run_together(
             warehouse.spark,
             lambda: write_batch_rows(warehouse, tables.UPLOADED_EVENTS, batch_id, good),
@@ -74,6 +60,12 @@ def ingest_uploads(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     return StreamJob(warehouse, "ingest_uploads", csv_files.parse_lines(lines), write)
 
 
+def sync_uploads(warehouse: Warehouse, folder: str) -> None:
+    """Load the files of the warehouse's upload folder that no earlier sync has loaded."""
+    lines = csv_files.read_uploads(warehouse.spark.readStream, folder)
+    ingest_uploads(warehouse, lines).catch_up()
+
+
 def upload_report(warehouse: Warehouse) -> DataFrame:
     """How many lines of each uploaded file were loaded and how many were set aside."""
     loaded, malformed = (
@@ -97,10 +89,11 @@ def clean_feed(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        rejected = rejected_rows(batch).withColumn("dt", feed_rules.received_day())
+        records = checkpointed(batch)
+        rejected = rejected_rows(records).withColumn("dt", feed_rules.received_day())
         run_together(
             warehouse.spark,
-            lambda: merge_feed(warehouse, batch),
+            lambda: merge_feed(warehouse, records),
             lambda: append_new_records(warehouse, tables.REJECTED_RECORDS, rejected),
         )
 
@@ -112,7 +105,7 @@ def set_aside_untimely(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     untimely = report_events(feed, warehouse.tz).where(~feed_rules.is_on_time())
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        by_arrival = batch.withColumn("dt", feed_rules.received_day())
+        by_arrival = checkpointed(batch.withColumn("dt", feed_rules.received_day()))
         append_new_records(warehouse, tables.UNTIMELY_RECORDS, by_arrival)
 
     return StreamJob(warehouse, "set_aside_untimely", untimely, write)

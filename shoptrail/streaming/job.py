@@ -6,7 +6,6 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,14 +70,6 @@ def write_batch_rows(warehouse: Warehouse, table: Table, batch_id: int, rows: Da
     warehouse.overwrite(table, rows.withColumn("batch_id", F.lit(batch_id)))
 
 
-def write_increments(
-    warehouse: Warehouse, table: Table, batch_id: int, rows: DataFrame
-) -> list[date]:
-    """Store a batch's share of a day-partitioned state table, and return the days it touched."""
-    write_batch_rows(warehouse, table, batch_id, rows)
-    return warehouse.days(table, batch_id=batch_id)
-
-
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults just while a stream starts, which is when it copies the session."""

@@ -1,14 +1,17 @@
 """Live dashboard panels.
 
-Each batch is reduced to counts per user and stored beside those of earlier batches. The days that
-it affects are then recomputed from these counts with the batch operators, and replaced in the
-panel's table. Counts add up in any order, so batch boundaries never show in the result.
+Every figure here is a sum over users. A batch is reduced to counts per user, and only those users'
+earlier counts are looked up. What they contribute now, less what they contributed before, is added
+to the stored totals, and the days that changed are published anew. Counts add up in any order, so
+batch boundaries never show in the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+import operator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,88 +21,152 @@ from shoptrail.functions.dates import (
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     day_of,
-    days_frame,
     on_days,
     shift_days,
     slot_start,
 )
-from shoptrail.operators import activity, items, repurchase
+from shoptrail.functions.ratios import ratio
+from shoptrail.operators import activity, items, repurchase, retention
 from shoptrail.operators.cleaning import report_events
 from shoptrail.operators.funnel import funnel_measures
+from shoptrail.operators.joins import broadcast_if_small
+from shoptrail.operators.ranking import with_rank
 from shoptrail.operators.traffic import traffic_measures
 from shoptrail.plans import refresh
+from shoptrail.plans.concurrency import run_together
+from shoptrail.plans.tallies import Ledger, Tally
 from shoptrail.sources import tables
+from shoptrail.sources.scratch import checkpointed
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.intake import all_events, on_time_events
-from shoptrail.streaming.job import StreamJob, write_increments
+from shoptrail.streaming.intake import on_time_deliveries
+from shoptrail.streaming.job import StreamJob
 
+_RECORD = ("dt", "record_id", "user_id", "behavior_type")
 
-def _state(warehouse: Warehouse, table: tables.Table, days: Sequence[date]) -> DataFrame:
-    return warehouse.read(table).where(on_days(days))
+
+@dataclass(frozen=True)
+class _Panel:
+    """Counts per user, the `totals` that they `contribute` to, and the table that shows them.
+
+    `reach` lists the offsets of the days whose counts decide a day's totals.
+    """
+
+    users: Tally
+    totals: Tally
+    table: tables.Table
+    contribute: Callable[[DataFrame], DataFrame]
+    present: Callable[[DataFrame], DataFrame] = lambda totals: totals
+    reach: Sequence[int] = (0,)
+
+    def take(self, batch_id: int, counts: DataFrame) -> None:
+        warehouse = self.users.warehouse
+        counts = checkpointed(counts.select(*self.users.columns))
+        if sizes := dict(counts.groupBy("dt").count().collect()):
+            affected = shift_days(sizes, (-offset for offset in self.reach))
+            known = self.users.before(batch_id, shift_days(affected, self.reach))
+            batch_users = broadcast_if_small(counts.select("user_id"), sum(sizes.values()))
+            earlier = checkpointed(known.join(batch_users, "user_id", "left_semi"))
+            changes = self._changes(earlier, counts).where(on_days(affected))
+            run_together(
+                warehouse.spark,
+                partial(self.users.add, batch_id, counts),
+                partial(self._publish, batch_id, changes),
+            )
+
+    def _changes(self, earlier: DataFrame, counts: DataFrame) -> DataFrame:
+        was, now = (
+            self.contribute(self.users.summed(rows)).select(*self.totals.columns)
+            for rows in (earlier, earlier.unionByName(counts))
+        )
+        undone = was.withColumns({name: -F.col(name) for name in self.totals.counts})
+        any_change = reduce(operator.or_, (F.col(name) != 0 for name in self.totals.counts))
+        return self.totals.summed(now.unionByName(undone)).where(any_change)
+
+    def _publish(self, batch_id: int, changes: DataFrame) -> None:
+        if days := self.totals.add(batch_id, checkpointed(changes)):
+            totals = self.totals.summed(self.totals.before(batch_id + 1, days))
+            self.users.warehouse.overwrite(self.table, self.present(totals))
 
 
 def live_traffic(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Keep each day's traffic and funnel figures current from the feed; nothing is too late."""
+    bounces = F.count_if(F.col("pv_cnt") == 1).alias("bounce_uv")
+    rates = {"visit_depth": ratio("pv", "uv"), "bounce_rate": ratio("bounce_uv", "pv_uv")}
+    panel = _Panel(
+        Tally(warehouse, tables.TRAFFIC_USERS, activity.ACTION_COUNTS),
+        Tally(warehouse, tables.TRAFFIC_TOTALS, tables.TRAFFIC_TOTALS.data_columns),
+        tables.LIVE_TRAFFIC,
+        lambda users: users.groupBy("dt").agg(*traffic_measures(), *funnel_measures(), bounces),
+        lambda totals: totals.withColumns(rates),
+    )
 
-    def write(events: DataFrame, batch_id: int) -> None:
-        counts = activity.user_day_activity(events)
-        if days := write_increments(warehouse, tables.TRAFFIC_INCREMENTS, batch_id, counts):
-            users = activity.combine_activity(_state(warehouse, tables.TRAFFIC_INCREMENTS, days))
-            figures = users.groupBy("dt").agg(*traffic_measures(), *funnel_measures())
-            warehouse.overwrite(tables.LIVE_TRAFFIC, figures)
+    def write(deliveries: DataFrame, batch_id: int) -> None:
+        events = Ledger(warehouse, tables.TRAFFIC_RECORDS).admit(batch_id, deliveries)
+        panel.take(batch_id, activity.user_day_activity(events))
 
-    return StreamJob(warehouse, "live_traffic", all_events(feed, warehouse.tz), write)
+    deliveries = report_events(feed, warehouse.tz).select(*_RECORD)
+    return StreamJob(warehouse, "live_traffic", deliveries, write)
 
 
 def live_hours(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Keep hourly views, purchases and exact visitors current from the feed's on-time events."""
+    purchases = F.sum("buy_cnt").alias("buy_cnt")
+    panel = _Panel(
+        Tally(warehouse, tables.HOURLY_USERS, activity.ACTION_COUNTS),
+        Tally(warehouse, tables.HOURLY_TOTALS, ("pv", "buy_cnt", "uv")),
+        tables.LIVE_HOURS,
+        lambda users: users.groupBy("dt", "event_hour").agg(*traffic_measures(), purchases),
+    )
 
-    def write(events: DataFrame, batch_id: int) -> None:
-        counts = activity.user_activity(events, "dt", "event_hour")
-        if days := write_increments(warehouse, tables.HOURLY_INCREMENTS, batch_id, counts):
-            hours = _state(warehouse, tables.HOURLY_INCREMENTS, days).groupBy("dt", "event_hour")
-            figures = hours.agg(
-                F.sum("pv_cnt").alias("pv"),
-                F.sum("buy_cnt").alias("buy_cnt"),
-                F.count_distinct("user_id").alias("uv"),
-            )
-            warehouse.overwrite(tables.LIVE_HOURS, figures)
+    def write(deliveries: DataFrame, batch_id: int) -> None:
+        events = Ledger(warehouse, tables.HOURLY_RECORDS).admit(batch_id, deliveries)
+        panel.take(batch_id, activity.user_activity(events, "dt", "event_hour"))
 
-    return StreamJob(warehouse, "live_hours", on_time_events(feed, warehouse.tz), write)
+    deliveries = on_time_deliveries(feed, warehouse.tz).select(*_RECORD, "event_hour")
+    return StreamJob(warehouse, "live_hours", deliveries, write)
 
 
 def live_retention(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Update the retention of earlier cohorts as users return, even if the return arrives first."""
-    metric = refresh.RETENTION
+    rates = {f"retention_{n}d": ratio(f"back_{n}", "active_uv") for n in retention.OFFSETS}
+    panel = _Panel(
+        Tally(warehouse, tables.RETENTION_USERS),
+        Tally(warehouse, tables.RETENTION_TOTALS, tables.RETENTION_TOTALS.data_columns),
+        tables.LIVE_RETENTION,
+        retention.retention_counts,
+        lambda totals: totals.withColumns(rates),
+        refresh.RETENTION.reach,
+    )
 
     def write(events: DataFrame, batch_id: int) -> None:
-        visits = events.select("dt", "user_id").distinct()
-        if days := write_increments(warehouse, tables.RETENTION_INCREMENTS, batch_id, visits):
-            cohorts = metric.affected_days(days)
-            state = _state(warehouse, tables.RETENTION_INCREMENTS, metric.input_days(cohorts))
-            figures = metric.compute(state).where(on_days(cohorts))
-            warehouse.overwrite(tables.LIVE_RETENTION, figures)
+        panel.take(batch_id, events.distinct())
 
-    return StreamJob(warehouse, "live_retention", report_events(raw, warehouse.tz), write)
+    visits = report_events(raw, warehouse.tz).select("dt", "user_id")
+    return StreamJob(warehouse, "live_retention", visits, write)
 
 
 def live_repurchase(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Maintain the repeat-buyer rate of every 30-day window that holds a purchase."""
 
+    def window_buyers(purchases: DataFrame) -> DataFrame:
+        ends = F.sequence("dt", F.date_add("dt", repurchase.WINDOW_DAYS - 1))
+        windows = activity.observed_days(purchases).select(F.explode(ends).alias("dt"))
+        return repurchase.repurchase_all_buyers(purchases, windows)
+
+    rate = ratio("repurchase_user_uv", "buy_user_uv")
+    panel = _Panel(
+        Tally(warehouse, tables.REPURCHASE_USERS, ("buy_cnt",)),
+        Tally(warehouse, tables.REPURCHASE_TOTALS, tables.REPURCHASE_TOTALS.data_columns),
+        tables.LIVE_REPURCHASE,
+        window_buyers,
+        lambda totals: totals.withColumn("repurchase_rate", rate),
+        refresh.REPURCHASE.reach,
+    )
+
     def write(buys: DataFrame, batch_id: int) -> None:
-        counts = activity.purchase_days(buys)
-        if days := write_increments(warehouse, tables.REPURCHASE_INCREMENTS, batch_id, counts):
-            ends = refresh.REPURCHASE.affected_days(days)
-            purchases = (
-                _state(warehouse, tables.REPURCHASE_INCREMENTS, refresh.REPURCHASE.input_days(ends))
-                .groupBy("dt", "user_id")
-                .agg(F.sum("buy_cnt").alias("buy_cnt"))
-            )
-            windows = days_frame(warehouse.spark, ends)
-            figures = repurchase.repurchase_all_buyers(purchases, windows)
-            warehouse.overwrite(tables.LIVE_REPURCHASE, figures)
+        panel.take(batch_id, activity.purchase_days(buys))
 
-    buys = report_events(raw, warehouse.tz).where(is_buy())
+    buys = report_events(raw, warehouse.tz).where(is_buy()).select("dt", "user_id", "behavior_type")
     return StreamJob(warehouse, "live_repurchase", buys, write)
 
 
@@ -111,24 +178,26 @@ def live_chart(
     Purchases are stored once per slot, not once per window. The charts of a day's windows are
     replaced together, so an item that falls out of the top leaves no row.
     """
+    starts = F.array(*(F.col("slot_start") - back * step for back in range(steps)))
     overhang = -(-step * (steps - 1) // SECONDS_PER_DAY)
 
+    def window_sales(buys: DataFrame) -> DataFrame:
+        in_windows = buys.withColumn("window_start", F.explode(starts))
+        sales = items.sales_within(in_windows, "window_start")
+        return sales.withColumn("dt", day_of(F.col("window_start")))
+
+    panel = _Panel(
+        Tally(warehouse, tables.CHART_USERS, ("buy_cnt",)),
+        Tally(warehouse, tables.CHART_TOTALS, ("buy_cnt", "buy_user_cnt")),
+        tables.LIVE_CHART,
+        window_sales,
+        lambda sales: with_rank(sales, "buy_cnt", "item_rank", ["window_start"], items.CHART_SIZE),
+        range(overhang + 1),
+    )
+
     def write(buys: DataFrame, batch_id: int) -> None:
         slot = slot_start(F.col("event_ts"), step).alias("slot_start")
         counts = items.buys_per_user(buys, slot, "item_id")
-        counts = counts.withColumn("dt", day_of(F.col("slot_start")))
-        if days := write_increments(warehouse, tables.CHART_INCREMENTS, batch_id, counts):
-            start_days = shift_days(days, range(-overhang, 1))
-            slot_days = shift_days(start_days, range(overhang + 1))
-            starts = F.array(*(F.col("slot_start") - back * step for back in range(steps)))
-            start_day = day_of(F.col("window_start"))
-            in_windows = (
-                _state(warehouse, tables.CHART_INCREMENTS, slot_days)
-                .withColumn("window_start", F.explode(starts))
-                .withColumn("dt", start_day)
-                .where(on_days(start_days))
-            )
-            charts = items.top_items_within(in_windows, "window_start")
-            warehouse.overwrite(tables.LIVE_CHART, charts.withColumn("dt", start_day))
+        panel.take(batch_id, counts.withColumn("dt", day_of(F.col("slot_start"))))
 
     return StreamJob(warehouse, "live_chart", report_events(raw).where(is_buy()), write)

@@ -9,7 +9,7 @@ from shoptrail.operators.sessions import SESSION_GAP, is_bounce, session_measure
 from shoptrail.plans.journal import Journal
 from shoptrail.sources.tables import SESSIONS
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.intake import on_time_events
+from shoptrail.streaming.intake import on_time_deliveries, once_within_watermark
 from shoptrail.streaming.job import StreamJob, checkpoint_folder, write_batch_rows
 
 _JOB = "build_sessions"
@@ -20,8 +20,9 @@ def build_sessions(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Write each session once, when the watermark shows that no on-time event can extend it."""
     # Times are whole seconds, so half a second more joins events exactly the gap apart.
     window = F.session_window("event_time", f"{SESSION_GAP}.5 seconds")
+    needed = ("record_id", "user_id", "behavior_type", "event_ts")
     sessions = (
-        on_time_events(feed, warehouse.tz)
+        once_within_watermark(on_time_deliveries(feed, warehouse.tz).select(*needed))
         .groupBy("user_id", window)
         .agg(*(value.alias(name) for name, value in session_measures().items()))
         .withColumn("bounced", is_bounce())

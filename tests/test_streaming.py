@@ -7,17 +7,19 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shoptrail import Warehouse
 from shoptrail.plans.buyer_state import BuyerState
 from shoptrail.plans.concurrency import run_together
+from shoptrail.plans.tallies import MAX_PARTS, Ledger, Tally
 from shoptrail.sources import csv_files, tables
 from shoptrail.sources.inputs import FEED_SCHEMA
 from shoptrail.sources.scratch import new_folder
 from shoptrail.streaming import buyers, carts, intake, panels, visits
 from shoptrail.streaming.job import STREAM_DEFAULTS, StreamJob
 from shoptrail.streaming.replay import replay
-from tests.support import day, event, frame, record, rows_of, seconds
+from tests.support import day, event, frame, record, rows_of, seconds, stored_files
 
 T0 = seconds("2024-03-11 10:00")
 HOUR, DAY = 3_600, 86_400
@@ -88,6 +90,34 @@ def test_repeated_batches_give_what_one_smooth_batch_gives(spark, warehouse, job
         assert rows_of(read(warehouse)) == rows_of(read(smooth)) != []
 
 
+@pytest.mark.parametrize("job", RESULTS)
+def test_no_stream_runs_python_or_keeps_ids_without_a_watermark(spark, warehouse, tmp_path, job):
+    rows = job(warehouse, spark.readStream.schema(FEED_SCHEMA).parquet(str(tmp_path))).rows
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert "Arrow" not in plan and ("Deduplicate" not in plan or "Watermark" in plan)
+
+
+def test_a_tally_stays_exact_and_small_over_many_batches(spark, warehouse):
+    tally = Tally(warehouse, tables.REPURCHASE_USERS, ("buy_cnt",))
+    today = day("03-11")
+    for batch_id in sorted([*range(30), 8, 9]):
+        tally.add(batch_id, warehouse.one_row(dt=today, user_id=batch_id % 2, buy_cnt=1))
+    for batch_id in (29, 30):
+        files = tally.before(batch_id, [today]).select(F.input_file_name()).distinct()
+        assert files.count() <= MAX_PARTS
+    assert rows_of(tally.summed(tally.before(30, [today]))) == [(today, 0, 15), (today, 1, 15)]
+    assert len(stored_files(warehouse.folder(tally.table.name))) <= MAX_PARTS + 1
+
+
+def test_a_copy_that_comes_many_batches_later_counts_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("shoptrail.plans.tallies.MAX_PARTS", 2)
+    ledger = Ledger(warehouse, tables.TRAFFIC_RECORDS)
+    for batch_id in range(5):
+        rows = [(day("03-11"), record_id) for record_id in (0, batch_id, batch_id)]
+        new = ledger.admit(batch_id, frame(spark, rows, "dt date, record_id long"))
+        assert rows_of(new) == rows[-1:]
+
+
 def test_a_late_event_joins_two_sessions_and_only_finished_ones_are_stored(spark):
     warehouse = replayed(spark, visits.build_sessions, FIRST, SECOND)
     finished = rows_of(warehouse.read(tables.SESSIONS).drop("batch_id"))
