@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import UTC
-from shoptrail.plans import backfill, daily, late_events, loading
+from shoptrail.plans import backfill, daily, late_events, reconciliation
 from shoptrail.session import build_session
 from shoptrail.sources import inputs, tables
 from shoptrail.sources.warehouse import Warehouse
+from shoptrail.streaming import intake
 
 CHECKS_FAILED = 3
 
@@ -24,7 +25,7 @@ Command = Callable[[Warehouse, argparse.Namespace], int | None]
 
 def _raw_events(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     if args.events is None:
-        return warehouse.read(tables.RAW)
+        return warehouse.read(tables.UPLOADED_EVENTS)
     return warehouse.spark.read.schema(inputs.EVENT_SCHEMA).parquet(args.events)
 
 
@@ -36,8 +37,8 @@ def _report_checks(warehouse: Warehouse, first: date, last: date, strict: bool)
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Replace the raw table with a folder of uploaded CSV files."""
-    loading.ingest_csv(warehouse, args.folder)
+    """Add the new CSV files of the upload folder to the raw events, which are kept by day."""
+    intake.sync_uploads(warehouse, args.folder)
 
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -47,7 +48,12 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> int | None:
     """Load one day, refresh its metrics and reports, and check its quality."""
-    daily.daily_refresh(warehouse, _raw_events(warehouse, args), args.day)
+    raw = _raw_events(warehouse, args)
+    if args.keep_days is None:
+        daily.daily_refresh(warehouse, raw, args.day)
+    else:
+        for folder in daily.refresh_and_expire(warehouse, raw, args.day, args.keep_days):
+            print("Expired:", folder)
     return _report_checks(warehouse, args.day, args.day, args.strict)
 
 
@@ -68,6 +74,15 @@ def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print("Changed:", *late_events.take_in_late_events(warehouse, feed, all_tables=True))
 
 
+def _audit(warehouse: Warehouse, args: argparse.Namespace) -> int | None:
+    """Compare every metric and report with the detail, and print the days that disagree."""
+    failed = reconciliation.reconcile(warehouse).where(~F.col("passed")).collect()
+    for row in sorted(failed):
+        faults = f"{row.missing_cnt} missing, {row.extra_cnt} extra, {row.differing_cnt} differing"
+        print(f"{row.dt}: {row.table_name}: {faults}")
+    return CHECKS_FAILED if failed and args.strict else None
+
+
 def _expired(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print the folders of a table's daily partitions that have outlived their time."""
     for day in warehouse.expired_days(_DAILY_TABLES[args.table], args.as_of, args.keep_days):
@@ -99,12 +114,13 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--last", type=day, help="leave later events unloaded")
     one_day = add("daily", _daily)
     one_day.add_argument("day", type=day)
+    one_day.add_argument("--keep-days", type=int, help="retire older days and print their folders")
     days = add("catch-up", _catch_up)
     days.add_argument("first", type=day)
     days.add_argument("last", type=day)
     for command in (history, one_day, days):
-        command.add_argument("--events", help="raw events in Parquet (default: the raw table)")
-    for command in (one_day, days):
+        command.add_argument("--events", help="raw events in Parquet (default: the uploads)")
+    for command in (one_day, days, add("audit", _audit)):
         command.add_argument(
             "--strict", action="store_true", help=f"exit with {CHECKS_FAILED} if a check fails"
         )

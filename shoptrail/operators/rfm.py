@@ -6,7 +6,7 @@ the distinct days to report on, which must include every purchase day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,6 +49,20 @@ def rfm_snapshot(events: DataFrame, as_of: date, rule: SegmentRule = DEFAULT_RUL
     return segment_totals(buyer_totals(events.where(between_days(last=as_of))), as_of, rule)
 
 
+def _last_buy() -> Column:
+    return F.date_sub("dt", F.col("r_value").cast("int"))
+
+
+def aged(snapshot: DataFrame, as_of: Column, rule: SegmentRule = DEFAULT_RULE) -> DataFrame:
+    """Snapshot rows as they stand on a later day, if nothing has been bought in between."""
+    return _segmented(snapshot.withColumns({"last_buy_dt": _last_buy(), "dt": as_of}), rule)
+
+
+def as_purchases(snapshot: DataFrame) -> DataFrame:
+    """Purchase days that give the same R and F: all of a buyer's purchases on their last day."""
+    return snapshot.select(_last_buy().alias("dt"), "user_id", F.col("f_value").alias("buy_cnt"))
+
+
 def rf_scores(
     rfm: DataFrame, r_cuts: Sequence[int] = (7, 30), f_cuts: Sequence[int] = (2, 5)
 ) -> DataFrame:
@@ -100,6 +114,21 @@ def rfm_history(
     return _segmented(buyer_days.join(F.broadcast(calendar), "day_no"), rule)
 
 
+def rfm_on_days(
+    purchases: DataFrame, days: Collection[date], rule: SegmentRule = DEFAULT_RULE
+) -> DataFrame:
+    """`rfm_history` for a few listed days, which need not include the purchase days."""
+
+    def in_spell(day: Column) -> Column:
+        return (day >= F.col("dt")) & (F.col("next_dt").isNull() | (day < F.col("next_dt")))
+
+    covered = F.explode(F.filter(F.lit(sorted(days)), in_spell))
+    buyer_days = purchase_spells(purchases).select(
+        "user_id", "f_value", F.col("dt").alias("last_buy_dt"), covered.alias("as_of")
+    )
+    return _segmented(buyer_days.withColumnRenamed("as_of", "dt"), rule)
+
+
 def segment_sizes(
     purchases: DataFrame, days: DataFrame, rule: SegmentRule = DEFAULT_RULE
 ) -> DataFrame:

@@ -11,12 +11,13 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import add_days, day_range
 from shoptrail.operators.activity import list_days
 from shoptrail.operators.reports import is_provisional
 from shoptrail.operators.retention import OFFSETS
-from shoptrail.plans import loading, monitoring, refresh
+from shoptrail.plans import expiry, loading, monitoring, refresh, snapshots
 from shoptrail.plans.concurrency import run_together
 from shoptrail.plans.journal import Journal
 from shoptrail.sources import tables
@@ -28,12 +29,22 @@ MATURITY_DAYS = max(OFFSETS)
 def daily_refresh(warehouse: Warehouse, raw: DataFrame, day: date) -> None:
     """Load one day, refresh its metrics and reports, restate the matured cohort, check quality.
 
-    Every write replaces one named partition, so all other days stay untouched.
+    Every write replaces one named partition. Other days stay untouched, except that purchases
+    which a rerun adds to an old day are carried into the later buyer snapshots.
     """
     for stage in _stages(warehouse, raw, day).values():
         stage()
 
 
+def refresh_and_expire(
+    warehouse: Warehouse, raw: DataFrame, day: date, keep_days: int = expiry.KEEP_DAYS
+) -> list[str]:
+    """The daily run of a warehouse that keeps `keep_days`. Returns what `expire_all` returns."""
+    expiry.check_life(keep_days)
+    daily_refresh(warehouse, raw, day)
+    return expiry.expire_all(warehouse, day, keep_days)
+
+
 def catch_up(
     warehouse: Warehouse, raw: DataFrame, first: date, last: date, max_stages: int | None = None
 ) -> bool:
@@ -43,12 +54,13 @@ def catch_up(
     maintenance window; the result says whether the range is complete.
     """
     journal = Journal(warehouse, "daily_refresh")
-    pending = [
-        (step, stage)
+    stages = {
+        f"{day} {name}": stage
         for day in day_range(first, last)
         for name, stage in _stages(warehouse, raw, day).items()
-        if (step := f"{day} {name}") not in journal
-    ]
+    }
+    done = journal.finished(F.col("step").isin(list(stages)))
+    pending = [(step, stage) for step, stage in stages.items() if step not in done]
     for step, stage in pending[:max_stages]:
         stage()
         journal.record(step)
@@ -69,30 +81,46 @@ def restate_matured_cohorts(warehouse: Warehouse, last_loaded: date) -> list[dat
 def _stages(warehouse: Warehouse, raw: DataFrame, day: date) -> dict[str, Callable[[], None]]:
     """The parts of one day's run, each reading only what the earlier ones have stored."""
     return {
-        "detail": partial(loading.load_detail_day, warehouse, raw, day),
+        "detail": partial(_load_day, warehouse, raw, day),
         "metrics": partial(_refresh_metrics, warehouse, day),
         "reports": partial(_refresh_reports, warehouse, day),
         "checks": partial(monitoring.check_day, warehouse, day),
     }
 
 
+def _load_day(warehouse: Warehouse, raw: DataFrame, day: date) -> None:
+    expiry.require_detail(warehouse, min(refresh.REPURCHASE.input_days([day])))
+    loading.load_detail_day(warehouse, raw, day)
+
+
+def _has_matured(warehouse: Warehouse, day: date) -> bool:
+    """Whether this is a rerun of a day whose retention is stored, or can be told by now."""
+    week_later = add_days(day, MATURITY_DAYS)
+    return week_later in warehouse.days(tables.DETAIL) or day in warehouse.days(tables.RETENTION)
+
+
 def _refresh_metrics(warehouse: Warehouse, day: date) -> None:
     events = loading.stored_events(warehouse)
-    cohort = add_days(day, -MATURITY_DAYS)
+
+    def retention() -> None:
+        matured = [day] if _has_matured(warehouse, day) else []
+        for cohort in (add_days(day, -MATURITY_DAYS), *matured):
+            refresh.store_metric_day(warehouse, refresh.RETENTION, events, cohort)
+
     run_together(
         warehouse.spark,
         partial(refresh.store_metric_day, warehouse, refresh.TRAFFIC, events, day),
         partial(refresh.store_metric_day, warehouse, refresh.FUNNEL, events, day),
         partial(refresh.store_metric_day, warehouse, refresh.REPURCHASE, events, day),
-        partial(refresh.store_metric_day, warehouse, refresh.RETENTION, events, cohort),
-        partial(refresh.store_rfm_day, warehouse, events, day),
+        retention,
+        partial(snapshots.store_day, warehouse, day),
         partial(refresh.store_item_rank_day, warehouse, events, day),
     )
 
 
 def _refresh_reports(warehouse: Warehouse, day: date) -> None:
     def summary() -> None:
-        refresh.store_summary_day(warehouse, day, provisional=True)
+        refresh.store_summary_day(warehouse, day, provisional=not _has_matured(warehouse, day))
         refresh.store_summary_day(warehouse, add_days(day, -MATURITY_DAYS), provisional=False)
 
     run_together(

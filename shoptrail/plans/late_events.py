@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy
-from shoptrail.functions.dates import days_frame, on_days
-from shoptrail.operators.activity import list_days, purchase_days, user_day_activity
-from shoptrail.operators.cleaning import LAST_REPORT_DAY, clean_events, report_events
+from shoptrail.functions.dates import on_days
+from shoptrail.operators.activity import list_days, user_day_activity
+from shoptrail.operators.cleaning import clean_events, report_events
 from shoptrail.operators.feed import unique_records
 from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.operators.reports import is_provisional, summarise_activity, without_retention
-from shoptrail.operators.rfm import rfm_history
-from shoptrail.plans import loading, refresh
+from shoptrail.plans import expiry, loading, refresh, snapshots
 from shoptrail.plans.concurrency import run_together
 from shoptrail.sources import tables
 from shoptrail.sources.scratch import checkpointed
@@ -88,8 +87,8 @@ def restate_days(warehouse: Warehouse, touched: Sequence[date]) -> list[date]:
 def restate_purchases(warehouse: Warehouse, late: DataFrame) -> None:
     """Update rankings, snapshots and their reports after the `late` events were merged.
 
-    A purchase changes its own day's ranking and every snapshot from that day on. Other events
-    matter only if they make a day new.
+    A purchase changes its own day's ranking and its buyer's row in every snapshot from that day on.
+    Other events matter only if they make a day new.
     """
     arrived = dict(late.groupBy("dt").agg(F.bool_or(is_buy())).collect())
     first_buy = min((day for day, bought in arrived.items() if bought), default=date.max)
@@ -102,11 +101,8 @@ def restate_purchases(warehouse: Warehouse, late: DataFrame) -> None:
         refresh.store_top_items(warehouse, arrived)
 
     def segments() -> None:
-        loaded = (day for day in warehouse.days(tables.DETAIL) if day <= LAST_REPORT_DAY)
-        days = days_frame(warehouse.spark, known.union(loaded))
-        history = rfm_history(purchase_days(events), days, warehouse.segment_rule)
-        warehouse.overwrite(tables.RFM, history.where(on_days(outdated)))
-        refresh.store_segment_counts(warehouse, outdated)
+        if outdated:
+            snapshots.restate(warehouse, late.where(is_buy()), min(outdated), outdated)
 
     run_together(warehouse.spark, rankings, segments)
 
@@ -122,11 +118,7 @@ def take_in_late_events(
     """
     late = report_events(feed, warehouse.tz)
     touched = list_days(late)
-    expired = set(warehouse.days(tables.TRAFFIC)) - set(warehouse.days(tables.DETAIL))
-    missing = expired if all_tables else expired & _days_needed(touched)
-    if missing:
-        raise ValueError(f"Cannot restate: the detail of {min(missing)} has expired")
-
+    expiry.require_detail(warehouse, min(_days_needed(touched), default=date.max))
     merge_feed(warehouse, feed)
     changed = restate_days(warehouse, touched)
     if all_tables:

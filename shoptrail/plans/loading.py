@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.dates import on_days
+from shoptrail.functions.dates import between_days, on_days
 from shoptrail.operators import sampling
 from shoptrail.operators.activity import list_days
 from shoptrail.operators.cleaning import LAST_REPORT_DAY, clean_events, rejected_rows
@@ -54,6 +54,9 @@ def _feed_records(warehouse: Warehouse, first: date | None, last: date | None) -
 def _detail_rows(
     warehouse: Warehouse, raw: DataFrame, first: date | None, last: date | None
 ) -> DataFrame:
+    if "dt" in raw.columns:
+        # A raw table that is kept by day has its other days left unopened.
+        raw = raw.where(between_days(first, last))
     events = clean_events(raw, first, last, warehouse.tz)
     return events.withColumn("record_id", F.lit(None)).select(*tables.DETAIL.columns)
 

@@ -22,6 +22,7 @@ from shoptrail.sources.warehouse import Warehouse
 VOLATILITY = "volatility"
 NULL_RATE = "null_rate"
 NOT_EMPTY = "not_empty"
+RECONCILIATION = "reconciliation"
 
 KEY_COLUMNS = ("user_id", "item_id", "category_id", "behavior_type")
 
@@ -30,6 +31,7 @@ _VERDICT_COLUMNS = {
     VOLATILITY: (("metric",), "change_rate"),
     NULL_RATE: (("table_name", "column_name"), "null_rate"),
     NOT_EMPTY: (("table_name",), "row_cnt"),
+    RECONCILIATION: (("table_name",), "fault_cnt"),
 }
 
 

@@ -107,7 +107,7 @@ def store_rfm(warehouse: Warehouse, purchases: DataFrame, days: DataFrame) -> No
 
 
 def store_rfm_day(warehouse: Warehouse, events: DataFrame, day: date) -> None:
-    """Store the snapshot of all buyers as of one day, whether or not it has events."""
+    """Store the snapshot of all buyers as of one day, from the whole history of `events`."""
     snapshot = rfm.rfm_snapshot(events, day, warehouse.segment_rule)
     warehouse.overwrite_partition(tables.RFM, day, snapshot)
 

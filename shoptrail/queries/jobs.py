@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.dates import add_days, on_days
+from shoptrail.functions.dates import LAST_SECOND, add_days, on_days
 from shoptrail.operators.activity import user_day_activity
 from shoptrail.operators.feed import received_day
-from shoptrail.plans import backfill, daily, late_events, loading, refresh
+from shoptrail.plans import backfill, daily, expiry, late_events, loading, reconciliation, refresh
 from shoptrail.plans.buyer_state import BuyerState
 from shoptrail.queries.best_sellers import DAILY_CHART, DAILY_RANKING_ALL_DAYS
 from shoptrail.queries.common import (
@@ -25,16 +25,20 @@ from shoptrail.queries.common import (
     warehouse_with_detail,
 )
 from shoptrail.queries.dashboards import DAILY_SUMMARY_SQL, retention_if_sql, summary_sql
-from shoptrail.queries.files import CSV_INGEST_SQL, upload_folder
+from shoptrail.queries.files import CSV_INGEST_SQL, PARSED_LINES, upload_folder
 from shoptrail.queries.segments import DAILY_RFM, rfm_sql, segment_counts_sql
 from shoptrail.queries.storage import detail_counts
-from shoptrail.sources import inputs, tables
+from shoptrail.sources import csv_files, inputs, tables
+from shoptrail.sources.scratch import new_folder
 from shoptrail.sources.warehouse import Warehouse
+from shoptrail.streaming import intake
+from shoptrail.streaming.replay import split_deliveries
 
 # The last day that was loaded before the daily run fell behind, and how many days it missed.
 LAST_GOOD_DAY = date(2024, 2, 10)
 MISSED_DAYS = 3
 
+_BEFORE_TWO_RUNS = add_days(RUN_DAY, -2)
 _LOG_AND_RECORDS = f"(FROM behavior_log UNION ALL BY NAME FROM {FEED_RECORDS})"
 
 
@@ -118,6 +122,64 @@ _CAUGHT_UP_DAYS = f"""
 DAILY_CATCH_UP_SQL = cleaned_sql("behavior_log") + segment_counts_sql(rfm_sql(_CAUGHT_UP_DAYS))
 
 
+def warehouse_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored buyer snapshots after two daily runs on a warehouse that keeps only 30 days.
+
+    Recency and frequency still reflect every purchase, also those whose detail has expired.
+    """
+    warehouse = _backfilled(spark, data_dir, last=_BEFORE_TWO_RUNS)
+    expiry.expire_all(warehouse, _BEFORE_TWO_RUNS)
+    for day in (add_days(RUN_DAY, -1), RUN_DAY):
+        daily.refresh_and_expire(warehouse, inputs.read_log(spark, data_dir), day)
+    return days_as_text(warehouse.read(tables.RFM))
+
+
+_KEPT_DAYS = f"""
+    SELECT d FROM events
+    WHERE d > DATE '{RUN_DAY}' - {expiry.KEEP_DAYS} AND d <= DATE '{_BEFORE_TWO_RUNS}'
+    UNION
+    SELECT DATE '{RUN_DAY}' - unnest([0, 1])"""
+WAREHOUSE_LIFECYCLE_SQL = cleaned_sql("behavior_log") + rfm_sql(_KEPT_DAYS)
+
+
+def daily_upload_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw day's rows and files, and what a backfill and a daily run made of them.
+
+    The files reach the upload folder in several deliveries, each followed by a sync.
+    """
+    warehouse, folder = Warehouse.scratch(spark), new_folder(spark, "uploads")
+    lines = inputs.read_uploaded_lines(spark, data_dir)
+    for delivery in split_deliveries(lines, F.xxhash64("file_name")):
+        csv_files.write_uploads(delivery, folder)
+        intake.sync_uploads(warehouse, folder)
+    raw = warehouse.read(tables.UPLOADED_EVENTS)
+    backfill.backfill(warehouse, raw, last=add_days(RUN_DAY, -1))
+    daily.daily_refresh(warehouse, raw, RUN_DAY)
+
+    report = (
+        raw.groupBy("dt")
+        .agg(F.count("*").alias("raw_cnt"), F.count_distinct("file_name").alias("file_cnt"))
+        .join(detail_counts(warehouse, "detail_cnt"), "dt", "left")
+        .join(warehouse.read(tables.SUMMARY).select("dt", "pv", "uv"), "dt", "left")
+    )
+    return days_as_text(report).fillna({"dt": "undated", "detail_cnt": 0})
+
+
+DAILY_UPLOAD_SYNC_SQL = f"""{cleaned_sql(f"({CSV_INGEST_SQL})")}
+SELECT dt, raw_cnt, file_cnt, coalesce(detail_cnt, 0) AS detail_cnt, pv, uv
+FROM (
+    SELECT CASE WHEN event_ts BETWEEN 1 AND {LAST_SECOND}
+                THEN CAST(DATE '1970-01-01' + CAST(event_ts // 86400 AS INTEGER) AS VARCHAR)
+                ELSE 'undated' END AS dt,
+           count(*) AS raw_cnt, count(DISTINCT file_name) AS file_cnt
+    FROM {PARSED_LINES} WHERE good GROUP BY ALL
+) LEFT JOIN (
+    SELECT dt, count(*) AS detail_cnt, count(*) FILTER (behavior_type = 'pv') AS pv,
+           count(DISTINCT user_id) AS uv
+    FROM events WHERE dt <= '{RUN_DAY}' GROUP BY dt
+) USING (dt)"""
+
+
 def retention_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of provisional rows after the delayed task has restated all matured cohorts."""
     warehouse = warehouse_with_detail(spark, data_dir, last=RUN_DAY)
@@ -183,6 +245,42 @@ FROM ({segment_counts_sql(DAILY_RFM)}) sizes
 LEFT JOIN (SELECT dt, sum(buy_cnt) AS sold FROM ({DAILY_CHART}) GROUP BY dt) USING (dt)"""
 
 
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of each table and day after the feed has reached the detail but nothing else."""
+    warehouse = _backfilled(spark, data_dir)
+    late_events.merge_feed(warehouse, inputs.read_feed(spark, data_dir))
+    return days_as_text(reconciliation.reconcile(warehouse))
+
+
+def _audit_sql(table: tables.Table) -> str:
+    """One table as the log alone gives it, against the table as log and feed give it."""
+    by_events = {
+        tables.RFM: DAILY_RFM,
+        tables.SEGMENT_COUNTS: segment_counts_sql(DAILY_RFM),
+        tables.ITEM_RANK: DAILY_RANKING_ALL_DAYS,
+        tables.TOP_ITEMS: DAILY_CHART,
+    }
+    was, now = (
+        cleaned_sql(source) + by_events[table] if table in by_events else summary_sql(source)
+        for source in ("behavior_log", LOG_AND_FEED)
+    )
+    keys = reconciliation.row_key(table)
+    matched = " AND ".join(f"was.{key} IS NOT DISTINCT FROM now.{key}" for key in keys)
+    unequal = " OR ".join(f"was.{name} IS DISTINCT FROM now.{name}" for name in table.data_columns)
+    return f"""(
+    SELECT '{table.name}' AS table_name, coalesce(was.dt, now.dt) AS dt,
+           count(was.dt) AS stored_cnt, count(now.dt) AS expected_cnt,
+           count(*) - count(was.dt) AS missing_cnt, count(*) - count(now.dt) AS extra_cnt,
+           count(*) FILTER (was.dt = now.dt AND ({unequal})) AS differing_cnt
+    FROM ({was}) was FULL JOIN ({now}) now ON {matched}
+    GROUP BY 1, 2)"""
+
+
+WAREHOUSE_RECONCILIATION_SQL = f"""
+SELECT *, missing_cnt + extra_cnt + differing_cnt = 0 AS passed
+FROM ({" UNION ALL ".join(map(_audit_sql, reconciliation.AUDITED_TABLES))})"""
+
+
 def rfm_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer state after the log, the feed day by day, and the feed's last day once more."""
     state = BuyerState(Warehouse.scratch(spark))

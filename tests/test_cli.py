@@ -25,5 +25,6 @@ def test_a_week_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert run("restate", "2024-01-15") == "Restated: 2024-01-08\n"
     assert run("merge", tmp_path / "behavior_feed.parquet") == "Changed: 2024-01-01\n"
     assert "|2024-01-01|5  |5  |" in run("show", "summary", "--last", "2024-01-01")
+    assert "2024-01-07: rfm: 0 missing, 3 extra" in run("audit", "--strict", code=cli.CHECKS_FAILED)
     (folder,) = run("expired", "detail", "2024-01-08", "--keep-days", 7).splitlines()
     assert folder.endswith("detail/dt=2024-01-01") and stored_files(folder)

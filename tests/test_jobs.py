@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -12,12 +13,24 @@ from shoptrail import Warehouse
 from shoptrail.functions.segments import SegmentRule
 from shoptrail.operators import quality, rfm
 from shoptrail.operators.cleaning import report_events
-from shoptrail.plans import backfill, buyer_state, daily, late_events, loading, monitoring, refresh
+from shoptrail.plans import (
+    backfill,
+    buyer_state,
+    daily,
+    expiry,
+    late_events,
+    loading,
+    monitoring,
+    reconciliation,
+    refresh,
+    snapshots,
+)
 from shoptrail.plans.buyer_state import BuyerState
 from shoptrail.plans.concurrency import run_together
 from shoptrail.plans.journal import Journal
 from shoptrail.sources import tables
 from shoptrail.sources.inputs import FEED_SCHEMA
+from shoptrail.streaming import intake
 from tests.odd_rows import INVALID, STORY
 from tests.support import (
     assert_same_rows,
@@ -111,7 +124,7 @@ def test_catching_up_after_a_crash_ends_as_without_it(spark, raw):
     assert daily.catch_up(smooth, raw, first, last)
 
     assert not daily.catch_up(crashed, raw, first, last, max_stages=5)
-    with crash_at(refresh, "store_rfm_day"):
+    with crash_at(snapshots, "store_day"):
         daily.catch_up(crashed, raw, first, last)
     before = stored_files(crashed.folder())
     restarted = Warehouse(spark, crashed.location, database="after_crash")
@@ -124,6 +137,101 @@ def test_catching_up_after_a_crash_ends_as_without_it(spark, raw):
     assert not any("2024-01-01" in folder or folder.startswith("detail") for folder in redone)
 
 
+def spoil(warehouse: Warehouse, table: tables.Table, *days: str) -> None:
+    """Make these days unreadable, so that a job which opens them fails."""
+    for text in days:
+        folder = Path(warehouse.folder(table.name, f"dt={day(text)}").removeprefix("file:"))
+        assert [file.write_text("deliberately corrupted") for file in folder.rglob("part-*")]
+
+
+def test_snapshots_build_on_the_last_one_and_outlive_the_detail(spark, raw):
+    warehouse = backfilled(spark, STORY, last="01-30")
+    assert expiry.expire_all(warehouse, day("01-30")) == []
+    for text in ("01-31", "02-01", "02-01"):
+        daily.refresh_and_expire(warehouse, raw, day(text))
+    assert min(min(warehouse.days(table)) for table in tables.DERIVED_TABLES) == day("01-04")
+
+    lasting = backfilled(spark, STORY)
+    # Unlike a backfill, a daily run leaves retention open and writes no placeholder into a ranking.
+    unlike = {tables.RETENTION, tables.SUMMARY, tables.ITEM_RANK}
+    for table in set(tables.DERIVED_TABLES) - unlike:
+        assert_same_rows(warehouse.read(table), lasting.read(table, first=day("01-03")))
+    failed = reconciliation.reconcile(warehouse).where("NOT passed").collect()
+    assert {row.table_name for row in failed} == {table.name for table in unlike}
+    assert min(row.dt for row in failed) == day("01-30")
+    with rewrites(warehouse, {}), pytest.raises(ValueError, match="has expired"):
+        daily.daily_refresh(warehouse, raw, day("01-08"))
+
+    spoil(lasting, tables.DETAIL, "01-01", "01-08", "01-31")
+    snapshots.store_day(lasting, day("02-01"))
+    assert_same_rows(*(w.read(tables.RFM, first=day("02-01")) for w in (warehouse, lasting)))
+
+
+def test_buyers_survive_a_pause_that_outlasts_every_snapshot(spark, raw):
+    warehouse = backfilled(spark, STORY)
+    expiry.expire_all(warehouse, day("06-01"))
+    for _ in range(2):
+        snapshots.store_day(warehouse, day("09-01"))
+        expiry.expire_all(warehouse, day("09-01"))
+    assert_same_rows(warehouse.read(tables.RFM), rfm.rfm_snapshot(report_events(raw), day("09-01")))
+
+
+def test_expiry_only_lists_the_days_of_an_earlier_run(spark, warehouse, raw):
+    loading.load_detail(warehouse, raw)
+    later_run = Warehouse(spark, warehouse.location, database="later_run")
+    (folder,) = expiry.expire_all(later_run, day("01-31"))
+    assert folder.endswith("detail/dt=2024-01-01") and stored_files(folder)
+    with pytest.raises(ValueError, match="needs 30 days"):
+        daily.refresh_and_expire(later_run, raw, day("02-01"), keep_days=7)
+
+
+def test_rerunning_an_old_day_keeps_its_retention_and_corrects_later_snapshots(spark):
+    warehouse = backfilled(spark, STORY)
+    corrected = [*STORY[1:], event(4, 10, "buy", "2024-01-01 10:00")]
+    daily.daily_refresh(warehouse, frame(spark, corrected), day("01-01"))
+    first_day = warehouse.read(tables.SUMMARY, last=day("01-01"))
+    assert rows_of(first_day.select("active_uv", "retention_7d")) == [(4, 0.5)]
+    segments = (tables.RFM, tables.SEGMENT_COUNTS)
+    assert contents(warehouse, segments) == contents(backfilled(spark, corrected), segments)
+
+
+def test_a_late_purchase_recomputes_only_its_buyer_and_the_audit_finds_the_rest(spark):
+    warehouse = backfilled(spark, STORY)
+    last_day = warehouse.read(tables.RFM, first=day("02-01"))
+    warehouse.overwrite(tables.RFM, last_day.replace(5, 99, "f_value"))
+    warehouse.append(tables.TRAFFIC, warehouse.read(tables.TRAFFIC, first=day("02-01")))
+    warehouse.clear_partition(tables.TOP_ITEMS, {"dt": day("01-08")})
+    feed = frame(spark, [record(1, event(2, 10, "buy", "2024-01-20"))], FEED_SCHEMA)
+    late_events.take_in_late_events(warehouse, feed, all_tables=True)
+
+    totals = warehouse.read(tables.RFM, first=day("02-01")).select("user_id", "f_value")
+    assert rows_of(totals) == [(1, 99), (2, 2), (3, 2)]
+    assert rows_of(reconciliation.reconcile(warehouse).where("NOT passed")) == [
+        ("rfm", day("02-01"), 3, 3, 0, 0, 1, False),
+        ("top_items", day("01-08"), 0, 1, 1, 0, 0, False),
+        ("traffic", day("02-01"), 2, 1, 0, 1, 0, False),
+    ]
+    alerts = warehouse.read(tables.ALERTS).select("subject", "observed")
+    assert rows_of(alerts) == [("rfm", 1.0), ("top_items", 1.0), ("traffic", 1.0)]
+
+
+def test_a_sync_adds_only_new_files_and_a_daily_load_opens_only_its_day(warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text("1,2,3,pv,1704067200\n1,2,3,pv,0\n")
+    intake.sync_uploads(warehouse, str(tmp_path))
+    loaded = stored_files(warehouse.folder(tables.UPLOADED_EVENTS.name))
+    (tmp_path / "b.csv").write_text("1,2,3,pv,1704153600\n")
+    for _ in range(2):
+        intake.sync_uploads(warehouse, str(tmp_path))
+    uploads = warehouse.read(tables.UPLOADED_EVENTS)
+    expected = [("a.csv", None), ("a.csv", day("01-01")), ("b.csv", day("01-02"))]
+    assert_same_rows(uploads.select("file_name", "dt"), expected)
+    assert loaded < stored_files(warehouse.folder(tables.UPLOADED_EVENTS.name))
+
+    spoil(warehouse, tables.UPLOADED_EVENTS, "01-01")
+    loading.load_detail_day(warehouse, uploads, day("01-02"))
+    assert warehouse.read(tables.DETAIL).count() == 1
+
+
 def test_only_matured_provisional_rows_are_restated(spark):
     warehouse = backfilled(spark, STORY, last="01-09")
     warehouse.overwrite(tables.SUMMARY, refresh.provisional_rows(warehouse))
@@ -246,6 +354,17 @@ def test_buyer_state_is_the_same_across_full_versions_and_empty_batches(spark, w
     assert rows_of(rows_per_version) == [(0, 1), (1, 2), (3, 3)]
 
 
+def test_part_of_a_day_and_then_all_of_it_counts_each_purchase_once(spark, warehouse):
+    times = ("2024-03-11 09:00", "2024-03-11 15:00", "2024-03-12 09:00")
+    buys = [record(number, event(1, 1, "buy", time)) for number, time in enumerate(times)]
+    assert BuyerState(warehouse).upsert_feed(frame(spark, buys[:1], FEED_SCHEMA)) == 1
+    with crash_at(Journal, "record"):
+        BuyerState(warehouse).upsert_feed(frame(spark, buys[2:], FEED_SCHEMA))
+    for news in (2, 0):
+        assert BuyerState(warehouse).upsert_feed(frame(spark, buys * 2, FEED_SCHEMA)) == news
+    assert BuyerState(warehouse).read().first().f_value == 3
+
+
 def test_segmentation_defaults_to_the_latest_day(warehouse, raw):
     refresh.segment_buyers(warehouse, report_events(raw))
     assert warehouse.days(tables.RFM) == warehouse.days(tables.SEGMENT_COUNTS) == [day("02-01")]
