@@ -101,7 +101,7 @@ def _usual_range(totals: np.ndarray) -> tuple[float, float]:
 
 
 def _daily_totals(past: DataFrame) -> np.ndarray:
-    """The purchases of every day back to the first, newest first. The calendar bounds its length."""
+    """The purchases of every day back to the first, newest first; the calendar bounds them."""
     by_age = dict(past.groupBy("age").sum("buys").collect())
     return np.array([by_age.get(age, 0) for age in range(max(by_age, default=0) + 1)], float)
 

@@ -6,8 +6,8 @@ from how things stood two weeks before the cutoff and what was bought since.
 
 Buyers are never paired with the whole catalogue, yet the lists are exact. Among items that a buyer
 has not touched, only the item's own part of the score differs within a category. So the best of
-them stand at the top of the *shelves*, the items of the whole shop or of one category in the order of
-that part. It is enough to read the shop's shelf, and that of each category which the buyer has
+them stand at the top of the *shelves*, the items of the whole shop or of one category in the order
+of that part. It is enough to read the shop's shelf, and that of each category which the buyer has
 touched, until it has given `n` untouched items.
 """
 

@@ -153,7 +153,7 @@ def _longer_itemsets(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
         groups = held.groupBy("user_id", "prefix").agg(
             F.sort_array(F.collect_list("item")).alias("lasts")
         )
-        # A long basket is dealt out in strips before each of its items gets its own list of the rest.
+        # A long basket is dealt out in strips before each item gets its own list of the rest.
         firsts = F.sequence(F.lit(1), F.size("lasts"), F.lit(_ITEMS_PER_STRIP))
         strips = (
             groups.where(F.size("lasts") > 1)

@@ -43,7 +43,8 @@ def active_users(sketches: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> Da
 def _with_filter_bits(visits: DataFrame, words: int) -> DataFrame:
     one, hashed = F.lit(1).cast("long"), F.xxhash64(F.lit("bits"), "user_id")
     places = (F.pmod(F.shiftright(hashed, 6 * n), 64).cast("int") for n in range(_BITS_PER_USER))
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    single_bits = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
     word_no = F.pmod(F.xxhash64(F.lit("word"), "user_id"), words).cast("int")
     return visits.select("dt", word_no.alias("word_no"), bits.alias("bits"))
 

@@ -81,7 +81,8 @@ def test_rankings_scan_once_although_they_use_their_counts_twice(spark, data_dir
 
 
 def test_the_cube_does_not_go_back_to_the_log_for_each_face(spark, data_dir):
-    assert not any("behavior_log" in f for f in dashboards.cube_report(spark, data_dir).inputFiles())
+    files = dashboards.cube_report(spark, data_dir).inputFiles()
+    assert not any("behavior_log" in name for name in files)
 
 
 def test_a_robots_hour_is_spread_over_many_tasks_and_loses_no_step(spark):

@@ -112,7 +112,8 @@ def test_small_cohorts_are_measured_against_a_huge_day(spark):
     visits = rush.union(cohorts).toDF("dt", "user_id")
     curves = sketches.retention_curves(sketches.user_probes(visits), sketches.user_filters(visits))
     into_rush = curves.where(F.date_add("dt", F.col("day_offset")) == F.lit(day("01-31")))
-    assert [row.retention_rate for row in into_rush.collect()] == pytest.approx([0.5] * 30, abs=0.011)
+    rates = [row.retention_rate for row in into_rush.collect()]
+    assert rates == pytest.approx([0.5] * 30, abs=0.011)
 
 
 @pytest.mark.parametrize(

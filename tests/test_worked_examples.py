@@ -23,8 +23,8 @@ def test_the_data_dictionary(spark, story):
         **{"detail": 20, "rfm": 21, "item_rank": 9, "segment_counts": 15, "top_items": 4},
     }
     assert all(row.comment and row.is_partition == (row.column_name == "dt") for row in columns)
-    of_counts = {row.column_name: row.dtype for row in columns if row.table_name == "segment_counts"}
-    assert of_counts == {"dt": "date", "segment_label": "string", "user_cnt": "bigint"}
+    types = {row.column_name: row.dtype for row in columns if row.table_name == "segment_counts"}
+    assert types == {"dt": "date", "segment_label": "string", "user_cnt": "bigint"}
 
 
 def test_movers_compare_with_the_calendar_day_before(spark, tmp_path):
@@ -58,7 +58,8 @@ def test_a_purchase_counts_for_the_segment_held_before_its_day(spark, story):
 def test_top_categories(spark, story):
     ranked = [("all", 1, 7, 3, 1), ("all", 2, 1, 1, 2), ("2024-01-08", 1, 1, 1, 1)]
     ranked += [("2024-01-01", 1, 6, 2, 1), ("2024-01-01", 2, 1, 1, 2)]
-    expected = [(period, by, *rest) for period, *rest in ranked for by in ("buy_cnt", "buy_user_cnt")]
+    measures = ("buy_cnt", "buy_user_cnt")
+    expected = [(period, measure, *rest) for period, *rest in ranked for measure in measures]
     assert_same_rows(best_sellers.top_categories(spark, story), expected)
 
 
@@ -74,10 +75,9 @@ def test_new_user_cohorts(spark, story):
 
 
 def test_a_month_counts_each_user_once(spark, story):
-    assert_same_rows(
-        dashboards.monthly_summary(spark, story),
-        [("2024-01", 8, 4, 3, 2, 2, 2 / 3, 3, 2, 2 / 3), ("2024-02", 1, 1, 1, 0, 0, 0.0, 0, 0, 0.0)],
-    )
+    january = ("2024-01", 8, 4, 3, 2, 2, 2 / 3, 3, 2, 2 / 3)
+    february = ("2024-02", 1, 1, 1, 0, 0, 0.0, 0, 0, 0.0)
+    assert_same_rows(dashboards.monthly_summary(spark, story), [january, february])
 
 
 def test_only_user_days_above_the_top_thousandth_are_screened(spark, tmp_path):
