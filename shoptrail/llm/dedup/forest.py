@@ -28,8 +28,8 @@ class Forest:
     leaf_size: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.root_depth, self.leaf_size) < 1 or self.max_depth < self.root_depth:
-            raise ValueError(f"Sizes must be positive and root_depth at most max_depth: {self}")
+        if min(self.trees, self.leaf_size) < 1 or not 0 < self.root_depth < self.max_depth:
+            raise ValueError(f"Sizes must be positive and root_depth below max_depth: {self}")
 
     @property
     def labels(self) -> int:
@@ -59,42 +59,48 @@ class Forest:
     def neighbours(self, entries: DataFrame) -> DataFrame:
         """(doc_id, size, other, other_size, depth, central): longest-common-prefix neighbours.
 
-        In a leaf these are the documents before and after one in the sorted order. In the deepest
-        crowded node above it all are equally close, and its most `central` document stands for
-        them. `depth` is the length of the common prefix. A tree gives a document up to three rows.
+        In a leaf these are the documents before and after one in the sorted order, and `depth` is
+        the length of their common prefix. In a crowded region it also meets the most `central`
+        document, the one that stays deepest in the crowds of all trees, as an original does among
+        its copies. So a tree gives a document up to three rows.
         """
-        paths = self._crowded_paths(entries)
-        deepest = written(
-            paths.groupBy("doc_id", "size", "tree").agg(
-                F.max("depth").alias("depth"), F.max_by("node", "depth").alias("node")
-            )
-        )
-        centres = deepest.join(splittable(_centres(paths)), "node")
+        placed = written(self._descended(entries))
         columns = ("doc_id", "size", "other", "other_size", "depth")
         return (
-            self._adjacent(entries, deepest)
+            self._adjacent(placed)
             .select(*columns, F.lit(False).alias("central"))
-            .unionByName(centres.select(*columns, F.lit(True).alias("central")))
+            .unionByName(_with_centre(placed).select(*columns, F.lit(True).alias("central")))
             .where(F.col("doc_id") != F.col("other"))
         )
 
-    def _crowded_paths(self, entries: DataFrame) -> DataFrame:
-        """(doc_id, size, tree, depth, node) for every crowded node that holds a document."""
-        depths = F.sequence(F.lit(self.root_depth), F.lit(self.max_depth))
-        paths = (
-            entries.where(F.col("crowd") > self.leaf_size)
-            .withColumn("depth", F.explode(depths))
-            .select("doc_id", "size", "tree", "depth", _node(F.col("depth")).alias("node"))
+    def _descended(self, entries: DataFrame) -> DataFrame:
+        """The entries with the `depth` of their deepest crowded node, or null if there is none."""
+        in_crowd = F.col("crowd") > self.leaf_size
+        placed = entries.withColumn("depth", F.when(in_crowd, self.root_depth))
+        levels = {f"level{n}": n for n in range(self.root_depth + 1, self.max_depth + 1)}
+        crowded = broadcast_if_small(
+            written(
+                entries.where(in_crowd)
+                .withColumns({level: _node(F.lit(depth)) for level, depth in levels.items()})
+                .rollup(*levels)
+                .count()
+                .where(F.col("count") > self.leaf_size)
+                .select(F.coalesce(*reversed(levels)).alias("node"), F.lit(True).alias("crowded"))
+            )
         )
-        crowded = paths.groupBy("node").count().where(F.col("count") > self.leaf_size)
-        return paths.join(broadcast_if_small(written(crowded.select("node"))), "node", "semi")
+        for depth in levels.values():
+            placed = (
+                placed.withColumn("node", _node(F.lit(depth)))
+                .join(crowded, "node", "left")
+                .withColumn("depth", F.when(F.col("crowded"), depth).otherwise(F.col("depth")))
+                .drop("node", "crowded")
+            )
+        return placed
 
-    def _adjacent(self, entries: DataFrame, deepest: DataFrame) -> DataFrame:
+    def _adjacent(self, placed: DataFrame) -> DataFrame:
         leaf_depth = F.coalesce(F.col("depth") + 1, F.lit(self.root_depth))
-        in_leaves = (
-            entries.join(deepest.drop("node"), ["doc_id", "size", "tree"], "left")
-            .where(leaf_depth <= self.max_depth)
-            .select("doc_id", "size", "key", _node(leaf_depth).alias("leaf"))
+        in_leaves = placed.where(leaf_depth <= self.max_depth).select(
+            "doc_id", "size", "key", _node(leaf_depth).alias("leaf")
         )
         order = Window.partitionBy("leaf").orderBy("key", "doc_id")
         entry = F.struct("doc_id", "size", "key")
@@ -116,15 +122,17 @@ class Forest:
         )
 
 
-def _centres(paths: DataFrame) -> DataFrame:
-    """(node, other, other_size): of each crowded node, the document that is in most such nodes."""
-    centrality = paths.groupBy("doc_id").agg(F.count("*").alias("nodes"))
-    best = F.min(F.struct((-F.col("nodes")).alias("rank"), "size", "doc_id"))
-    return (
-        paths.join(splittable(centrality), "doc_id")
-        .groupBy("node")
+def _with_centre(placed: DataFrame) -> DataFrame:
+    """The entries of crowded regions, with the region's most central document as `other`."""
+    crowds = placed.where(F.col("depth").isNotNull())
+    centrality = crowds.groupBy("doc_id").agg(F.sum("depth").alias("centrality"))
+    best = F.min(F.struct((-F.col("centrality")).alias("rank"), "size", "doc_id"))
+    centres = (
+        crowds.join(splittable(centrality), "doc_id")
+        .groupBy("region")
         .agg(best["doc_id"].alias("other"), best["size"].alias("other_size"))
     )
+    return crowds.join(splittable(centres), "region")
 
 
 def _prefix(key: str, depth: Column | int) -> Column:
