@@ -1,6 +1,6 @@
 """Cross-polytope hashing with multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-Three rounds of random signs and a Hadamard transform act like a random rotation. The hash of a
+Three layers of random signs and a Hadamard transform act like a random rotation. The hash of a
 direction is the signed axis that it is then closest to. A bucket joins the axes of several such
 rotations, of which the last may use only a part of the axes.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_ROUNDS = 3
+_LAYERS = 3
 
 
 def hadamard(vectors: np.ndarray) -> np.ndarray:
@@ -29,7 +29,7 @@ class CrossPolytopes:
         self._size = 1 << (len(centre) - 1).bit_length()
         whole, rest = divmod(bits, self._size.bit_length())
         self._axes = [self._size] * whole + ([1 << (rest - 1)] if rest else [])
-        shape = (len(self._axes), _ROUNDS, tables, self._size)
+        shape = (len(self._axes), _LAYERS, tables, self._size)
         self._signs = np.random.default_rng(seed).choice([-1.0, 1.0], shape)
 
     def buckets(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
