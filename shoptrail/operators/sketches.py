@@ -52,8 +52,8 @@ def _with_filter_bits(visits: DataFrame, words: int) -> DataFrame:
 def user_filters(events: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
     """(dt, word_no, bits): each day's users as a blocked Bloom filter, without its empty words.
 
-    By default a day takes at most 128 MiB. It admits one stranger in 10,000 with three million
-    users, and stays useful up to about a hundred million.
+    By default a day takes at most 128 MiB. With three million users it admits under one stranger in
+    100,000, and it stays useful up to about a hundred million.
     """
     by_word = _with_filter_bits(events, words).groupBy("dt", "word_no")
     return by_word.agg(F.bit_or("bits").alias("bits"))
