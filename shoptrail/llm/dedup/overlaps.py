@@ -10,11 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import slices
+from shoptrail.llm.batches import owners_of, slices
 from shoptrail.llm.dedup.shingles import exact_shingles, hashed_shingles
-from shoptrail.operators.joins import broadcast_if_small, splittable
+from shoptrail.operators.joins import broadcast_if_small, splittable, spread
 from shoptrail.sources.scratch import written
 
+# A set's parity has one bit for each class of shingles: whether it holds an odd number of them.
+_PARITY_WORDS = 16
+# The documents that try one shingle are dealt out to tasks in lanes of about this many.
+_LANE_SIZE = 256
+
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
     """The `pairs` (doc_id, other) whose shingles, compared word for word, are similar enough."""
@@ -31,9 +36,12 @@ def possible_bridges(members: DataFrame, width: int, min_percent: int) -> DataFr
     `members` has doc_id, component and text. With shingles ordered from rare to common, two sets
     share at most what follows their first common shingle. That rules out documents which only
     share a passage, without pairing them. Nor are the documents of the component that leads a
-    shingle paired with each other, so a large group of copies costs no more than its size.
+    shingle paired with each other, so a large group of copies costs no more than its size. Of the
+    pairs that are left, those whose parities differ in too many bits are never produced.
     """
-    openers = _openers(members, width, min_percent)
+    schema = "doc_id long, component long, size long, shingles array<long>, parity array<long>"
+    sets = written(members.mapInArrow(partial(_shingle_lists, width=width), schema))
+    openers = _openers(sets, min_percent)
     can_be_smaller = F.col("reach") >= F.col("size")
     leaders = (
         openers.where(can_be_smaller)
@@ -50,25 +58,22 @@ def possible_bridges(members: DataFrame, width: int, min_percent: int) -> DataFr
         openers.join(splittable(leaders), "shingle")
         .where((F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach")))
         .select(*openers.columns, (F.col("component") == F.col("leader")).alias("leads"))
+        .join(sets.select("doc_id", "size", "parity").distinct(), ["doc_id", "size"])
     )
     smaller, leads = viable.where(can_be_smaller), F.col("leads")
     return (
-        _within_reach(viable.where(~leads), smaller)
-        .unionByName(_within_reach(viable.where(leads), smaller.where(~leads)))
+        _within_reach(viable.where(~leads), smaller, min_percent)
+        .unionByName(_within_reach(viable.where(leads), smaller.where(~leads), min_percent))
         .distinct()
     )
 
 
-def _openers(members: DataFrame, width: int, min_percent: int) -> DataFrame:
+def _openers(sets: DataFrame, min_percent: int) -> DataFrame:
     """The shingles that can be a document's first in common with a partner from outside.
 
     `reach` is the largest size that such a partner can have.
     """
-    schema = "doc_id long, component long, shingles array<long>"
-    sets = members.mapInArrow(partial(_shingle_lists, width=width), schema)
-    held = sets.withColumn("size", F.size("shingles").cast("long")).select(
-        "doc_id", "component", "size", F.explode("shingles").alias("shingle")
-    )
+    held = sets.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
     in_several = F.min("component") < F.max("component")
     crossing = written(
         held.groupBy("shingle")
@@ -87,13 +92,23 @@ def _openers(members: DataFrame, width: int, min_percent: int) -> DataFrame:
     )
 
 
-def _within_reach(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+def _within_reach(larger: DataFrame, smaller: DataFrame, min_percent: int) -> DataFrame:
+    lanes = larger.groupBy("shingle").agg(F.ceil(F.count("*") / _LANE_SIZE).alias("lanes"))
+    larger, smaller = (side.join(splittable(lanes), "shingle") for side in (larger, smaller))
+    larger = larger.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.col("lanes")))
+    smaller = smaller.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+
+    # Each differing bit takes at least one shingle that only one of the two sets holds.
+    differing = (F.expr(f"a.parity[{n}] ^ b.parity[{n}]") for n in range(_PARITY_WORDS))
+    unshared = sum(map(F.bit_count, differing))
     return (
-        larger.alias("a")
-        .join(smaller.alias("b"), "shingle")
+        spread(larger, "shingle", "lane")
+        .alias("a")
+        .join(smaller.alias("b"), ["shingle", "lane"])
         .where(F.col("a.component") != F.col("b.component"))
         .where(F.col("a.size").between(F.col("b.size"), F.col("b.reach")))
         .where(F.col("b.size") <= F.col("a.reach"))
+        .where((100 + min_percent) * unshared <= (100 - min_percent) * F.expr("a.size + b.size"))
         .select(F.col("a.doc_id").alias("doc_id"), F.col("b.doc_id").alias("other"))
     )
 
@@ -101,8 +116,19 @@ def _within_reach(larger: DataFrame, smaller: DataFrame) -> DataFrame:
 def _shingle_lists(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = hashed_shingles(batch["text"], width)
-        lists = pa.ListArray.from_arrays(sets.bounds, sets.hashes.view(np.int64))
-        yield batch.select(["doc_id", "component"]).append_column("shingles", lists)
+        hashes = sets.hashes.view(np.int64)
+        parities = np.zeros((len(batch), _PARITY_WORDS), np.int64)
+        words = owners_of(sets.bounds) * _PARITY_WORDS + (hashes >> 6) % _PARITY_WORDS
+        np.bitwise_xor.at(parities.reshape(-1), words, 1 << (hashes & 63))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "component": batch["component"],
+                "size": np.diff(sets.bounds),
+                "shingles": pa.ListArray.from_arrays(sets.bounds, hashes),
+                "parity": list(parities),
+            }
+        )
 
 
 def _similar_pairs(

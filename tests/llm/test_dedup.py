@@ -98,6 +98,17 @@ def test_a_shared_passage_or_a_settled_crowd_makes_no_pairs(spark):
     }
 
 
+def test_a_crowd_of_near_misses_makes_few_pairs_and_loses_no_link(spark):
+    random = Random(6)
+    original = prose(random, 200)
+    texts = [reworded(random, original, 5) for _ in range(600)]
+    rows = [(number, number, text) for number, text in enumerate(texts)]
+    pairs = possible_bridges(frame(spark, rows, "doc_id long, component long, text string"), 5, 75)
+    found, sets = set(map(frozenset, pairs.collect())), list(map(shingles, texts))
+    links = {frozenset((a, b)) for a, b in combinations(range(600), 2) if linked(sets[a], sets[b])}
+    assert links and links <= found and len(found) < 0.05 * 600 * 599 / 2
+
+
 def test_a_crowded_region_is_cut_deeper_and_a_sparse_one_is_not(spark):
     keys = ["aaaa", "aaab", "aabb", "abaa", "abab", "caaa", "cbbb", "dddd"]
     rows = [(number, 9, key.encode("utf-16-be")) for number, key in enumerate(keys)]
