@@ -6,7 +6,7 @@ known by a hash of its length and its first and last eight bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -93,34 +93,44 @@ def term_counts(texts: pa.Array) -> Postings:
 
 
 class InvertedIndex:
-    """The posting lists of one shard. Terms that only one of its documents holds are left out."""
+    """The posting lists of one shard, from its postings in parts that follow each other."""
 
-    def __init__(self, postings: Postings, documents: int) -> None:
-        keys = postings.terms << _NUMBER_BITS
+    def __init__(self, parts: Iterable[Postings], documents: int) -> None:
+        docs, keys, self._own_weights = map(np.concatenate, zip(*parts))
+        keys <<= _NUMBER_BITS
         keys |= np.arange(len(keys), dtype=np.int32)
         keys.sort()
         by_term = keys.astype(np.int32) & ((1 << _NUMBER_BITS) - 1)
         keys >>= _NUMBER_BITS
-        sizes = np.diff(run_starts(keys), append=len(keys))
-        by_term, sizes = by_term[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-        self._docs, self._weights = postings.docs[by_term], postings.values[by_term]
-        self._list_starts, self._list_sizes = bounds_of(sizes), sizes
-
-        lists = np.full(len(postings.docs), -1, np.int32)
-        lists[by_term] = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        shared = lists >= 0
-        self._own_lists, self._own_weights = lists[shared], postings.values[shared]
-        self._own_bounds = np.searchsorted(postings.docs[shared], np.arange(documents + 1))
-
-    def neighbours(self, seed: int, unused: np.ndarray, query_terms: int) -> np.ndarray:
-        """The `unused` documents that hold any of the seed's weightiest terms, best score first."""
+        self._list_bounds = np.append(run_starts(keys), len(keys))
+        del keys
+        self._docs, self._weights = docs[by_term], self._own_weights[by_term]
+
+        sizes = np.diff(self._list_bounds)
+        shared_lists = np.where(sizes > 1, np.arange(len(sizes), dtype=np.int32), -1)
+        self._own_lists = np.empty_like(by_term)
+        self._own_lists[by_term] = np.repeat(shared_lists, sizes)
+        self._own_bounds = docs.searchsorted(np.arange(documents + 1, dtype=np.int32))
+
+    def neighbours(self, seed: int, unused: np.ndarray, query_terms: int) -> Iterator[int]:
+        """The `unused` documents that hold any term of the query, the best score first.
+
+        The query is the seed's weightiest terms among those that another document here holds too.
+        """
         own = slice(self._own_bounds[seed], self._own_bounds[seed + 1])
-        weightiest = np.argsort(-self._own_weights[own], kind="stable")[:query_terms]
-        lists = self._own_lists[own][weightiest]
-        entries = ranges(self._list_starts[lists], self._list_sizes[lists])
-        entries = entries[unused[self._docs[entries]]]
-        docs, numbers = np.unique(self._docs[entries], return_inverse=True)
-        return docs[np.argsort(-np.bincount(numbers, self._weights[entries]), kind="stable")]
+        shared = self._own_lists[own] >= 0
+        weightiest = np.argsort(-self._own_weights[own][shared], kind="stable")[:query_terms]
+        lists = self._own_lists[own][shared][weightiest]
+        firsts = self._list_bounds[lists]
+        entries = ranges(firsts, self._list_bounds[lists + 1] - firsts)
+        scores = np.bincount(self._docs[entries], self._weights[entries], len(unused))
+        found = np.flatnonzero(unused & (scores > 0))
+        # A window takes only the first few, so the rest are never sorted.
+        scores = scores[found]
+        for _ in found:
+            best = scores.argmax()
+            scores[best] = 0
+            yield int(found[best])
 
 
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -139,9 +139,9 @@ def _packed(
     keys, ids, parts = _read_shard(batches, statistics, Encoder(definition), packing.end_id)
     if not ids:
         return
-    postings = Postings(*map(np.concatenate, zip(*parts)))
-    parts.clear()
-    index = InvertedIndex(postings, len(ids))
+    # Hand back what tokenizing took, and each part once it is indexed.
+    pa.default_memory_pool().release_unused()
+    index = InvertedIndex((parts.pop(0) for _ in range(len(parts))), len(ids))
     doc_ids = pa.array([key["doc_id"] for key in keys], pa.int64())
     tokens = np.array([len(own) // ID_BYTES for own in ids])
     neighbours = partial(index.neighbours, query_terms=packing.query_terms)
@@ -182,7 +182,7 @@ def _read_shard(
 
 
 def _fill_windows(
-    tokens: list[int], neighbours: Callable[[int, np.ndarray], np.ndarray], window: int
+    tokens: list[int], neighbours: Callable[[int, np.ndarray], Iterator[int]], window: int
 ) -> Iterator[tuple[int, int, int, int]]:
     """Pieces as (document, start, length, position in the shard's stream of tokens)."""
     unused = np.ones(len(tokens), bool)
@@ -190,7 +190,7 @@ def _fill_windows(
     position, seed, waiting = 0, None, iter(())
     for _ in tokens:
         if seed is not None:
-            seed, waiting = None, iter(neighbours(seed, unused))
+            seed, waiting = None, neighbours(seed, unused)
         doc = next(waiting, None)
         if doc is None:
             seed = doc = next(fresh_seeds)

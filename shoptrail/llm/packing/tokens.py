@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Sequence
-from itertools import batched, pairwise
+from collections.abc import Iterable
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,9 @@ ID_BYTES = 4
 
 _CLOSING_MARKS = string.punctuation.replace("'", "")
 _PROBES = ["One  Word, another\tWORD?!\nIt's 12,5% (naïve)... Größe; <|endoftext|> x", " a ", ""]
-_WORDS_PER_CALL = 256
+# The Latin, Greek, Cyrillic and Armenian letters, none of which combines with its neighbour.
+_LETTERS = [char for char in map(chr, range(0x590)) if char.isalpha()]
+_PIECES_AT_ONCE = 512
 
 
 class Encoder:
@@ -31,11 +34,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        for token, number in vocabulary.items():
-            self._ends_word[number] = bool(suffix) and token.endswith(suffix)
+        self._spelling = self._plain_letters()
         whole = [self._ids(probe).tobytes() for probe in _PROBES]
         self._by_word = self._from_words([pa.array(_PROBES)]) == whole
 
@@ -50,37 +49,47 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, "<u4")
 
+    def _plain_letters(self) -> dict[int, str]:
+        """The letters that the normalizer leaves alone, each as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+        unchanged = (char for char in _LETTERS if normalizer.normalize_str(char) == char)
+        parts = {ord(char): splitter.pre_tokenize_str(char) for char in unchanged}
+        return {code: found[0][0] for code, found in parts.items() if len(found) == 1}
+
     def _from_words(self, chunks: Iterable[pa.Array]) -> list[bytes]:
         split = [split_words(texts) for texts in chunks]
-        vocabularies = [_halves(words.vocabulary) for words in split]
-        halves = pa.chunked_array(vocabularies, pa.large_string()).combine_chunks()
-        pieces = halves.dictionary_encode()
+        if not split:
+            return []
+        distinct = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
+        pieces = _halves(distinct.dictionary).dictionary_encode()
         by_half = self._from_pieces(pieces.dictionary).take(pieces.indices)
-        by_word = _joined(by_half, np.arange(0, len(halves) + 1, 2))
+        by_word = _joined(by_half, np.arange(0, len(pieces) + 1, 2))
 
         encoded, first = [], 0
         for words in split:
-            encoded += _joined(by_word.take(words.codes + first), words.bounds).to_pylist()
+            own = by_word.take(distinct.indices.slice(first, len(words.vocabulary)))
+            encoded += _joined(own.take(words.codes), words.bounds).to_pylist()
             first += len(words.vocabulary)
         return encoded
 
     def _from_pieces(self, pieces: pa.Array) -> pa.Array:
-        plain = pc.utf8_is_alpha(pieces).to_numpy(zero_copy_only=False)
-        ids = pieces.to_numpy(zero_copy_only=False)
-        for place in np.flatnonzero(~plain):
-            ids[place] = self._ids(ids[place]).tobytes()
-        for places in map(list, batched(np.flatnonzero(plain).tolist(), _WORDS_PER_CALL)):
-            ids[places] = self._from_letter_runs(ids[places])
-        return pa.array(ids, pa.large_binary())
-
-    def _from_letter_runs(self, runs: Sequence[str]) -> list[bytes]:
-        """Many runs of letters in one call, parted again at the tokens that end a word."""
-        ids = self._ids(" ".join(runs))
-        ends = ID_BYTES * (np.flatnonzero(self._ends_word[ids]) + 1)
-        if len(ends) != len(runs):
-            return [self._ids(run).tobytes() for run in runs]
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        letters = "".join(map(chr, self._spelling))
+        plain = pc.equal(pc.utf8_ltrim(pieces, letters), "")
+        runs, others = pieces.filter(plain), pieces.filter(pc.invert(plain))
+        parts = [pa.array((self._ids(piece.as_py()).tobytes() for piece in others), pa.binary())]
+        for first in range(0, len(runs), _PIECES_AT_ONCE):
+            parts.append(self._from_letter_runs(runs.slice(first, _PIECES_AT_ONCE)))
+        origins = np.argsort(plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays(parts).take(np.argsort(origins, kind="stable"))
+
+    def _from_letter_runs(self, runs: pa.Array) -> pa.Array:
+        """Runs of plain letters need no normalizing or splitting, and go straight to the model."""
+        spelled = " ".join(runs.to_numpy(zero_copy_only=False)).translate(self._spelling)
+        tokens = list(map(self._tokenizer.model.tokenize, spelled.split(" ")))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), "<u4")
+        return _cut(ids, ID_BYTES * bounds_of(list(map(len, tokens))), pa.binary())
 
 
 def _halves(words: pa.Array) -> pa.Array:
@@ -94,16 +103,16 @@ def _halves(words: pa.Array) -> pa.Array:
     whole = pc.binary_length(words).to_numpy()
     first = pc.binary_length(pc.if_else(plain, letters, words)).to_numpy()
     bounds = bounds_of(np.column_stack([first, whole - first]).ravel())
-    return _recut(pc.if_else(plain, pc.ascii_lower(words), words), bounds, pa.large_string())
+    return _cut(pc.if_else(plain, pc.ascii_lower(words), words).buffers()[2], bounds, pa.string())
 
 
 def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
-    """The binary values between each two of the `bounds` as one."""
-    offsets = bounds_of(pc.binary_length(values).to_numpy())
-    return _recut(values, offsets[bounds], pa.large_binary())
+    """The values of a newly built binary array between each two of the `bounds` as one."""
+    _, offsets, data = values.buffers()
+    return _cut(data, np.frombuffer(offsets, np.int32)[bounds], pa.binary())
 
 
-def _recut(values: pa.Array, offsets: np.ndarray, dtype: pa.DataType) -> pa.Array:
-    """The bytes of a newly built array, cut at other offsets without being copied."""
-    buffers = [None, pa.py_buffer(offsets), values.buffers()[2] or pa.py_buffer(b"")]
+def _cut(data: pa.Buffer | np.ndarray, offsets: np.ndarray, dtype: pa.DataType) -> pa.Array:
+    """Bytes as an array of the values between the offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(dtype, len(offsets) - 1, buffers)

@@ -111,11 +111,11 @@ def test_neighbours_are_ranked_by_bm25(spark):
         return rarity * 2.2 * bag[term] / (bag[term] + damping)
 
     statistics = corpus_statistics(texts_of(documents(spark, list(enumerate(texts)))))
-    index = InvertedIndex(statistics.weighted(pa.array(texts)), len(texts))
+    index = InvertedIndex([statistics.weighted(pa.array(texts))], len(texts))
     unused = np.arange(50) % 5 > 0
     scores = {n: sum(weight(term, bags[n]) for term in bags[0]) for n in np.flatnonzero(unused)}
     expected = sorted(filter(scores.get, scores), key=lambda n: -scores[n])
-    assert index.neighbours(0, unused, query_terms=60).tolist() == expected
+    assert list(index.neighbours(0, unused, query_terms=60)) == expected
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, path):
