@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -75,13 +75,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     statistics = corpus_statistics(texts)
     load = statistics.size + _ROW_BYTES * statistics.documents
     shards = max(math.ceil(load / packing.shard_bytes), 1)
+    spark = docs.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(configured, spark.sparkContext.defaultParallelism)
     route = partial(_routed, statistics=statistics, shards=shards, packing=packing)
     pack = partial(_packed, statistics=statistics, definition=definition, packing=packing)
     return (
         texts.withColumn("luck", F.xxhash64("doc_id", "text"))
         .mapInArrow(route, "doc_id long, text string, shard int")
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionById(min(shards, tasks), "shard")
+        .sortWithinPartitions("shard", "doc_id", "text")
         .mapInArrow(pack, _PIECE_SCHEMA)
     )
 
@@ -136,13 +139,22 @@ def _packed(
     definition: str,
     packing: Packing,
 ) -> Iterator[pa.RecordBatch]:
-    keys, ids, parts = _read_shard(batches, statistics, Encoder(definition), packing.end_id)
-    if not ids:
-        return
+    encoder = Encoder(definition)
+    runs = (
+        batch.slice(first, end - first)
+        for batch in batches
+        for first, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)])
+    )
+    for shard, own in groupby(runs, key=lambda run: run["shard"][0].as_py()):
+        yield from _pieces(shard, *_read_shard(own, statistics, encoder, packing.end_id), packing)
+
+
+def _pieces(
+    shard: int, doc_ids: pa.Array, ids: list[bytes], parts: list[Postings], packing: Packing
+) -> Iterator[pa.RecordBatch]:
     # Hand back what tokenizing took, and each part once it is indexed.
     pa.default_memory_pool().release_unused()
     index = InvertedIndex((parts.pop(0) for _ in range(len(parts))), len(ids))
-    doc_ids = pa.array([key["doc_id"] for key in keys], pa.int64())
     tokens = np.array([len(own) // ID_BYTES for own in ids])
     neighbours = partial(index.neighbours, query_terms=packing.query_terms)
 
@@ -154,7 +166,7 @@ def _packed(
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": tokens[docs],
-                "sequence_id": (keys[0]["shard"] << 32) + positions // packing.window,
+                "sequence_id": (shard << 32) + positions // packing.window,
                 "offset": positions % packing.window,
                 "ids": [ids[doc][ID_BYTES * at : ID_BYTES * (at + n)] for doc, at, n, _ in some],
             }
@@ -163,22 +175,22 @@ def _packed(
 
 def _read_shard(
     batches: Iterator[pa.RecordBatch], statistics: CorpusStatistics, encoder: Encoder, end_id: int
-) -> tuple[list[dict], list[bytes], list[Postings]]:
-    """The doc_id and shard, the token ids and the weighted terms of the documents of a task."""
-    keys, parts = [], []
+) -> tuple[pa.Array, list[bytes], list[Postings]]:
+    """The doc_id, the token ids and the weighted terms of the documents of a shard."""
+    doc_ids, parts = [], []
 
     def texts() -> Iterator[pa.Array]:
         for batch in slices(batches):
             for some in slices([batch], TERM_SLICE_BYTES):
                 docs, terms, weights = statistics.weighted(some["text"])
-                parts.append(Postings(docs + len(keys), terms, weights))
-                keys.extend(some.select(["doc_id", "shard"]).to_pylist())
+                parts.append(Postings(docs + len(doc_ids), terms, weights))
+                doc_ids.extend(some["doc_id"].to_pylist())
             yield batch["text"]
 
     ids = encoder.encode(texts())
     for number, own in enumerate(ids):
         ids[number] = own + end_id.to_bytes(ID_BYTES, "little")
-    return keys, ids, parts
+    return pa.array(doc_ids, pa.int64()), ids, parts
 
 
 def _fill_windows(
