@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy
-from shoptrail.functions.dates import between_days
+from shoptrail.functions.dates import between_days, slot_start
 from shoptrail.functions.segments import DEFAULT_RULE, NON_BUYER, SegmentRule
 from shoptrail.operators.activity import user_timeline
 from shoptrail.operators.spans import count_spans
@@ -90,12 +90,16 @@ def purchase_spells(purchases: DataFrame) -> DataFrame:
 
 
 def rfm_history(
-    purchases: DataFrame, days: DataFrame, rule: SegmentRule = DEFAULT_RULE
+    purchases: DataFrame,
+    days: DataFrame,
+    rule: SegmentRule = DEFAULT_RULE,
+    days_per_task: int | None = None,
 ) -> DataFrame:
     """R, F and segment of every buyer on each of `days` from their first purchase on.
 
     Spells are expanded over the numbered report days, not over the calendar, so a stray purchase
-    in 1970 costs a few rows and no row is made only to be dropped.
+    in 1970 costs a few rows and no row is made only to be dropped. With `days_per_task` they are
+    first gathered by blocks of so many days, so the result can be stored by day without a shuffle.
     """
     calendar = days.select(
         "dt",
@@ -105,6 +109,15 @@ def rfm_history(
     spells = purchase_spells(purchases.join(F.broadcast(calendar), "dt")).withColumn(
         "last_day_no", F.coalesce(F.lead("day_no").over(user_timeline()) - 1, F.col("day_cnt"))
     )
+    if days_per_task is not None:
+        first_block = slot_start(F.col("day_no"), days_per_task)
+        blocks = F.sequence(first_block, F.col("last_day_no"), F.lit(days_per_task))
+        spells = (
+            spells.withColumn("block", F.explode(blocks))
+            .withColumn("day_no", F.greatest("day_no", "block"))
+            .withColumn("last_day_no", F.least("last_day_no", F.col("block") + days_per_task - 1))
+            .hint("rebalance", "block")
+        )
     buyer_days = spells.select(
         "user_id",
         "f_value",

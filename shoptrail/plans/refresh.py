@@ -103,7 +103,8 @@ def store_summary_day(warehouse: Warehouse, day: date, provisional: bool) -> Non
 
 def store_rfm(warehouse: Warehouse, purchases: DataFrame, days: DataFrame) -> None:
     """Store the snapshot of all buyers for each of `days`."""
-    warehouse.overwrite(tables.RFM, rfm.rfm_history(purchases, days, warehouse.segment_rule))
+    history = rfm.rfm_history(purchases, days, warehouse.segment_rule, days_per_task=8)
+    warehouse.overwrite(tables.RFM, history, gathered=True)
 
 
 def store_rfm_day(warehouse: Warehouse, events: DataFrame, day: date) -> None:

@@ -86,14 +86,15 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows in new files, leaving all stored files as they are."""
-        self._insert(table, rows, overwrite=False)
+        self._insert(table, rows, overwrite=False, gathered=False)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
+    def overwrite(self, table: Table, rows: DataFrame, gathered: bool = False) -> None:
         """Replace the partitions that occur in `rows` and keep all others.
 
-        A table without partitions is replaced in full.
+        A table without partitions is replaced in full. Rows that are already `gathered`, with few
+        partitions in each task, are not shuffled again.
         """
-        self._insert(table, rows, overwrite=True)
+        self._insert(table, rows, overwrite=True, gathered=gathered)
 
     def overwrite_partition(self, table: Table, value: date | int | str, rows: DataFrame) -> None:
         """Replace one named partition with its share of `rows`. No rows clear the partition."""
@@ -206,14 +207,14 @@ class Warehouse:
             if table.partition_by:
                 self.spark.catalog.recoverPartitions(name)
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool, gathered: bool) -> None:
         # Inserts bind by position, and the catalog keeps partition columns last.
         arranged = self._adopt(table, rows).select(*table.data_columns, *table.partition_by)
         if table.small_partitions:
             # The work lies in creating tiny files, so it is shared out however few the rows.
             writers = self.spark.sparkContext.defaultParallelism
             arranged = arranged.repartition(writers, F.xxhash64(*table.partition_by))
-        elif table.partition_by:
+        elif table.partition_by and not gathered:
             # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
             arranged = arranged.hint("rebalance", *table.partition_by)
         arranged.write.insertInto(self.sql_name(table), overwrite=overwrite)
