@@ -56,9 +56,12 @@ def append_new_records(
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> dict[date, int]:
     """Add the feed's valid events to the detail table exactly once, however late they are.
 
-    Returns the rows added on each day that the feed mentions. No stored file is rewritten.
+    Returns the rows added on each day that the feed mentions. No stored file is rewritten. Stored
+    buyer snapshots stay as they are, but the next one takes the late purchases in.
     """
-    return append_new_records(warehouse, tables.DETAIL, clean_events(feed, tz=warehouse.tz))
+    events = clean_events(feed, tz=warehouse.tz)
+    snapshots.note_late_purchases(warehouse, events)
+    return append_new_records(warehouse, tables.DETAIL, events)
 
 
 def restate_days(warehouse: Warehouse, touched: Sequence[date]) -> list[date]:
@@ -119,11 +122,12 @@ def take_in_late_events(
     late = report_events(feed, warehouse.tz)
     touched = list_days(late)
     expiry.require_detail(warehouse, min(_days_needed(touched), default=date.max))
-    merge_feed(warehouse, feed)
-    changed = restate_days(warehouse, touched)
     if all_tables:
+        append_new_records(warehouse, tables.DETAIL, clean_events(feed, tz=warehouse.tz))
         restate_purchases(warehouse, late)
-    return changed
+    else:
+        merge_feed(warehouse, feed)
+    return restate_days(warehouse, touched)
 
 
 def _days_needed(touched: Sequence[date]) -> set[date]:

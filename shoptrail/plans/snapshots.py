@@ -13,28 +13,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy
-from shoptrail.functions.dates import add_days, on_days
+from shoptrail.functions.dates import add_days, between_days, on_days
 from shoptrail.operators import rfm
 from shoptrail.operators.activity import purchase_days
 from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.plans import expiry, loading, refresh
+from shoptrail.plans.journal import Journal
 from shoptrail.sources import tables
 from shoptrail.sources.scratch import checkpointed, checkpointed_with_count
 from shoptrail.sources.warehouse import Warehouse
 
+# A journal whose steps are the first and last day of snapshots that lack merged purchases.
+_OUTDATED = "outdated_snapshots"
+
 
 def purchases_for(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """(dt, user_id, buy_cnt) that decide the snapshots from `first` to `last`.
 
-    All purchases up to the latest earlier snapshot come from it, as one row per buyer.
+    All purchases up to the latest sound snapshot before them come from it, as a row per buyer.
     """
-    opening, snapshot = expiry.latest_snapshot(warehouse, before=first)
+    opening, snapshot = expiry.latest_snapshot(warehouse, _first_to_reread(warehouse, first))
     since = opening and add_days(opening, 1)
     expiry.require_detail(warehouse, since or date.min)
     purchases = purchase_days(warehouse.read(tables.DETAIL, since, last))
     return purchases.unionByName(rfm.as_purchases(snapshot))
 
 
+def note_late_purchases(warehouse: Warehouse, events: DataFrame) -> None:
+    """Keep new snapshots from building on those that the purchases among `events` outdate."""
+    if stored := warehouse.days(tables.RFM):
+        (first,) = events.where(is_buy() & between_days(last=stored[-1])).agg(F.min("dt")).first()
+        journal, step = Journal(warehouse, _OUTDATED), f"{first} {stored[-1]}"
+        if first and step not in journal:
+            journal.record(step)
+
+
 def store_day(warehouse: Warehouse, day: date) -> None:
     """Store one day's snapshot. If that corrects an old day, the later ones are corrected too."""
     buyers = purchases_for(warehouse, day, day).groupBy("user_id")
@@ -80,3 +93,19 @@ def restate(warehouse: Warehouse, buyers: DataFrame, since: date, days: Collecti
     for day in (day for day in days if day < first_buy and day in stored):
         for table in (tables.RFM, tables.SEGMENT_COUNTS):
             warehouse.clear_partition(table, {"dt": day})
+
+
+def _first_to_reread(warehouse: Warehouse, day: date) -> date:
+    """`day`, moved back past outdated snapshots for as far as the detail is still there."""
+    stored, last_expired = warehouse.days(tables.RFM), expiry.expired_through(warehouse)
+    first, last = F.substring("step", 1, 10), F.substring("step", -10, 10)
+    start = day
+    while opening := max((known for known in stored if known < start), default=None):
+        gaps = Journal(warehouse, _OUTDATED).finished(F.lit(str(opening)).between(first, last))
+        if not gaps:
+            break
+        start = date.fromisoformat(min(gaps).split()[0])
+    if last_expired is None:
+        return start
+    oldest_usable = min((known for known in stored if known >= last_expired), default=day)
+    return min(day, max(start, add_days(oldest_usable, 1)))

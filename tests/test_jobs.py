@@ -54,12 +54,12 @@ def crash_at(owner: object, name: str):
 
 
 @contextmanager
-def rewrites(warehouse: Warehouse, expected: dict[str, list[str]]):
-    """Expect the enclosed job to change exactly these days of these tables."""
+def rewrites(warehouse: Warehouse, expected: dict[str, list[str]], *others: str):
+    """Expect the enclosed job to change exactly these days of these tables, and `others`."""
     before = stored_files(warehouse.folder())
     yield
     wanted = {f"{name}/dt={day(text)}" for name, days in expected.items() for text in days}
-    assert changed_folders(before, stored_files(warehouse.folder())) == wanted
+    assert changed_folders(before, stored_files(warehouse.folder())) == wanted.union(others)
 
 
 def contents(warehouse: Warehouse, which=tables.DERIVED_TABLES) -> list[list[tuple]]:
@@ -167,6 +167,18 @@ def test_snapshots_build_on_the_last_one_and_outlive_the_detail(spark, raw):
     assert_same_rows(*(w.read(tables.RFM, first=day("02-01")) for w in (warehouse, lasting)))
 
 
+def test_the_next_snapshot_takes_in_purchases_that_reached_only_the_detail(spark):
+    warehouse = backfilled(spark, STORY, last="01-31")
+    expiry.expire_all(warehouse, day("01-31"))
+    late = event(4, 10, "buy", "2024-01-05")
+    late_events.merge_feed(warehouse, frame(spark, [record(1, late)], FEED_SCHEMA))
+    snapshots.store_day(warehouse, day("02-01"))
+    spoil(warehouse, tables.DETAIL, "01-05", "01-31")
+    snapshots.store_day(warehouse, day("02-02"))
+    expected = rfm.rfm_snapshot(events_of(spark, [*STORY, late]), day("02-02"))
+    assert_same_rows(warehouse.read(tables.RFM, first=day("02-02")), expected)
+
+
 def test_buyers_survive_a_pause_that_outlasts_every_snapshot(spark, raw):
     warehouse = backfilled(spark, STORY)
     expiry.expire_all(warehouse, day("06-01"))
@@ -247,7 +259,8 @@ def test_a_late_purchase_restates_the_days_tied_to_it_even_after_a_crash(spark):
     feed = frame(spark, [record(1, late, delay=10**7)] * 2, FEED_SCHEMA)
     warehouse = backfilled(spark, STORY)
 
-    with rewrites(warehouse, {"detail": ["01-02"]}), crash_at(late_events, "restate_days"):
+    note = "job_journal/job=outdated_snapshots/step=2024-01-02 2024-02-01"
+    with rewrites(warehouse, {"detail": ["01-02"]}, note), crash_at(late_events, "restate_days"):
         late_events.take_in_late_events(warehouse, feed)
     restated = {
         "traffic": ["01-02"],
