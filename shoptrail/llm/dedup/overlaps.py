@@ -17,8 +17,9 @@ from shoptrail.sources.scratch import written
 
 # A set's parity has one bit for each class of shingles: whether it holds an odd number of them.
 _PARITY_WORDS = 16
-# The documents that try one shingle are dealt out to tasks in lanes of about this many.
-_LANE_SIZE = 256
+# The documents of one shingle meet in tiles with about this many on a side.
+_TILE_SIZE = 64
+_TILE = ["shingle", "row", "column"]
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
@@ -92,19 +93,33 @@ def _openers(sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _within_reach(larger: DataFrame, smaller: DataFrame, min_percent: int) -> DataFrame:
-    lanes = larger.groupBy("shingle").agg(F.ceil(F.count("*") / _LANE_SIZE).alias("lanes"))
-    larger, smaller = (side.join(splittable(lanes), "shingle") for side in (larger, smaller))
-    larger = larger.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.col("lanes")))
-    smaller = smaller.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+def _tiled(larger: DataFrame, smaller: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the `_TILE` in which each two documents of a shingle meet exactly once."""
+    rows, columns = (
+        side.groupBy("shingle").agg(F.ceil(F.count("*") / _TILE_SIZE).alias(count))
+        for side, count in ((larger, "rows"), (smaller, "columns"))
+    )
+    grids = splittable(rows.join(columns, "shingle"))
+
+    def placed(side: DataFrame, own: str, across: str) -> DataFrame:
+        return (
+            side.join(grids, "shingle")
+            .withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(f"{own}s")))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)))
+        )
 
+    return placed(larger, "row", "column"), placed(smaller, "column", "row")
+
+
+def _within_reach(larger: DataFrame, smaller: DataFrame, min_percent: int) -> DataFrame:
+    larger, smaller = _tiled(larger, smaller)
     # Each differing bit takes at least one shingle that only one of the two sets holds.
     differing = (F.expr(f"a.parity[{n}] ^ b.parity[{n}]") for n in range(_PARITY_WORDS))
     unshared = sum(map(F.bit_count, differing))
     return (
-        spread(larger, "shingle", "lane")
+        spread(larger, *_TILE)
         .alias("a")
-        .join(smaller.alias("b"), ["shingle", "lane"])
+        .join(smaller.alias("b"), _TILE)
         .where(F.col("a.component") != F.col("b.component"))
         .where(F.col("a.size").between(F.col("b.size"), F.col("b.reach")))
         .where(F.col("b.size") <= F.col("a.reach"))
