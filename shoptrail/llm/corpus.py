@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.sources.scratch import written
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def readable(column: str) -> Column:
     """A text column with null as the empty text and broken UTF-8 as replacement characters."""
@@ -17,7 +19,13 @@ def readable(column: str) -> Column:
 
 
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """(doc_id, text, *others), with every text `readable`."""
+    """(doc_id, text, *others), with every text `readable`.
+
+    Texts make wide rows. Unless the session has its own limit for the batches that it hands to
+    Python, it is given a smaller one than Spark's, which spares memory on both sides.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     return docs.select(doc_id, readable("text").alias("text"), *others)
 
