@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,12 +25,29 @@ class Words(NamedTuple):
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose column `text` holds at most `size` bytes and one more row."""
+    """The `slices_of` all of a task's batches. What the work on them has freed is then released."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy()
-        firsts = run_starts(bounds_of(lengths)[:-1] // size)
-        for first, end in pairwise([*firsts, len(batch)]):
-            yield batch.slice(first, end - first)
+        yield from slices_of(batch, size)
+    release_memory()
+
+
+def slices_of(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose column `text` holds at most `size` bytes and one more row."""
+    lengths = pc.binary_length(batch["text"]).to_numpy()
+    firsts = run_starts(bounds_of(lengths)[:-1] // size)
+    for first, end in pairwise([*firsts, len(batch)]):
+        yield batch.slice(first, end - first)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark reuses its Python workers, and both Arrow's allocator and that of the GNU C library keep
+    what they once had. A worker would otherwise hold the peaks of both for good.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def split_words(texts: pa.Array, separator: str | None = None) -> Words:

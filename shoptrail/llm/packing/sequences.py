@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import run_starts, scrambled, slices
+from shoptrail.llm.batches import release_memory, run_starts, scrambled, slices, slices_of
 from shoptrail.llm.corpus import texts_of
 from shoptrail.llm.packing.bm25 import (
     TERM_SLICE_BYTES,
@@ -147,13 +147,14 @@ def _packed(
     )
     for shard, own in groupby(runs, key=lambda run: run["shard"][0].as_py()):
         yield from _pieces(shard, *_read_shard(own, statistics, encoder, packing.end_id), packing)
+        release_memory()
 
 
 def _pieces(
     shard: int, doc_ids: pa.Array, ids: list[bytes], parts: list[Postings], packing: Packing
 ) -> Iterator[pa.RecordBatch]:
     # Hand back what tokenizing took, and each part once it is indexed.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     index = InvertedIndex((parts.pop(0) for _ in range(len(parts))), len(ids))
     tokens = np.array([len(own) // ID_BYTES for own in ids])
     neighbours = partial(index.neighbours, query_terms=packing.query_terms)
@@ -181,7 +182,7 @@ def _read_shard(
 
     def texts() -> Iterator[pa.Array]:
         for batch in slices(batches):
-            for some in slices([batch], TERM_SLICE_BYTES):
+            for some in slices_of(batch, TERM_SLICE_BYTES):
                 docs, terms, weights = statistics.weighted(some["text"])
                 parts.append(Postings(docs + len(doc_ids), terms, weights))
                 doc_ids.extend(some["doc_id"].to_pylist())

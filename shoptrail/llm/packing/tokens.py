@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shoptrail.llm.batches import bounds_of, split_words
+from shoptrail.llm.batches import bounds_of, release_memory, split_words
 
 ID_BYTES = 4
 
@@ -21,6 +21,7 @@ _PROBES = ["One  Word, another\tWORD?!\nIt's 12,5% (naïve)... Größe; <|endoft
 # The Latin, Greek, Cyrillic and Armenian letters, none of which combines with its neighbour.
 _LETTERS = [char for char in map(chr, range(0x590)) if char.isalpha()]
 _PIECES_AT_ONCE = 512
+_GROUPS = 8
 
 
 class Encoder:
@@ -62,18 +63,27 @@ class Encoder:
         split = [split_words(texts) for texts in chunks]
         if not split:
             return []
-        distinct = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
-        pieces = _halves(distinct.dictionary).dictionary_encode()
-        by_half = self._from_pieces(pieces.dictionary).take(pieces.indices)
-        by_word = _joined(by_half, np.arange(0, len(pieces) + 1, 2))
+        by_word = self._from_vocabulary(pa.concat_arrays([words.vocabulary for words in split]))
+        release_memory()
 
         encoded, first = [], 0
         for words in split:
-            own = by_word.take(distinct.indices.slice(first, len(words.vocabulary)))
+            own = by_word.slice(first, len(words.vocabulary))
             encoded += _joined(own.take(words.codes), words.bounds).to_pylist()
             first += len(words.vocabulary)
         return encoded
 
+    def _from_vocabulary(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Taking them in groups by length keeps the hash tables small."""
+        groups = pc.binary_length(pc.ascii_rtrim(words, _CLOSING_MARKS)).to_numpy() % _GROUPS
+        parts = []
+        for group in np.unique(groups):
+            pieces = _halves(words.filter(groups == group)).dictionary_encode()
+            by_half = self._from_pieces(pieces.dictionary).take(pieces.indices)
+            parts.append(_joined(by_half, np.arange(0, len(pieces) + 1, 2)))
+            release_memory()
+        return _ungrouped(parts, groups.astype(np.uint8))
+
     def _from_pieces(self, pieces: pa.Array) -> pa.Array:
         letters = "".join(map(chr, self._spelling))
         plain = pc.equal(pc.utf8_ltrim(pieces, letters), "")
@@ -81,8 +91,7 @@ class Encoder:
         parts = [pa.array((self._ids(piece.as_py()).tobytes() for piece in others), pa.binary())]
         for first in range(0, len(runs), _PIECES_AT_ONCE):
             parts.append(self._from_letter_runs(runs.slice(first, _PIECES_AT_ONCE)))
-        origins = np.argsort(plain.to_numpy(zero_copy_only=False), kind="stable")
-        return pa.concat_arrays(parts).take(np.argsort(origins, kind="stable"))
+        return _ungrouped(parts, plain.to_numpy(zero_copy_only=False))
 
     def _from_letter_runs(self, runs: pa.Array) -> pa.Array:
         """Runs of plain letters need no normalizing or splitting, and go straight to the model."""
@@ -106,6 +115,13 @@ def _halves(words: pa.Array) -> pa.Array:
     return _cut(pc.if_else(plain, pc.ascii_lower(words), words).buffers()[2], bounds, pa.string())
 
 
+def _ungrouped(parts: list[pa.Array], groups: np.ndarray) -> pa.Array:
+    """Binary values that were taken group by group, back in the order of `groups`."""
+    places = np.empty(len(groups), np.int32)
+    places[np.argsort(groups, kind="stable")] = np.arange(len(groups), dtype=np.int32)
+    return pa.chunked_array(parts, pa.binary()).combine_chunks().take(places)
+
+
 def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
     """The values of a newly built binary array between each two of the `bounds` as one."""
     _, offsets, data = values.buffers()
