@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy, is_intent, is_view
-from shoptrail.functions.dates import SECONDS_PER_DAY, UTC, day_of, local_seconds
+from shoptrail.functions.dates import SECONDS_PER_DAY, UTC, day_of, local_seconds, slot_start
 from shoptrail.functions.ratios import ratio
 from shoptrail.operators.activity import user_activity
 
@@ -55,16 +55,18 @@ def ordered_funnel(
     """
     journeys = events.where(is_view()).groupBy(*_JOURNEY).agg(F.min("event_ts").alias("view_ts"))
     view_ts, deadline = F.col("view_ts"), F.col("view_ts") + within_seconds
+    length = within_seconds + 1
     # Exactly one intent is the first since the view, so the join adds no rows.
     first_intent = (
         (F.col("user_id") == F.col("intent_user"))
         & (F.col("item_id") == F.col("intent_item"))
+        & (slot_start(view_ts, length) == F.col("slot"))
         & (F.col("previous_intent_ts") < view_ts)
         & F.col("intent_ts").between(view_ts, deadline)
     )
     seconds_to_buy = F.when(F.col("buy_ts") <= deadline, F.col("buy_ts") - view_ts)
     return (
-        journeys.join(_intents(events), first_intent, "left")
+        journeys.join(_intents(events, length), first_intent, "left")
         .groupBy(day_of(local_seconds(view_ts, tz)).alias("dt"))
         .agg(
             F.count("*").alias("viewed_cnt"),
@@ -75,22 +77,29 @@ def ordered_funnel(
     )
 
 
-def _intents(events: DataFrame) -> DataFrame:
-    """Each second with an intent, with the journey's previous such second and its next purchase."""
-    # One row per second: however often a robot repeats a step, the clock bounds its journey.
+def _intents(events: DataFrame, length: int) -> DataFrame:
+    """Each second with an intent, with the journey's previous such second and its next purchase.
+
+    Time is cut into slots of `length` seconds, and a step also visits the slot before its own. The
+    slot of a view thus holds all that can follow it in time, in at most one row per second, however
+    long and often a robot repeats a step.
+    """
     seconds = (
         events.where(~is_view())
         .groupBy(*_JOURNEY, "event_ts")
         .agg(F.bool_or(is_intent()).alias("intent"), F.bool_or(is_buy()).alias("bought"))
     )
-    backwards = Window.partitionBy(*_JOURNEY).orderBy(F.desc("event_ts"))
+    own_slot = slot_start(F.col("event_ts"), length)
+    backwards = Window.partitionBy(*_JOURNEY, "slot").orderBy(F.desc("event_ts"))
     next_buy = F.min(F.when(F.col("bought"), F.col("event_ts"))).over(backwards)
     return (
-        seconds.withColumn("buy_ts", next_buy)
+        seconds.withColumn("slot", F.explode(F.array(own_slot, own_slot - length)))
+        .withColumn("buy_ts", next_buy)
         .where("intent")
         .select(
             F.col("user_id").alias("intent_user"),
             F.col("item_id").alias("intent_item"),
+            "slot",
             F.lead("event_ts", 1, 0).over(backwards).alias("previous_intent_ts"),
             F.col("event_ts").alias("intent_ts"),
             "buy_ts",

@@ -185,6 +185,15 @@ def test_the_ordered_funnel_needs_its_steps_in_order_and_in_time(spark):
     ]
 
 
+def test_the_ordered_funnel_follows_a_journey_wherever_it_starts_in_its_slot(spark):
+    start, within = seconds("2024-01-10 12:00"), 9
+    steps = [("cart", -1), ("pv", 0), ("buy", 2), ("fav", 4), ("cart", 6), ("buy", 9), ("buy", 10)]
+    log = [event(user, 1, kind, start + user + t) for user in range(1, 21) for kind, t in steps]
+    assert rows_of(funnel.ordered_funnel(events_of(spark, log), within)) == [
+        (day("01-10"), 20, 20, 20, 9.0)
+    ]
+
+
 def test_a_cube_tells_totals_from_real_nulls(spark):
     sales = frame(spark, [("x", None, 1), ("x", "y", 2)], "a string, b string, n long")
     cube = subtotals.cube_report(sales, {"a": "g_a", "b": "g_b"}, "n")
