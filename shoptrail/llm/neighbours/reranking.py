@@ -29,9 +29,9 @@ class Vectors(NamedTuple):
         values = batch["embedding"].flatten().to_numpy().astype(float)
         return cls(batch["vec_id"].to_numpy(), values.reshape(len(batch), -1))
 
-    def part(self, first: int, end: int) -> Vectors:
-        """The vectors from `first` up to `end`."""
-        return Vectors(self.ids[first:end], self.values[first:end])
+    def take(self, rows: slice | np.ndarray) -> Vectors:
+        """The vectors in these rows."""
+        return Vectors(self.ids[rows], self.values[rows])
 
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -47,7 +47,7 @@ def closest_pairs(queries: Vectors, members: Vectors, k: int) -> Iterator[Pairs]
     kth = min(k, len(members.ids)) - 1
     step = max(_PAIRS_AT_ONCE // len(members.ids), 1)
     for first in range(0, len(queries.ids), step):
-        ids, values = queries.part(first, first + step)
+        ids, values = queries.take(slice(first, first + step))
         other = ids[:, None] != members.ids
         rough = np.where(other, member_norms - 2 * values @ members.values.T, np.inf)
         room = 1e-12 * ((values**2).sum(axis=1) + member_norms.max())
@@ -60,20 +60,19 @@ def closest_pairs(queries: Vectors, members: Vectors, k: int) -> Iterator[Pairs]
 def pairs_in_cells(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[Pairs]:
     """`closest_pairs` for rows sorted by `cell`, with a cell's members before those that `ask`.
 
-    Only the members of one cell are held, so any number of queries may pass through it.
+    A query meets the members of its `buckets`. Only the members of one cell are held, so any
+    number of queries may pass through it.
     """
     cell, members = None, []
     for batch in batches:
-        vectors, cells = Vectors.of(batch), batch["cell"].to_numpy()
-        asks = batch["asks"].to_numpy(zero_copy_only=False)
+        cells, asks = batch["cell"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
         for first, end in pairwise([*np.union1d(run_starts(cells), run_starts(asks)), len(batch)]):
             if cells[first] != cell:
                 cell, members = cells[first], []
             if not asks[first]:
-                members.append(vectors.part(first, end))
+                members.append(batch[first:end])
             elif members:
-                held = Vectors(*map(np.concatenate, zip(*members)))
-                yield from closest_pairs(vectors.part(first, end), held, k)
+                yield from _pairs_in_buckets(batch[first:end], pa.concat_batches(members), k)
 
 
 def best_of(found: Iterable[Pairs], k: int) -> Iterator[pa.RecordBatch]:
@@ -89,6 +88,21 @@ def best_of(found: Iterable[Pairs], k: int) -> Iterator[pa.RecordBatch]:
         yield _top(buffer, k)
 
 
+def _pairs_in_buckets(queries: pa.RecordBatch, members: pa.RecordBatch, k: int) -> Iterator[Pairs]:
+    asking, held, homes = Vectors.of(queries), Vectors.of(members), _rows_by_bucket(members)
+    for bucket, rows in _rows_by_bucket(queries).items():
+        if bucket in homes:
+            yield from closest_pairs(asking.take(rows), held.take(homes[bucket]), k)
+
+
+def _rows_by_bucket(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+    buckets = batch["buckets"].flatten().to_numpy()
+    rows = np.repeat(np.arange(len(batch)), batch["buckets"].value_lengths().to_numpy())
+    order = np.argsort(buckets, kind="stable")
+    firsts = run_starts(buckets[order])
+    return dict(zip(buckets[order[firsts]].tolist(), np.split(rows[order], firsts[1:])))
+
+
 def _top(buffer: list[Pairs], k: int) -> pa.RecordBatch:
     queries, members, distances = map(np.concatenate, zip(*buffer))
     order = np.lexsort((members, distances, queries))

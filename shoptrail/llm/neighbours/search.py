@@ -1,9 +1,12 @@
 """Nearest neighbours of many queries at once, by a shuffle on hash buckets.
 
-Every vector goes to its bucket in each table, and every query to the buckets that it probes. There
-are more buckets for more vectors, and a bucket that is too full is cut into cells which its queries
-all visit. How many probes the data needs is measured, not assumed: for a sample of the queries the
-true neighbours are found by a full scan, and probes are added until enough of them would be met.
+There are more buckets for more vectors, and buckets that agree in their leading axes form a block.
+Every vector goes to its block in each table. A query goes once to each block in which it probes,
+with the list of its buckets there, so a further probe mostly costs a number and not a vector. A
+block that is too full is cut into cells, which its queries all visit.
+
+How many probes the data needs is measured, not assumed: for a sample of the queries the true
+neighbours are found by a full scan, and probes are added until enough of them would be met.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.batches import run_starts
 from shoptrail.llm.neighbours.hashing import CrossPolytopes
 from shoptrail.llm.neighbours.reranking import (
     PAIR_SCHEMA,
@@ -37,13 +41,14 @@ _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double, sample_rec
 class IndexSettings:
     """The shape of the index and the recall that probing must reach.
 
-    A bucket holds about `bucket_rows` vectors, and a cell about `cell_rows` at most. `sample_rows`
-    bounds the queries on which recall is measured and the vectors whose mean centres the hashes.
+    A bucket holds about `bucket_rows` vectors. A cell, which a task keeps in memory, holds about
+    `cell_rows` at most, and the average block up to half as many. `sample_rows` bounds the queries
+    on which recall is measured and the vectors whose mean centres the hashes.
     """
 
     tables: int = 8
     bucket_rows: int = 32
-    cell_rows: int = 256
+    cell_rows: int = 4096
     recall: float = 0.97
     sample_rows: int = 200
     seed: int = 0
@@ -53,6 +58,11 @@ class IndexSettings:
         if min(sizes) < 1 or not 0 <= self.recall <= 1:
             raise ValueError(f"Sizes must be positive and recall from 0 to 1: {self}")
 
+    @property
+    def block_bits(self) -> int:
+        """The last bits of their numbers, in which the buckets of one block differ."""
+        return max((self.cell_rows // self.bucket_rows).bit_length() - 2, 0)
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, settings: IndexSettings = IndexSettings()
@@ -79,7 +89,7 @@ def nearest_neighbours(
     centre = _sample(vectors, settings.sample_rows).values.mean(axis=0)
     hashes = CrossPolytopes(centre, settings.tables, bits, settings.seed)
     probes, recall = _tune(hashes, vectors, _sample(queries, settings.sample_rows), k, settings)
-    index = _Index(vectors, hashes, settings.cell_rows)
+    index = _Index(vectors, hashes, settings)
 
     results = []
     while True:
@@ -100,28 +110,28 @@ def nearest_neighbours(
 
 
 class _Index:
-    """The vectors with their buckets, stored once, and the number of cells of each full bucket."""
+    """The vectors with their buckets, stored once, and the number of cells of each full block."""
 
-    def __init__(self, vectors: DataFrame, hashes: CrossPolytopes, cell_rows: int) -> None:
-        self._hashes = hashes
+    def __init__(self, vectors: DataFrame, hashes: CrossPolytopes, settings: IndexSettings) -> None:
+        self._hashes, self._block_bits = hashes, settings.block_bits
         self._members = written(self._hashed(vectors, 1))
-        sizes = self._members.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
-        cells = sizes.select("bucket", F.ceil(F.col("count") / cell_rows).alias("cells"))
-        self._full_buckets = broadcast_if_small(written(cells.where("cells > 1")))
+        sizes = self._members.select(F.explode("stops.block").alias("block")).groupBy("block")
+        cells = sizes.agg(F.ceil(F.count("*") / settings.cell_rows).alias("cells"))
+        self._full_blocks = broadcast_if_small(written(cells.where("cells > 1")))
 
     def search(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
         """(query_id, vec_id, score, rank) from `probes` buckets in each table."""
         cells = F.coalesce("cells", F.lit(1))
-        members = self._by_bucket(self._members).withColumns(
+        members = self._by_block(self._members).withColumns(
             {"part": F.pmod(F.xxhash64("vec_id"), cells), "asks": F.lit(False)}
         )
         visitors = (
-            self._by_bucket(self._hashed(queries, probes))
+            self._by_block(self._hashed(queries, probes))
             .withColumn("part", F.explode(F.sequence(F.lit(0), cells - 1)))
             .withColumn("asks", F.lit(True))
         )
         meetings = members.unionByName(visitors).select(
-            F.xxhash64("bucket", "part").alias("cell"), "asks", "vec_id", "embedding"
+            F.xxhash64("block", "part").alias("cell"), "asks", "vec_id", "embedding", "buckets"
         )
         pairs = (
             spread(meetings, "cell")
@@ -131,22 +141,26 @@ class _Index:
         return _ranked(pairs, k)
 
     def _hashed(self, vectors: DataFrame, probes: int) -> DataFrame:
-        with_buckets = partial(_with_buckets, hashes=self._hashes, probes=probes)
-        return vectors.mapInArrow(with_buckets, f"{vectors.schema.toDDL()}, buckets array<long>")
+        route = partial(_with_stops, hashes=self._hashes, probes=probes, bits=self._block_bits)
+        stops = "stops array<struct<block: long, buckets: array<int>>>"
+        return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, {stops}")
 
-    def _by_bucket(self, hashed: DataFrame) -> DataFrame:
-        rows = hashed.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
-        return rows.join(self._full_buckets, "bucket", "left")
+    def _by_block(self, hashed: DataFrame) -> DataFrame:
+        rows = hashed.select("vec_id", "embedding", F.inline("stops"))
+        return rows.join(self._full_blocks, "block", "left")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, one for each id. Only those with a repeated id are shuffled."""
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    return (
-        vectors.where(finite & F.exists("embedding", lambda value: value != 0))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
-        .where(F.col("vec_id").isNotNull())
-    )
+    vec_id = F.col("vec_id").cast("long")
+    rows = vectors.where(vec_id.isNotNull()).select(vec_id.alias("vec_id"), "embedding")
+    ids = rows.groupBy("vec_id").count().where(F.col("count") > 1).select("vec_id")
+    repeated = broadcast_if_small(written(ids))
+    rows = rows.where(finite & F.exists("embedding", lambda value: value != 0))
+    rivals = rows.join(repeated, "vec_id", "semi").groupBy("vec_id")
+    least = rivals.agg(F.min("embedding").alias("embedding"))
+    return rows.join(repeated, "vec_id", "anti").unionByName(least)
 
 
 def _sample(vectors: DataFrame, rows: int) -> Vectors:
@@ -189,13 +203,23 @@ def _tune(
         most *= 4
 
 
-def _with_buckets(
-    batches: Iterator[pa.RecordBatch], hashes: CrossPolytopes, probes: int
+def _with_stops(
+    batches: Iterator[pa.RecordBatch], hashes: CrossPolytopes, probes: int, bits: int
 ) -> Iterator[pa.RecordBatch]:
     step = hashes.rows_at_once(probes)
     for batch in batches:
         for first in range(0, len(batch), step):
             some = batch.slice(first, step)
             buckets = hashes.buckets(Vectors.of(some).values, probes)
-            bounds = np.arange(len(some) + 1) * buckets[0].size
-            yield some.append_column("buckets", pa.ListArray.from_arrays(bounds, buckets.ravel()))
+            yield some.append_column("stops", stops_of(buckets.reshape(len(some), -1), bits))
+
+
+def stops_of(buckets: np.ndarray, bits: int) -> pa.ListArray:
+    """For each row of `buckets`, its distinct blocks, with the last `bits` of its buckets there."""
+    rows, width = buckets.shape
+    blocks, within = np.divmod(np.sort(buckets).ravel(), 1 << bits)
+    row_bounds = np.arange(rows + 1) * width
+    bounds = np.union1d(run_starts(blocks), row_bounds)
+    lists = pa.ListArray.from_arrays(bounds, within.astype(np.int32))
+    stops = pa.StructArray.from_arrays([pa.array(blocks[bounds[:-1]]), lists], ["block", "buckets"])
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, row_bounds), stops)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shoptrail.llm.neighbours.hashing import CrossPolytopes, hadamard
-from shoptrail.llm.neighbours.search import IndexSettings, nearest_neighbours
+from shoptrail.llm.neighbours.search import IndexSettings, nearest_neighbours, stops_of
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -32,6 +32,13 @@ def test_probes_begin_at_home_and_can_reach_every_bucket():
     assert (hashes.buckets(5 * vectors + 0.01) == homes).mean() > 0.95
 
 
+def test_a_query_stops_once_in_a_block_however_many_buckets_it_probes_there():
+    assert stops_of(np.array([[9, 1, 3, 0], [10, 8, 11, 21]]), bits=2).to_pylist() == [
+        [{"block": 0, "buckets": [0, 1, 3]}, {"block": 2, "buckets": [1]}],
+        [{"block": 2, "buckets": [0, 2, 3]}, {"block": 5, "buckets": [1]}],
+    ]
+
+
 @pytest.mark.parametrize("clustered", [False, True])
 def test_recall_holds_beyond_the_queries_that_it_was_tuned_on(spark, clustered):
     random = np.random.default_rng(1)
