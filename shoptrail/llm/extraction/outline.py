@@ -51,6 +51,8 @@ _FURNITURE_WORDS = _names(
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|tag|category)[-_]\S*|[-_](?:with|and)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DIGITS = re.compile("[0-9]+")
+# Eight digits are beyond every code point already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -88,7 +90,7 @@ def fingerprint(text: str) -> int:
 def outline_of(host: str, html: str) -> Outline:
     """Parse a page, however broken its markup is."""
     parser = _OutlineParser(host)
-    parser.feed(html)
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     nodes = list(parser.nodes.values())
     for node in nodes[1:]:

@@ -94,6 +94,11 @@ def test_importances_are_entropies(spark):
     assert_same_rows(tree, [(7, 3, 0.75, 1 - 30 / 70 * math.log(4, 6), 70)])
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    page = f"<p title='&#{'9' * 5_000};'>&#{'0' * 5_000}65; &#{'1' * 5_000}; &#{'0' * 9};</p>"
+    assert [block for _, block in outline_of("", page).blocks] == ["A \ufffd \ufffd"]
+
+
 def test_odd_rows(spark):
     book = prose(Random(2), 100_000)
     copy = "<p>the same</p>"
