@@ -12,8 +12,10 @@ are learned; everybody else is a user with a name, whose words are only context:
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +35,9 @@ UNKNOWN_SPEAKER = "unknown"
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# That pattern overflows its stack on an endless run, so a long text is encoded in stretches. They
+# end with a word, where no token can go on, unless there is none.
+_STRETCH = re.compile(r".{1,100000}(?:\Z|(?<=\S)(?= ))|.{100000}", re.DOTALL)
 
 
 def rotate_perspectives(
@@ -149,14 +154,15 @@ def _tokenized(
     # The views of a conversation follow each other and share their contents.
     @lru_cache(maxsize=1024)
     def encode(text: str) -> np.ndarray:
-        return np.array(bpe.encode(text, allowed_special="all"), np.int32)
+        ids = (bpe.encode(stretch, allowed_special="all") for stretch in _STRETCH.findall(text))
+        return np.fromiter(chain.from_iterable(ids), np.int32)
 
     for batch in slices(batches):
         messages = batch["segments"].flatten().to_pylist()
-        runs = [encode(run) for m in messages for run in (m["header"], m["content"] + END, "\n")]
-        learned = [flag for m in messages for flag in (False, m["learned"], False)]
+        runs = [encode(run) for m in messages for run in (m["header"], m["content"], END, "\n")]
+        learned = [flag for m in messages for flag in (False, m["learned"], m["learned"], False)]
         lengths = np.array([len(run) for run in runs])
-        bounds = bounds_of(lengths)[::3][bounds_of(batch["segments"].value_lengths().to_numpy())]
+        bounds = bounds_of(lengths)[::4][bounds_of(batch["segments"].value_lengths().to_numpy())]
         ids = pa.ListArray.from_arrays(bounds, np.concatenate(runs))
         mask = pa.ListArray.from_arrays(bounds, np.repeat(learned, lengths))
         rows = batch.drop_columns(["segments"])

@@ -14,6 +14,7 @@ from tests.llm.support import prose, with_clashes
 from tests.support import assert_same_rows, frame
 
 TURNS = "conv_id long, turn long, role string, text string"
+NEWLINE_ID = 198
 MEETING = [
     (1, 2, "bob", "Größe 😀?"),
     (1, 0, "system", "Be brief."),
@@ -86,3 +87,13 @@ def test_tokens_decode_to_the_text_and_the_mask_to_the_assistant_s_words(spark):
         assert decoded(row.input_ids) == row.text
         masked = [token for token, on in zip(row.input_ids, row.loss_mask, strict=True) if on]
         assert decoded(masked) == "".join(learned(row))
+
+
+def test_long_turns_keep_their_tokens_and_endless_white_space_is_encoded_too(spark):
+    speech, gap = prose(Random(3), 40_000).replace("a ", "a \n  "), " " * 1_100_000 + "x"
+    views = rotate_perspectives(frame(spark, [(1, 0, "a", speech), (2, 0, "a", gap)], TURNS))
+    rows = with_tokens(views, tokenizer_file(CHAT_TOKENIZER)).select("conv_id", "input_ids")
+    contents = {conv_id: ids[ids.index(NEWLINE_ID) + 1 : -2] for conv_id, ids in rows.collect()}
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert contents[1] == tokenizer.encode(speech).ids
+    assert tokenizer.decode(contents[2]) == gap
