@@ -33,19 +33,20 @@ from shoptrail.sources.scratch import written
 
 
 def near_duplicate_classes(
-    docs: DataFrame, width: int = 5, min_percent: int = 75, forest: Forest = Forest()
+    docs: DataFrame, width: int = 5, min_percent: int = 75, forest: Forest | None = None
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `docs` (doc_id, text).
 
     Two documents are linked if their sets of `width`-word shingles have a Jaccard similarity of at
     least `min_percent` percent. component_id is the smallest doc_id that links lead to, and only
-    that document is `kept`. Every link is true; by default one at the threshold is missed with a
-    chance of five in a million, and one at 85 percent practically never.
+    that document is `kept`. Every link is true. Unless a `forest` is given, one is sized so that a
+    link at the threshold is missed with a chance of under six in a million.
 
     Null and empty texts have no shingles and no links. Texts of any length are read whole. A
     repeated row is reported as often as it occurs, and rows with one doc_id count as one document.
     A row without doc_id is linked with nothing, has no component_id and is kept.
     """
+    forest = forest or Forest.for_similarity(min_percent / 100)
     texts = texts_of(docs)
     sketches = _with_representative(texts, width, forest)
     entries = forest.plant(sketches.where("size > 0 AND doc_id = representative"))
@@ -74,7 +75,7 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, width: int = 5, min_percent: int = 75, forest: Forest = Forest()
+    docs: DataFrame, width: int = 5, min_percent: int = 75, forest: Forest | None = None
 ) -> DataFrame:
     """The rows of `docs` that `near_duplicate_classes` keeps, with all their columns.
 

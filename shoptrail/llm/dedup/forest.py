@@ -7,6 +7,7 @@ node is crowded, so dense parts of the corpus are cut finer than sparse ones.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,9 @@ from shoptrail.sources.scratch import written
 
 LABEL_BYTES = 2
 
+# Beyond so many trees, shallower roots are cheaper than longer signatures.
+_MANY_TREES = 128
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -31,6 +35,19 @@ class Forest:
         if min(self.trees, self.leaf_size) < 1 or not 0 < self.root_depth < self.max_depth:
             raise ValueError(f"Sizes must be positive and root_depth below max_depth: {self}")
 
+    @classmethod
+    def for_similarity(cls, similarity: float, miss_chance: float = 6e-6) -> Forest:
+        """A forest that parts two sets of this similarity with at most the given chance."""
+        if not (0 < similarity <= 1 and 0 < miss_chance < 1):
+            raise ValueError(f"Expected shares above 0, not {similarity} and {miss_chance}")
+        if cls().miss_chance(similarity) <= miss_chance:
+            return cls()
+        for depth in range(cls.root_depth, 0, -1):
+            trees = math.ceil(math.log(miss_chance) / math.log1p(-(similarity**depth)))
+            if trees <= _MANY_TREES:
+                break
+        return cls(trees, depth)
+
     @property
     def labels(self) -> int:
         """The length of a signature."""

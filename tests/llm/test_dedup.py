@@ -82,6 +82,20 @@ def test_dropping_keeps_one_row_of_each_class_without_any_broadcast(spark, monke
     assert_same_rows(kept.select("doc_id", "text"), [(5, text), (6, None), (7, None), (None, text)])
 
 
+def test_a_forest_is_sized_for_any_threshold():
+    assert Forest.for_similarity(0.75) == Forest()
+    for similarity in np.linspace(0.05, 1, 20):
+        assert Forest.for_similarity(similarity).miss_chance(similarity) <= 6e-6
+
+
+def test_a_low_threshold_loses_no_links(spark):
+    random = Random(7)
+    passages = [prose(random, 44) for _ in range(60)]
+    rows = [(number, f"{passages[number // 2]} {prose(random, 30)}") for number in range(120)]
+    classes = near_duplicate_classes(documents(spark, rows), min_percent=40)
+    assert_same_rows(classes, [(n, 70, n - n % 2, n % 2 == 0) for n in range(120)])
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
