@@ -38,7 +38,7 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def closest_pairs(queries: Vectors, members: Vectors, k: int) -> Iterator[Pairs]:
-    """(query ids, member ids, distances) that include each query's `k` nearest other members.
+    """(query ids, member ids, distances) that include each query's `k` nearest members.
 
     A matrix product shortlists them, with room for its rounding. Distances are then taken directly,
     so that a pair has the same one wherever it meets.
@@ -48,11 +48,10 @@ def closest_pairs(queries: Vectors, members: Vectors, k: int) -> Iterator[Pairs]
     step = max(_PAIRS_AT_ONCE // len(members.ids), 1)
     for first in range(0, len(queries.ids), step):
         ids, values = queries.take(slice(first, first + step))
-        other = ids[:, None] != members.ids
-        rough = np.where(other, member_norms - 2 * values @ members.values.T, np.inf)
+        rough = member_norms - 2 * values @ members.values.T
         room = 1e-12 * ((values**2).sum(axis=1) + member_norms.max())
         limit = np.partition(rough, kth, axis=1)[:, kth] + room
-        rows, columns = np.nonzero(other & (rough <= limit[:, None]))
+        rows, columns = np.nonzero(rough <= limit[:, None])
         distances = np.sqrt(((values[rows] - members.values[columns]) ** 2).sum(axis=1))
         yield ids[rows], members.ids[columns], distances
 

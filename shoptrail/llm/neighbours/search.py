@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from shoptrail.llm.neighbours.reranking import (
     closest_pairs,
     pairs_in_cells,
 )
-from shoptrail.operators.joins import broadcast_if_small, spread
+from shoptrail.operators.joins import broadcast_if_small, splittable, spread
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.sources.scratch import written
 
@@ -88,23 +88,11 @@ def nearest_neighbours(
     bits = max(round(math.log2(count / settings.bucket_rows)), 1)
     centre = _sample(vectors, settings.sample_rows).values.mean(axis=0)
     hashes = CrossPolytopes(centre, settings.tables, bits, settings.seed)
-    probes, recall = _tune(hashes, vectors, _sample(queries, settings.sample_rows), k, settings)
-    index = _Index(vectors, hashes, settings)
-
-    results = []
-    while True:
-        found = written(index.search(queries, probes, k))
-        if probes >= 1 << bits:
-            results.append(found)
-            break
-        served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-        queries = written(queries.join(served, "vec_id", "anti"))
-        if queries.isEmpty():
-            results.append(found)
-            break
-        results.append(found.join(served.toDF("query_id"), "query_id", "semi"))
-        probes *= 4
-    return reduce(DataFrame.unionByName, results).select(
+    # Equal queries are searched once, for one neighbour more, since one may be the query itself.
+    distinct = written(queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
+    probes, recall = _tune(hashes, vectors, _sample(distinct, settings.sample_rows), k, settings)
+    found = _Index(vectors, hashes, settings).search(distinct, probes, k + 1)
+    return _best_others(_handed_out(found, distinct, queries), k).select(
         "query_id", "rank", "vec_id", "score", F.lit(recall).alias("sample_recall")
     )
 
@@ -120,7 +108,18 @@ class _Index:
         self._full_blocks = broadcast_if_small(written(cells.where("cells > 1")))
 
     def search(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
-        """(query_id, vec_id, score, rank) from `probes` buckets in each table."""
+        """(query_id, vec_id, score, rank) from `probes` buckets a table, or more to reach `k`."""
+        found = written(self._probed(queries, probes, k))
+        if probes >= 1 << self._hashes.bits:
+            return found
+        served = found.where(F.col("rank") == k).select("query_id")
+        wanting = written(queries.join(served.toDF("vec_id"), "vec_id", "anti"))
+        if wanting.isEmpty():
+            return found
+        further = self.search(wanting, 4 * probes, k)
+        return found.join(served, "query_id", "semi").unionByName(further)
+
+    def _probed(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
         cells = F.coalesce("cells", F.lit(1))
         members = self._by_block(self._members).withColumns(
             {"part": F.pmod(F.xxhash64("vec_id"), cells), "asks": F.lit(False)}
@@ -138,7 +137,8 @@ class _Index:
             .sortWithinPartitions("cell", "asks")
             .mapInArrow(lambda batches: best_of(pairs_in_cells(batches, k), k), PAIR_SCHEMA)
         )
-        return _ranked(pairs, k)
+        once = pairs.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        return _best(once, k)
 
     def _hashed(self, vectors: DataFrame, probes: int) -> DataFrame:
         route = partial(_with_stops, hashes=self._hashes, probes=probes, bits=self._block_bits)
@@ -168,9 +168,23 @@ def _sample(vectors: DataFrame, rows: int) -> Vectors:
     return Vectors.of(drawn.combine_chunks().to_batches()[0])
 
 
-def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    distinct = pairs.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return first_per_group(distinct, "query_id", ["score", "vec_id"], k, "rank")
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return first_per_group(pairs, "query_id", ["score", "vec_id"], k, "rank")
+
+
+def _best_others(pairs: DataFrame, k: int) -> DataFrame:
+    return _best(pairs.where(F.col("query_id") != F.col("vec_id")), k)
+
+
+def _handed_out(found: DataFrame, distinct: DataFrame, queries: DataFrame) -> DataFrame:
+    """(query_id, vec_id, score): for all `queries`, what was `found` for the `distinct` ones."""
+    searched = distinct.withColumnRenamed("vec_id", "searched")
+    return (
+        queries.withColumnRenamed("vec_id", "query_id")
+        .join(splittable(searched), "embedding")
+        .join(splittable(found.withColumnRenamed("query_id", "searched")), "searched")
+        .select("query_id", "vec_id", "score")
+    )
 
 
 def _tune(
@@ -179,11 +193,11 @@ def _tune(
     """The probes per table with which the sample reaches the recall, and the recall reached."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (closest_pairs(sample, Vectors.of(batch), k) for batch in batches)
-        return best_of((pairs for some in found for pairs in some), k)
+        found = (closest_pairs(sample, Vectors.of(batch), k + 1) for batch in batches)
+        return best_of((pairs for some in found for pairs in some), k + 1)
 
     # At most k rows for each query of the sample.
-    nearest = F.broadcast(_ranked(vectors.mapInArrow(scan, PAIR_SCHEMA), k))
+    nearest = F.broadcast(_best_others(vectors.mapInArrow(scan, PAIR_SCHEMA), k))
     truth = vectors.join(nearest, "vec_id").toArrow().combine_chunks()
     if not len(truth):
         return 1, 1.0

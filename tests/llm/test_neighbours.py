@@ -63,6 +63,15 @@ def test_ties_go_to_the_smaller_id_across_the_cells_of_a_full_bucket(spark):
     assert_same_rows(found.drop("sample_recall"), [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)])
 
 
+def test_equal_queries_share_a_search_but_never_find_themselves(spark):
+    vectors = frame(spark, [(number, [1.0, 2.0]) for number in range(100)], VECTORS)
+    queries = frame(spark, [(number, [1.0, 2.0]) for number in (-5, 0, 1, 70)], VECTORS)
+    assert_same_rows(
+        nearest_neighbours(vectors, queries, 2).select("query_id", "vec_id"),
+        [(-5, 0), (-5, 1), (0, 1), (0, 2), (1, 0), (1, 2), (70, 0), (70, 1)],
+    )
+
+
 def test_unusable_rows_take_no_part_and_a_small_table_is_returned_whole(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0]]
     rows = [(0, [1.0, 0.0]), (1, [-2.0, 4.0]), (1, [-2.0, 4.0]), (2, [1.0, 1.0])]
