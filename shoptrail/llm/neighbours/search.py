@@ -41,12 +41,15 @@ _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double, sample_rec
 class IndexSettings:
     """The shape of the index and the recall that probing must reach.
 
+    Every vector is shuffled once for each of the `tables`. Fewer tables reach the same `recall`
+    with more probes, and so trade traffic for distances computed.
+
     A bucket holds about `bucket_rows` vectors. A cell, which a task keeps in memory, holds about
     `cell_rows` at most, and the average block up to half as many. `sample_rows` bounds the queries
     on which recall is measured and the vectors whose mean centres the hashes.
     """
 
-    tables: int = 8
+    tables: int = 3
     bucket_rows: int = 32
     cell_rows: int = 4096
     recall: float = 0.97
