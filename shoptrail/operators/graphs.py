@@ -1,4 +1,4 @@
-"""Iterative algorithms on item graphs. Every iteration leaves its result in shared storage."""
+"""Iterative algorithms on item graphs. They keep their progress in shared storage."""
 
 from __future__ import annotations
 
@@ -7,9 +7,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators import flows
 from shoptrail.operators.baskets import both_directions, purchase_baskets, strong_pairs
-from shoptrail.operators.joins import MAX_BROADCAST_ROWS, splittable, spread
-from shoptrail.sources.scratch import checkpointed, checkpointed_with_count, written
+from shoptrail.operators.joins import splittable
+from shoptrail.sources.scratch import written
+
+# This many edges take about 100 MB when packed.
+SHARD_SIZE = 6_000_000
+
+_ITERATIONS_PER_SAVE = 7
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -71,73 +77,46 @@ def pagerank(
     edges: DataFrame,
     iterations: int = 20,
     damping: float = 0.85,
-    shard_size: int = MAX_BROADCAST_ROWS,
+    shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
     """(item_id, score) after a fixed number of iterations over (source, target, weight) edges.
 
     Scores start equal and always add up to 1; an item without outgoing edges spreads its score
     over all items.
 
-    The edges are shuffled once and then stay in place. With at most `shard_size` items they lie by
-    target and the scores are broadcast to them. With more they lie by source, a busy source's in
-    shards of about `shard_size`, and only scores travel.
+    The edges are packed once, by source, in shards of at most about `shard_size` and then stay in
+    place; those of a busy source lie in several. Only each shard's sums per target travel.
     """
-    edges = checkpointed(edges)
+    ids = (F.col(end).cast("long") for end in ("source", "target"))
+    edges = written(edges.select(*ids, F.col("weight").cast("double")))
     ends = F.array(
         F.struct(F.col("source").alias("item_id"), F.col("weight")),
         F.struct(F.col("target").alias("item_id"), F.lit(None).alias("weight")),
     )
-    nodes, node_cnt = checkpointed_with_count(
+    nodes = written(
         edges.select(F.inline(ends))
         .groupBy("item_id")
-        .agg(
-            F.sum("weight").alias("outgoing"),
-            F.floor(F.count("weight") / shard_size).alias("last_shard"),
-        )
+        .agg(F.sum("weight").alias("outgoing"), F.count("weight").alias("degree"))
     )
+    node_cnt, edge_cnt = nodes.agg(F.count("*"), F.sum("degree")).first()
     if node_cnt == 0:
         return nodes.select("item_id", F.lit(0.0).alias("score"))
-    sharded = node_cnt > shard_size
-    links = _place_links(edges, nodes, sharded).persist()
+    parts = flows.plan_parts(nodes, edge_cnt, shard_size)
+    tiles = flows.packed_edges(edges.dropna(), nodes.dropna(), parts).persist()
 
-    # A score is what the item received over edges plus a base that is the same for all items.
-    received = nodes.select("item_id", "last_shard", F.lit(0.0).alias("amount"))
-    base = 1 / node_cnt
+    parcels = flows.no_parcels(tiles)
     try:
-        for _ in range(iterations):
-            sent = (F.coalesce("amount", F.lit(0.0)) + base) * F.col("share")
-            received = checkpointed(
-                _with_source_amounts(links, received, sharded)
-                .groupBy(F.col("target").alias("item_id"))
-                .agg(F.max("last_shard").alias("last_shard"), F.sum(sent * damping).alias("amount"))
-            )
-            base = (1 - received.agg(F.sum("amount")).first()[0]) / node_cnt
+        # Spark relies on the layout of a cache only once it is filled.
+        tiles.count()
+        for iteration in range(1, iterations + 1):
+            parcels = flows.pass_on(tiles, parcels, parts, node_cnt, damping)
+            if iteration % _ITERATIONS_PER_SAVE == 0:
+                parcels = written(parcels)
+        received = written(flows.received(parcels, parts))
     finally:
-        links.unpersist()
+        tiles.unpersist()
+
+    # A score is what the item received over edges plus a base that is the same for all items.
+    base = (1 - (received.agg(F.sum("amount")).first()[0] or 0.0)) / node_cnt
     score = F.coalesce("amount", F.lit(0.0)) + base
     return nodes.join(received, "item_id", "left").select("item_id", score.alias("score"))
-
-
-def _place_links(edges: DataFrame, nodes: DataFrame, sharded: bool) -> DataFrame:
-    """Edges with their `share` of the source's weight, their `shard` and the target's last one."""
-    sources = nodes.withColumnRenamed("item_id", "source")
-    links = edges.join(sources if sharded else F.broadcast(sources), "source").select(
-        "source",
-        "target",
-        (F.col("weight") / F.col("outgoing")).alias("share"),
-        F.pmod(F.xxhash64("target"), F.col("last_shard") + 1).alias("shard"),
-    )
-    if not sharded:
-        return spread(links.withColumn("last_shard", F.lit(0)), "target")
-    links = links.join(nodes.selectExpr("item_id AS target", "last_shard"), "target")
-    return spread(links, "source", "shard").sortWithinPartitions("source", "shard")
-
-
-def _with_source_amounts(links: DataFrame, received: DataFrame, sharded: bool) -> DataFrame:
-    if not sharded:
-        amounts = received.selectExpr("item_id AS source", "amount")
-        return links.join(F.broadcast(amounts), "source", "left")
-    amounts = received.selectExpr(
-        "item_id AS source", "amount", "explode(sequence(0, last_shard)) AS shard"
-    )
-    return links.join(amounts, ["source", "shard"], "left")
