@@ -18,12 +18,15 @@ from shoptrail.functions.dates import add_days, between_days
 from shoptrail.models.learning import Classifier, ModelRun, area_under_roc
 from shoptrail.operators.activity import user_day_activity
 from shoptrail.plans.concurrency import run_together
-from shoptrail.sources.scratch import checkpointed
+from shoptrail.sources.scratch import checkpointed, written
 from shoptrail.sources.warehouse import Warehouse
 
 RECENT_DAYS = 30
 PENALTY = 0.01
 
+# A task describes users from about this many pairs of an active day and an `as_of` day.
+ROWS_PER_TASK = 1_000_000
+
 
 def purchase_propensity(
     warehouse: Warehouse,
@@ -90,12 +93,18 @@ def describe_users(events: DataFrame, days: Sequence[date], horizon_days: int) -
 
     The features see no later day; `later_days` and `later_buys` tell what followed. Counts
     also come as logarithms, so that robots do not dominate a fit.
+
+    A user's days, whose number the calendar bounds, are brought together before they are repeated
+    for each `as_of` day. Tasks are added as the days grow, so each holds a bounded number of users.
     """
     needed = between_days(last=add_days(max(days), horizon_days))
     later = F.col("age") < 0
     habits = _habits()
+    activity = written(user_day_activity(events.where(needed)))
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(activity.count() * len(days) // ROWS_PER_TASK + 1, cores)
     return (
-        user_day_activity(events.where(needed))
+        activity.repartition(tasks, "user_id")
         .withColumn("as_of", F.explode(F.lit(list(days))))
         .withColumn("age", F.datediff("as_of", "dt"))
         .where(F.col("age") >= -horizon_days)
