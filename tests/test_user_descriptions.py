@@ -35,3 +35,11 @@ def test_a_task_describes_a_bounded_number_of_users(events, monkeypatch):
     users = outlook.describe_users(events, days, horizon_days=14)
     assert largest_share(users) < 0.1
     assert_same_rows(users, expected)
+
+
+def test_purchase_propensity_learns_and_scores_in_bounded_tasks(warehouse, events, monkeypatch):
+    expected = outlook.purchase_propensity(warehouse, events, day("02-25")).collect()
+    monkeypatch.setattr(outlook, "ROWS_PER_TASK", 300, raising=False)
+    scored = outlook.purchase_propensity(warehouse, events, day("02-25"))
+    assert largest_share(scored) < 0.1
+    assert_same_rows(scored, expected)
