@@ -8,21 +8,22 @@ Buyers are never paired with the whole catalogue, yet the lists are exact. Among
 has not touched, only the item's own part of the score differs within a category. So the best of
 them stand at the top of the *shelves*, the items of the whole shop or of one category in the order
 of that part. It is enough to read the shop's shelf, and that of each category which the buyer has
-touched, until it has given `n` untouched items.
+touched, until it has given `n` untouched items. Such offers far outnumber the events, so they are
+described and scored where they are made, and only those that can still matter are shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_buy, is_cart, is_intent, is_view
 from shoptrail.functions.dates import add_days, between_days
 from shoptrail.models.learning import Classifier, ModelRun
-from shoptrail.operators.joins import repeat_rows, splittable
+from shoptrail.operators.joins import look_up, splittable
 from shoptrail.operators.ranking import first_per_group, with_position
 from shoptrail.plans.concurrency import run_together
 from shoptrail.sources.scratch import written
@@ -36,9 +37,13 @@ ITEM_FEATURES = ("log_buyers", "log_audience")
 BUYER_FEATURES = ("log_owned", "log_touched", "log_idle_days")
 OWN_FEATURES = ("log_views", "log_favourites", "log_carts", "freshness", "touched_before")
 TASTE = "taste"
+FEATURES = (*ITEM_FEATURES, *BUYER_FEATURES, *OWN_FEATURES, TASTE)
 
 _WHOLE_SHOP = "all"
 _PAIR = ["user_id", "item_id"]
+_VISIT = ["user_id", "shelf"]
+_ITEM_FACTS = ["item_id", "shelf", "buyers", "audience"]
+_OWN_FACTS = ["views", "favourites", "carts", "age"]
 
 
 def recommend(
@@ -61,9 +66,7 @@ def recommend(
         return lists.join(bought_later, _PAIR, "left_semi").count()
 
     def store_lists() -> int:
-        shortlist = now.shortlist(classifier.log_odds(ITEM_FEATURES), F.col("touched") + n)
-        lists = _best(now.describe(shortlist).withColumn("score", preference(classifier)), n)
-        dated = lists.withColumn("dt", F.lit(cutoff))
+        dated = now.personal_lists(classifier, n).withColumn("dt", F.lit(cutoff))
         warehouse.overwrite_partition(RECOMMENDATIONS, cutoff, dated)
         return hits(warehouse.read(RECOMMENDATIONS, cutoff, cutoff))
 
@@ -90,7 +93,6 @@ class Standing:
     contacts: DataFrame
     items: DataFrame
     buyers: DataFrame
-    tastes: DataFrame
 
     @classmethod
     def as_of(cls, events: DataFrame, day: date) -> Standing:
@@ -115,93 +117,154 @@ class Standing:
                 F.max("category_id").cast("string").alias("shelf"),
             )
             .where(F.col("buyers") > 0)
-            .withColumns({"log_buyers": F.log("buyers"), "log_audience": F.log("audience")})
         )
-        per_shelf = written(
-            contacts.join(items, "item_id")
-            .groupBy("user_id", "shelf")
-            .agg(
-                F.count("*").alias("touched"),
-                F.count_if("owned").alias("owned_cnt"),
-                F.min("age").alias("idle_days"),
-            )
-        )
-        buyers = per_shelf.groupBy("user_id").agg(
-            F.sum("touched").alias("touched"),
-            F.sum("owned_cnt").alias("owned_cnt"),
-            F.min("idle_days").alias("idle_days"),
-        )
-        tastes = per_shelf.where(F.col("shelf").isNotNull())
-        return cls(
-            contacts.drop("category_id"),
-            items,
-            written(buyers.where(F.col("owned_cnt") > 0)),
-            tastes.selectExpr("user_id", "shelf", "touched AS touched_on_shelf"),
+        stocked = look_up(contacts.drop("category_id"), items, "item_id", "audience")
+        on_shelf = F.count("*").over(Window.partitionBy(*_VISIT))
+        contacts = written(stocked.withColumn("touched_on_shelf", on_shelf))
+        buyers = contacts.groupBy("user_id").agg(
+            F.count("*").alias("touched"),
+            F.count_if("owned").alias("owned_cnt"),
+            F.min("age").alias("idle_days"),
         )
+        return cls(contacts, items, written(buyers.where(F.col("owned_cnt") > 0)))
+
+    @property
+    def tastes(self) -> DataFrame:
+        """(user_id, shelf, touched_on_shelf) for each category that a user has touched."""
+        shelved = self.contacts.where(F.col("shelf").isNotNull())
+        return shelved.select(*_VISIT, "touched_on_shelf").distinct()
 
-    def shortlist(self, appeal: Column, depth: Column) -> DataFrame:
-        """Each buyer's touched items and the first `depth` of their shelves by item `appeal`.
+    def shortlist(self, appeal: Column, n: int, refill: bool) -> tuple[DataFrame, DataFrame]:
+        """Each buyer's described candidates, in two frames that share no pair.
 
-        `depth` may use `touched`, the number of the shelf's items that the buyer has touched.
+        The first has the touched items and the offers of the shop's shelf, the second those of the
+        buyer's categories. A shelf offers the untouched among its first `n` items by `appeal`, or
+        with `refill` its first `n` untouched ones.
         """
-        whole_shop = self.buyers.select("user_id", F.lit(_WHOLE_SHOP).alias("shelf"), "touched")
-        visited = self.tastes.join(self.buyers, "user_id", "left_semi")
-        wanted = whole_shop.union(visited).withColumn("depth", depth)
-        return self._from_shelves(wanted, appeal).union(self.contacts.select(*_PAIR)).distinct()
+        own = self._with_buyers(self.contacts)
+        shelved = own.where(F.col("shelf").isNotNull())
+        from_categories, from_shop = run_together(
+            own.sparkSession,
+            lambda: self._offers(shelved, F.col("shelf"), "touched_on_shelf", appeal, n, refill),
+            lambda: self._offers(own, F.lit(_WHOLE_SHOP), "touched", appeal, n, refill),
+        )
+        # What leads the shop also leads its category, whose shelf then offers it already.
+        elsewhere = written(
+            from_shop.drop("passed").join(shelved.select(*_VISIT).distinct(), _VISIT, "left_anti")
+        )
+        general = own.where(~F.col("owned")).unionByName(elsewhere, allowMissingColumns=True)
+        untouched = from_categories.withColumns(dict.fromkeys(_OWN_FACTS, F.lit(None).cast("int")))
+        by_taste = untouched.withColumnRenamed("passed", "touched_on_shelf")
+        return _with_features(general), _with_features(by_taste)
+
+    def personal_lists(self, classifier: Classifier, n: int) -> DataFrame:
+        """Each buyer's `n` unbought items with the highest `preference`."""
+        general, by_taste = (
+            rows.select(*_PAIR, preference(classifier).alias("score"))
+            for rows in self.shortlist(classifier.log_odds(ITEM_FEATURES), n, refill=True)
+        )
+        # An offer that scores below the last of `n` others cannot enter the list.
+        leading = written(_best(general, n))
+        last = leading.where(F.col("rec_rank") == n).selectExpr("user_id", "score AS bar")
+        bars = written(self.buyers.select("user_id", "touched").join(last, "user_id", "left"))
+        hopeful = look_up(by_taste, bars, "user_id", "touched").where("bar IS NULL OR score >= bar")
+        return _best(leading.drop("rec_rank").unionByName(hopeful.select(*_PAIR, "score")), n)
 
     def best_seller_lists(self, n: int) -> DataFrame:
         """Each buyer's `n` unbought items with the most buyers."""
-        wanted = self.buyers.select(
-            "user_id", F.lit(_WHOLE_SHOP).alias("shelf"), (F.col("owned_cnt") + n).alias("depth")
-        )
-        offered = self._from_shelves(wanted, F.col("buyers"))
-        unbought = offered.join(self.contacts.where("owned"), _PAIR, "left_anti")
-        return _best(unbought.join(self.items, "item_id").withColumn("score", F.col("buyers")), n)
+        owned = self._with_buyers(self.contacts.where("owned"))
+        offers = self._offers(owned, F.lit(_WHOLE_SHOP), "owned_cnt", F.col("buyers"), n, True)
+        return offers.selectExpr(*_PAIR, "buyers AS score", "nth + 1 AS rec_rank")
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """The features of those pairs that join a buyer with an item only others have bought."""
         known = (
-            pairs.join(self.contacts, _PAIR, "left")
+            pairs.join(self.contacts.select(*_PAIR, *_OWN_FACTS, "owned"), _PAIR, "left")
             .where(~F.col("owned").eqNullSafe(True))
             .join(self.items, "item_id")
             .join(self.buyers, "user_id")
-            .join(self.tastes, ["user_id", "shelf"], "left")
+            .join(self.tastes, _VISIT, "left")
         )
-        counts = ("touched", "idle_days", "views", "favourites", "carts")
-        features = {
-            **{f"log_{name}": F.log1p(name) for name in counts},
-            "log_owned": F.log1p("owned_cnt"),
-            "freshness": F.exp(-F.col("age") / 7),
-            "touched_before": F.col("age").isNotNull().cast("double"),
-            TASTE: F.col("touched_on_shelf") / F.col("touched"),
-        }
-        filled = (F.coalesce(value, F.lit(0.0)).alias(name) for name, value in features.items())
-        return known.select(*_PAIR, *ITEM_FEATURES, *filled)
-
-    def _from_shelves(self, wanted: DataFrame, appeal: Column) -> DataFrame:
-        """(user_id, item_id) for the first `depth` items of each wanted (user_id, shelf)."""
-        both_shelves = F.array_compact(F.array(F.lit(_WHOLE_SHOP), "shelf"))
-        stocked = self.items.select(
-            "item_id", appeal.alias("appeal"), F.explode(both_shelves).alias("shelf")
+        return _with_features(known).select(*_PAIR, *FEATURES)
+
+    def _with_buyers(self, rows: DataFrame) -> DataFrame:
+        return look_up(rows, self.buyers, "user_id", "touched")
+
+    def _offers(
+        self, seen: DataFrame, rack: Column, seen_cnt: str, appeal: Column, n: int, refill: bool
+    ) -> DataFrame:
+        """Up to `n` other items, with their facts, of each `rack` on which a buyer has `seen` some.
+
+        `rack` groups the items into shelves. The column `seen_cnt` tells how many rows the buyer
+        has on that one, and comes back as `passed`.
+        """
+        placed = self._placed(rack, appeal)
+        depth = F.least(F.col("size"), F.col("passed") + n if refill else F.lit(n))
+        spots = placed.select("item_id", "place", "top", "size", "audience")
+        contacts = seen.select(*_PAIR, F.col(seen_cnt).alias("passed"))
+        within_reach = F.when(F.col("place") < F.col("end"), F.col("place") - F.col("top"))
+        visits = written(
+            look_up(contacts, spots, "item_id", "audience")
+            .withColumn("end", F.col("top") + depth)
+            .groupBy("user_id", "top", "passed", (F.col("end") - F.col("top")).alias("depth"))
+            .agg(F.collect_list(within_reach).alias("taken"))
         )
-        placed = with_position(stocked, ["shelf", F.desc("appeal"), "item_id"], "place")
-        shelves = placed.groupBy("shelf").agg(
-            F.min("place").alias("top"), F.count("*").alias("size")
+        free = F.array_except(F.sequence(F.lit(0), F.col("depth") - 1), "taken")
+        places = self._with_buyers(visits).select(
+            *self.buyers.columns, "passed", "top", F.posexplode(F.slice(free, 1, n))
         )
-        reach = wanted.join(splittable(shelves), "shelf").select(
-            "user_id", "top", F.least("depth", "size").alias("depth")
+        wanted = places.selectExpr(
+            *self.buyers.columns, "passed", "pos AS nth", "top + col AS place"
         )
-        places = repeat_rows(reach, "depth", "nth").selectExpr("user_id", "top + nth - 1 AS place")
-        return places.join(placed, "place").select(*_PAIR)
+        stock = placed.selectExpr(*_ITEM_FACTS, "place", "top - place AS height")
+        return look_up(wanted, stock, "place", "height").drop("place", "height")
+
+    def _placed(self, rack: Column, appeal: Column) -> DataFrame:
+        """Items with their `place` by rack and appeal, and their rack's `top` place and `size`."""
+        stocked = (
+            self.items.withColumns(_item_features())
+            .select(*_ITEM_FACTS, rack.alias("rack"), appeal.alias("appeal"))
+            .where(F.col("rack").isNotNull())
+        )
+        placed = with_position(stocked, ["rack", F.desc("appeal"), "item_id"], "place")
+        racks = placed.groupBy("rack").agg(F.min("place").alias("top"), F.count("*").alias("size"))
+        return written(placed.join(splittable(racks), "rack").drop("rack", "appeal"))
+
+
+def _item_features() -> dict[str, Column]:
+    return {"log_buyers": F.log("buyers"), "log_audience": F.log("audience")}
+
+
+def _with_features(known: DataFrame) -> DataFrame:
+    counts = ("touched", "idle_days", "views", "favourites", "carts")
+    features = {
+        **{f"log_{name}": F.log1p(name) for name in counts},
+        "log_owned": F.log1p("owned_cnt"),
+        "freshness": F.exp(-F.col("age") / 7),
+        "touched_before": F.col("age").isNotNull().cast("double"),
+        TASTE: F.when(F.col("shelf").isNotNull(), F.col("touched_on_shelf") / F.col("touched")),
+    }
+    filled = {name: F.coalesce(value, F.lit(0.0)) for name, value in features.items()}
+    return known.withColumns(_item_features() | filled)
 
 
 def _train(events: DataFrame, day: date, horizon_days: int, n: int) -> Classifier:
     then = Standing.as_of(events, day)
-    outcomes = _bought_after(events, day, horizon_days).withColumn("hit", F.lit(True))
-    plausible = then.shortlist(F.col("buyers"), F.lit(n))
-    examples = then.describe(plausible).join(outcomes, _PAIR, "left")
-    features = (*ITEM_FEATURES, *BUYER_FEATURES, *OWN_FEATURES, TASTE)
-    return Classifier.train(written(examples.fillna({"hit": False})), features, "hit", PENALTY)
+    outcomes = written(_bought_after(events, day, horizon_days)).withColumn("hit", F.lit(True))
+
+    # Each later purchase marks one of its buyer's 64 bits. A pair with an unmarked bit is a miss,
+    # so only the few others are joined with the purchases.
+    bit = F.expr("shiftleft(1L, pmod(hash(item_id), 64))")
+    marks = outcomes.groupBy("user_id").agg(F.bit_or(bit).alias("marks"))
+    buyers = written(then.buyers.join(marks, "user_id", "left").fillna({"marks": 0}))
+    general, by_taste = (
+        rows.select(*_PAIR, *FEATURES, "marks")
+        for rows in replace(then, buyers=buyers).shortlist(F.col("buyers"), n, refill=False)
+    )
+    plausible, marked = general.union(by_taste), F.col("marks").bitwiseAND(bit) != 0
+    checked = plausible.where(marked).join(outcomes, _PAIR, "left").fillna({"hit": False})
+    misses = plausible.where(~marked).withColumn("hit", F.lit(False))
+    return Classifier.train(misses.unionByName(written(checked)), FEATURES, "hit", PENALTY)
 
 
 def _bought_after(events: DataFrame, day: date, horizon_days: int) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.ranking import with_rank
+
 # Rows of a few numbers each; this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -21,6 +23,24 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else splittable(rows)
 
 
+def look_up(
+    rows: DataFrame, facts: DataFrame, key: str, demand: str, limit: int | None = None
+) -> DataFrame:
+    """Join stored `facts`, one row per `key`, to many rows while moving few of those.
+
+    The facts in highest `demand`, a count, are broadcast: at most `limit` of them, by default
+    `MAX_BROADCAST_ROWS`. Only the rows that need one of the others are shuffled.
+    """
+    limit = MAX_BROADCAST_ROWS if limit is None else limit
+    if facts.count() <= limit:
+        return rows.join(F.broadcast(facts), key)
+    leading = with_rank(facts.select(demand), demand, "rank", top=limit + 1)
+    popular = F.col(demand) > leading.agg(F.min(demand)).first()[0]
+    near = rows.join(F.broadcast(facts.where(popular)), key)
+    others = rows.join(F.broadcast(facts.where(popular).select(key)), key, "left_anti")
+    return near.unionByName(others.join(facts.where(~popular), key))
+
+
 def splittable(facts: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined, on its own key, to rows in which a key may be hot.
 
