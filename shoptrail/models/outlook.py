@@ -18,7 +18,7 @@ from shoptrail.functions.dates import add_days, between_days
 from shoptrail.models.learning import Classifier, ModelRun, area_under_roc
 from shoptrail.operators.activity import user_day_activity
 from shoptrail.plans.concurrency import run_together
-from shoptrail.sources.scratch import checkpointed, written
+from shoptrail.sources.scratch import checkpointed_in_tasks
 from shoptrail.sources.warehouse import Warehouse
 
 RECENT_DAYS = 30
@@ -95,16 +95,19 @@ def describe_users(events: DataFrame, days: Sequence[date], horizon_days: int) -
     also come as logarithms, so that robots do not dominate a fit.
 
     A user's days, whose number the calendar bounds, are brought together before they are repeated
-    for each `as_of` day. Tasks are added as the days grow, so each holds a bounded number of users.
+    for each `as_of` day. Tasks are added as the days grow, both to count their actions and to
+    describe their users, so each holds a bounded number of either. The rows are computed at once.
     """
-    needed = between_days(last=add_days(max(days), horizon_days))
+    needed = events.where(between_days(last=add_days(max(days), horizon_days)))
     later = F.col("age") < 0
     habits = _habits()
-    activity = written(user_day_activity(events.where(needed)))
+    # This only sizes the tasks; an exact count would need the very shuffle that is being sized.
+    (user_days,) = needed.agg(F.approx_count_distinct(F.xxhash64("dt", "user_id"))).first()
     cores = events.sparkSession.sparkContext.defaultParallelism
-    tasks = max(activity.count() * len(days) // ROWS_PER_TASK + 1, cores)
-    return (
-        activity.repartition(tasks, "user_id")
+    tasks = max(user_days * len(days) // ROWS_PER_TASK + 1, cores)
+    users = (
+        user_day_activity(needed)
+        .repartition(tasks, "user_id")
         .withColumn("as_of", F.explode(F.lit(list(days))))
         .withColumn("age", F.datediff("as_of", "dt"))
         .where(F.col("age") >= -horizon_days)
@@ -117,6 +120,7 @@ def describe_users(events: DataFrame, days: Sequence[date], horizon_days: int) -
         .where(F.col("active_days") > 0)
         .withColumns({f"log_{name}": F.log1p(name) for name in habits})
     )
+    return checkpointed_in_tasks(users, tasks)
 
 
 def _predict(
@@ -128,7 +132,7 @@ def _predict(
     baseline: str,
 ) -> DataFrame:
     """Train, score, save and record one model. Returns (user_id, baseline, chance, outcome)."""
-    users = checkpointed(users.withColumn("outcome", outcome))
+    users = users.withColumn("outcome", outcome)
     current = F.col("as_of") == F.lit(cutoff)
 
     features = ["idle_days", *(f"log_{habit}" for habit in _habits())]

@@ -62,6 +62,32 @@ def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def checkpointed_in_tasks(rows: DataFrame, tasks: int) -> DataFrame:
+    """`checkpointed`, with `tasks` tasks after every shuffle that Spark plans.
+
+    Unlike a `repartition` ahead of an aggregation, this still combines rows before they move.
+    The work runs in a session of its own, so that jobs beside it keep their settings.
+    """
+    spark = rows.sparkSession
+    sized = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            sized.conf.set(setting, value)
+    sized.conf.set("spark.sql.shuffle.partitions", tasks)
+    # Spark merges partitions by their compressed size, a fraction of the memory that they take.
+    sized.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return _in_session(checkpointed(_in_session(rows, sized)), spark)
+
+
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    view = f"step_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet files, whose true size the planner then knows.
 

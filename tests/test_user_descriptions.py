@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import day_range
 from shoptrail.models import outlook
+from shoptrail.operators.activity import user_day_activity
 from tests.support import assert_same_rows, day, event, events_of
 
 
@@ -43,3 +44,26 @@ def test_purchase_propensity_learns_and_scores_in_bounded_tasks(warehouse, event
     scored = outlook.purchase_propensity(warehouse, events, day("02-25"))
     assert largest_share(scored) < 0.1
     assert_same_rows(scored, expected)
+
+
+@pytest.mark.parametrize("job", [outlook.purchase_propensity, outlook.churn_risk])
+def test_a_task_counts_a_bounded_number_of_user_days(warehouse, events, monkeypatch, job):
+    def guarded_activity(rows):
+        place_in_task = F.monotonically_increasing_id() % 2**33
+        guard = F.assert_true(place_in_task < 300, "One task holds too many user-days.")
+        return user_day_activity(rows).where(guard.isNull())
+
+    expected = job(warehouse, events, day("02-25")).collect()
+    monkeypatch.setattr(outlook, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(outlook, "user_day_activity", guarded_activity)
+    assert_same_rows(job(warehouse, events, day("02-25")), expected)
+
+
+def test_describing_users_leaves_the_session_as_it_was(spark, events):
+    def state():
+        return spark.conf.getAll, spark.sql("SHOW VIEWS IN global_temp").collect()
+
+    before = state()
+    users = outlook.describe_users(events, [day("02-18")], horizon_days=14)
+    assert users.sparkSession is spark
+    assert state() == before
