@@ -9,9 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.behaviors import BUY, is_buy
 from shoptrail.functions.dates import add_days, between_days, days_frame
 from shoptrail.operators import items, reports, rfm
-from shoptrail.operators.activity import list_days, user_day_activity
+from shoptrail.operators.activity import list_days, user_activity
+from shoptrail.operators.joins import repeat_rows
 from shoptrail.operators.repurchase import WINDOW_DAYS
 from shoptrail.plans import expiry, loading, monitoring, snapshots
 from shoptrail.sources import tables
@@ -55,14 +57,15 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 
 def _expected(warehouse: Warehouse) -> dict[tables.Table, tuple[DataFrame, date | None]]:
     """Each table's expected rows, and the first day on which they can be trusted."""
-    events = loading.stored_events(warehouse)
-    activity = checkpointed(user_day_activity(events))
+    activity, buys = _activity_and_buys(loading.stored_events(warehouse))
     summary = checkpointed(reports.summarise_activity(activity))
-    ranking = checkpointed(items.item_rank_daily(events))
+    # Of all other events a ranking needs only the days, for its placeholders.
+    ranked = buys.unionByName(summary.select("dt"), allowMissingColumns=True)
+    ranking = checkpointed(items.item_rank_daily(ranked))
     last_expired = expiry.expired_through(warehouse)
     kept = last_expired and add_days(last_expired, 1)
     whole_window = last_expired and add_days(last_expired, WINDOW_DAYS)
-    buyers, first_snapshot = _expected_buyers(warehouse, activity, last_expired)
+    buyers, first_snapshot = _expected_buyers(warehouse, activity, list_days(summary), last_expired)
     return {
         **dict.fromkeys((tables.TRAFFIC, tables.FUNNEL, tables.RETENTION), (summary, kept)),
         **dict.fromkeys((tables.REPURCHASE, tables.SUMMARY), (summary, whole_window)),
@@ -73,11 +76,27 @@ def _expected(warehouse: Warehouse) -> dict[tables.Table, tuple[DataFrame, date
     }
 
 
+def _activity_and_buys(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The activity per user and day, and the purchase events, from one scan.
+
+    Every event counts for its user's day, and a purchase counts once more for its item. Both kinds
+    of count are combined before the shuffle, so a robot's repeats do not travel.
+    """
+    grains = F.when(is_buy(), F.lit([False, True])).otherwise(F.lit([False]))
+    item = F.when(F.col("per_item"), F.col("item_id")).alias("item_id")
+    counted = events.withColumn("per_item", F.explode(grains))
+    counts = checkpointed(user_activity(counted, "dt", "per_item", item))
+    bought = counts.where("per_item").select("dt", "user_id", "item_id", "buy_cnt")
+    buys = repeat_rows(bought, "buy_cnt", "copy").drop("buy_cnt", "copy")
+    activity = counts.where(~F.col("per_item")).drop("per_item", "item_id")
+    return activity, buys.withColumn("behavior_type", F.lit(BUY))
+
+
 def _expected_buyers(
-    warehouse: Warehouse, activity: DataFrame, last_expired: date | None
+    warehouse: Warehouse, activity: DataFrame, days: list[date], last_expired: date | None
 ) -> tuple[DataFrame, date | None]:
-    """The snapshots of the days with events. After an expiry, the oldest kept one is believed."""
-    days, rule = list_days(activity), warehouse.segment_rule
+    """The snapshots of the `days` with events. After an expiry, the oldest kept one is believed."""
+    rule = warehouse.segment_rule
     if last_expired is None:
         purchases = activity.where(F.col("buy_cnt") > 0).select("dt", "user_id", "buy_cnt")
         return rfm.rfm_history(purchases, days_frame(warehouse.spark, days), rule), None
@@ -96,7 +115,9 @@ def _compared(table: tables.Table, stored: DataFrame, expected: DataFrame) -> Da
     both = stored.withColumn("stored", F.lit(True)).unionByName(
         expected.select(*table.columns, F.lit(False).alias("stored"))
     )
-    by_key = both.groupBy(*keys).agg(
+    # A key comes once from each side, so grouping before the shuffle would combine nothing.
+    together = both.repartition(*keys)
+    by_key = together.groupBy(*keys).agg(
         F.count_if("stored").alias("held"),
         F.count_if(~F.col("stored")).alias("due"),
         reduce(operator.or_, map(_varies, values)).alias("varies"),

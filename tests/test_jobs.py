@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
@@ -227,6 +228,46 @@ def test_a_late_purchase_recomputes_only_its_buyer_and_the_audit_finds_the_rest(
     assert rows_of(alerts) == [("rfm", 1.0), ("top_items", 1.0), ("traffic", 1.0)]
 
 
+def test_the_audit_scans_the_detail_once_and_judges_odd_rows(spark):
+    twice = [event(1, 10, "buy", "2024-01-01")] * 2
+    rows = [*twice, event(2, 11, "buy", "2024-01-01"), event(2, 11, "pv", "2024-01-02"), *INVALID]
+    warehouse = backfilled(spark, rows)
+    buyers = warehouse.read(tables.RFM, first=day("01-02"))
+    warehouse.append(tables.RFM, buyers.replace(2, None, "user_id"))
+    warehouse.overwrite(
+        tables.SEGMENT_COUNTS,
+        warehouse.read(tables.SEGMENT_COUNTS, last=day("01-01")).replace(2, None, "user_cnt"),
+    )
+    late = record(1, event(3, 11, "buy", "2024-01-01"))
+    late_events.merge_feed(warehouse, frame(spark, [late, late], FEED_SCHEMA))
+
+    plans, frame_type = [], type(buyers)
+    checkpoint = frame_type.checkpoint
+
+    def watched(computed):
+        plans.append(computed._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(computed)
+
+    with mock.patch.object(frame_type, "checkpoint", watched):
+        verdicts = reconciliation.reconcile(warehouse)
+    assert len(re.findall(r"FileScan parquet \S+\.detail\[", "".join(plans))) == 1
+    assert not re.search(r"Exchange hashpartitioning\(dt\S+ user_id.*\n.*Aggregate", plans[-1])
+
+    detailed = verdicts.where("table_name IN ('rfm', 'segment_counts', 'item_rank')")
+    assert rows_of(detailed) == [
+        ("item_rank", day("01-01"), 2, 2, 0, 0, 1, False),
+        ("item_rank", day("01-02"), 1, 1, 0, 0, 0, True),
+        ("rfm", day("01-01"), 2, 3, 1, 0, 0, False),
+        ("rfm", day("01-02"), 4, 3, 1, 2, 0, False),
+        ("segment_counts", day("01-01"), 1, 1, 0, 0, 1, False),
+        ("segment_counts", day("01-02"), 1, 1, 0, 0, 1, False),
+    ]
+
+
+def test_the_audit_of_an_empty_warehouse_has_no_verdict(warehouse):
+    assert reconciliation.reconcile(warehouse).isEmpty()
+
+
 def test_a_sync_adds_only_new_files_and_a_daily_load_opens_only_its_day(warehouse, tmp_path):
     (tmp_path / "a.csv").write_text("1,2,3,pv,1704067200\n1,2,3,pv,0\n")
     intake.sync_uploads(warehouse, str(tmp_path))
