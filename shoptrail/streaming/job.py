Stop stream_sessions from replaying its state history at every catch-up

Symptom: Each catch-up of the sessions stream cost more CPU than the one before, and even a tiny feed took 0.34 GB of disk, which RocksDB reserved ahead.
Evidence: Short runs end before change logs are folded into snapshots, so a restart replays every earlier write and eviction: each deduplication stage took 5 to 6 CPU seconds in the first run and 11 to 12 in the third, for about as many rows.
Fix: A catch-up saves a state snapshot with each batch, while a stream that keeps running still uploads change logs; state stores no longer reserve disk. Existing checkpoints stay usable.
Effect: at 1 GB of input CPU 1578 -> 1696 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.96 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 12706 -> 3480 s, shuffle 5.83 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 5.64 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1551 -> 1542 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.94 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -15,13 +15,17 @@ from shoptrail.sources.scratch import is_local
 from shoptrail.sources.tables import Table
 from shoptrail.sources.warehouse import Warehouse
 
+_CHANGE_LOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 # Used where the session has no setting of its own.
 STREAM_DEFAULTS = {
     # State lives on the executors' disks, not in their heaps, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _CHANGE_LOGS: "true",
+    # Every store would otherwise reserve megabytes of disk ahead of its writes.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Counting the rows in the store would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A robot's events are merged into sessions before they are shuffled to one task.
@@ -48,7 +52,7 @@ class StreamJob:
             .option("checkpointLocation", checkpoint_folder(self.warehouse, self.name))
             .trigger(**trigger)
         )
-        with _stream_defaults(self.rows.sparkSession):
+        with _stream_defaults(self.rows.sparkSession, keeps_running=bool(every)):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -71,9 +75,13 @@ def write_batch_rows(warehouse: Warehouse, table: Table, batch_id: int, rows: Da
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """Apply the defaults just while a stream starts, which is when it copies the session."""
     defaults = dict(STREAM_DEFAULTS)
+    if not keeps_running:
+        # Only a stream that stays up gets its change logs folded into snapshots. After a short run
+        # the next one would replay every write and eviction since, so each batch saves a snapshot.
+        defaults[_CHANGE_LOGS] = "false"
     if is_local(spark):
         # Every shuffle partition is a state store, and streams cannot merge the empty ones.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

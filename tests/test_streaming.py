@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from shoptrail.sources import csv_files, tables
 from shoptrail.sources.inputs import FEED_SCHEMA
 from shoptrail.sources.scratch import new_folder
 from shoptrail.streaming import buyers, carts, intake, panels, visits
-from shoptrail.streaming.job import STREAM_DEFAULTS, StreamJob
+from shoptrail.streaming.job import STREAM_DEFAULTS, StreamJob, checkpoint_folder
 from shoptrail.streaming.replay import replay
 from tests.support import day, event, frame, record, rows_of, seconds, stored_files
 
@@ -128,6 +129,45 @@ def test_a_late_event_joins_two_sessions_and_only_finished_ones_are_stored(spark
     ]
 
 
+def change_logs(job: StreamJob) -> set[Path]:
+    folder = Path(checkpoint_folder(job.warehouse, job.name).removeprefix("file:"))
+    assert (folder / "state").is_dir()
+    return set(folder.rglob("*.changelog"))
+
+
+def test_catching_up_leaves_no_change_log_and_alternates_with_a_running_stream(spark, warehouse):
+    folder = new_folder(spark, "feed")
+
+    def deliver(rows) -> StreamJob:
+        frame(spark, rows, FEED_SCHEMA).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(FEED_SCHEMA).parquet(folder)
+        return visits.build_sessions(warehouse, stream)
+
+    odd = [record(20, event(5, None, "pv", T0)), record(21, event(5, 5, None, T0))]
+    job = deliver([*FIRST, *FIRST, *odd])
+    job.catch_up()
+    assert not change_logs(job)
+
+    query = deliver(SECOND).start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    logged = change_logs(job)
+    assert logged
+
+    for rows in ([], [*SECOND[-2:], record(10, event(4, 5, "buy", T0 + 3 * DAY + 60))]):
+        deliver(rows).catch_up()
+    assert change_logs(job) <= logged
+    assert rows_of(visits.all_sessions(warehouse)) == [
+        (1, T0, T0 + HOUR, 3, 1, 1, False),
+        (1, T0 + 3 * DAY, T0 + 3 * DAY, 1, 1, 0, True),
+        (2, T0, T0, 1, 0, 0, False),
+        (2, T0 + DAY + 1, T0 + DAY + 1, 1, 0, 1, False),
+        (4, T0 + 3 * DAY, T0 + 3 * DAY + 60, 2, 0, 1, False),
+    ]
+
+
 def test_carts_are_settled_once_their_day_has_passed(spark):
     warehouse = replayed(spark, carts.settle_carts, FIRST, SECOND)
     settled = [(3, 2, 6, T0, None), (6, 1, 5, T0 + 1800, T0 + HOUR)]
