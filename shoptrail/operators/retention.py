@@ -37,36 +37,48 @@ def retention_measures(offsets: Sequence[int] = OFFSETS) -> list[Column]:
     return [F.count("*").alias("active_uv"), *rates]
 
 
-def _bare_returns(visits: DataFrame, offsets: Sequence[int]) -> DataFrame:
+def _bare_returns(
+    visits: DataFrame, offsets: Sequence[int], known: Column | None = None
+) -> DataFrame:
     """Just `dt` and the `back_N` of `with_returns`, from any rows with a user and a day.
 
     A user's days travel as bits, 64 to a number, which makes the shuffle and the sort many times
-    smaller than with a row per day.
+    smaller than with a row per day. A return that the `known` visits alone show gives 0.
     """
     day_no = F.unix_date("dt")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day_no, F.lit(_BLOCK_DAYS)))
+    day_sets = {"days": bit}
+    if known is not None:
+        day_sets["known"] = F.when(known, bit).otherwise(0)
     blocks = visits.groupBy("user_id", slot_start(day_no, _BLOCK_DAYS).alias("block")).agg(
-        F.bit_or(bit).alias("days_0")
+        *(F.bit_or(bits).alias(f"{days}_0") for days, bits in day_sets.items())
     )
     in_order = Window.partitionBy("user_id").orderBy("block")
     for ahead in {n // _BLOCK_DAYS + step for n in offsets for step in (0, 1)} - {0}:
         later_block = in_order.rangeBetween(ahead * _BLOCK_DAYS, ahead * _BLOCK_DAYS)
-        later_days = F.coalesce(F.max("days_0").over(later_block), F.lit(0))
-        blocks = blocks.withColumn(f"days_{ahead}", later_days)
+        for days in day_sets:
+            later_days = F.coalesce(F.max(f"{days}_0").over(later_block), F.lit(0))
+            blocks = blocks.withColumn(f"{days}_{ahead}", later_days)
 
-    def active(days_later: int) -> Column:
+    def active(days: str, days_later: int) -> Column:
         ahead, rest = divmod(days_later, _BLOCK_DAYS)
         place = F.col("place") + rest
-        return F.when(place < _BLOCK_DAYS, F.getbit(f"days_{ahead}", place)).otherwise(
-            F.getbit(f"days_{ahead + 1}", place - _BLOCK_DAYS)
+        return F.when(place < _BLOCK_DAYS, F.getbit(f"{days}_{ahead}", place)).otherwise(
+            F.getbit(f"{days}_{ahead + 1}", place - _BLOCK_DAYS)
         )
 
+    def returns(days_later: int) -> Column:
+        back = active("days", days_later)
+        if known is None:
+            return back
+        return back - active("known", 0) * active("known", days_later)
+
     return (
         blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
         .where(F.getbit("days_0", "place") == 1)
         .select(
             F.date_from_unix_date(F.col("block") + F.col("place")).alias("dt"),
-            *(active(n).alias(f"back_{n}") for n in offsets),
+            *(returns(n).alias(f"back_{n}") for n in offsets),
         )
     )
 
@@ -79,11 +91,16 @@ def retention_metrics(visits: DataFrame, offsets: Sequence[int] = OFFSETS) -> Da
     return _bare_returns(visits, offsets).groupBy("dt").agg(*retention_measures(offsets))
 
 
-def retention_counts(visits: DataFrame, offsets: Sequence[int] = OFFSETS) -> DataFrame:
-    """Each day's cohort size and, as `back_N`, how many of it are active N days later."""
+def retention_counts(
+    visits: DataFrame, offsets: Sequence[int] = OFFSETS, known: Column | None = None
+) -> DataFrame:
+    """Each day's cohort size and, as `back_N`, how many of it are active N days later.
+
+    With `known`, a condition on the visits, it counts only what the others add to the known ones.
+    """
     returns = (F.sum(f"back_{n}").alias(f"back_{n}") for n in offsets)
-    days = _bare_returns(visits, offsets).groupBy("dt")
-    return days.agg(F.count("*").alias("active_uv"), *returns)
+    days = _bare_returns(visits, sorted({0, *offsets}), known).groupBy("dt")
+    return days.agg(F.sum("back_0").alias("active_uv"), *returns)
 
 
 def retention_curve(visits: DataFrame, offsets: Sequence[int] = OFFSETS) -> DataFrame:

@@ -54,7 +54,7 @@ class _Panel:
     users: Tally
     totals: Tally
     table: tables.Table
-    contribute: Callable[[DataFrame], DataFrame]
+    contribute: Callable[..., DataFrame]
     present: Callable[[DataFrame], DataFrame] = lambda totals: totals
     reach: Sequence[int] = (0,)
 
@@ -66,7 +66,8 @@ class _Panel:
             known = self.users.before(batch_id, shift_days(affected, self.reach))
             batch_users = broadcast_if_small(counts.select("user_id"), sum(sizes.values()))
             earlier = checkpointed(known.join(batch_users, "user_id", "left_semi"))
-            changes = self._changes(earlier, counts).where(on_days(affected))
+            any_change = reduce(operator.or_, (F.col(name) != 0 for name in self.totals.counts))
+            changes = self._changes(earlier, counts).where(any_change & on_days(affected))
             run_together(
                 warehouse.spark,
                 partial(self.users.add, batch_id, counts),
@@ -79,8 +80,7 @@ class _Panel:
             for rows in (earlier, earlier.unionByName(counts))
         )
         undone = was.withColumns({name: -F.col(name) for name in self.totals.counts})
-        any_change = reduce(operator.or_, (F.col(name) != 0 for name in self.totals.counts))
-        return self.totals.summed(now.unionByName(undone)).where(any_change)
+        return self.totals.summed(now.unionByName(undone))
 
     def _publish(self, batch_id: int, changes: DataFrame) -> None:
         if days := self.totals.add(batch_id, checkpointed(changes)):
@@ -88,6 +88,16 @@ class _Panel:
             self.users.warehouse.overwrite(self.table, self.present(totals))
 
 
+class _OnePassPanel(_Panel):
+    """A panel whose `contribute` itself leaves out what the `known` rows have contributed."""
+
+    def _changes(self, earlier: DataFrame, counts: DataFrame) -> DataFrame:
+        rows = earlier.withColumn("known", F.lit(True)).unionByName(
+            counts.withColumn("known", F.lit(False))
+        )
+        return self.contribute(rows, known=F.col("known"))
+
+
 def live_traffic(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Keep each day's traffic and funnel figures current from the feed; nothing is too late."""
     bounces = F.count_if(F.col("pv_cnt") == 1).alias("bounce_uv")
@@ -129,7 +139,7 @@ def live_hours(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
 def live_retention(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Update the retention of earlier cohorts as users return, even if the return arrives first."""
     rates = {f"retention_{n}d": ratio(f"back_{n}", "active_uv") for n in retention.OFFSETS}
-    panel = _Panel(
+    panel = _OnePassPanel(
         Tally(warehouse, tables.RETENTION_USERS),
         Tally(warehouse, tables.RETENTION_TOTALS, tables.RETENTION_TOTALS.data_columns),
         tables.LIVE_RETENTION,
